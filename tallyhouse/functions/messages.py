@@ -6,17 +6,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tallyhouse.functions.numbers import quotient
 from tallyhouse.functions.text import empty_to_null
-from tallyhouse.schemas import TEXT, columns
 
-_STRICT_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "broken",
-}
 _OFFSET_BITS = 48
 _PARTITION_BITS = 15
 
@@ -32,26 +25,6 @@ def json_value(fields: Sequence[str]) -> Column:
     return F.to_json(record, {"ignoreNullFields": "false"}).cast("binary")
 
 
-def json_object(value: Column, shape: T.StructType | T.MapType) -> Column:
-    """The bytes parsed into `shape`, or null unless they are exactly one UTF-8 JSON object.
-
-    `from_json` stops after the first value and would overlook trailing text. Parsing the value
-    as the first element of a two-element array makes it read to the end.
-
-    The result is a generator of exactly one row, to be selected under a name. Filters cannot be
-    pushed below a generator, which would parse the value again for every field that they test.
-    """
-    text = F.try_validate_utf8(value.cast("string"))
-    wrapped = F.concat(F.lit('{"items":['), text, F.lit(",null]}"))
-    parsed = F.from_json(wrapped, columns(items=T.ArrayType(shape), broken=TEXT), _STRICT_JSON)
-
-    def first_item(document: Column) -> Column:
-        items = document["items"]
-        return F.when(document["broken"].isNull() & (F.size(items) == 2), F.get(items, 0))
-
-    return F.explode_outer(F.transform(F.array(parsed), first_item))
-
-
 def message_id(partition: Column, offset: Column) -> Column:
     """An id that depends only on a message's place in its topic, so a replay repeats it.
 

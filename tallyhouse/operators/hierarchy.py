@@ -1,7 +1,7 @@
 """Walks over parent links that may run deep, dangle or form cycles.
 
 Both walks double the distance that they have covered with every step, so a chain of depth d takes
-about log2(d) steps. A step holds one row per unfinished node and never the ancestor-descendant
+about log2(d) steps. A step holds at most one row per node, never the ancestor-descendant
 pairs, and it is written to the shared folder, so losing an executor costs one step at most.
 """
 
@@ -32,33 +32,33 @@ def chain_ends(links: DataFrame) -> DataFrame:
         F.col("parent").isNotNull().cast("long").alias("depth"),
         F.when(F.col("parent").isNull(), "root").alias("chain_end"),
     )
-    finished: list[DataFrame] = []
+    open_before = None
     while True:
-        ahead = union_all([*finished, state]).select(
-            F.col("node").alias("top"), F.struct("top", "depth", "chain_end").alias("ahead")
-        )
-        finished.append(state.where(~is_open))
-        jumped = join_lookup(state.where(is_open), ahead, ["top"], "left").select(
-            "node",
-            F.coalesce("ahead.top", "top").alias("top"),
-            add_known(F.col("depth"), F.col("ahead.depth")).alias("depth"),
-            F.when(F.col("ahead").isNull(), "unknown_parent")
-            .otherwise(F.col("ahead.chain_end"))
-            .alias("chain_end"),
-        )
-        state, counts = pin_and_measure(
-            jumped, still_open=F.count_if(is_open), ended=F.count("chain_end")
-        )
+        state, counts = pin_and_measure(_jump(state), open=F.count_if(is_open))
         # While any open chain has an end, the shortest such chain reaches it in every step.
-        if not counts["still_open"] or not counts["ended"]:
+        if counts["open"] in (0, open_before):
             break
-    last = state.select(
+        open_before = counts["open"]
+    return state.select(
         "node",
         F.when(~is_open, F.col("top")).alias("top"),
         F.when(~is_open, F.col("depth")).alias("depth"),
         F.coalesce("chain_end", F.lit("cycle")).alias("chain_end"),
     )
-    return union_all([*finished, last])
+
+
+def _jump(state: DataFrame) -> DataFrame:
+    """Move each node's `top` on to the `top` of that node. An ended chain stays as it is."""
+    ahead = state.select(
+        F.col("node").alias("top"), F.struct("top", "depth", "chain_end").alias("ahead")
+    )
+    ending = F.when(F.isnull("ahead"), "unknown_parent").otherwise(F.col("ahead.chain_end"))
+    return join_lookup(state, ahead, ["top"], "left").select(
+        "node",
+        F.coalesce("ahead.top", "top").alias("top"),
+        add_known(F.col("depth"), F.col("ahead.depth")).alias("depth"),
+        ending.alias("chain_end"),
+    )
 
 
 def subtree_sums(links: DataFrame, measures: Sequence[str]) -> DataFrame:
@@ -126,7 +126,6 @@ def _double_reach(state: DataFrame, measures: Sequence[str]) -> DataFrame:
 
 def _cycle_sums(state: DataFrame, measures: Sequence[str]) -> DataFrame:
     """Sums for the nodes on cycles, where the doubling has counted members more than once."""
-    totals = state.groupBy("cycle").agg(
-        *[F.sum(F.col("own")[name]).alias(name) for name in measures]
-    )
+    sums = [F.sum(F.col("own")[name]).alias(name) for name in measures]
+    totals = pin(state.groupBy("cycle").agg(*sums))
     return join_lookup(state.where("fed").select("node", "cycle"), totals, ["cycle"])

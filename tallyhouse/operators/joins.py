@@ -23,19 +23,29 @@ def join_lookup(
     """Join `rows` to a table with at most one row per key.
 
     `how` is 'inner', 'left', 'left_semi' or 'left_anti'. A lookup table within the broadcast
-    limit is broadcast. Beyond it the join is shuffled, except for the keys that would fill half a
-    task by themselves: there are at most a few per task, so their lookup rows are broadcast and
-    their rows stay where they are. That path reads `rows` three times, so `pin` an input that is
-    costly or not repeatable.
+    limit is broadcast, and a larger one goes through `shuffle_lookup`.
     """
-    keys = list(keys)
     if fits_broadcast(lookup):
-        return rows.join(F.broadcast(lookup), keys, how)
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    return shuffle_lookup(rows, lookup, keys, how)
+
+
+def shuffle_lookup(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """`join_lookup` for a lookup table of any size.
+
+    Both sides are shuffled, except for the keys that would fill half a task by themselves. There
+    are at most four of those per task, so their lookup rows are broadcast and their rows stay
+    where they are. This reads `rows` up to three times: `pin` an input that is costly or not
+    repeatable.
+    """
+    keys, whole_lookup = list(keys), lookup.hint("merge")
     hot = _is_hot_key(rows, keys)
     if hot is None:
-        return rows.join(lookup, keys, how)
+        return rows.join(whole_lookup, keys, how)
     in_place = rows.where(hot).join(F.broadcast(lookup.where(hot)), keys, how)
-    return in_place.unionByName(rows.where(~hot).join(lookup, keys, how))
+    return in_place.unionByName(rows.where(~hot).join(whole_lookup, keys, how))
 
 
 def _is_hot_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:

@@ -8,16 +8,11 @@ the statistics. The sum of squares can pass 38 digits and is kept in two words:
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Sequence
-from decimal import Decimal
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
-
-from tallyhouse.functions.numbers import quotient
-from tallyhouse.schemas import WIDE_INTEGER
+from pyspark.sql import types as T
 
 STATISTICS = ("n", "total_sum", "mean", "variance", "minimum", "maximum")
 
@@ -30,50 +25,61 @@ _MERGED_BY = {
     "maximum": F.max,
 }
 _DIGIT_BITS = 16
+_WORD = f"{2**64}BD"
+_MIDDLE_WEIGHT = f"{2**33}BD"
 
 
-def _two_to(exponent: int) -> Column:
-    return F.lit(Decimal(2**exponent))
+def _digit_sum(value: str, bits: int = 64) -> str:
+    terms = []
+    for shift in range(0, bits, _DIGIT_BITS):
+        mask = f" & {2**_DIGIT_BITS - 1}" if shift + _DIGIT_BITS < bits else ""
+        terms.append(f"sum(({value} >> {shift}){mask}) * {2**shift}BD")
+    return f"CAST(coalesce({' + '.join(terms)}, 0) AS DECIMAL(38, 0))"
 
 
-def exact_sum(value: Column, bits: int = 64) -> Column:
-    """The aggregate sum of a long of at most `bits` bits as decimal(38,0); 0 without values.
+def exact_sum(column: str) -> Column:
+    """The aggregate sum of a long column as decimal(38,0); 0 without values.
 
     Adding decimals row by row is several times slower than adding longs. So each 16-bit digit
     of the value is summed in a long of its own, which has room for 2^47 rows, and the digits are
     put together once per group.
     """
-    terms = []
-    for shift in range(0, bits, _DIGIT_BITS):
-        digit = F.shiftright(value, shift)
-        if shift + _DIGIT_BITS < bits:
-            digit = digit.bitwiseAND(2**_DIGIT_BITS - 1)
-        terms.append(F.sum(digit) * _two_to(shift))
-    return F.coalesce(reduce(operator.add, terms), F.lit(0)).cast(WIDE_INTEGER)
+    return F.expr(_digit_sum(f"`{column}`"))
+
 
+def _with_square_parts(rows: DataFrame, value: str) -> DataFrame:
+    """Add three longs with `value**2 == _high * 2**64 + _middle * 2**33 + _low`.
 
-def _square_parts(value: Column) -> tuple[Column, Column, Column]:
-    """Three longs with `value**2 == high * 2**64 + middle * 2**33 + low`; none overflows."""
-    lower = F.shiftright(F.shiftleft(value, 32), 32)
-    upper = F.shiftright(value, 32) - F.shiftright(lower, 32)
-    mixed = upper * lower
-    return upper * upper + F.shiftright(mixed, 31), mixed.bitwiseAND(2**31 - 1), lower * lower
+    They are products of the value's two signed 32-bit halves, so none of them overflows.
+    """
+    return rows.selectExpr(
+        "*",
+        f"({value} << 32) >> 32 AS _lower",
+        f"({value} >> 32) - (_lower >> 32) AS _upper",
+        "_upper * _upper + ((_upper * _lower) >> 31) AS _high",
+        f"(_upper * _lower) & {2**31 - 1} AS _middle",
+        "_lower * _lower AS _low",
+    )
 
 
 def states(rows: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
     """One state per group, skipping nulls. Works on a stream too."""
-    kind = rows.schema[column].dataType.typeName()
-    if kind not in ("byte", "short", "integer", "long"):
-        raise TypeError(f"exact statistics need an integer column, but {column} is {kind}")
-    value = F.col(column).cast("long")
-    high, middle, low = _square_parts(value)
-    return rows.groupBy(*by).agg(
-        F.count(value).alias("n"),
-        exact_sum(value).alias("total_sum"),
-        exact_sum(high).alias("squares_high"),
-        (exact_sum(middle, bits=32) * _two_to(33) + exact_sum(low)).alias("squares_low"),
-        F.min(value).alias("minimum"),
-        F.max(value).alias("maximum"),
+    kind = rows.schema[column].dataType
+    if not isinstance(kind, T.IntegralType):
+        raise TypeError(f"exact statistics need integers, but {column} is {kind.simpleString()}")
+    values = rows.select(*by, rows[column].cast("long").alias("_value"))
+    squares_low = f"{_digit_sum('_middle', bits=32)} * {_MIDDLE_WEIGHT} + {_digit_sum('_low')}"
+    return (
+        _with_square_parts(values, "_value")
+        .groupBy(*by)
+        .agg(
+            F.count("_value").alias("n"),
+            exact_sum("_value").alias("total_sum"),
+            exact_sum("_high").alias("squares_high"),
+            F.expr(squares_low).alias("squares_low"),
+            F.min("_value").alias("minimum"),
+            F.max("_value").alias("maximum"),
+        )
     )
 
 
@@ -89,13 +95,13 @@ def merge_over(partial: DataFrame, frame: WindowSpec) -> DataFrame:
 
 def to_stored(partial: DataFrame) -> DataFrame:
     """States with one `sum_squares` column. A sum past 38 digits is an error."""
-    squares = F.try_add(F.try_multiply("squares_high", _two_to(64)), "squares_low")
-    checked = F.coalesce(squares, F.raise_error("a sum of squares needs more than 38 digits"))
+    squares = f"try_add(try_multiply(squares_high, {_WORD}), squares_low)"
+    checked = f"coalesce({squares}, raise_error('a sum of squares needs more than 38 digits'))"
     return partial.select(
         *_group_columns(partial),
         "n",
         "total_sum",
-        checked.cast(WIDE_INTEGER).alias("sum_squares"),
+        F.expr(checked).alias("sum_squares"),
         "minimum",
         "maximum",
     )
@@ -103,53 +109,49 @@ def to_stored(partial: DataFrame) -> DataFrame:
 
 def from_stored(stored: DataFrame) -> DataFrame:
     """The inverse of `to_stored`."""
-    squares = F.col("sum_squares")
-    return stored.withColumns(
-        {
-            "squares_high": quotient(squares, _two_to(64)).cast(WIDE_INTEGER),
-            "squares_low": (squares % _two_to(64)).cast(WIDE_INTEGER),
-        }
+    return stored.selectExpr(
+        "*",
+        f"CAST(sum_squares DIV {_WORD} AS DECIMAL(38, 0)) AS squares_high",
+        f"CAST(sum_squares % {_WORD} AS DECIMAL(38, 0)) AS squares_low",
     ).drop("sum_squares")
 
 
 def centred(partial: DataFrame) -> DataFrame:
-    """States with their mean and population variance, and the exact integers behind them.
+    """States with their `mean` and population `variance`, and the exact integers behind them.
 
     `centre` is the integer nearest to the mean, `drift` the sum of the values' distances from it
-    and `scatter` the sum of their squares (null past 38 digits). Measuring from the centre keeps
-    the variance of large, close values from cancelling away, and makes it exactly the same when a
-    constant is added to every value.
+    and `scatter` the sum of their squares. Measuring from the centre keeps the variance of large,
+    close values from cancelling away, and makes it exactly the same when a constant is added to
+    every value. A scatter past 38 digits is null; the variance then comes from its two words,
+    between which nothing can cancel any more.
     """
-    n = F.when(F.col("n") > 0, F.col("n"))
-    total, centre, drift = F.col("total_sum"), F.col("centre"), F.col("drift")
-    wide_n = n.cast("decimal(19,0)")
-    half_away = F.when(total < 0, -quotient(n, 2)).otherwise(quotient(n, 2))
-    high, middle, low = _square_parts(centre)
-    words = (
-        partial.withColumn("centre", quotient(total + half_away, n))
-        .withColumn("drift", (total - wide_n * centre).cast("long"))
-        .withColumns(
-            {
-                "_high": F.col("squares_high") - wide_n * high,
-                "_low": F.col("squares_low")
-                - wide_n * (middle * _two_to(33) + low)
-                - drift.cast(WIDE_INTEGER) * centre * 2,
-            }
+    with_centre = partial.selectExpr(
+        "*",
+        "CAST(nullif(n, 0) AS DECIMAL(19, 0)) AS _n",
+        "(total_sum + if(total_sum < 0, -n, n) DIV 2) DIV _n AS centre",
+        "CAST(total_sum - _n * centre AS BIGINT) AS drift",
+    )
+    return (
+        _with_square_parts(with_centre, "centre")
+        .selectExpr(
+            "*",
+            "squares_high - _n * _high AS _scatter_high",
+            f"squares_low - _n * (_middle * {_MIDDLE_WEIGHT} + _low) - 2BD * drift * centre"
+            " AS _scatter_low",
+            f"try_add(try_multiply(_scatter_high, {_WORD}), _scatter_low) AS scatter",
+            "double(total_sum) / _n AS mean",
+            f"coalesce(double(scatter), double(_scatter_high) * {_WORD} + _scatter_low) / _n"
+            " - pow(double(drift) / _n, 2) AS variance",
         )
-        .withColumn("scatter", F.try_add(F.try_multiply("_high", _two_to(64)), "_low"))
+        .select(*partial.columns, "centre", "drift", "scatter", "mean", "variance")
     )
-    huge_scatter = F.col("_high").cast("double") * 2.0**64 + F.col("_low").cast("double")
-    scatter = F.coalesce(F.col("scatter").cast("double"), huge_scatter)
-    return words.withColumns(
-        {"mean": total.cast("double") / n, "variance": scatter / n - (drift / n) * (drift / n)}
-    ).drop("_high", "_low")
 
 
 def statistics(partial: DataFrame) -> DataFrame:
     """The `STATISTICS` of each state. One without values has n 0 and nulls elsewhere."""
     return (
         centred(partial)
-        .withColumn("total_sum", F.when(F.col("n") > 0, F.col("total_sum")))
+        .withColumn("total_sum", F.expr("if(n > 0, total_sum, NULL)"))
         .select(*_group_columns(partial), *STATISTICS)
     )
 

@@ -2,14 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.frames import as_rows
-
-# What a signature stands for. A positive slot is the position of a replaced character.
-_KNOWN_WHOLE = 0
-_KNOWN_SHORTENED = -1
+_DIGEST = ["digest_1", "digest_2"]
 
 
 def within_one_edit(texts: DataFrame, known: DataFrame) -> DataFrame:
@@ -20,48 +16,46 @@ def within_one_edit(texts: DataFrame, known: DataFrame) -> DataFrame:
     no row.
 
     Two texts are one edit apart exactly if they are equal once a character is left out of one, or
-    out of both at the same position. Each such pair shares exactly one signature, so the known
-    side is counted per signature before the join and no pair of texts is ever formed.
+    out of both at the same position. Each such pair meets in exactly one variant, so the known
+    side is counted per variant before the join and no pair of texts is ever formed.
     """
-    known_signatures = (
-        _signatures(known, whole=_KNOWN_WHOLE, shortened=_KNOWN_SHORTENED)
-        .groupBy("slot", "digest")
-        .agg(F.count("*").alias("candidates"), F.min("name").alias("name"))
-    )
-    # The slots are crossed: a whole text meets shortened known names, and the other way about.
-    distinct_texts = texts.select("text").distinct()
-    edited = _signatures(distinct_texts, whole=_KNOWN_SHORTENED, shortened=_KNOWN_WHOLE)
-    unedited = distinct_texts.select(
-        "text", F.lit(_KNOWN_WHOLE).alias("slot"), _digest(F.col("text")).alias("digest")
-    )
-    probes = edited.withColumn("distance", F.lit(1)).unionByName(
-        unedited.withColumn("distance", F.lit(0))
+    tally = [F.sum("candidates").alias("candidates"), F.min("name").alias("name")]
+    known_variants = (
+        _variants(known.withColumn("candidates", F.lit(1)).groupBy("text").agg(*tally))
+        # Variants of distinct texts rarely coincide, so counting and joining share one shuffle.
+        .repartition(*_DIGEST)
+        .groupBy(*_DIGEST, F.col("gap").alias("known_gap"), F.col("counts").alias("known_counts"))
+        .agg(*tally)
     )
+    gap, known_gap = F.col("gap"), F.col("known_gap")
+    equal_or_replaced = gap == known_gap
+    inserted = (known_gap == 0) & F.col("counts")
+    deleted = (gap == 0) & F.col("known_counts")
     return (
-        probes.join(known_signatures, ["slot", "digest"])
-        .groupBy("text", "distance")
-        .agg(F.sum("candidates").alias("candidates"), F.min("name").alias("name"))
+        _variants(texts.select("text").distinct())
+        # Spark's size estimate ignores the variants per name, and would choose a broadcast.
+        .join(known_variants.hint("merge"), _DIGEST)
+        .where(equal_or_replaced | inserted | deleted)
+        .groupBy("text", (gap + known_gap > 0).cast("int").alias("distance"))
+        .agg(*tally)
         .groupBy("text")
         .agg(F.min(F.struct("distance", "candidates", "name")).alias("nearest"))
         .select("text", "nearest.*")
     )
 
 
-def _digest(text: Column) -> Column:
-    """128 bits that stand for a text, so that long names don't make large signatures."""
-    return F.unhex(F.md5(text))
+def _variants(rows: DataFrame) -> DataFrame:
+    """Each row once with its whole text (`gap` 0) and once per position that can be left out.
 
-
-def _signatures(rows: DataFrame, whole: int, shortened: int) -> DataFrame:
-    """The rows with a `slot` and `digest` for their text and for each character left out."""
-    text, gap = F.col("text"), F.col("_gap")
-    rest = F.concat(text.substr(F.lit(1), gap - 1), text.substr(gap + 1, F.length(text)))
-    # Leaving out any character of a run gives the same text, so only the first one counts.
-    starts_run = (gap == 1) | (text.substr(gap, F.lit(1)) != text.substr(gap - 1, F.lit(1)))
-    slots = [F.when(gap == 0, whole).otherwise(gap), F.when((gap > 0) & starts_run, shortened)]
-    return (
-        rows.withColumn("_gap", F.explode(F.sequence(F.lit(0), F.length(text))))
-        .withColumn("digest", _digest(rest))
-        .select(*rows.columns, as_rows({"slot": slot} for slot in slots), "digest")
-        .where(F.col("slot").isNotNull())
+    128 bits of hash stand for what remains, so that long names don't make large rows. Leaving out
+    any character of a run gives the same text; as an insertion, only the first one `counts`.
+    """
+    text, gap, one = F.col("text"), F.col("gap"), F.lit(1)
+    rest = F.concat(text.substr(one, gap - 1), text.substr(gap + 1, F.octet_length(text)))
+    starts_run = (gap == 1) | (text.substr(gap, one) != text.substr(gap - 1, one))
+    return rows.withColumn("gap", F.explode(F.sequence(F.lit(0), F.length(text)))).withColumns(
+        {
+            **{name: F.xxhash64(F.lit(name), rest) for name in _DIGEST},
+            "counts": (gap > 0) & starts_run,
+        }
     )

@@ -138,7 +138,7 @@ class Ordering:
 
         Without keys, the partitions of the result follow each other in the sort order.
         """
-        pieces = rows.withColumn(_PIECE, self._piece())
+        pieces = self._with_piece(rows)
         window = Window.partitionBy(*self._keys, _PIECE).orderBy(*self._order)
         placed = pieces if self._keys else pieces.repartitionById(len(self._cut_groups) + 1, _PIECE)
         inside = placed.withColumns(
@@ -157,17 +157,20 @@ class Ordering:
     def _is_hot(self) -> Column:
         return self._group.isin(sorted(set(self._cut_groups))) if self._cut_groups else F.lit(False)
 
-    def _piece(self) -> Column:
-        """The number of cuts at or before a hot group's row, by binary search; 0 for the rest."""
-        if not self._cut_groups:
-            return F.lit(0)
+    def _with_piece(self, rows: DataFrame) -> DataFrame:
+        """Add the number of cuts at or before each row of a hot group, and 0 to the other rows.
 
-        def advance(passed: Column, stride: Column) -> Column:
-            reached = F.try_element_at(self._cuts, passed + stride) <= self._position
-            return F.when(reached, passed + stride).otherwise(passed)
-
-        strides = [2**power for power in reversed(range(len(self._cut_groups).bit_length()))]
-        return F.when(self._is_hot(), F.aggregate(F.lit(strides), F.lit(0), advance)).otherwise(0)
+        This is a binary search with one projection per probe, which stays in generated code.
+        """
+        piece = F.col(_PIECE)
+        searching = rows.withColumns(
+            {"_position": F.when(self._is_hot(), self._position), _PIECE: F.lit(0)}
+        )
+        for power in reversed(range(len(self._cut_groups).bit_length())):
+            probe = piece + 2**power
+            reached = F.try_element_at(self._cuts, probe) <= F.col("_position")
+            searching = searching.withColumn(_PIECE, F.when(reached, probe).otherwise(piece))
+        return searching.drop("_position")
 
     def _inherited(self, hot_rows: DataFrame, scans: dict[str, Scan]) -> DataFrame:
         summaries = hot_rows.groupBy(*self._keys, _PIECE).agg(

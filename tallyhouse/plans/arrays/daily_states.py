@@ -5,10 +5,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators import moments
+from tallyhouse.operators.reconcile import reconcile
+from tallyhouse.plans.arrays.statistics import describe_groups
 from tallyhouse.schemas import ARRAY_VALUES, DATE, LONG, WIDE_INTEGER, columns
 from tallyhouse.sources.partitioned import PartitionedTable
 from tallyhouse.sources.tables import read_table
@@ -36,14 +38,8 @@ class DailyStates:
         if days is not None:
             values = values.where(F.col("load_date").isin(list(days)))
         states = moments.to_stored(moments.states(values, "x", ["array_id", "load_date"]))
-        gathered = states.hint("rebalance", "load_date")
-        if not days:
-            self._table.replace_partitions(gathered)
-            return
-        written = Observation()
-        self._table.replace_partitions(gathered.observe(written, F.collect_set("load_date").alias("days")))
-        for day in set(days).difference(written.get["days"]):
-            self._table.empty_partition(day)
+        recomputed = {day.isoformat() for day in days or ()}
+        self._table.replace_scope(states.hint("rebalance", "load_date"), lambda day: day in recomputed)
 
     def read(self) -> DataFrame:
         return self._table.read()
@@ -74,3 +70,10 @@ def partial_moments(spark: SparkSession, data_dir: str, output: str | None = Non
 def merge_moments(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The whole column's statistics as of each day, merged from the stored states."""
     return _refreshed(spark, data_dir, output).as_of_each_day()
+
+
+def verify_daily_states(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Each array's statistics from the stored states, reconciled with those from its values."""
+    merged = _refreshed(spark, data_dir, output).per_array()
+    direct = describe_groups(read_table(spark, data_dir, ARRAY_VALUES), "x", ["array_id"])
+    return reconcile(direct, merged, ["array_id"]).drop("left", "right")

@@ -49,6 +49,11 @@ def column_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     return describe_and_verify(values, "x", spark.sparkContext.defaultParallelism)
 
 
+def single_scan_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The statistics of all values from one scan, without the second run that verifies them."""
+    return describe_column(read_table(spark, data_dir, ARRAY_VALUES), "x")
+
+
 def array_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The statistics of each array."""
     return describe_groups(read_table(spark, data_dir, ARRAY_VALUES), "x", ["array_id"])

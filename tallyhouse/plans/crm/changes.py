@@ -70,13 +70,16 @@ def merge_changes(warehouse: Warehouse, changes: DataFrame) -> None:
     def boxed(versions: DataFrame, name: str) -> DataFrame:
         return versions.select(DEALS.key, F.struct(*CHANGE_ORDER, *DEALS.columns[1:]).alias(name))
 
-    merged = (
-        boxed(as_versions(warehouse.for_key_join(DEALS.name)), "stored")
-        .join(boxed(newest_changes(changes), "staged"), DEALS.key, "full")
-        .select(DEALS.key, F.greatest("stored", "staged").alias("newest"))
-        .select(DEALS.key, "newest.*")
-    )
-    warehouse.replace(DEALS.name, merged.select(*DEALS.columns, *CHANGE_ORDER), DEALS.key)
+    def merged(stored: DataFrame) -> DataFrame:
+        return (
+            boxed(as_versions(stored), "stored")
+            .join(boxed(newest_changes(changes), "staged"), DEALS.key, "full")
+            .select(DEALS.key, F.greatest("stored", "staged").alias("newest"))
+            .select(DEALS.key, "newest.*")
+            .select(*DEALS.columns, *CHANGE_ORDER)
+        )
+
+    warehouse.update(DEALS.name, merged)
     warehouse.analyze(DEALS.name)
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyhouse.functions.csv_fields import split_fields, typed_value, unquote
+from tallyhouse.functions.text import empty_to_null
 from tallyhouse.operators.joins import join_lookup
 from tallyhouse.plans.crm.reports import money_sum
 from tallyhouse.schemas import ACCOUNTS, CRM_CSV_LINES, CRM_TABLES, MONEY, TableSpec
@@ -31,12 +32,16 @@ REFUSED_FILES_TABLE = "refused_account_files"
 
 
 def read_import_folder(spark: SparkSession, path: str) -> DataFrame:
-    """The records of a folder of CSV files, each file named after its table: `deals_0042.csv`."""
+    """The records of the CSV files below a folder.
+
+    A file belongs to the table that it or its folder is named after: `deals_0042.csv` or
+    `deals/part-0042.csv`.
+    """
     tables = "|".join(table.name for table in CRM_TABLES)
-    name = F.substring_index("file_name", "/", -1)
-    return read_csv_records(spark, path).withColumn(
-        "target_table", F.regexp_extract(name, rf"\A({tables})(?![A-Za-z])", 1)
-    )
+    by_file = F.regexp_extract("file_name", rf"/({tables})(?![A-Za-z])[^/]*\z", 1)
+    by_folder = F.regexp_extract("file_name", rf"/({tables})/[^/]*\z", 1)
+    target = F.coalesce(empty_to_null(by_file), by_folder)
+    return pin(read_csv_records(spark, path).withColumn("target_table", target))
 
 
 def _any(conditions: list[Column]) -> Column:

@@ -18,6 +18,7 @@ from tallyhouse.schemas import ACCOUNTS, DEALS, DIMENSIONS
 from tallyhouse.sources.tables import read_crm, read_table
 from tallyhouse.workspace import pin
 
+JOIN_KEYS = tuple(table.key for table in DIMENSIONS)
 HOT_KEY_SHARE = 0.01
 
 Layouts = Mapping[str, Mapping[str, str]]
@@ -104,6 +105,11 @@ def distribution_report(spark: SparkSession, data_dir: str) -> DataFrame:
     ).orderBy("table_name", "segment")
 
 
+def join_key_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The deals that each segment would hold if they were distributed on one of their join keys."""
+    return distribution.segment_counts(read_table(spark, data_dir, DEALS), JOIN_KEYS)
+
+
 def skew_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fullest segment over the emptiest, for every key that the warehouse uses."""
     return layout_skew(read_crm(spark, data_dir))
@@ -126,5 +132,4 @@ def account_deal_shares(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The join key values that hold 1% of the deals or more, and so overload one segment."""
-    join_keys = [table.key for table in DIMENSIONS]
-    return frequent_values(read_table(spark, data_dir, DEALS), join_keys, HOT_KEY_SHARE)
+    return frequent_values(read_table(spark, data_dir, DEALS), JOIN_KEYS, HOT_KEY_SHARE)

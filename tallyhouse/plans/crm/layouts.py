@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.segments import segment_of, stored_segment
@@ -42,18 +42,21 @@ def store_layout(
 
 def rekey(warehouse: Warehouse, keys: Mapping[str, str]) -> DataFrame:
     """Give stored tables new keys, and report what each segment holds and how much moved in."""
-    earlier_keys = {name: warehouse.distribution_key(name) for name in keys}
+
+    def segment_now(name: str) -> Column:
+        key = warehouse.distribution_key(name)
+        return segment_of(key, warehouse.segments(name)) if key else F.lit(None)
+
+    earlier_segment = {name: segment_now(name) for name in keys}
     warehouse.redistribute(keys)
 
     def placement(name: str) -> DataFrame:
-        earlier = earlier_keys[name]
-        stayed = segment_of(earlier, warehouse.segments) == F.col("segment") if earlier else False
         rows = warehouse.scan(name).withColumn("segment", stored_segment())
         measured = rows.groupBy("segment").agg(
             F.lit(keys[name]).alias("distribution_key"),
             F.count("*").alias("rows_cnt"),
             F.count_distinct(keys[name]).alias("distinct_keys"),
-            F.count_if(~F.lit(stayed)).alias("moved_in"),
+            F.count_if(~earlier_segment[name].eqNullSafe(F.col("segment"))).alias("moved_in"),
         )
         return labelled(measured, table_name=name)
 
@@ -111,3 +114,16 @@ def colocated_join(spark: SparkSession, data_dir: str, output: str | None = None
     """Store deals and accounts on their join key, and summarise each account without a shuffle."""
     warehouse = store_layout(spark, data_dir, COLOCATED_KEYS, output)
     return account_summary(warehouse.table(DEALS.name), warehouse.table(ACCOUNTS.name))
+
+
+def sector_results(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Buying accounts, deals and won value per sector, from a join that moves no rows."""
+    return (
+        colocated_join(spark, data_dir, output)
+        .groupBy("sector")
+        .agg(
+            F.count("*").alias("accounts"),
+            F.sum("deals").alias("deals"),
+            money_sum("won_value").alias("won_value"),
+        )
+    )

@@ -7,7 +7,6 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.segments import DEFAULT_SEGMENTS
 from tallyhouse.operators.frames import labelled, union_all
 from tallyhouse.plans.crm.imports import load_csv
 from tallyhouse.plans.crm.reports import all_reports, money_sum
@@ -38,7 +37,7 @@ def copy_tables(crm: Mapping[str, DataFrame], warehouse: Warehouse) -> None:
 
 
 def load_warehouse(
-    spark: SparkSession, source: Profile, location: str, segments: int = DEFAULT_SEGMENTS
+    spark: SparkSession, source: Profile, location: str, segments: int | None = None
 ) -> Warehouse:
     """Load the warehouse at `location` from the tables behind a connection profile."""
     warehouse = Warehouse(spark, location, segments)
@@ -55,7 +54,7 @@ def control_totals(warehouse: Warehouse) -> DataFrame:
         nulls = sum(F.isnull(name).cast("long") for name in table.columns)
         lengths = [F.length(f.name).cast("long") for f in table.schema if f.dataType == TEXT]
         amount = next((f.name for f in table.schema if f.dataType == MONEY), F.lit(None).cast(MONEY))
-        measured = warehouse.for_key_join(table.name).agg(
+        measured = warehouse.scan(table.name).agg(
             F.count("*").alias("row_count"),
             F.count_distinct(key).alias("distinct_keys"),
             F.zeroifnull(F.sum(nulls)).alias("null_cells"),
@@ -67,7 +66,7 @@ def control_totals(warehouse: Warehouse) -> DataFrame:
     return union_all(map(totals, CRM_TABLES))
 
 
-def run_crm(lines: DataFrame, location: str, segments: int = DEFAULT_SEGMENTS) -> DataFrame:
+def run_crm(lines: DataFrame, location: str, segments: int | None = None) -> DataFrame:
     """Take CSV records to checked source tables, to the warehouse, to the three reports.
 
     The stages keep their tables in `source` and `warehouse` below `location`. Each table is

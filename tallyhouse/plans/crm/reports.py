@@ -1,18 +1,18 @@
 """The three standard sales reports.
 
-Each one totals the deals per join key first and joins the totals. The deals are scanned once and
-never shuffled, and the busiest account is one row in the join like any other. Names match
-exactly, so a deal with a null, misspelt or unknown name drops out.
+Each one scans the deals once and shuffles only totals. Names match exactly, so a deal with a null,
+misspelt or unknown name drops out.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.frames import union_all
+from tallyhouse.operators.joins import fits_broadcast
 from tallyhouse.operators.ranking import largest
 from tallyhouse.schemas import ACCOUNTS, DEALS, MONEY_SUM, PRODUCTS, SALES_TEAMS
 from tallyhouse.sources.tables import read_tables
@@ -46,11 +46,28 @@ def deal_totals(deals: DataFrame, *keys: Column | str) -> DataFrame:
     )
 
 
+def joined_totals(deals: DataFrame, dimensions: Sequence[DataFrame], *kept: str) -> DataFrame:
+    """Deals joined to dimensions on their first columns, as `deals` and `total_value` to sum up.
+
+    Dimensions within the broadcast limit are copied to the deals. Otherwise the deals are first
+    totalled per join key and `kept` column, so that the busiest account is one row of the join
+    like any other.
+    """
+    keys = [dimension.columns[0] for dimension in dimensions]
+    if all(map(fits_broadcast, dimensions)):
+        rows = deals.selectExpr(*keys, *kept, "1 AS deals", "close_value AS total_value")
+        dimensions = [F.broadcast(dimension) for dimension in dimensions]
+    else:
+        rows = deal_totals(deals, *keys, *kept)
+    for key, dimension in zip(keys, dimensions):
+        rows = rows.join(dimension, key)
+    return rows
+
+
 def funnel(deals: DataFrame, accounts: DataFrame) -> DataFrame:
     """Deals and their value per stage, for deals with a known account."""
     return (
-        deal_totals(deals, "account", "deal_stage")
-        .join(accounts, "account", "left_semi")
+        joined_totals(deals, [accounts.select("account")], "deal_stage")
         .groupBy("deal_stage")
         .agg(F.sum("deals").alias("deals"), money_sum("total_value").alias("total_value"))
     )
@@ -61,9 +78,7 @@ def office_series_counts(
 ) -> DataFrame:
     """Deals of any stage per regional office and product series."""
     return (
-        deal_totals(deals, "sales_agent", "product")
-        .join(products, "product")
-        .join(sales_teams, "sales_agent")
+        joined_totals(deals, [products, sales_teams])
         .groupBy("regional_office", "series")
         .agg(F.sum("deals").alias("deals"))
     )
@@ -77,13 +92,10 @@ def top_groups(
     `opportunity_id` is the key of the deals, so counting rows counts distinct deals. For a table
     that was loaded without checks, `ids_repeat` counts distinct ids at the price of a shuffle.
     """
-    won = deals.where(is_won())
-    if ids_repeat:
-        totals, deal_count = deal_totals(won, "account", DEALS.key), F.count_distinct(DEALS.key)
-    else:
-        totals, deal_count = deal_totals(won, "account"), F.sum("deals")
+    kept = [DEALS.key] if ids_repeat else []
+    deal_count = F.count_distinct(DEALS.key) if ids_repeat else F.sum("deals")
     groups = (
-        totals.join(accounts.select("account", company_group()), "account")
+        joined_totals(deals.where(is_won()), [accounts.select("account", company_group())], *kept)
         .groupBy("group_name")
         .agg(deal_count.alias("deals"), money_sum("total_value").alias("revenue"))
     )

@@ -6,7 +6,8 @@ WITH cells AS (
     FROM (SELECT opportunity_id AS id, COLUMNS(*)::VARCHAR FROM deals)
         UNPIVOT INCLUDE NULLS (text FOR column_name IN (COLUMNS(* EXCLUDE (id))))
     UNION ALL
-    SELECT 'accounts', account, unnest(['account', 'sector']), unnest([account, sector])
+    SELECT 'accounts', account, unnest(['account', 'sector', 'subsidiary_of']),
+           unnest([account, sector, subsidiary_of])
     FROM accounts
     UNION ALL
     SELECT 'sales_teams', sales_agent, unnest(['sales_agent', 'regional_office']),

@@ -1,0 +1,5 @@
+SELECT column_name, count(*) - count(text) AS null_count,
+       arg_min(text, number) AS min_value, arg_max(text, number) AS max_value
+FROM {{column_cells}}
+WHERE table_name = 'accounts'
+GROUP BY column_name

@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyhouse.functions.messages import json_object
 from tallyhouse.functions.numbers import finite_double
 from tallyhouse.functions.times import seconds_between
+from tallyhouse.operators.json_objects import with_json_object
 from tallyhouse.operators.ordering import Ordering, earlier_max, previous, sample_for_cuts
 from tallyhouse.operators.ranking import latest_rows
 from tallyhouse.operators.reconcile import reconcile
@@ -16,6 +16,7 @@ from tallyhouse.plans.games.catalog import LISTING, named_listings
 from tallyhouse.plans.games.messages import POSITION, SENDING_ORDER, decode, with_types
 from tallyhouse.schemas import GAME_CATALOG, GAME_FIELDS, GAME_MESSAGES, TEXT
 from tallyhouse.sources.tables import read_table, read_tables
+from tallyhouse.workspace import pin
 
 RECONCILED_FIELDS = ("rtp", "max_win", "release_year")
 
@@ -53,10 +54,9 @@ def _last_entry_per_name(record: Column) -> Column:
 
 def field_profile(messages: DataFrame) -> DataFrame:
     """Every top-level field name in the messages: how often it is there, null or empty, and when."""
-    record = json_object(F.col("message_value"), T.MapType(TEXT, TEXT))
     fields = F.inline(_last_entry_per_name(F.col("record"))).alias("field_name", "value")
     return (
-        messages.select("sent_at", record.alias("record"))
+        with_json_object(messages, "message_value", T.MapType(TEXT, TEXT), "record")
         .select("sent_at", fields)
         .groupBy("field_name")
         .agg(
@@ -72,14 +72,12 @@ def field_profile(messages: DataFrame) -> DataFrame:
 
 def rtp_changes(messages: DataFrame) -> DataFrame:
     """The messages in which a listing's return differs from the one sent before."""
-
-    def readings(source: DataFrame) -> DataFrame:
-        rtp = finite_double(F.col("rtp")).alias("new_rtp")
-        return decode(source, [*LISTING, "rtp"]).select(*POSITION, *LISTING, "sent_at", rtp).dropna()
-
-    in_sending_order = Ordering(readings(sample_for_cuts(messages)), LISTING, SENDING_ORDER)
+    rtp = finite_double(F.col("rtp")).alias("new_rtp")
+    decoded = decode(messages, [*LISTING, "rtp"])
+    readings = pin(decoded.select(*LISTING, *SENDING_ORDER, rtp).dropna())
     return (
-        in_sending_order.scan(readings(messages), old_rtp=previous("new_rtp"))
+        Ordering(sample_for_cuts(readings), LISTING, SENDING_ORDER)
+        .scan(readings, old_rtp=previous("new_rtp"))
         .where(F.col("old_rtp") != F.col("new_rtp"))
         .select(*POSITION, *LISTING, "sent_at", "old_rtp", "new_rtp")
     )

@@ -10,7 +10,7 @@ from tallyhouse.functions.risk import risk_tier
 from tallyhouse.functions.text import empty_to_null, normalize_label
 from tallyhouse.operators.overlap import compare_owners
 from tallyhouse.operators.ranking import top_per_group
-from tallyhouse.plans.games.messages import FIELD_READERS, with_types
+from tallyhouse.plans.games.messages import FIELD_READERS, rejection, with_types
 from tallyhouse.schemas import GAME_CATALOG, GAME_FIELDS
 from tallyhouse.sources.tables import read_table
 
@@ -100,6 +100,18 @@ def catalog_risk_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
     return tiers.select("row_no", "rtp", "volatility_label", "risk_tier")
 
 
+def provider_risk_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The listings of each provider in each risk tier."""
+    tiers = with_risk_tiers(without_empty_fields(read_table(spark, data_dir, GAME_CATALOG)))
+    return tiers.groupBy("provider", "risk_tier").agg(F.count("*").alias("listings"))
+
+
+def listings_for_the_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The listings that the feed will accept once they are published."""
+    typed = with_types(without_empty_fields(read_table(spark, data_dir, GAME_CATALOG)))
+    return typed.where(rejection().isNull()).select("row_no", *LISTING, "game_category", "rtp")
+
+
 def top_games_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten games with the best return to player in each category."""
     return best_games(read_table(spark, data_dir, GAME_CATALOG))

@@ -10,10 +10,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.messages import json_object
 from tallyhouse.functions.numbers import lenient_double, lenient_int
 from tallyhouse.functions.risk import risk_tier
 from tallyhouse.functions.text import flag
+from tallyhouse.operators.json_objects import with_json_object
 from tallyhouse.schemas import BOOLEAN, DOUBLE, GAME_FIELDS, GAME_MESSAGES, INT, LONG, TEXT, columns
 from tallyhouse.sources.tables import read_table
 from tallyhouse.sources.warehouse import Warehouse
@@ -24,6 +24,7 @@ MINIMUM_RTP = 96.0
 
 POSITION = ("kafka_partition", "kafka_offset")
 SENDING_ORDER = ("sent_at", *POSITION)
+MEASURED_FIELDS = ("game_category", "rtp", "max_win")
 QUARANTINE_TABLE = "rejected_messages"
 
 # How the fields that are not text are read.
@@ -65,8 +66,8 @@ def decode(messages: DataFrame, fields: Sequence[str] = GAME_FIELDS) -> DataFram
 
     A value that is not one JSON object gives null in every field.
     """
-    record = json_object(F.col("message_value"), columns(**dict.fromkeys(fields, TEXT)))
-    return messages.withColumn("record", record).select(
+    shape = columns(**dict.fromkeys(fields, TEXT))
+    return with_json_object(messages, "message_value", shape, "record").select(
         *messages.columns, F.isnotnull("record").alias("is_object"), "record.*"
     )
 
@@ -78,10 +79,9 @@ def with_types(listings: DataFrame) -> DataFrame:
 
 
 def rejection() -> Column:
-    """Why the feed drops a decoded and typed message; null if it is accepted. NaN is not low."""
+    """Why the feed drops a typed listing; null if it is accepted. NaN is not a low return."""
     return (
-        F.when(~F.col("is_object"), "not_an_object")
-        .when(F.isnull("casino"), "no_casino")
+        F.when(F.isnull("casino"), "no_casino")
         .when(F.isnull("rtp"), "no_rtp")
         .when(F.col("rtp") < MINIMUM_RTP, "low_rtp")
         .when(F.isnull("game_category"), "no_category")
@@ -105,7 +105,11 @@ def accepted(messages: DataFrame, wanted: Sequence[str]) -> DataFrame:
 
 def rejected(messages: DataFrame) -> DataFrame:
     """The other messages, unchanged, each with the first `reason` that holds."""
-    reason = F.when(F.isnull("message_value"), "no_value").otherwise(rejection())
+    reason = (
+        F.when(F.isnull("message_value"), "no_value")
+        .when(~F.col("is_object"), "not_an_object")
+        .otherwise(rejection())
+    )
     judged = _judged(messages, []).select(*messages.columns, reason.alias("reason"))
     return judged.where(F.isnotnull("reason"))
 
@@ -116,7 +120,7 @@ def details(messages: DataFrame) -> DataFrame:
 
 
 def category_measures() -> list[Column]:
-    """The aggregates kept per game category. The means skip nulls; the count doesn't."""
+    """The aggregates of `MEASURED_FIELDS` per category. The means skip nulls; the count doesn't."""
     return [
         F.count("*").alias("event_count"),
         F.avg("rtp").alias("avg_rtp"),

@@ -6,14 +6,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.messages import json_value, message_key
-from tallyhouse.plans.games.messages import decode
-from tallyhouse.schemas import GAME_FIELDS
+from tallyhouse.operators.ordering import Ordering, row_number, sample_for_cuts
+from tallyhouse.plans.games.messages import POSITION, decode
+from tallyhouse.schemas import GAME_CATALOG, GAME_FIELDS
 from tallyhouse.sources.csv_files import read_text_csv
-from tallyhouse.sources.topics import Topic
+from tallyhouse.sources.tables import read_table
+from tallyhouse.sources.topics import FolderTopic, Topic
+from tallyhouse.workspace import scratch_folder
 
 DEFAULT_GROUP_SIZE = 50
 
 
+def in_sending_order(catalog: DataFrame) -> DataFrame:
+    """The rows of a catalogue table with a `seq_no` that counts from 0 along `row_no`."""
+    ordering = Ordering(sample_for_cuts(catalog), [], ["row_no"])
+    return ordering.scan(catalog, seq_no=row_number()).withColumn("seq_no", F.col("seq_no") - 1)
+
+
 def as_messages(records: DataFrame, group_size: int = DEFAULT_GROUP_SIZE) -> DataFrame:
     """The message for each record, given its `seq_no` and the game fields as text."""
     if group_size < 1:
@@ -46,3 +55,23 @@ def describe_published(messages: DataFrame) -> DataFrame:
         "rtp",
         sum(F.isnull(name).cast("int") for name in GAME_FIELDS).alias("null_fields"),
     )
+
+
+def catalog_as_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The JSON text that each catalogue row is sent as."""
+    value = json_value(GAME_FIELDS).cast("string").alias("message_value")
+    return read_table(spark, data_dir, GAME_CATALOG).select("row_no", value)
+
+
+def catalog_message_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The key that each catalogue row is sent under, to trace a message back to its row."""
+    key = message_key(F.col("seq_no"), DEFAULT_GROUP_SIZE).cast("string").alias("message_key")
+    return in_sending_order(read_table(spark, data_dir, GAME_CATALOG)).select("row_no", key)
+
+
+def catalog_to_topic(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Publish the catalogue table to a folder topic, and show where each listing landed."""
+    topic = FolderTopic(f"{output or scratch_folder(spark, 'feed')}/topic")
+    topic.publish(as_messages(in_sending_order(read_table(spark, data_dir, GAME_CATALOG))))
+    landed = decode(topic.read(spark), ["casino", "game"])
+    return landed.select(*POSITION, F.col("message_key").cast("string"), "casino", "game")

@@ -1,0 +1,3 @@
+SELECT (kafka_partition::BIGINT << 48) + kafka_offset + 1 AS id, kafka_partition, kafka_offset,
+       true AS stamped
+FROM {{accepted_messages}}

@@ -21,6 +21,7 @@ from tallyhouse.operators.joins import join_lookup
 from tallyhouse.plans.crm.reports import LOST, OPEN_STAGES, WON, is_won
 from tallyhouse.plans.models.training import ModelStore, fit_cells, log_band, with_feature_vector
 from tallyhouse.schemas import ACCOUNTS, DEALS, PRODUCTS, SALES_TEAMS
+from tallyhouse.session import run_concurrently
 from tallyhouse.sources.tables import read_crm
 from tallyhouse.workspace import pin_and_measure, scratch_folder
 
@@ -28,12 +29,13 @@ TEST_FROM = date(2025, 1, 1)
 FEATURES = ("known_agent", "manager", "known_product", "series", "sector", "size_band")
 # A value more than this factor away from the list price is taken for a typing error.
 PLAUSIBLE_PRICE_FACTOR = 2.0
+RIDGE_FIT = {"regParam": 0.01, "maxIter": 10}
 
 Crm = Mapping[str, DataFrame]
 
 
 def _described(crm: Crm, has_outcome: Column, test_from: date, *subsets: str) -> DataFrame:
-    """The deals of the given subsets ('train', 'test', 'open') with `FEATURES` and list price."""
+    """The deals of the given subsets ('train', 'test', 'open') with `FEATURES` and a `price`."""
     subset = (
         F.when(F.col("deal_stage").isin(*OPEN_STAGES), "open")
         .when(has_outcome & (F.col("close_date") < test_from), "train")
@@ -47,7 +49,7 @@ def _described(crm: Crm, has_outcome: Column, test_from: date, *subsets: str) ->
         crm[SALES_TEAMS.name].withColumn("known_agent", F.col("sales_agent")),
     ):
         rows = join_lookup(rows, dimension, dimension.columns[:1], "left")
-    return rows
+    return rows.withColumn("price", F.greatest(F.col("sales_price").cast("double"), F.lit(0.01)))
 
 
 class WinModel:
@@ -59,14 +61,18 @@ class WinModel:
 
     def train(self, crm: Crm) -> None:
         cells = self._deals(crm, "train").groupBy(*FEATURES, "label").agg(F.count("*").alias("weight"))
-        estimator = LogisticRegression(regParam=1e-4, standardization=False, maxIter=30, tol=1e-4)
+        estimator = LogisticRegression(**RIDGE_FIT)
         self.store.save(fit_cells(estimator, cells, FEATURES, prior_labels=[0.0, 1.0]))
 
+    def with_probability(self, rows: DataFrame) -> DataFrame:
+        """Rows that have a feature vector, with the saved model's `win_probability`."""
+        probability = vector_to_array(F.col("probability"))[1].alias("win_probability")
+        return self.store.load().transform(rows).select(*rows.columns, probability)
+
     def score(self, crm: Crm) -> DataFrame:
-        """The saved model's `win_probability` for the test and open deals, beside their `label`."""
+        """The `win_probability` of the test and open deals, beside their `label`."""
         rows = with_feature_vector(self._deals(crm, "test", "open"), FEATURES)
-        probability = vector_to_array(F.col("probability"))[1].alias("win_probability")
-        return self.store.load().transform(rows).select(DEALS.key, "subset", probability, "label")
+        return self.with_probability(rows).select(DEALS.key, "subset", "win_probability", "label")
 
     def train_and_test(self, crm: Crm) -> DataFrame:
         """Train, score, and report how well the scores rank and match the test outcomes."""
@@ -105,14 +111,18 @@ class ValueModel:
             .groupBy(*FEATURES)
             .agg(F.avg(markup).alias("label"), F.count("*").alias("weight"))
         )
-        estimator = LinearRegression(regParam=1e-4, standardization=False, maxIter=30, tol=1e-4)
+        estimator = LinearRegression(**RIDGE_FIT)
         self.store.save(fit_cells(estimator, cells, FEATURES, prior_labels=[0.0]))
 
+    def with_value(self, rows: DataFrame) -> DataFrame:
+        """Rows that have a feature vector and a price, with the saved model's `predicted_value`."""
+        predicted = (F.col("price") * F.exp("prediction")).alias("predicted_value")
+        return self.store.load().transform(rows).select(*rows.columns, predicted)
+
     def score(self, crm: Crm) -> DataFrame:
-        """The saved model's `predicted_value` for the test and open deals, beside their `value`."""
+        """The `predicted_value` of the test and open deals, beside their `value`."""
         rows = with_feature_vector(self._deals(crm, "test", "open"), FEATURES)
-        predicted = (F.col("price") * F.exp("prediction")).alias("predicted_value")
-        return self.store.load().transform(rows).select(DEALS.key, "subset", predicted, "value")
+        return self.with_value(rows).select(DEALS.key, "subset", "predicted_value", "value")
 
     def train_and_test(self, crm: Crm) -> DataFrame:
         """Train, score, and report the median relative error on the test deals."""
@@ -129,14 +139,24 @@ class ValueModel:
 
     def _deals(self, crm: Crm, *subsets: str) -> DataFrame:
         paid = is_won() & (F.col("close_value") > 0)
-        price = F.greatest(F.col("sales_price").cast("double"), F.lit(0.01))
         return (
             _described(crm, paid, self._test_from, *subsets)
             .where(F.isnotnull("known_product"))
-            .withColumns({"price": price, "value": F.col("close_value").cast("double")})
+            .withColumn("value", F.col("close_value").cast("double"))
         )
 
 
+def expected_revenue(crm: Crm, wins: WinModel, values: ValueModel) -> DataFrame:
+    """What the open deals of listed products should bring in, per regional office and stage."""
+    open_deals = _described(crm, F.lit(False), TEST_FROM, "open").where(F.isnotnull("known_product"))
+    scored = values.with_value(wins.with_probability(with_feature_vector(open_deals, FEATURES)))
+    return scored.groupBy("regional_office", "deal_stage").agg(
+        F.count("*").alias("open_deals"),
+        F.sum("win_probability").alias("expected_wins"),
+        F.sum(F.col("win_probability") * F.col("predicted_value")).alias("expected_revenue"),
+    )
+
+
 def deal_win_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The probability of being won, for each open deal and each deal held out for testing."""
     model = WinModel(spark, output or scratch_folder(spark, "models"))
@@ -147,3 +167,11 @@ def deal_value_model(spark: SparkSession, data_dir: str, output: str | None = No
     """The value if won, for each open deal and each deal held out for testing."""
     model = ValueModel(spark, output or scratch_folder(spark, "models"))
     return model.train_and_test(read_crm(spark, data_dir))
+
+
+def revenue_forecast(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Train both models on all closed deals, and value the funnel's open stages with them."""
+    crm, location = read_crm(spark, data_dir), output or scratch_folder(spark, "models")
+    models = WinModel(spark, location, date.max), ValueModel(spark, location, date.max)
+    run_concurrently(spark, lambda model: model.train(crm), models)
+    return expected_revenue(crm, *models)

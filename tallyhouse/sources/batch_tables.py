@@ -28,23 +28,28 @@ class BatchTable:
         self._schema = T.StructType([T.StructField(BATCH_ID, LONG), *schema.toNullable()])
         self._recent = PartitionedTable(spark, f"{location}/batches", self._schema, BATCH_ID)
         self._compacted = Versions(spark, f"{location}/compacted")
+        self._has_written = False
 
     def create_if_absent(self) -> None:
         self._recent.create_if_absent()
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        """Store one batch. An empty one writes nothing and leaves a gap in the ids."""
+        """Store one batch. An empty one writes nothing and leaves a gap in the ids.
+
+        A stream only ever replays its last batch. One that starts further back has lost its
+        checkpoint, and is refused before it overwrites batches that were cut differently.
+        """
+        if not self._has_written and any(stored > batch_id for stored in self._known_batches()):
+            raise ValueError(f"the table has batches after {batch_id}: is this its checkpoint?")
+        self._has_written = True
         self._recent.replace_partitions(rows.withColumn(BATCH_ID, F.lit(batch_id)))
 
-    def rewrite(self, rows: DataFrame, batch_ids: Sequence[int], span: range) -> None:
-        """Make `rows`, which carry exactly `batch_ids`, the content of all batches in `span`."""
+    def rewrite(self, rows: DataFrame, span: range) -> None:
+        """Make `rows`, which carry their own batch ids, the content of all batches in `span`."""
         compacted = self._compacted.current()
         if compacted and span.start <= compacted.facts["last_batch"]:
             raise ValueError(f"batches up to {compacted.facts['last_batch']} are compacted")
-        self._recent.replace_partitions(rows)
-        for stale in set(self._batch_ids()).difference(batch_ids):
-            if stale in span:
-                self._recent.empty_partition(stale)
+        self._recent.replace_scope(rows.hint("rebalance", BATCH_ID), lambda text: int(text) in span)
 
     def read(self, before: int | None = None, file_column: str | None = None) -> DataFrame:
         """All rows, or those of the batches `before` an id; optionally with each row's file."""
@@ -58,6 +63,10 @@ class BatchTable:
         rows = parts[0].unionByName(parts[1]) if compacted else parts[0]
         return rows if before is None else rows.where(F.col(BATCH_ID) < before)
 
+    def batch(self, batch_id: int) -> DataFrame:
+        """The rows that one batch wrote."""
+        return self._recent.read({batch_id}.intersection(self._batch_ids()))
+
     def loose_batches(self, before: int | None = None) -> list[int]:
         """The ids of the stored batches that no compaction has taken in yet."""
         return self._loose_batches(self._compacted.current(), before)
@@ -80,6 +89,10 @@ class BatchTable:
     def _batch_ids(self) -> list[int]:
         return sorted(map(int, self._recent.partitions()))
 
+    def _known_batches(self) -> list[int]:
+        compacted = self._compacted.current()
+        return self._batch_ids() + ([compacted.facts["last_batch"]] if compacted else [])
+
     def _loose_batches(self, compacted: Version | None, before: int | None) -> list[int]:
         return [
             batch_id
@@ -122,8 +135,12 @@ class KeyedTable:
         return self._latest(self._log.read(before)).drop(BATCH_ID)
 
     def offered(self, before: int | None = None) -> DataFrame:
-        """The stored rows, superseded ones included; cheaper than `read` to search for few keys."""
-        return self._log.read(before).drop(BATCH_ID)
+        """The stored rows with their `batch_id`, superseded ones included. Needs no shuffle."""
+        return self._log.read(before)
+
+    def batch(self, batch_id: int) -> DataFrame:
+        """The rows that one batch offered."""
+        return self._log.batch(batch_id)
 
     def _latest(self, rows: DataFrame) -> DataFrame:
         return latest_rows(rows, self._keys, self._version)

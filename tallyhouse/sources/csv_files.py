@@ -86,7 +86,7 @@ def read_csv_records(spark: SparkSession, path: str) -> DataFrame:
     line continues the one before it if an odd number of quotes precede it in its file. After a
     quote that is never closed, each line stays a record of its own.
     """
-    lines = _with_place(spark.read.text(path, lineSep="\n"))
+    lines = _with_place(spark.read.text(path, lineSep="\n", recursiveFileLookup=True))
     toggles = leaves_quote_open(F.col("value")).cast("int")
     numbered = Ordering(sample_for_cuts(lines), _PLACE[:1], _PLACE[1:]).scan(
         lines,

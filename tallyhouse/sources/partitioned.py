@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyhouse import files
@@ -33,10 +34,18 @@ class PartitionedTable:
             .parquet(self._location)
         )
 
-    def empty_partition(self, value: object) -> None:
-        """Replace a partition's rows by none, which `replace_partitions` cannot express."""
+    def replace_scope(self, rows: DataFrame, in_scope: Callable[[str], bool]) -> None:
+        """`replace_partitions`, also emptying the stored partitions in scope that get no rows."""
+        stored = set(filter(in_scope, self.partitions()))
+        if not stored:
+            self.replace_partitions(rows)
+            return
+        written = Observation()
+        values = F.collect_set(F.col(self._column).cast("string")).alias("values")
+        self.replace_partitions(rows.observe(written, values))
         nothing = empty_frame(self._spark, self._schema).drop(self._column)
-        nothing.write.mode("overwrite").parquet(self._folder(value))
+        for value in stored.difference(written.get["values"]):
+            nothing.write.mode("overwrite").parquet(self._folder(value))
 
     def partitions(self) -> list[str]:
         """The values of the stored partitions, as text."""

@@ -5,23 +5,28 @@ from __future__ import annotations
 import hashlib
 import re
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from tallyhouse import files
 from tallyhouse.functions.segments import DEFAULT_SEGMENTS, segment_of
+from tallyhouse.operators.frames import constant_rows
+from tallyhouse.schemas import LONG, TEXT, columns
 from tallyhouse.session import run_concurrently
 from tallyhouse.sources.versions import Version, Versions
 
 # Up to this many segments, every task writes a file per segment and nothing is shuffled.
 _DIRECT_WRITE_SEGMENTS = 16
 _FOLDER_PROPERTY = "tallyhouse.folder"
+_STATISTICS = columns(column_name=TEXT, null_count=LONG, min_value=TEXT, max_value=TEXT)
+_PLAIN_NAME = re.compile(r"[A-Za-z][A-Za-z0-9_]*")
 
 
 def checked_name(name: str) -> str:
     """The name, if it is safe to use as an SQL identifier."""
-    if not re.fullmatch(r"[A-Za-z][A-Za-z0-9_]*", name):
+    if not _PLAIN_NAME.fullmatch(name):
         raise ValueError(f"{name!r} is not a plain identifier")
     return name
 
@@ -38,24 +43,32 @@ class Warehouse:
     that opens it finds them, and enters them in its catalog under `database` on first use.
 
     Writes and `scan` use as many tasks as the data needs. Only a join through `table` runs one
-    task per segment, so choose about as many segments as the cluster has cores.
+    task per segment, so choose about as many segments as the cluster has cores. Without
+    `segments`, a table keeps the number that it has, and a new one gets `DEFAULT_SEGMENTS`.
     """
 
-    def __init__(self, spark: SparkSession, location: str, segments: int = DEFAULT_SEGMENTS):
-        if segments < 1:
+    def __init__(self, spark: SparkSession, location: str, segments: int | None = None):
+        if segments is not None and segments < 1:
             raise ValueError("a warehouse needs at least one segment")
         self.spark = spark
         self.location = location.rstrip("/")
-        self.segments = segments
+        self._segments = segments
         self.database = f"tallyhouse_{hashlib.sha256(self.location.encode()).hexdigest()[:16]}"
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {_sql_text(location)}")
 
+    def table_names(self) -> list[str]:
+        names = files.child_names(self.spark, self.location)
+        return [name for name in names if _PLAIN_NAME.fullmatch(name) and self.exists(name)]
+
     def exists(self, name: str) -> bool:
         return self._versions(name).current() is not None
 
     def distribution_key(self, name: str) -> str | None:
         return self._current(name).facts["key"]
 
+    def segments(self, name: str) -> int:
+        return self._current(name).facts["segments"]
+
     def scan(self, name: str) -> DataFrame:
         """The table's rows, split into tasks by size."""
         version = self._current(name)
@@ -65,11 +78,6 @@ class Warehouse:
         """The catalog table. Spark knows its key, and joins or groups on it without a shuffle."""
         return self.spark.table(self.catalog_name(name))
 
-    def for_key_join(self, name: str) -> DataFrame:
-        """`table` if its segments can keep every core busy, and otherwise `scan`."""
-        enough = self._current(name).facts["segments"] >= self.spark.sparkContext.defaultParallelism
-        return self.table(name) if enough else self.scan(name)
-
     def catalog_name(self, name: str) -> str:
         """The name under which SQL finds the table's current rows."""
         version = self._current(name)
@@ -78,6 +86,18 @@ class Warehouse:
             self._declare(qualified, version)
         return qualified
 
+    def sql(self, query: str) -> DataFrame:
+        """Run SQL in which the warehouse's tables go by their plain names."""
+        for name in self.table_names():
+            self.catalog_name(name)
+        catalog = self.spark.catalog
+        earlier = catalog.currentDatabase()
+        catalog.setCurrentDatabase(self.database)
+        try:
+            return self.spark.sql(query)
+        finally:
+            catalog.setCurrentDatabase(earlier)
+
     def create(
         self, name: str, schema: T.StructType, key: str | None, if_absent: bool = False
     ) -> None:
@@ -88,9 +108,13 @@ class Warehouse:
         if not (if_absent and self.exists(name)):
             self.publish(name, self._draft(name, schema, key))
 
+    def create_like(self, name: str, model: str, key: str | None) -> None:
+        """Make an empty table with the columns of the table `model` and a key of its own."""
+        self.create(name, _schema(self._current(model)), key)
+
     def insert(self, name: str, rows: DataFrame) -> None:
         """Add rows to a table, matching the columns by position."""
-        self._insert(self.catalog_name(name), self._current(name), rows)
+        _gathered(rows, self._current(name)).write.insertInto(self.catalog_name(name))
 
     def replace(
         self, name: str, rows: DataFrame, key: str | None, schema: T.StructType | None = None
@@ -103,12 +127,7 @@ class Warehouse:
     ) -> Version:
         """The first half of `replace`: write the rows where no reader sees them yet."""
         draft = self._draft(name, schema or rows.schema, key)
-        staging = f"{self.database}.{name}_staged_{uuid.uuid4().hex}"
-        self._declare(staging, draft)
-        try:
-            self._insert(staging, draft, rows)
-        finally:
-            self.spark.sql(f"DROP TABLE {staging}")
+        self._fill(draft, _gathered(rows, draft))
         return draft
 
     def publish(self, name: str, staged: Version) -> None:
@@ -116,6 +135,21 @@ class Warehouse:
         self._versions(name).publish(staged)
         self._declare(f"{self.database}.{name}", staged)
 
+    def update(self, name: str, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace a table by `change` of its rows, where `change` joins on the distribution key.
+
+        With enough segments to keep every core busy, the stored rows never leave their segment.
+        """
+        facts = self._current(name).facts
+        cores = self.spark.sparkContext.defaultParallelism
+        if self._wanted_segments(name) == facts["segments"] >= cores:
+            changed = change(self.table(name))
+            draft = self._draft(name, changed.schema, facts["key"])
+            self._fill(draft, changed)
+            self.publish(name, draft)
+        else:
+            self.replace(name, change(self.scan(name)), facts["key"])
+
     def redistribute(self, keys: Mapping[str, str]) -> None:
         """Give each named table a new key and fresh statistics, keeping every row.
 
@@ -125,7 +159,7 @@ class Warehouse:
 
         def rekey(name: str) -> None:
             facts = self._current(name).facts
-            if (facts["key"], facts["segments"]) != (keys[name], self.segments):
+            if (facts["key"], facts["segments"]) != (keys[name], self._wanted_segments(name)):
                 self.replace(name, self.scan(name), keys[name])
             self.analyze(name)
 
@@ -135,6 +169,25 @@ class Warehouse:
         """Collect table and column statistics for Spark's optimizer."""
         self.spark.sql(f"ANALYZE TABLE {self.catalog_name(name)} COMPUTE STATISTICS FOR ALL COLUMNS")
 
+    def statistics(self, name: str) -> DataFrame:
+        """What `analyze` told the optimizer about each column. Text columns have no range."""
+        qualified = self.catalog_name(name)
+
+        def described(column: str) -> dict[str, str | int | None]:
+            figures = dict(self.spark.sql(f"DESCRIBE EXTENDED {qualified} `{column}`").collect())
+            known = {label: value for label, value in figures.items() if value != "NULL"}
+            if "num_nulls" not in known:
+                raise LookupError(f"{name} has not been analysed since it last changed")
+            return {
+                "column_name": column,
+                "null_count": int(known["num_nulls"]),
+                "min_value": known.get("min"),
+                "max_value": known.get("max"),
+            }
+
+        names = _schema(self._current(name)).fieldNames()
+        return constant_rows(self.spark, map(described, names)).to(_STATISTICS)
+
     def superseded_folders(self, name: str) -> list[str]:
         """The folders of the table's earlier versions, for a retention policy to remove."""
         return self._versions(name).superseded()
@@ -148,10 +201,17 @@ class Warehouse:
             raise LookupError(f"there is no table {name} in {self.location}")
         return version
 
+    def _wanted_segments(self, name: str) -> int:
+        return self._segments or (self.segments(name) if self.exists(name) else DEFAULT_SEGMENTS)
+
     def _draft(self, name: str, schema: T.StructType, key: str | None) -> Version:
         if key is not None and key not in schema.fieldNames():
             raise ValueError(f"{name} has no column {key}")
-        facts = {"key": key, "segments": self.segments, "schema": schema.toNullable().jsonValue()}
+        facts = {
+            "key": key,
+            "segments": self._wanted_segments(name),
+            "schema": schema.toNullable().jsonValue(),
+        }
         return Version(self._versions(name).new_folder(), facts)
 
     def _catalog_folder(self, qualified: str) -> str | None:
@@ -173,15 +233,23 @@ class Warehouse:
             f"TBLPROPERTIES ('{_FOLDER_PROPERTY}' = {folder})"
         )
 
-    @staticmethod
-    def _insert(qualified: str, version: Version, rows: DataFrame) -> None:
-        key, segments, schema = version.facts["key"], version.facts["segments"], _schema(version)
-        if key and segments > _DIRECT_WRITE_SEGMENTS:
-            # Gathering each segment keeps the files few; the rebalance splits a hot segment again.
-            typed = rows.toDF(*schema.fieldNames()).to(schema)
-            placed = typed.withColumn("_segment", segment_of(key, segments))
-            rows = placed.hint("rebalance", "_segment").drop("_segment")
-        rows.write.insertInto(qualified)
+    def _fill(self, draft: Version, rows: DataFrame) -> None:
+        staging = f"{self.database}.staged_{uuid.uuid4().hex}"
+        self._declare(staging, draft)
+        try:
+            rows.write.insertInto(staging)
+        finally:
+            self.spark.sql(f"DROP TABLE {staging}")
+
+
+def _gathered(rows: DataFrame, version: Version) -> DataFrame:
+    """With many segments, bring each one's rows together to keep the files few; split a hot one."""
+    key, segments, schema = version.facts["key"], version.facts["segments"], _schema(version)
+    if not key or segments <= _DIRECT_WRITE_SEGMENTS:
+        return rows
+    typed = rows.toDF(*schema.fieldNames()).to(schema)
+    placed = typed.withColumn("_segment", segment_of(key, segments))
+    return placed.hint("rebalance", "_segment").drop("_segment")
 
 
 def _schema(version: Version) -> T.StructType:

@@ -13,6 +13,8 @@ from tallyhouse.plans.games.sinks import FeedSink, FolderSink, store_batch
 from tallyhouse.plans.games.stored_feed import (
     category_tier_summary,
     compact_details,
+    cross_check,
+    newest_aggregates,
     rolled_up_aggregates,
 )
 from tallyhouse.schemas import GAME_MESSAGES
@@ -76,6 +78,21 @@ def feed_batch_aggregates(
     return rolled_up_aggregates(ArchivedFeed(spark, data_dir, output).run())
 
 
+def feed_batches(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Stream the archived topic through the feed, and return the aggregate table."""
+    return ArchivedFeed(spark, data_dir, output).run().aggregates()
+
+
+def feed_newest_rows(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Stream the archived topic through the feed, and show the ten newest aggregate rows."""
+    return newest_aggregates(ArchivedFeed(spark, data_dir, output).run())
+
+
+def feed_cross_check(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Stream the archived topic through the feed, and compare its two tables with each other."""
+    return cross_check(ArchivedFeed(spark, data_dir, output).run())
+
+
 def feed_sink_compaction(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:

@@ -16,10 +16,9 @@ from tallyhouse.operators.ranking import latest_rows
 from tallyhouse.plans.crm.changes import CHANGE_ORDER, as_versions, newest_changes
 from tallyhouse.plans.crm.reports import money_sum
 from tallyhouse.schemas import ACCOUNTS, DEAL_CHANGES, DEALS, LONG, MONEY_SUM, TEXT, columns
-from tallyhouse.sources.batch_tables import KeyedTable
+from tallyhouse.sources.batch_tables import BATCH_ID, KeyedTable
 from tallyhouse.sources.tables import read_tables
 from tallyhouse.streaming.runner import Replay, run_stream
-from tallyhouse.workspace import pin
 
 # `valued_deals` tells a stage whose values add up to 0 from one that has no values left.
 STAGE_COLUMNS = columns(deal_stage=TEXT, deals=LONG, valued_deals=LONG, total_value=MONEY_SUM)
@@ -61,15 +60,16 @@ class LiveFunnel:
         return self._stages.read().where(F.col("deals") > 0).select("deal_stage", "deals", value)
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = pin(newest_changes(batch))
-        effect = self._effect(self._exits_and_entries(arrived, batch_id))
+        self._changed_deals.upsert(newest_changes(batch), batch_id)
+        effect = self._effect(self._exits_and_entries(batch_id))
         stages = _summed(self._stages.read(before=batch_id).unionByName(effect), "deal_stage")
         self._stages.upsert(stages, batch_id)
-        self._changed_deals.upsert(arrived, batch_id)
 
-    def _exits_and_entries(self, arrived: DataFrame, batch_id: int) -> DataFrame:
-        """The superseded rows with `sign` -1, and the rows that supersede them with +1."""
-        earlier = as_versions(self._deals).unionByName(self._changed_deals.offered(batch_id))
+    def _exits_and_entries(self, batch_id: int) -> DataFrame:
+        """The rows that a batch supersedes, with `sign` -1, and their successors, with +1."""
+        arrived = self._changed_deals.batch(batch_id)
+        changed_earlier = self._changed_deals.offered(before=batch_id).drop(BATCH_ID)
+        earlier = as_versions(self._deals).unionByName(changed_earlier)
         touched = join_lookup(earlier, arrived.select(DEALS.key), [DEALS.key], "left_semi")
         version = F.struct(*CHANGE_ORDER, *_COUNTED_COLUMNS)
         old = latest_rows(touched, [DEALS.key], CHANGE_ORDER).select(DEALS.key, version.alias("old"))

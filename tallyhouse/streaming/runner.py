@@ -6,7 +6,7 @@ import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallyhouse.schemas import TableSpec
 from tallyhouse.sources.tables import read_table, table_path
@@ -19,6 +19,11 @@ _FILES_PER_REPLAY_BATCH = 4
 BatchWriter = Callable[[DataFrame, int], None]
 
 
+def with_trigger(writer: DataStreamWriter, follow: bool) -> DataStreamWriter:
+    """Keep running if `follow`, and otherwise stop after the input that is there now."""
+    return writer if follow else writer.trigger(availableNow=True)
+
+
 def start_stream(
     rows: DataFrame,
     write_batch: BatchWriter,
@@ -28,9 +33,7 @@ def start_stream(
 ) -> StreamingQuery:
     """Hand each micro-batch to `write_batch`, which must be safe to call twice for one id."""
     writer = rows.writeStream.foreachBatch(write_batch).outputMode(output_mode)
-    if not follow:
-        writer = writer.trigger(availableNow=True)
-    return writer.start(checkpointLocation=checkpoint)
+    return with_trigger(writer, follow).start(checkpointLocation=checkpoint)
 
 
 def run_stream(

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators import moments
-from tallyhouse.plans.games.messages import accepted, category_measures
+from tallyhouse.plans.games.messages import MEASURED_FIELDS, accepted, category_measures
 from tallyhouse.schemas import ARRAY_VALUES, GAME_MESSAGES
 from tallyhouse.sources.batch_tables import KeyedTable
 from tallyhouse.streaming.runner import Replay, run_stream
@@ -33,7 +33,7 @@ def _keep_current(
 def keep_category_totals(messages: DataFrame, location: str, follow: bool = False) -> KeyedTable:
     """Keep each category's count and means over all accepted messages so far."""
     totals = (
-        accepted(messages, ["game_category", "rtp", "max_win"])
+        accepted(messages, MEASURED_FIELDS)
         .groupBy("game_category")
         .agg(*category_measures(), F.count("max_win").alias("max_win_count"))
     )
