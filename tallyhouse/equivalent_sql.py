@@ -18,6 +18,10 @@ def _statements() -> dict[str, Path]:
     return {path.stem: path for path in Path(__file__).parent.glob("**/sql/*.sql")}
 
 
+def has_sql(name: str) -> bool:
+    return name in _statements()
+
+
 def sql_for(name: str) -> str:
     """The statement `name.sql`, with the statements that it includes written out."""
     text = _statements()[name].read_text(encoding="utf-8")

@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame
 from tallyhouse import plans, streaming
 
 
-def _required(function: Callable) -> list[str]:
+def _is_job(function: Callable) -> bool:
     parameters = inspect.signature(function).parameters.values()
-    return [parameter.name for parameter in parameters if parameter.default is parameter.empty]
+    required = [parameter.name for parameter in parameters if parameter.default is parameter.empty]
+    return required == ["spark", "data_dir"] and not function.__name__.startswith("_")
 
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -24,6 +25,6 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
         for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
             module = importlib.import_module(found.name)
             for name, function in inspect.getmembers(module, inspect.isfunction):
-                if _required(function) == ["spark", "data_dir"] and not name.startswith("_"):
+                if function.__module__ == found.name and _is_job(function):
                     jobs[name] = function
     return dict(sorted(jobs.items()))

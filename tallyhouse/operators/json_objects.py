@@ -20,13 +20,16 @@ def with_json_object(
 ) -> DataFrame:
     """Add `name`: the bytes of `column` as `shape`, or null unless they are one UTF-8 JSON object.
 
-    `from_json` stops after the first value and would overlook trailing text. Parsing the value
-    as the first element of a two-element array makes it read to the end.
+    `from_json` stops after the first value and would overlook trailing text. So the value is
+    parsed as the first element of an array, and counts only if the parser then arrives at a second
+    element that holds the value's checksum.
     """
-    text = F.col(column).cast("string")
-    wrapped = F.when(F.is_valid_utf8(text), F.concat(F.lit('{"items":['), text, F.lit(",null]}")))
+    text, checksum = F.col(column).cast("string"), F.xxhash64(column).cast("string")
+    field = shape.names[0] if isinstance(shape, T.StructType) else "checksum"
+    parts = [F.lit('{"items":['), text, F.lit(f',{{"{field}":"'), checksum, F.lit('"}]}')]
+    wrapped = F.when(F.is_valid_utf8(text), F.concat(*parts))
     parsed = F.from_json(wrapped, columns(items=T.ArrayType(shape), broken=TEXT), _STRICT_JSON)
-    is_whole = F.isnull("_parsed.broken") & (F.size("_parsed.items") == 2)
+    is_whole = F.isnull("_parsed.broken") & (F.get("_parsed.items", 1)[field] == checksum)
     # A generator of one row keeps later filters from being pushed down, where each would parse
     # the value again.
     record = F.explode_outer(F.when(is_whole, F.slice("_parsed.items", 1, 1)))

@@ -23,7 +23,7 @@ from tallyhouse.session import shuffle_width
 
 _SAMPLE_ROWS_PER_PIECE = 40
 _PIECES_PER_TASK = 4
-_MAX_PIECES = 50_000
+_MAX_PIECES = 2**15
 _PIECE = "_piece"
 
 
@@ -129,9 +129,8 @@ class Ordering:
             *[term.alias(f"term_{index}") for index, term in enumerate(self._order)],
         )
         positions = sample.select(self._position.alias("position"))
-        cuts_json = _cuts_as_json(positions)
-        self._cuts = F.from_json(F.lit(cuts_json), T.ArrayType(positions.schema[0].dataType))
-        self._cut_groups = [cut["group"] for cut in json.loads(cuts_json)]
+        self._cuts_type = T.ArrayType(positions.schema[0].dataType)
+        self._cuts = _choose_cuts(positions)
 
     def scan(self, rows: DataFrame, **scans: Scan) -> DataFrame:
         """`rows` with one more column per scan, named by its keyword.
@@ -140,7 +139,7 @@ class Ordering:
         """
         pieces = self._with_piece(rows)
         window = Window.partitionBy(*self._keys, _PIECE).orderBy(*self._order)
-        placed = pieces if self._keys else pieces.repartitionById(len(self._cut_groups) + 1, _PIECE)
+        placed = pieces if self._keys else pieces.repartitionById(len(self._cuts) + 1, _PIECE)
         inside = placed.withColumns(
             {f"_inside_{name}": scan.inside(window) for name, scan in scans.items()}
         )
@@ -155,22 +154,26 @@ class Ordering:
         )
 
     def _is_hot(self) -> Column:
-        return self._group.isin(sorted(set(self._cut_groups))) if self._cut_groups else F.lit(False)
+        hot_groups = sorted({cut["group"] for cut in self._cuts})
+        return self._group.isin(hot_groups) if hot_groups else F.lit(False)
 
     def _with_piece(self, rows: DataFrame) -> DataFrame:
         """Add the number of cuts at or before each row of a hot group, and 0 to the other rows.
 
-        This is a binary search with one projection per probe, which stays in generated code.
+        This is a binary search that stays in generated code: each projection finds one more bit
+        of the number, and holds only the cuts that decide that bit.
         """
-        piece = F.col(_PIECE)
-        searching = rows.withColumns(
-            {"_position": F.when(self._is_hot(), self._position), _PIECE: F.lit(0)}
-        )
-        for power in reversed(range(len(self._cut_groups).bit_length())):
-            probe = piece + 2**power
-            reached = F.try_element_at(self._cuts, probe) <= F.col("_position")
-            searching = searching.withColumn(_PIECE, F.when(reached, probe).otherwise(piece))
-        return searching.drop("_position")
+        searching, piece = rows.withColumn(_PIECE, F.lit(0)), F.col(_PIECE)
+        if not self._cuts:
+            return searching
+        searching = searching.withColumn("_position", F.when(self._is_hot(), self._position))
+        for bit in reversed(range(len(self._cuts).bit_length())):
+            deciding = json.dumps(self._cuts[2**bit - 1 :: 2 ** (bit + 1)])
+            cut = F.get(F.from_json(F.lit(deciding), self._cuts_type), piece)
+            passed = F.when(cut <= F.col("_position"), 1).otherwise(0)
+            searching = searching.withColumn(_PIECE, piece * 2 + passed)
+        # Behind a generator, no optimizer rule expands the steps into one exponential expression.
+        return searching.select(*rows.columns, F.explode(F.array(piece)).alias(_PIECE))
 
     def _inherited(self, hot_rows: DataFrame, scans: dict[str, Scan]) -> DataFrame:
         summaries = hot_rows.groupBy(*self._keys, _PIECE).agg(
@@ -189,7 +192,7 @@ class Ordering:
         )
 
 
-def _cuts_as_json(positions: DataFrame) -> str:
+def _choose_cuts(positions: DataFrame) -> list[dict]:
     """Evenly spaced sample positions, keeping those whose group fills the piece before them."""
     step = _SAMPLE_ROWS_PER_PIECE
     ordered = F.col("ordered")
@@ -197,8 +200,5 @@ def _cuts_as_json(positions: DataFrame) -> str:
     def is_cut(position: Column, index: Column) -> Column:
         return (index % step == 0) & (F.get(ordered, index - step)["group"] == position["group"])
 
-    return (
-        positions.agg(F.sort_array(F.collect_list("position")).alias("ordered"))
-        .select(F.to_json(F.filter(ordered, is_cut)))
-        .first()[0]
-    )
+    in_order = positions.agg(F.sort_array(F.collect_list("position")).alias("ordered"))
+    return json.loads(in_order.select(F.to_json(F.filter(ordered, is_cut))).first()[0])

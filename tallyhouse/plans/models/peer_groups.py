@@ -4,19 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.frames import constant_rows
-from tallyhouse.plans.models.training import ModelStore
 from tallyhouse.schemas import ACCOUNTS
 from tallyhouse.sources.tables import read_table
+from tallyhouse.sources.versions import Version, Versions
 from tallyhouse.workspace import scratch_folder
 
 PEER_GROUPS = 4
 
+Scaling = Mapping[str, Mapping[str, float]]
+
 
 def _is_usable() -> Column:
     has_size = (F.col("employees") > 0) & (F.col("revenue") > 0)
@@ -31,22 +32,21 @@ def _traits() -> dict[str, Column]:
     }
 
 
-def _scaled(scaling: Mapping[str, Mapping[str, float]]) -> Column:
+def _scaled(scaling: Scaling) -> list[Column]:
     """The traits at mean 0 and variance 1; a trait that doesn't vary is 0."""
-    scaled = [
+    return [
         (trait - scaling[name]["mean"]) / scaling[name]["deviation"]
         if scaling[name]["deviation"]
         else F.lit(0.0)
         for name, trait in _traits().items()
     ]
-    return array_to_vector(F.array(*[F.coalesce(trait, F.lit(0.0)) for trait in scaled]))
 
 
 class PeerGroups:
-    """A k-means model together with its scaling, stored below `location`."""
+    """K-means centres together with the scaling that they assume, stored below `location`."""
 
     def __init__(self, spark: SparkSession, location: str, groups: int = PEER_GROUPS):
-        self.store = ModelStore(spark, f"{location}/peer_groups", KMeansModel)
+        self._fits = Versions(spark, f"{location}/peer_groups")
         self._groups = groups
 
     def train(self, accounts: DataFrame) -> None:
@@ -55,19 +55,33 @@ class PeerGroups:
             F.struct(F.avg(trait).alias("mean"), F.stddev_pop(trait).alias("deviation")).alias(name)
             for name, trait in _traits().items()
         ]
-        scaling = usable.agg(F.count("*").alias("accounts"), *moments).first().asDict(True)
-        # Without a usable account, the model is a single centre at the origin.
-        points = usable if scaling["accounts"] else constant_rows(accounts.sparkSession, [{"id": 0}])
-        estimator = KMeans(k=self._groups, seed=0, tol=1e-3, maxIter=100)
-        model = estimator.fit(points.select(_scaled(scaling).alias("features")))
-        self.store.save(model, scaling=scaling)
+        scaling = usable.agg(*moments).first().asDict(recursive=True)
+        fit = {"scaling": scaling, "centres": self._centres(usable, scaling)}
+        self._fits.publish(Version(self._fits.new_folder(), fit))
 
     def assign(self, accounts: DataFrame) -> DataFrame:
-        """Each account's `cluster_no` by the saved model; null if its size or age is unknown."""
-        points = accounts.withColumn("features", _scaled(self.store.facts()["scaling"]))
-        cluster = F.when(_is_usable(), F.col("prediction")).alias("cluster_no")
-        assigned = self.store.load().transform(points)
-        return assigned.select("account", _is_usable().alias("usable"), cluster)
+        """Each account's nearest saved centre as `cluster_no`; null without a size and an age."""
+        fit = self._fits.current()
+        if fit is None:
+            raise LookupError("the peer groups have not been trained")
+        point = _scaled(fit.facts["scaling"])
+        candidates = [
+            F.struct(
+                sum((trait - place) ** 2 for trait, place in zip(point, centre)).alias("distance"),
+                F.lit(number).alias("number"),
+            )
+            for number, centre in enumerate(fit.facts["centres"])
+        ]
+        nearest = F.when(_is_usable(), F.array_min(F.array(*candidates))["number"])
+        return accounts.select("account", _is_usable().alias("usable"), nearest.alias("cluster_no"))
+
+    def _centres(self, usable: DataFrame, scaling: Scaling) -> list[list[float]]:
+        """The centres from the fewest employees up; a single one if no two accounts differ."""
+        if not any(trait["deviation"] for trait in scaling.values()):
+            return [[0.0] * len(scaling)]
+        points = usable.select(array_to_vector(F.array(*_scaled(scaling))).alias("features"))
+        model = KMeans(k=self._groups, seed=0, tol=1e-3, maxIter=100).fit(points)
+        return sorted(centre.tolist() for centre in model.clusterCenters())
 
 
 def account_clusters(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

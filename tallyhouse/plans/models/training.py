@@ -64,18 +64,14 @@ class ModelStore:
         self._kind = kind
         self._versions = Versions(spark, location)
 
-    def save(self, model: Model, **facts: Any) -> None:
+    def save(self, model: Model) -> None:
         folder = self._versions.new_folder()
         model.save(f"{folder}/model")
-        self._versions.publish(Version(folder, facts))
+        self._versions.publish(Version(folder, {}))
 
     def load(self) -> Model:
         return self._kind.load(f"{self._current().folder}/model")
 
-    def facts(self) -> dict[str, Any]:
-        """What was saved together with the current fit."""
-        return self._current().facts
-
     def report_quality(self, quality: Mapping[str, Any]) -> None:
         """Log the current fit's quality and keep it beside the fit."""
         log.info("quality of the model in %s: %s", self._location, quality)

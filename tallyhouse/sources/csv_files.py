@@ -1,7 +1,8 @@
 """UTF-8 CSV files with a header, in which a quote is escaped by doubling it.
 
 Where a reader takes `multiline`, true lets quoted fields hold line breaks and reads each file in
-one task. False splits large files over many tasks.
+one task; in a file with CRLF line ends, Spark then reads a quoted CRLF as LF. False splits large
+files over many tasks.
 """
 
 from __future__ import annotations
