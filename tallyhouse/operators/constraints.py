@@ -56,7 +56,7 @@ class Constraints:
 
     def _nulls(self, rows: DataFrame) -> DataFrame:
         nulls = rows.agg(*[F.count_if(F.isnull(name)).alias(name) for name in self.required])
-        checks = ({"check_name": f"null_{name}", "row_count": F.col(name)} for name in self.required)
+        checks = ({"check_name": f"null_{c}", "row_count": F.col(c)} for c in self.required)
         return nulls.select(as_rows(checks)).where(F.col("row_count") > 0)
 
     @staticmethod

@@ -65,16 +65,22 @@ def rank_keys(rows: DataFrame, segments: int = DEFAULT_SEGMENTS) -> DataFrame:
         .groupBy("column_name", "segment")
         .agg(
             F.count("value").alias("distinct_values"),
-            F.sum(F.when(F.isnull("value"), F.col("copies")).otherwise(0)).alias("null_rows"),
+            F.sum(F.when(F.isnull("value"), F.col("copies"))).alias("null_rows"),
             F.max("copies").alias("top_value_rows"),
             F.sum("copies").alias("segment_rows"),
         )
     )
-    per_column = per_segment.groupBy("column_name").agg(
-        F.sum("distinct_values").alias("distinct_values"),
-        F.sum("null_rows").alias("null_rows"),
-        F.max("top_value_rows").alias("top_value_rows"),
-        F.max("segment_rows").alias("fullest_segment_rows"),
+    every_column = constant_rows(rows.sparkSession, [{"column_name": n} for n in rows.columns])
+    per_column = (
+        per_segment.unionByName(every_column, allowMissingColumns=True)
+        .groupBy("column_name")
+        .agg(
+            F.sum("distinct_values").alias("distinct_values"),
+            F.sum("null_rows").alias("null_rows"),
+            F.max("top_value_rows").alias("top_value_rows"),
+            F.max("segment_rows").alias("fullest_segment_rows"),
+        )
+        .fillna(0)
     )
     # The window holds one row per column.
     ranking = Window.partitionBy(F.lit(0)).orderBy("fullest_segment_rows", "column_name")

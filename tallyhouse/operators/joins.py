@@ -7,16 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.sizing import fits_broadcast
 from tallyhouse.operators.sketches import frequent_values
 from tallyhouse.session import shuffle_width
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the size that Spark knows for `rows` is within the session's broadcast limit."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
-
-
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tallyhouse.operators.sizing import on_all_cores
 from tallyhouse.schemas import TEXT, columns
 
 _STRICT_JSON = {
@@ -32,5 +33,5 @@ def with_json_object(
     is_whole = F.isnull("_parsed.broken") & (F.get("_parsed.items", 1)[field] == checksum)
     # A generator of one row keeps later filters from being pushed down, where each would parse
     # the value again.
-    record = F.explode_outer(F.when(is_whole, F.slice("_parsed.items", 1, 1)))
-    return rows.withColumn("_parsed", parsed).select(*rows.columns, record.alias(name))
+    record = F.explode_outer(F.when(is_whole, F.slice("_parsed.items", 1, 1))).alias(name)
+    return on_all_cores(rows).withColumn("_parsed", parsed).select(*rows.columns, record)

@@ -145,7 +145,8 @@ class Ordering:
         )
         # Only hot groups inherit anything: at most two rows per cut, whatever the data's size.
         inherited = F.broadcast(self._inherited(pieces.where(self._is_hot()), scans))
-        return inside.join(inherited, F.struct(*self._keys, _PIECE) == F.col("_heir"), "left").select(
+        is_heir = F.struct(*self._keys, _PIECE) == F.col("_heir")
+        return inside.join(inherited, is_heir, "left").select(
             *rows.columns,
             *[
                 scan.combine(F.col(f"_inside_{name}"), F.col(f"_inherited_{name}")).alias(name)

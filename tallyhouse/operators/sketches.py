@@ -55,7 +55,7 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], share: float) -> Da
         .select("all_rows", F.inline("columns"))
         .select("all_rows", "column_name", F.inline("candidates"))
         .where(F.col("count") >= F.col("all_rows") * (share - error))
-        .select("column_name", F.col("item").alias("key_value"), F.col("count").alias("estimated_rows"))
+        .selectExpr("column_name", "item AS key_value", "count AS estimated_rows")
     )
 
 

@@ -31,15 +31,15 @@ class DailyStates:
     """The state table below `location`, partitioned by day."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._table = PartitionedTable(spark, f"{location}/daily_states", STATE_COLUMNS, "load_date")
+        folder = f"{location}/daily_states"
+        self._table = PartitionedTable(spark, folder, STATE_COLUMNS, "load_date")
 
     def refresh(self, values: DataFrame, days: Sequence[date] | None = None) -> None:
         """Recompute the given days, or all days found in `values`. Other days stay as they are."""
         if days is not None:
             values = values.where(F.col("load_date").isin(list(days)))
         states = moments.to_stored(moments.states(values, "x", ["array_id", "load_date"]))
-        recomputed = {day.isoformat() for day in days or ()}
-        self._table.replace_scope(states.hint("rebalance", "load_date"), lambda day: day in recomputed)
+        self._table.replace_partitions(states.hint("rebalance", "load_date"), also=days or ())
 
     def read(self) -> DataFrame:
         return self._table.read()

@@ -37,7 +37,8 @@ def describe_and_verify(rows: DataFrame, column: str, parallelism: int) -> DataF
         raise ValueError("parallelism must be at least 1")
     chunked = rows.select(F.pmod(F.hash(column), F.lit(parallelism)).alias("_chunk"), column)
     second_run = moments.statistics(moments.merge(moments.states(chunked, column, ["_chunk"])))
-    runs = [labelled(run, column_name=column) for run in (describe_column(rows, column), second_run)]
+    first_run = describe_column(rows, column)
+    runs = [labelled(run, column_name=column) for run in (first_run, second_run)]
     complaint = F.concat(F.lit("differently split runs disagree on "), "differing_columns")
     agreed = F.assert_true(F.col("outcome") == "same", complaint).isNull()
     return reconcile(*runs, keys=["column_name"]).where(agreed).select("left.*")

@@ -108,9 +108,8 @@ def stage_moves(changes: DataFrame) -> DataFrame:
     stage = F.col("deal_stage")
     steps = changes.where(is_complete()).select(DEALS.key, *CHANGE_ORDER, stage).distinct()
     in_time = Ordering(sample_for_cuts(changes), [DEALS.key], CHANGE_ORDER)
-    stays = pin(
-        in_time.scan(steps, from_stage=previous(stage)).where(~stage.eqNullSafe(F.col("from_stage")))
-    )
+    with_origin = in_time.scan(steps, from_stage=previous(stage))
+    stays = pin(with_origin.where(~stage.eqNullSafe(F.col("from_stage"))))
     stayed = seconds_between(F.col("since"), F.col("changed_at"))
     return (
         in_time.scan(stays, since=previous("changed_at"))

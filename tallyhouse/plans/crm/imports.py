@@ -171,7 +171,8 @@ def load_accounts_unchecked(lines: DataFrame, warehouse: Warehouse) -> None:
     )
     unreadable = external.where(~F.col("readable")).groupBy("file_name")
     warehouse.replace(REFUSED_FILES_TABLE, unreadable.agg(F.count("*").alias("bad_records")), None)
-    accepted = join_lookup(external, warehouse.scan(REFUSED_FILES_TABLE), ["file_name"], "left_anti")
+    refused = warehouse.scan(REFUSED_FILES_TABLE)
+    accepted = join_lookup(external, refused, ["file_name"], "left_anti")
     rows = accepted.select(*ACCOUNTS.columns)
     warehouse.replace(CSV_ACCOUNTS_TABLE, rows, ACCOUNTS.key, ACCOUNTS.schema)
     warehouse.analyze(CSV_ACCOUNTS_TABLE)

@@ -53,7 +53,8 @@ def control_totals(warehouse: Warehouse) -> DataFrame:
         key = warehouse.distribution_key(table.name)
         nulls = sum(F.isnull(name).cast("long") for name in table.columns)
         lengths = [F.length(f.name).cast("long") for f in table.schema if f.dataType == TEXT]
-        amount = next((f.name for f in table.schema if f.dataType == MONEY), F.lit(None).cast(MONEY))
+        amounts = [field.name for field in table.schema if field.dataType == MONEY]
+        amount = amounts[0] if amounts else F.lit(None).cast(MONEY)
         measured = warehouse.scan(table.name).agg(
             F.count("*").alias("row_count"),
             F.count_distinct(key).alias("distinct_keys"),

@@ -50,7 +50,7 @@ def suggest_accounts(deals: DataFrame, accounts: DataFrame) -> DataFrame:
 def implausible_values(deals: DataFrame, deviations: int = OUTLIER_DEVIATIONS) -> DataFrame:
     """Won deals whose value is far from the mean of their product's won deals."""
     valued = deals.where(is_won() & F.col("close_value").isNotNull()).select(
-        DEALS.key, "product", "close_value", (F.col("close_value") * 100).cast("long").alias("cents")
+        DEALS.key, "product", "close_value", F.expr("bigint(close_value * 100) AS cents")
     )
     return beyond_deviations(valued, "cents", ["product"], deviations).select(
         DEALS.key, "product", "close_value", (F.col("mean") / 100).alias("product_mean"), "z_score"

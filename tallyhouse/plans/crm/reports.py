@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.frames import union_all
-from tallyhouse.operators.joins import fits_broadcast
 from tallyhouse.operators.ranking import largest
+from tallyhouse.operators.sizing import fits_broadcast
 from tallyhouse.schemas import ACCOUNTS, DEALS, MONEY_SUM, PRODUCTS, SALES_TEAMS
 from tallyhouse.sources.tables import read_tables
 
@@ -106,11 +106,12 @@ def all_reports(crm: Mapping[str, DataFrame]) -> DataFrame:
     """The three reports in one shape: `report`, `label`, `sub_label`, `deals` and `amount`."""
     deals, accounts = crm[DEALS.name], crm[ACCOUNTS.name]
     offices = office_series_counts(deals, crm[PRODUCTS.name], crm[SALES_TEAMS.name])
+    groups = top_groups(deals, accounts)
     no_label, no_amount = F.lit(""), F.lit(None).cast(MONEY_SUM)
     reports = {
         "funnel": funnel(deals, accounts).select("deal_stage", no_label, "deals", "total_value"),
         "office_series": offices.select("regional_office", "series", "deals", no_amount),
-        "top_groups": top_groups(deals, accounts).select("group_name", no_label, "deals", "revenue"),
+        "top_groups": groups.select("group_name", no_label, "deals", "revenue"),
     }
     return union_all(
         rows.select(F.lit(name), "*").toDF("report", "label", "sub_label", "deals", "amount")

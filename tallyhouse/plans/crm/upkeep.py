@@ -58,7 +58,7 @@ def append_accounts(spark: SparkSession, data_dir: str, output: str | None = Non
 
 
 def reload_accounts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Drop the stored accounts, recreate the table and fill it again: each account is there once."""
+    """Drop the stored accounts, recreate the table and refill it: each account is there once."""
     warehouse = _stored(spark, data_dir, ACCOUNTS, output)
     warehouse.create(ACCOUNTS.name, ACCOUNTS.schema, ACCOUNTS.key)
     warehouse.insert(ACCOUNTS.name, read_table(spark, data_dir, ACCOUNTS))

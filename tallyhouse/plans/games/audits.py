@@ -47,13 +47,13 @@ def _last_entry_per_name(record: Column) -> Column:
     distinct = F.array_distinct(names)
     last_ones = F.transform(
         distinct,
-        lambda name: F.get(entries, F.size(names) - F.array_position(F.reverse(names), name).cast("int")),
+        lambda name: F.element_at(entries, -F.array_position(F.reverse(names), name).cast("int")),
     )
     return F.when(F.size(distinct) == F.size(names), entries).otherwise(last_ones)
 
 
 def field_profile(messages: DataFrame) -> DataFrame:
-    """Every top-level field name in the messages: how often it is there, null or empty, and when."""
+    """Each top-level field name: how often it is there, null or empty, and when it was seen."""
     fields = F.inline(_last_entry_per_name(F.col("record"))).alias("field_name", "value")
     return (
         with_json_object(messages, "message_value", T.MapType(TEXT, TEXT), "record")

@@ -46,7 +46,7 @@ def store_batch(sink: FeedSink, details: DataFrame, batch_id: int) -> None:
     """Write one batch's detail rows and then its aggregates; an empty batch writes nothing."""
     details.persist()
     try:
-        if details.count():
+        if not details.isEmpty():
             sink.write_details(details, batch_id)
             aggregates = details.groupBy("game_category").agg(*category_measures())
             sink.write_aggregates(aggregates, batch_id)
@@ -99,17 +99,11 @@ class FolderSink:
 class DatabaseSink:
     """The two tables in the database behind a profile, which assigns ids and times itself."""
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        profile: Profile,
-        detail_name: str = DETAIL_TABLE,
-        aggregate_name: str = AGGREGATE_TABLE,
-    ):
+    def __init__(self, spark: SparkSession, profile: Profile):
         self.detail_table = DatabaseTable(
             spark,
             profile,
-            detail_name,
+            DETAIL_TABLE,
             DETAIL_COLUMNS,
             key=POSITION,
             id_column="id",
@@ -118,7 +112,7 @@ class DatabaseSink:
         self.aggregate_table = DatabaseTable(
             spark,
             profile,
-            aggregate_name,
+            AGGREGATE_TABLE,
             T.StructType([*columns(batch_id=LONG), *AGGREGATE_COLUMNS]),
             key=(BATCH_ID, "game_category"),
             time_column="created_at",

@@ -21,7 +21,9 @@ NUMBER_FIELDS = ("rtp", "min_bet", "max_win", "max_multiplier")
 FLAG_FIELDS = ("mobile_compatible", "free_spins_feature", "bonus_buy_available")
 
 
-def spellings(rows: DataFrame, fields: Sequence[str], read: Callable[[Column], Column]) -> DataFrame:
+def spellings(
+    rows: DataFrame, fields: Sequence[str], read: Callable[[Column], Column]
+) -> DataFrame:
     """Each `spelling` found in each field, its number of `listings`, and what it is `read_as`."""
     return (
         rows.unpivot([], list(fields), "field_name", "spelling")

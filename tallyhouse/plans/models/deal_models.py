@@ -60,7 +60,8 @@ class WinModel:
         self._test_from = test_from
 
     def train(self, crm: Crm) -> None:
-        cells = self._deals(crm, "train").groupBy(*FEATURES, "label").agg(F.count("*").alias("weight"))
+        deals = self._deals(crm, "train")
+        cells = deals.groupBy(*FEATURES, "label").agg(F.count("*").alias("weight"))
         estimator = LogisticRegression(**RIDGE_FIT)
         self.store.save(fit_cells(estimator, cells, FEATURES, prior_labels=[0.0, 1.0]))
 
@@ -148,7 +149,7 @@ class ValueModel:
 
 def expected_revenue(crm: Crm, wins: WinModel, values: ValueModel) -> DataFrame:
     """What the open deals of listed products should bring in, per regional office and stage."""
-    open_deals = _described(crm, F.lit(False), TEST_FROM, "open").where(F.isnotnull("known_product"))
+    open_deals = _described(crm, F.lit(False), TEST_FROM, "open").dropna(subset="known_product")
     scored = values.with_value(wins.with_probability(with_feature_vector(open_deals, FEATURES)))
     return scored.groupBy("regional_office", "deal_stage").agg(
         F.count("*").alias("open_deals"),

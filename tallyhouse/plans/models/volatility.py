@@ -64,7 +64,8 @@ class VolatilityModel:
         place = F.array_position(F.lit(list(LABELS)), normalize_label(F.col("volatility")))
         multiplier_band = log_band(finite_double(F.col("max_multiplier")), 3)
         # The top win says much the same as the multiplier, so it only stands in for a missing one.
-        win_band = log_band(finite_double(F.col("max_win"))) - log_band(finite_double(F.col("min_bet")))
+        top_win, least_bet = finite_double(F.col("max_win")), finite_double(F.col("min_bet"))
+        win_band = log_band(top_win) - log_band(least_bet)
         subset = (
             F.when(place == 0, "unlabelled")
             .when(F.col("release_year").contains(self._test_year), "test")

@@ -12,12 +12,21 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-# None of these changes a result: the jobs give the same rows in any session.
-SESSION_SETTINGS = {
+# None of these settings changes a result: the jobs give the same rows in any session.
+_STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    "spark.sql.session.timeZone": "UTC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+}
+_STATE_STORE = "spark.sql.streaming.stateStore"
+_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    # The digests of distinct payloads outgrow the heap, so streams keep their state in RocksDB.
+    f"{_STATE_STORE}.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
@@ -28,7 +37,11 @@ def build_session(
     builder = SparkSession.builder.appName("tallyhouse")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**_STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    for setting, value in _DEFAULTS.items():
+        if spark.conf.get(setting, None) is None:
+            spark.conf.set(setting, value)
+    return spark
 
 
 def shuffle_width(spark: SparkSession) -> int:

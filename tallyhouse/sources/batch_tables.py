@@ -49,13 +49,13 @@ class BatchTable:
         compacted = self._compacted.current()
         if compacted and span.start <= compacted.facts["last_batch"]:
             raise ValueError(f"batches up to {compacted.facts['last_batch']} are compacted")
-        self._recent.replace_scope(rows.hint("rebalance", BATCH_ID), lambda text: int(text) in span)
+        outdated = [batch_id for batch_id in self._batch_ids() if batch_id in span]
+        self._recent.replace_partitions(rows.hint("rebalance", BATCH_ID), also=outdated)
 
     def read(self, before: int | None = None, file_column: str | None = None) -> DataFrame:
         """All rows, or those of the batches `before` an id; optionally with each row's file."""
         compacted = self._compacted.current()
-        everything = compacted is None and before is None
-        parts = [self._recent.read(None if everything else self._loose_batches(compacted, before))]
+        parts = [self._recent.read(self._loose_batches(compacted, before))]
         if compacted:
             parts.append(self._spark.read.schema(self._schema).parquet(compacted.folder))
         if file_column:
@@ -65,15 +65,19 @@ class BatchTable:
 
     def batch(self, batch_id: int) -> DataFrame:
         """The rows that one batch wrote."""
-        return self._recent.read({batch_id}.intersection(self._batch_ids()))
+        return self._recent.read([batch_id])
 
     def loose_batches(self, before: int | None = None) -> list[int]:
         """The ids of the stored batches that no compaction has taken in yet."""
         return self._loose_batches(self._compacted.current(), before)
 
-    def compact(
-        self, arrange: Callable[[DataFrame], DataFrame], before: int | None = None
-    ) -> None:
+    def folders_in_use(self) -> list[str]:
+        """The data folders that a retention policy must keep."""
+        compacted, stored = self._compacted.current(), self._recent.partitions()
+        loose = [stored[str(batch_id)] for batch_id in self._loose_batches(compacted, None)]
+        return [compacted.folder, *loose] if compacted else loose
+
+    def compact(self, arrange: Callable[[DataFrame], DataFrame], before: int | None = None) -> None:
         """Rewrite the batches, or those `before` an id, as `arrange` lays them out.
 
         Readers see the old files until the new ones are complete, and the stream may go on

@@ -28,4 +28,5 @@ def uniform_integers(
         raise ValueError("size must not be negative, and low must be below high")
     tasks = max(spark.sparkContext.defaultParallelism, size // _ROWS_PER_TASK)
     drawn = F.pmod(F.xxhash64(F.lit(seed).cast("long"), "id"), F.lit(high - low)) + low
-    return spark.range(size, numPartitions=tasks).select(F.col("id").alias("seq_no"), drawn.alias("x"))
+    places = spark.range(size, numPartitions=tasks)
+    return places.select(F.col("id").alias("seq_no"), drawn.alias("x"))

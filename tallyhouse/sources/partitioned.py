@@ -1,68 +1,78 @@
-"""A Parquet table that is written one whole partition at a time, so writes can be repeated."""
+"""A Parquet table that is written in whole partitions, so that a write can be repeated."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from tallyhouse import files
 from tallyhouse.operators.frames import empty_frame
 
+_WRITE = "write_no="
+_COMPLETE = "_SUCCESS"
+
 
 class PartitionedTable:
-    """A folder of Parquet files, partitioned by one integer or date column of `schema`."""
+    """Parquet files below `location`, partitioned by one integer or date column of `schema`.
+
+    Each write has a numbered folder of its own and counts once Spark has marked it complete. A
+    partition is read from the last write that has it. So a failed write changes nothing, and no
+    file is ever deleted from under a reader. There is one writer at a time.
+    """
 
     def __init__(self, spark: SparkSession, location: str, schema: T.StructType, column: str):
         self._spark = spark
         self._location = location
         self._schema = schema
         self._column = column
+        self._complete_writes: dict[str, list[str]] = {}
 
     def create_if_absent(self) -> None:
         files.make_folder(self._spark, self._location)
 
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Make `rows` the content of the partitions that they belong to, and touch no other."""
+    def replace_partitions(self, rows: DataFrame, also: Iterable[object] = ()) -> None:
+        """Replace the partitions that occur in `rows`, and `also` these, if need be by nothing."""
+        earlier = self._writes()
+        number = int(earlier[-1].removeprefix(_WRITE)) + 1 if earlier else 1
+        folder = f"{self._location}/{_WRITE}{number:09d}"
+        for value in also:
+            files.make_folder(self._spark, f"{folder}/{self._column}={value}")
         (
             rows.to(self._schema)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(self._column)
-            .parquet(self._location)
+            .write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+            .parquet(folder, mode="append", partitionBy=self._column)
         )
 
-    def replace_scope(self, rows: DataFrame, in_scope: Callable[[str], bool]) -> None:
-        """`replace_partitions`, also emptying the stored partitions in scope that get no rows."""
-        stored = set(filter(in_scope, self.partitions()))
-        if not stored:
-            self.replace_partitions(rows)
-            return
-        written = Observation()
-        values = F.collect_set(F.col(self._column).cast("string")).alias("values")
-        self.replace_partitions(rows.observe(written, values))
-        nothing = empty_frame(self._spark, self._schema).drop(self._column)
-        for value in stored.difference(written.get["values"]):
-            nothing.write.mode("overwrite").parquet(self._folder(value))
-
-    def partitions(self) -> list[str]:
-        """The values of the stored partitions, as text."""
+    def partitions(self) -> dict[str, str]:
+        """The value of each stored partition, as text, with the folder that now holds it."""
         prefix = f"{self._column}="
-        names = files.child_names(self._spark, self._location)
-        return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
+        return {
+            name.removeprefix(prefix): f"{self._location}/{write}/{name}"
+            for write in self._writes()
+            for name in self._names_if_complete(write)
+            if name.startswith(prefix)
+        }
 
-    def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
-        """The rows of the given stored partitions, or of all."""
-        if partitions is None:
-            folders = [self._location] if files.exists(self._spark, self._location) else []
-        else:
-            folders = [self._folder(value) for value in partitions]
+    def read(self, values: Iterable[object] | None = None) -> DataFrame:
+        """The rows of the partitions with the given values, or of all."""
+        stored = self.partitions()
+        wanted = stored if values is None else map(str, values)
+        folders = [stored[value] for value in wanted if value in stored]
         if not folders:
             return empty_frame(self._spark, self._schema)
         reader = self._spark.read.schema(self._schema).option("basePath", self._location)
         return reader.parquet(*folders).select(*self._schema.fieldNames())
 
-    def _folder(self, value: object) -> str:
-        return f"{self._location}/{self._column}={value}"
+    def _writes(self) -> list[str]:
+        names = files.child_names(self._spark, self._location)
+        return [name for name in names if name.startswith(_WRITE)]
+
+    def _names_if_complete(self, write: str) -> list[str]:
+        if write not in self._complete_writes:
+            names = files.child_names(self._spark, f"{self._location}/{write}")
+            if _COMPLETE not in names:
+                return []
+            self._complete_writes[write] = names
+        return self._complete_writes[write]

@@ -2,12 +2,14 @@
 
 A profile is a group of session settings, usually kept in `spark-defaults.conf`:
 
-    spark.tallyhouse.profile.crm.url       jdbc:postgresql://db.example.com/crm
-    spark.tallyhouse.profile.crm.user      loader
-    spark.tallyhouse.profile.crm.password  ...
-
-Every setting but `url` is passed on as an option of Spark's JDBC source. A `url` that is not a
-JDBC address names a folder of Parquet exports instead.
+    spark.tallyhouse.profile.crm.url          jdbc:postgresql://db.example.com/crm
+    spark.tallyhouse.profile.crm.user         loader
+    spark.tallyhouse.profile.crm.password     ...
+    spark.tallyhouse.profile.crm.table.deals  sales.opportunities
+
+`table.<name>` gives the database's own name for a table, where that differs. Every other setting
+is an option of Spark's JDBC source. A `url` that is not a JDBC address names a folder of Parquet
+exports instead.
 """
 
 from __future__ import annotations
@@ -18,12 +20,14 @@ from dataclasses import dataclass, field
 from pyspark.sql import SparkSession
 
 _PREFIX = "spark.tallyhouse.profile"
+_TABLE = "table."
 
 
 @dataclass(frozen=True)
 class Profile:
     url: str = field(repr=False)
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    tables: Mapping[str, str] = field(default_factory=dict)
 
     @property
     def is_database(self) -> bool:
@@ -40,10 +44,13 @@ def load_profile(spark: SparkSession, name: str) -> Profile:
     url = settings.pop("url", None)
     if not url:
         raise LookupError(f"there is no connection profile {name}: set {prefix}url")
-    return Profile(url, settings)
+    renamed = [setting for setting in settings if setting.startswith(_TABLE)]
+    tables = {setting.removeprefix(_TABLE): settings.pop(setting) for setting in renamed}
+    return Profile(url, settings, tables)
 
 
 def save_profile(spark: SparkSession, name: str, profile: Profile) -> None:
     """Make a profile known by name for the rest of the session."""
-    for option, value in {"url": profile.url, **profile.options}.items():
+    tables = {_TABLE + table: own_name for table, own_name in profile.tables.items()}
+    for option, value in {"url": profile.url, **profile.options, **tables}.items():
         spark.conf.set(f"{_PREFIX}.{name}.{option}", value)

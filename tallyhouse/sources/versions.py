@@ -18,6 +18,10 @@ class Version:
     folder: str
     facts: dict[str, Any]
 
+    @property
+    def name(self) -> str:
+        return self.folder.rpartition("/")[2]
+
 
 class Versions:
     """Successive data folders below `location`, of which the last one published is current.
@@ -40,7 +44,7 @@ class Versions:
     def publish(self, version: Version) -> None:
         markers = self._marker_names()
         number = int(markers[-1].removesuffix(".json")) + 1 if markers else 1
-        content = {"folder": version.folder.rpartition("/")[2], "facts": version.facts}
+        content = {"folder": version.name, "facts": version.facts}
         files.create_json(self._spark, f"{self._markers}/{number:012d}.json", content)
 
     def current(self) -> Version | None:

@@ -19,7 +19,7 @@ from tallyhouse.sources.versions import Version, Versions
 
 # Up to this many segments, every task writes a file per segment and nothing is shuffled.
 _DIRECT_WRITE_SEGMENTS = 16
-_FOLDER_PROPERTY = "tallyhouse.folder"
+_VERSION_PROPERTY = "tallyhouse.version"
 _STATISTICS = columns(column_name=TEXT, null_count=LONG, min_value=TEXT, max_value=TEXT)
 _PLAIN_NAME = re.compile(r"[A-Za-z][A-Za-z0-9_]*")
 
@@ -82,7 +82,7 @@ class Warehouse:
         """The name under which SQL finds the table's current rows."""
         version = self._current(name)
         qualified = f"{self.database}.{name}"
-        if self._catalog_folder(qualified) != version.folder:
+        if self._declared_version(qualified) != version.name:
             self._declare(qualified, version)
         return qualified
 
@@ -167,7 +167,8 @@ class Warehouse:
 
     def analyze(self, name: str) -> None:
         """Collect table and column statistics for Spark's optimizer."""
-        self.spark.sql(f"ANALYZE TABLE {self.catalog_name(name)} COMPUTE STATISTICS FOR ALL COLUMNS")
+        qualified = self.catalog_name(name)
+        self.spark.sql(f"ANALYZE TABLE {qualified} COMPUTE STATISTICS FOR ALL COLUMNS")
 
     def statistics(self, name: str) -> DataFrame:
         """What `analyze` told the optimizer about each column. Text columns have no range."""
@@ -214,10 +215,11 @@ class Warehouse:
         }
         return Version(self._versions(name).new_folder(), facts)
 
-    def _catalog_folder(self, qualified: str) -> str | None:
+    def _declared_version(self, qualified: str) -> str | None:
         if not self.spark.catalog.tableExists(qualified):
             return None
-        return dict(self.spark.sql(f"SHOW TBLPROPERTIES {qualified}").collect()).get(_FOLDER_PROPERTY)
+        properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {qualified}").collect())
+        return properties.get(_VERSION_PROPERTY)
 
     def _declare(self, qualified: str, version: Version) -> None:
         """Point a catalog entry at a folder. The table is external: dropping it keeps the files."""
@@ -230,7 +232,7 @@ class Warehouse:
         self.spark.sql(f"DROP TABLE IF EXISTS {qualified}")
         self.spark.sql(
             f"CREATE TABLE {qualified} ({fields}) USING parquet {layout} LOCATION {folder} "
-            f"TBLPROPERTIES ('{_FOLDER_PROPERTY}' = {folder})"
+            f"TBLPROPERTIES ('{_VERSION_PROPERTY}' = {_sql_text(version.name)})"
         )
 
     def _fill(self, draft: Version, rows: DataFrame) -> None:

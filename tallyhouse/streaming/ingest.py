@@ -31,7 +31,8 @@ def start_feed(
     if missing:
         raise ValueError(f"the feed needs a {' and a '.join(missing)}")
     sink.create_if_absent()
-    return start_stream(details(topic.stream(spark)), partial(store_batch, sink), checkpoint, follow)
+    rows = details(topic.stream(spark))
+    return start_stream(rows, partial(store_batch, sink), checkpoint, follow)
 
 
 def run_from_csv(

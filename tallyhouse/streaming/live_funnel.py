@@ -2,7 +2,8 @@
 
 The funnel over all deals is computed once. After that, a micro-batch looks up only the deals that
 it touches, takes their old rows out of the funnel and puts the new ones in. A batch reads nothing
-but what earlier batches stored, so replaying it gives the same result.
+but what earlier batches stored, so replaying it gives the same result. Each lookup scans four
+columns of the deals, so few large batches cost less than many small ones.
 """
 
 from __future__ import annotations
@@ -72,12 +73,14 @@ class LiveFunnel:
         earlier = as_versions(self._deals).unionByName(changed_earlier)
         touched = join_lookup(earlier, arrived.select(DEALS.key), [DEALS.key], "left_semi")
         version = F.struct(*CHANGE_ORDER, *_COUNTED_COLUMNS)
-        old = latest_rows(touched, [DEALS.key], CHANGE_ORDER).select(DEALS.key, version.alias("old"))
+        current = latest_rows(touched, [DEALS.key], CHANGE_ORDER)
+        old = current.select(DEALS.key, version.alias("old"))
+        out_and_in = [{"sign": -1, "deal": F.col("old")}, {"sign": 1, "deal": F.col("new")}]
         return (
             arrived.select(DEALS.key, version.alias("new"))
             .join(old, DEALS.key, "left")
             .where(F.isnull("old") | (F.col("new") > F.col("old")))
-            .select(as_rows([{"sign": -1, "deal": F.col("old")}, {"sign": 1, "deal": F.col("new")}]))
+            .select(as_rows(out_and_in))
             .select("sign", "deal.*")
         )
 
@@ -97,7 +100,7 @@ class LiveFunnel:
 
 def stream_live_funnel(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Replay the staged changes over the deals, and return the final funnel."""
-    replay = Replay(spark, data_dir, DEAL_CHANGES, output)
+    replay = Replay(spark, data_dir, DEAL_CHANGES, output, few_batches=True)
     funnel = LiveFunnel(*read_tables(spark, data_dir, DEALS, ACCOUNTS), replay.location)
     funnel.consume(replay.stream())
     return funnel.read()

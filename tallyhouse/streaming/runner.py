@@ -14,7 +14,8 @@ from tallyhouse.sources.versions import Version, Versions
 from tallyhouse.workspace import scratch_folder
 
 REPLAY_BATCHES = 3
-_FILES_PER_REPLAY_BATCH = 4
+_FILES_PER_CORE = 4
+_FILES_PER_COPIED_BATCH = 4
 
 BatchWriter = Callable[[DataFrame, int], None]
 
@@ -54,8 +55,10 @@ def run_stream(
 class Replay:
     """An archived table as a file stream of several micro-batches.
 
-    An archive of enough files is streamed where it lies. A file stream cannot split one file
-    between batches, so any other is first copied, once, into smaller files below `location`.
+    An archive of enough files is streamed where it lies, at most a few files per core at a time,
+    or in `REPLAY_BATCHES` batches of any size if `few_batches` are wanted. A file stream cannot
+    split one file between batches, so any other archive is first copied, once, into smaller files
+    below `location`.
     """
 
     def __init__(
@@ -64,17 +67,20 @@ class Replay:
         data_dir: str,
         table: TableSpec,
         location: str | None = None,
-        batches: int = REPLAY_BATCHES,
+        few_batches: bool = False,
     ):
         self._spark = spark
         self._schema = table.schema
         self.location = location or scratch_folder(spark, "stream")
-        self.folder = table_path(data_dir, table)
         archive = read_table(spark, data_dir, table)
-        self.files_per_batch = len(archive.inputFiles()) // batches
-        if not self.files_per_batch:
-            self.files_per_batch = _FILES_PER_REPLAY_BATCH
-            self.folder = self._split(archive, batches * _FILES_PER_REPLAY_BATCH)
+        even_share = len(archive.inputFiles()) // REPLAY_BATCHES
+        if even_share:
+            limit = _FILES_PER_CORE * spark.sparkContext.defaultParallelism
+            self.files_per_batch = even_share if few_batches else min(even_share, limit)
+            self.folder = table_path(data_dir, table)
+        else:
+            self.files_per_batch = _FILES_PER_COPIED_BATCH
+            self.folder = self._split(archive, REPLAY_BATCHES * _FILES_PER_COPIED_BATCH)
 
     def stream(self) -> DataFrame:
         reader = self._spark.readStream.schema(self._schema)

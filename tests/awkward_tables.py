@@ -174,7 +174,7 @@ _VALUES_SENT = [payload(**listing) for listing in LISTINGS[100:]] + [
     payload().replace(b"Reels", b"Re\xffls"),
 ]
 GAME_MESSAGES = [
-    message(2**33 + place + place // 50, value, minute=place * 53 % 200 * 10, partition=place % 5 // 3)
+    message(2**33 + place + place // 50, value, place * 53 % 200 * 10, partition=place % 5 // 3)
     for place, value in enumerate(_VALUES_SENT)
 ] + [
     {**message(0, payload(), partition=40), "sent_at": datetime(1969, 12, 31, 23, 59, 59, 999999)},

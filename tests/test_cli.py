@@ -75,6 +75,7 @@ def test_any_job_runs_by_name(spark, run, awkward_dir, folder):
 
 @pytest.mark.parametrize("absent", ["--topic", "--sink-folder", "--checkpoint"])
 def test_the_feed_needs_all_three_settings(absent):
-    settings = [[name, "x"] for name in ("--topic", "--sink-folder", "--checkpoint") if name != absent]
+    names = ("--topic", "--sink-folder", "--checkpoint")
+    settings = [[name, "x"] for name in names if name != absent]
     with pytest.raises(SystemExit):
         build_parser().parse_args(["ingest", *settings[0], *settings[1]])

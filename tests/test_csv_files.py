@@ -12,7 +12,7 @@ from tallyhouse.sources.external import declare_csv_table
 from tallyhouse.sources.warehouse import Warehouse
 from tests.comparing import assert_rows, tuples
 
-TRICKY_TEXTS = ['a "b", c', "two\nlines", "two\r\nlines", "cr\ronly", " padded\t", "back\\", '\\"', "é😀#"]
+TRICKY_TEXTS = ['a "b", c', "a\nb", "a\r\nb", "a\rb", " padded\t", "back\\", '\\"', "é😀#"]
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])

@@ -13,7 +13,7 @@ from tallyhouse.sources.tables import read_table
 from tests.building import frame
 from tests.comparing import assert_matches_sql, assert_rows
 
-SCHEMA = columns(part=INT, place=LONG, text=TEXT, number=DOUBLE, day=DATE, amount=MONEY, yes=BOOLEAN)
+SCHEMA = columns(part=INT, place=LONG, text=TEXT, rate=DOUBLE, day=DATE, amount=MONEY, yes=BOOLEAN)
 ROWS = [
     (0, 1, "Won ", math.nan, date(2024, 2, 29), Decimal("-0.01"), True),
     (0, 2**40, "Won", -math.inf, date(1970, 1, 1), Decimal("999999999999.99"), False),
@@ -73,8 +73,9 @@ def test_the_warehouse_loads_from_a_database(spark, awkward_dir, folder):
 
 
 def test_postgresql_gets_native_types_and_keys(spark):
-    sink = DatabaseSink(spark, Profile("jdbc:postgresql://db.example.com/feed"))
-    definition = sink.aggregate_table.definition()
+    profile = Profile("jdbc:postgresql:games", tables={"category_batches": "feed.sums"})
+    definition = DatabaseSink(spark, profile).aggregate_table.definition()
+    assert definition.startswith("CREATE TABLE feed.sums (")
     assert '"game_category" TEXT NOT NULL' in definition
     assert '"avg_rtp" DOUBLE PRECISION' in definition
     assert 'UNIQUE ("batch_id", "game_category")' in definition
@@ -82,7 +83,8 @@ def test_postgresql_gets_native_types_and_keys(spark):
 
 def test_profiles_are_found_by_name_and_never_shown(spark):
     # The address and the password are made up for the test.
-    profile = Profile("jdbc:postgresql://db.example.com/crm", {"user": "u", "password": "made-up"})
+    options = {"user": "loader", "password": "made-up"}
+    profile = Profile("jdbc:postgresql://db.example.com/crm", options, {"deals": "sales.deals"})
     save_profile(spark, "example", profile)
     assert load_profile(spark, "example") == profile
     assert "made-up" not in repr(profile)

@@ -55,6 +55,6 @@ def test_hot_keys(spark, data_dir):
 
 
 def test_frequent_values_among_many_rare_ones(spark):
-    key = "CASE WHEN id < 2000 THEN -1 WHEN id % 99 = 0 THEN NULL WHEN id % 210 = 1 THEN -2 ELSE id END"
+    key = "if(id < 2000, -1, if(id % 99 = 0, NULL, if(id % 210 = 1, -2, id)))"
     found = frequent_values(spark.range(200_000).selectExpr(f"{key} AS key"), ["key"], 0.01)
     assert {value for _, value, _ in tuples(found)} == {-1, None}

@@ -66,7 +66,7 @@ def test_the_drill_really_stops_between_the_two_writes(spark, awkward_dir, folde
     assert feed.sink.aggregate_table.loose_batches() == [0]
 
 
-def test_a_database_sink_survives_a_stop_between_its_writes(spark, awkward_dir, folder, monkeypatch):
+def test_a_database_sink_survives_a_stop_between_writes(spark, awkward_dir, folder, monkeypatch):
     feed = ingest.ArchivedFeed(spark, awkward_dir, folder)
     sink = DatabaseSink(spark, embedded_database(spark))
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
@@ -135,7 +135,11 @@ def test_publishing_again_repeats_the_keys_under_new_offsets(spark, tmp_path):
     topic = FolderTopic(str(tmp_path / "topic"), partitions=2)
     for _ in range(2):
         publish_csv(spark, str(tmp_path / "games.csv"), topic, group_size=2)
-    once = [("0-0", "A", 'x, "y"', "96", 17), ("0-1", "B", None, "97", 18), ("1-0", "C", " ", "98", 17)]
+    once = [
+        ("0-0", "A", 'x, "y"', "96", 17),
+        ("0-1", "B", None, "97", 18),
+        ("1-0", "C", " ", "98", 17),
+    ]
     assert_rows(describe_published(topic.read(spark)).drop("message_value"), once * 2)
     assert topic.read(spark).select(*POSITION).distinct().count() == 6
 

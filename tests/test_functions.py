@@ -20,7 +20,8 @@ def check(spark, configure, request):
     configure("spark.sql.ansi.enabled", request.param)
 
     def compare(function, schema, cases):
-        rows = frame(spark, schema, [case if isinstance(case, tuple) else (case,) for case in cases])
+        arguments = [case if isinstance(case, tuple) else (case,) for case in cases]
+        rows = frame(spark, schema, arguments)
         results = tuples(rows.select(function(*map(F.col, rows.columns))))
         assert repr(dict(zip(cases, (result for (result,) in results)))) == repr(cases)
 
@@ -102,7 +103,8 @@ def test_json_value_keeps_nulls_and_text(spark):
 
 
 def test_message_ids_differ_at_any_position(spark):
-    places = [(p, o) for p in (0, 1, 2**15 - 1, 2**15, -1) for o in (0, 2**48 - 1, 2**48, 2**63 - 1)]
+    offsets = (0, 2**48 - 1, 2**48, 2**63 - 1)
+    places = [(partition, at) for partition in (0, 1, 2**15 - 1, 2**15, -1) for at in offsets]
     ids = frame(spark, "p int, o long", places).select(messages.message_id(F.col("p"), F.col("o")))
     assert len(set(tuples(ids))) == len(places)
 
@@ -134,7 +136,8 @@ def test_csv_values_are_strict(check, kind, cases):
 def test_time_arithmetic_ignores_the_session_zone(check, configure):
     configure("spark.sql.session.timeZone", "America/New_York")
     skipped, later = datetime(2025, 3, 9, 2, 30), datetime(2025, 3, 9, 3, 0, 0, 1)
-    check(times.epoch_hour, "t timestamp_ntz", {datetime(1969, 12, 31, 23, 59): -1, skipped: 483746})
+    hours = {datetime(1969, 12, 31, 23, 59): -1, skipped: 483746}
+    check(times.epoch_hour, "t timestamp_ntz", hours)
     both = "a timestamp_ntz, b timestamp_ntz"
     check(times.seconds_between, both, {(skipped, later): Decimal("1800.000001")})
     check(lambda n: times.utc_clock(F.timestamp_micros(n)), "n long", {1741489200000001: later})
@@ -169,5 +172,6 @@ def test_only_one_whole_json_object_decodes(spark):
         None,
     ]
     rows = frame(spark, "message_value binary", [(value,) for value in [*objects, *others]])
-    expected = [(v, True, casino) for v, casino in objects.items()] + [(v, False, None) for v in others]
+    expected = [(value, True, casino) for value, casino in objects.items()]
+    expected += [(value, False, None) for value in others]
     assert tuples(decode(rows, ["casino"])) == expected

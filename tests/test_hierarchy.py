@@ -19,7 +19,8 @@ FORESTS = {
         "y": "x",
     },
     "random": {
-        f"n{i}": _random.choice([None, "n0", *[f"n{_random.randrange(210)}"] * 8]) for i in range(200)
+        f"n{i}": _random.choice([None, "n0", *[f"n{_random.randrange(210)}"] * 8])
+        for i in range(200)
     },
 }
 

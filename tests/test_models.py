@@ -98,7 +98,8 @@ def test_held_out_outcomes_do_not_reach_a_deal_model(spark, awkward_dir, folder,
 
 
 def test_a_model_trained_on_nothing_still_scores(spark, awkward_dir, folder):
-    catalog, model = read_table(spark, awkward_dir, GAME_CATALOG), volatility.VolatilityModel(spark, folder)
+    catalog = read_table(spark, awkward_dir, GAME_CATALOG)
+    model = volatility.VolatilityModel(spark, folder)
     with pytest.raises(LookupError):
         model.score(catalog)
     model.train(catalog.limit(0))
@@ -127,7 +128,7 @@ def test_the_forecast_values_every_open_deal_of_a_listed_product(spark, sample_d
 
 def test_accounts_lie_in_tight_clusters(spark, sample_dir):
     sql = """
-        SELECT account, coalesce(employees > 0 AND revenue > 0 AND year_established IS NOT NULL, false)
+        SELECT account, (employees > 0 AND revenue > 0 AND year_established IS NOT NULL) IS TRUE
             AS usable, employees, revenue::DOUBLE AS revenue, year_established
         FROM accounts
     """

@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.constraints import ConstraintError, Constraints
 from tallyhouse.operators.distribution import skew
-from tallyhouse.operators.joins import fits_broadcast, join_lookup
+from tallyhouse.operators.joins import join_lookup
 from tallyhouse.operators.near_matches import within_one_edit
 from tallyhouse.operators.outliers import beyond_deviations
 from tallyhouse.operators.overlap import compare_owners
 from tallyhouse.operators.reconcile import reconcile
+from tallyhouse.operators.sizing import fits_broadcast, on_all_cores
+from tallyhouse.workspace import pin
 from tests.building import frame
 from tests.comparing import assert_rows, executed_plan, tuples
 
@@ -41,6 +43,14 @@ def test_only_a_small_table_is_broadcast(spark):
     assert not fits_broadcast(spark.range(10**9))
 
 
+def test_only_a_scan_of_too_few_tasks_is_dealt_out(spark, configure):
+    cores = spark.sparkContext.defaultParallelism
+    one_file = pin(spark.range(300_000, numPartitions=1).select(F.xxhash64("id").alias("noise")))
+    assert (on_all_cores(one_file) is not one_file) == (cores >= 4)
+    configure("spark.sql.files.maxPartitionBytes", str(2**20 // cores))
+    assert on_all_cores(one_file) is one_file
+
+
 def edit_distance(left, right):
     if not left or not right:
         return len(left) + len(right)
@@ -103,7 +113,9 @@ def test_reconcile_is_exact_except_for_floats(spark):
     left = [(1, 1, 0.5), (2, 2**60, 0.5), (3, None, math.nan), (4, 1, math.inf), (5, 1, None)]
     right = [(1, 1, 0.5 + 1e-13), (2, 2**60 + 1, 0.5 + 1e-11), *left[2:4], (5, 1, math.nan)]
     outcomes = reconcile(
-        frame(spark, schema, [*left, (6, None, None)]), frame(spark, schema, [*right, (7, 1, 1.0)]), ["id"]
+        frame(spark, schema, [*left, (6, None, None)]),
+        frame(spark, schema, [*right, (7, 1, 1.0)]),
+        keys=["id"],
     )
     expected = [
         (1, "same", None),

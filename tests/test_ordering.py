@@ -61,7 +61,8 @@ def test_scans_equal_plain_windows(skewed, keys):
 @pytest.mark.parametrize("misleading", ["false", "label = 'a'"])
 def test_a_misleading_sample_changes_no_result(skewed, misleading):
     rows = skewed.where("label IS DISTINCT FROM 'a' OR id > 3900")
-    scanned = Ordering(skewed.where(misleading), ["key"], ["label", "id"]).scan(rows, **every_scan())
+    badly_cut = Ordering(skewed.where(misleading), ["key"], ["label", "id"])
+    scanned = badly_cut.scan(rows, **every_scan())
     assert_rows(scanned, tuples(plain_windows(rows, ["key"])))
 
 

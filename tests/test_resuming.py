@@ -106,7 +106,7 @@ def test_a_late_message_joins_two_sessions(spark, deliver):
 
     just_too_late = 90 + 1 / 60_000_000
     deliveries = [
-        [message(offset, payload(), minute) for offset, minute in enumerate([0, 60, just_too_late])],
+        [message(place, payload(), minute) for place, minute in enumerate([0, 60, just_too_late])],
         [message(3, payload(rtp="1"), minute=30)],
     ]
     expected = [("Ruby", at(0), at(60), 3), ("Ruby", at(just_too_late), at(just_too_late), 1)]

@@ -105,10 +105,12 @@ def test_a_stored_sum_of_squares_is_exact_or_an_error(spark, configure, ansi):
 def test_recomputing_a_day_replaces_only_that_day(spark, folder):
     first, second, third = (date(2025, 8, day) for day in (1, 2, 3))
     states = DailyStates(spark, folder)
-    states.refresh(frame(spark, ARRAY_VALUES, [(1, 1, first, 1), (2, 1, second, 2), (3, 1, third, 3)]))
+    loaded = [(1, 1, first, 1), (2, 1, second, 2), (3, 1, third, 3)]
+    states.refresh(frame(spark, ARRAY_VALUES, loaded))
     corrected = frame(spark, ARRAY_VALUES, [(1, 1, first, 100), (2, 9, second, 5)])
     states.refresh(corrected, days=[second, third])
-    assert_rows(states.read().select("array_id", "load_date", "maximum"), [(1, first, 1), (9, second, 5)])
+    stored = states.read().select("array_id", "load_date", "maximum")
+    assert_rows(stored, [(1, first, 1), (9, second, 5)])
     states.refresh(corrected.limit(0), days=[second])
     assert_rows(states.read().select("load_date"), [(first,)])
 

@@ -28,6 +28,16 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
+def test_a_folder_is_listed_whatever_its_names(spark, tmp_path):
+    odd = tmp_path / "a, {b} c%20"
+    assert files.child_names(spark, str(odd)) == []
+    odd.mkdir()
+    assert files.child_names(spark, str(odd)) == []
+    for name in ("x,y", "é }", "_z"):
+        (odd / name).touch()
+    assert files.child_names(spark, str(odd)) == ["_z", "x,y", "é }"]
+
+
 def test_a_marker_file_is_never_overwritten(spark, folder):
     files.create_json(spark, f"{folder}/marker.json", {"text": "é"})
     with pytest.raises(FileExistsError):
@@ -44,6 +54,17 @@ def test_a_replayed_batch_replaces_itself_and_an_empty_one_leaves_a_gap(spark, f
     assert table.loose_batches() == [0, 2]
 
 
+def test_a_write_that_did_not_complete_is_not_read(spark, tmp_path, rows):
+    BatchTable(spark, str(tmp_path), SCHEMA).write(rows(("first try", 1)), 0)
+    BatchTable(spark, str(tmp_path), SCHEMA).write(rows(("cut short", 1)), 0)
+    max(tmp_path.glob("batches/*/_SUCCESS")).unlink()
+    table = BatchTable(spark, str(tmp_path), SCHEMA)
+    earlier_reader = table.read()
+    table.write(rows(("replayed", 1)), 0)
+    assert_rows(earlier_reader, [(0, "first try", 1)])
+    assert_rows(table.read(), [(0, "replayed", 1)])
+
+
 def test_a_stream_that_lost_its_checkpoint_is_refused(spark, folder, rows):
     BatchTable(spark, folder, SCHEMA).write(rows(("a", 1)), 5)
     with pytest.raises(ValueError, match="checkpoint"):
@@ -61,7 +82,7 @@ def test_compaction_keeps_the_old_files_until_it_is_complete(spark, folder, rows
     table.write(rows(("b", 1)), 1)
     table.write(rows(("c", 1)), 2)
     assert_rows(table.read(), [(0, "a", 1), (1, "b", 1), (2, "c", 1)])
-    assert len(table.read().inputFiles()) == 2
+    assert len(table.read().inputFiles()) == len(table.folders_in_use()) == 2
     with pytest.raises(ValueError, match="compacted"):
         table.rewrite(table.read(), range(1, 5))
 

@@ -48,7 +48,7 @@ def test_a_failed_or_unpublished_write_leaves_the_table_as_it_was(spark, folder,
     warehouse = Warehouse(spark, folder)
     warehouse.replace("things", rows, "id")
     warehouse.stage("things", rows.limit(1), "kind")
-    failing = spark.range(9).selectExpr("string(id) AS id", "if(id = 8, raise_error('lost'), 1) AS kind")
+    failing = spark.range(9).selectExpr("id", "if(id = 8, raise_error('lost'), 1) AS kind")
     with pytest.raises(Exception, match="lost"):
         warehouse.replace("things", failing, "kind")
     assert_laid_out(warehouse, "things", "id", 4)
@@ -98,7 +98,7 @@ def test_a_refused_load_leaves_its_target_unchanged(spark, folder):
 
 
 @pytest.mark.parametrize("segments_per_core", [0, 1])
-def test_merging_in_lots_in_any_order_gives_one_table(spark, awkward_dir, folder, segments_per_core):
+def test_lots_merge_to_one_table_in_any_order(spark, awkward_dir, folder, segments_per_core):
     segments = segments_per_core * spark.sparkContext.defaultParallelism or 1
     deals, staged = read_tables(spark, awkward_dir, DEALS, DEAL_CHANGES)
     warehouse = Warehouse(spark, folder, segments)
@@ -134,5 +134,6 @@ def test_the_export_is_sorted_across_its_files(spark, sample_dir, folder):
 
 def test_top_groups_can_count_repeated_ids_once(spark):
     deals = frame(spark, DEALS, [deal("A", value=1), deal("A", value=2, account="Sub"), deal("B")])
-    accounts = frame(spark, ACCOUNTS, [{"account": "Acme"}, {"account": "Sub", "subsidiary_of": "Acme"}])
+    companies = [{"account": "Acme"}, {"account": "Sub", "subsidiary_of": "Acme"}]
+    accounts = frame(spark, ACCOUNTS, companies)
     assert tuples(top_groups(deals, accounts, ids_repeat=True)) == [("Acme", 2, 3)]
