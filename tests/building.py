@@ -1,9 +1,10 @@
-"""Building small inputs for the tests."""
+"""Building small inputs and settings for the tests."""
 
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -19,6 +20,18 @@ from tallyhouse.schemas import TableSpec
 START = datetime(2025, 9, 1)
 
 
+@contextmanager
+def changed_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    earlier = {setting: spark.conf.get(setting) for setting in settings}
+    try:
+        for setting, value in settings.items():
+            spark.conf.set(setting, value)
+        yield
+    finally:
+        for setting, value in earlier.items():
+            spark.conf.set(setting, value)
+
+
 def _arrow(schema: T.StructType, rows: Iterable[Mapping | Sequence]) -> pa.Table:
     named = [row if isinstance(row, Mapping) else dict(zip(schema.names, row)) for row in rows]
     return pa.Table.from_pylist(named, to_arrow_schema(schema))

@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
@@ -29,15 +30,8 @@ def spark(tmp_path_factory) -> SparkSession:
 @pytest.fixture
 def configure(spark) -> Iterator[Callable[[str, str], None]]:
     """Change a session setting until the end of the test."""
-    earlier = {}
-
-    def change(setting: str, value: str) -> None:
-        earlier.setdefault(setting, spark.conf.get(setting))
-        spark.conf.set(setting, value)
-
-    yield change
-    for setting, value in earlier.items():
-        spark.conf.set(setting, value)
+    with ExitStack() as changes:
+        yield lambda name, value: changes.enter_context(changed_settings(spark, {name: value}))
 
 
 @pytest.fixture

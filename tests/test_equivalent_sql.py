@@ -1,26 +1,46 @@
 """Every job that has equivalent SQL returns the same columns, types and rows as that SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tallyhouse.equivalent_sql import has_sql, sql_for
 from tallyhouse.jobs import all_jobs
+from tests.building import changed_settings
 from tests.comparing import assert_matches_sql, duckdb_rows, tuples
 
 JOBS = all_jobs()
-JOBS_WITH_SQL = [name for name in JOBS if has_sql(name)]
-
-
-@pytest.mark.parametrize("name", JOBS_WITH_SQL)
-def test_on_the_sample_tables(spark, sample_dir, name):
-    assert_matches_sql(JOBS[name](spark, sample_dir), sample_dir, name)
-
-
-@pytest.mark.parametrize("name", JOBS_WITH_SQL)
-def test_on_edge_cases_in_an_unfriendly_session(
-    spark, awkward_dir, configure, nothing_is_small, name
-):
-    configure("spark.sql.session.timeZone", "America/New_York")
-    assert_matches_sql(JOBS[name](spark, awkward_dir), awkward_dir, name)
+SETTINGS = {
+    "sample_dir": {},
+    # The edge cases run as on a cluster, where nothing is small, in a zone with daylight saving.
+    "awkward_dir": {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.session.timeZone": "America/New_York",
+    },
+}
+
+
+@pytest.fixture(scope="module", params=SETTINGS)
+def comparisons(request, spark):
+    """The outcome for each selected job. The jobs are tiny, so several run at a time."""
+    data_dir = request.getfixturevalue(request.param)
+    selected = [
+        item.callspec.params["name"]
+        for item in request.session.items
+        if "comparisons" in item.fixturenames
+        and item.callspec.params["comparisons"] == request.param
+    ]
+
+    def compare(name):
+        assert_matches_sql(JOBS[name](spark, data_dir), data_dir, name)
+
+    with changed_settings(spark, SETTINGS[request.param]), ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(compare, name) for name in selected}
+
+
+@pytest.mark.parametrize("name", list(filter(has_sql, JOBS)))
+def test_a_job_matches_its_sql(comparisons, name):
+    comparisons[name].result()
 
 
 @pytest.mark.parametrize(
