@@ -7,10 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.sizing import fits_broadcast
-from tallyhouse.operators.sketches import frequent_values
+from tallyhouse.operators.sizing import fits_broadcast, sample_of
 from tallyhouse.session import shuffle_width
 
+_SAMPLE_ROWS_PER_TASK = 100
+
 
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -30,10 +31,10 @@ def shuffle_lookup(
 ) -> DataFrame:
     """`join_lookup` for a lookup table of any size.
 
-    Both sides are shuffled, except for the keys that would fill half a task by themselves. There
-    are at most four of those per task, so their lookup rows are broadcast and their rows stay
-    where they are. This reads `rows` up to three times: `pin` an input that is costly or not
-    repeatable.
+    Both sides are shuffled, except for the keys that a sample shows to fill half a task by
+    themselves. There are at most two of those per task, so their lookup rows are broadcast and
+    their rows stay where they are. This reads `rows` several times: `pin` an input that is costly
+    or not repeatable.
     """
     keys, whole_lookup = list(keys), lookup.hint("merge")
     hot = _is_hot_key(rows, keys)
@@ -45,6 +46,7 @@ def shuffle_lookup(
 
 def _is_hot_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     fingerprint = F.xxhash64(*keys)
-    share = 0.5 / shuffle_width(rows.sparkSession)
-    frequent = frequent_values(rows.select(fingerprint.alias("key")), ["key"], share).collect()
-    return fingerprint.isin([row.key_value for row in frequent]) if frequent else None
+    sample = sample_of(rows, shuffle_width(rows.sparkSession) * _SAMPLE_ROWS_PER_TASK)
+    seen = sample.groupBy(fingerprint.alias("key")).count()
+    hot = seen.where(F.col("count") > _SAMPLE_ROWS_PER_TASK / 2).collect()
+    return fingerprint.isin([row.key for row in hot]) if hot else None

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyhouse.functions.numbers import add_known
+from tallyhouse.operators.sizing import sample_of
 from tallyhouse.session import shuffle_width
 
 _SAMPLE_ROWS_PER_PIECE = 40
@@ -109,8 +110,7 @@ def earlier_max(value: Column | str) -> Scan:
 def sample_for_cuts(rows: DataFrame) -> DataFrame:
     """A sample for `Ordering`, whose size follows the shuffle width and not the data."""
     pieces = min(shuffle_width(rows.sparkSession) * _PIECES_PER_TASK, _MAX_PIECES)
-    wanted = pieces * _SAMPLE_ROWS_PER_PIECE
-    return rows.sample(wanted / max(rows.count(), wanted), seed=0)
+    return sample_of(rows, pieces * _SAMPLE_ROWS_PER_PIECE)
 
 
 class Ordering:

@@ -7,6 +7,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.sizing import in_few_tasks
 from tallyhouse.operators.sketches import distinct_sketch
 
 
@@ -37,7 +38,7 @@ def column_ranges(rows: DataFrame) -> DataFrame:
 def column_distincts(rows: DataFrame) -> DataFrame:
     """Per column, the exact `non_null_rows` and a `distinct_estimate` that never exceeds them."""
     return _per_column(
-        rows,
+        in_few_tasks(rows),
         lambda column: {
             "non_null_rows": F.count(column),
             "distinct_estimate": F.least(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,7 +26,7 @@ def reconcile(
     pairs = left.select(*keys, F.struct(*names).alias("left")).join(
         right.select(*keys, F.struct(*names).alias("right")), list(keys), "full"
     )
-    unequal = F.concat_ws(",", *[F.when(~_agree(f, tolerance), f.name) for f in compared])
+    unequal = unequal_fields(compared, tolerance)
     outcome = (
         F.when(F.col("right").isNull(), "only_left")
         .when(F.col("left").isNull(), "only_right")
@@ -42,6 +42,11 @@ def reconcile(
     )
 
 
+def unequal_fields(fields: Iterable[T.StructField], tolerance: float = FLOAT_TOLERANCE) -> Column:
+    """The comma-separated names of the fields in which the structs `left` and `right` disagree."""
+    return F.concat_ws(",", *[F.when(~_agree(field, tolerance), field.name) for field in fields])
+
+
 def _agree(field: T.StructField, tolerance: float) -> Column:
     left, right = F.col("left")[field.name], F.col("right")[field.name]
     equal = left.eqNullSafe(right)

@@ -1,9 +1,11 @@
-"""Choices that depend on how large a DataFrame is, made from file sizes without running a job."""
+"""Fitting work to the size of the data and of the cluster."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from tallyhouse.session import shuffle_width
+
 _WORTH_A_SHUFFLE = 2**20
 
 
@@ -33,3 +35,14 @@ def on_all_cores(rows: DataFrame) -> DataFrame:
     if _WORTH_A_SHUFFLE < _known_bytes(rows) < enough_bytes and len(rows.inputFiles()) < cores // 2:
         return rows.repartition(cores)
     return rows
+
+
+def in_few_tasks(rows: DataFrame) -> DataFrame:
+    """Prepare for building sketches: each task leaves one to merge, so limit the tasks."""
+    spark = rows.sparkSession
+    return rows.coalesce(max(shuffle_width(spark), spark.sparkContext.defaultParallelism))
+
+
+def sample_of(rows: DataFrame, size: int) -> DataFrame:
+    """About `size` random rows, or all if there are fewer, for planning how to split the work."""
+    return rows.sample(size / max(rows.count(), size), seed=0)

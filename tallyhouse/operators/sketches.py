@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.session import shuffle_width
+from tallyhouse.operators.sizing import in_few_tasks
 
 # 2^14 registers: a standard error of 0.8% in at most 16 KB per sketch.
 _DISTINCT_SKETCH_BITS = 14
@@ -16,12 +16,6 @@ _DISTINCT_SKETCH_BITS = 14
 _FREQUENT_ITEMS_ERROR = 3.5
 
 
-def _few_partitions(rows: DataFrame) -> DataFrame:
-    """The rows in one partition per task slot, which bounds the sketches left to merge."""
-    spark = rows.sparkSession
-    return rows.coalesce(max(shuffle_width(spark), spark.sparkContext.defaultParallelism))
-
-
 def distinct_sketch(value: Column) -> Column:
     """An aggregate HyperLogLog sketch of the non-null values; `hll_union_agg` merges them.
 
@@ -50,7 +44,7 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], share: float) -> Da
         for name in columns
     ]
     return (
-        _few_partitions(rows)
+        in_few_tasks(rows)
         .agg(F.count("*").alias("all_rows"), F.array(*candidates).alias("columns"))
         .select("all_rows", F.inline("columns"))
         .select("all_rows", "column_name", F.inline("candidates"))
@@ -70,7 +64,7 @@ def equal_depth_bounds(rows: DataFrame, column: str, buckets: int) -> DataFrame:
     inner = F.percentile_approx(column, [k / buckets for k in range(1, buckets)], buckets * 100)
     bounds = F.concat(F.array(F.min(column)), inner, F.array(F.max(column)))
     return (
-        _few_partitions(rows)
+        in_few_tasks(rows)
         .agg(bounds.alias("bounds"))
         .select(F.posexplode("bounds").alias("bound_no", "bound"))
     )

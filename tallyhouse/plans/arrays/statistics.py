@@ -9,17 +9,20 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators import moments
 from tallyhouse.operators.frames import labelled
-from tallyhouse.operators.reconcile import reconcile
+from tallyhouse.operators.reconcile import unequal_fields
 from tallyhouse.schemas import ARRAY_VALUES
 from tallyhouse.sources.generated import uniform_integers
 from tallyhouse.sources.tables import read_table
 
 
+def _with_values(states: DataFrame, column: str) -> DataFrame:
+    complaint = f"the column {column} has no values"
+    return states.where(F.assert_true(F.col("n") > 0, complaint).isNull())
+
+
 def describe_column(rows: DataFrame, column: str) -> DataFrame:
     """The statistics of a whole column in one row and one scan. No values is an error."""
-    state = moments.states(rows, column)
-    has_values = F.assert_true(F.col("n") > 0, f"the column {column} has no values").isNull()
-    return moments.statistics(state.where(has_values))
+    return moments.statistics(_with_values(moments.states(rows, column), column))
 
 
 def describe_groups(rows: DataFrame, column: str, by: Sequence[str]) -> DataFrame:
@@ -36,12 +39,15 @@ def describe_and_verify(rows: DataFrame, column: str, parallelism: int) -> DataF
     if parallelism < 1:
         raise ValueError("parallelism must be at least 1")
     chunked = rows.select(F.pmod(F.hash(column), F.lit(parallelism)).alias("_chunk"), column)
-    second_run = moments.statistics(moments.merge(moments.states(chunked, column, ["_chunk"])))
-    first_run = describe_column(rows, column)
-    runs = [labelled(run, column_name=column) for run in (first_run, second_run)]
-    complaint = F.concat(F.lit("differently split runs disagree on "), "differing_columns")
-    agreed = F.assert_true(F.col("outcome") == "same", complaint).isNull()
-    return reconcile(*runs, keys=["column_name"]).where(agreed).select("left.*")
+    first_run = labelled(moments.states(rows, column), run=1)
+    second_run = labelled(moments.merge(moments.states(chunked, column, ["_chunk"])), run=2)
+    record = F.struct(*moments.STATISTICS)
+    both = moments.statistics(_with_values(first_run.unionByName(second_run), column)).agg(
+        F.min_by(record, "run").alias("left"), F.max_by(record, "run").alias("right")
+    )
+    unequal = unequal_fields(both.schema["left"].dataType)
+    complaint = F.concat(F.lit("differently split runs disagree on "), unequal)
+    return both.where(F.assert_true(unequal == "", complaint).isNull()).select("left.*")
 
 
 def column_statistics(spark: SparkSession, data_dir: str) -> DataFrame:

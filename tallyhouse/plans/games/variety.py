@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.sizing import in_few_tasks
 from tallyhouse.operators.sketches import distinct_sketch
 from tallyhouse.plans.games.messages import accepted
 from tallyhouse.schemas import BYTES, DATE, GAME_MESSAGES, LONG, TEXT, columns
@@ -24,7 +25,7 @@ class DailyGameSketches:
     def refresh(self, messages: DataFrame) -> None:
         """Replace the days that occur in `messages`, which must hold those days whole."""
         summaries = (
-            accepted(messages, ["casino", "game", "sent_at"])
+            in_few_tasks(accepted(messages, ["casino", "game", "sent_at"]))
             .groupBy("casino", F.col("sent_at").cast("date").alias("day"))
             .agg(F.count("*").alias("events"), distinct_sketch(F.col("game")).alias("games"))
         )

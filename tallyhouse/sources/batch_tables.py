@@ -18,6 +18,7 @@ from tallyhouse.sources.partitioned import PartitionedTable
 from tallyhouse.sources.versions import Version, Versions
 
 BATCH_ID = "batch_id"
+COMPACT_AFTER = 50
 
 
 class BatchTable:
@@ -77,14 +78,19 @@ class BatchTable:
         loose = [stored[str(batch_id)] for batch_id in self._loose_batches(compacted, None)]
         return [compacted.folder, *loose] if compacted else loose
 
-    def compact(self, arrange: Callable[[DataFrame], DataFrame], before: int | None = None) -> None:
+    def compact(
+        self,
+        arrange: Callable[[DataFrame], DataFrame],
+        before: int | None = None,
+        at_least: int = 1,
+    ) -> None:
         """Rewrite the batches, or those `before` an id, as `arrange` lays them out.
 
-        Readers see the old files until the new ones are complete, and the stream may go on
-        writing later batches meanwhile.
+        Nothing happens until `at_least` so many loose batches have piled up. Readers see the old
+        files until the new ones are complete, and the stream may go on writing later batches.
         """
         loose = self.loose_batches(before)
-        if not loose:
+        if len(loose) < at_least:
             return
         folder = self._compacted.new_folder()
         arrange(self.read(before=loose[-1] + 1)).write.mode("append").parquet(folder)
@@ -121,7 +127,7 @@ class KeyedTable:
         schema: T.StructType,
         keys: Sequence[str],
         version: Sequence[str] = (BATCH_ID,),
-        compact_after: int = 50,
+        compact_after: int = COMPACT_AFTER,
     ):
         self._log = BatchTable(spark, location, schema)
         self._keys = keys
@@ -130,8 +136,7 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Offer one batch of rows. Offering the same batch again changes nothing."""
-        if len(self._log.loose_batches(before=batch_id)) >= self._compact_after:
-            self._log.compact(self._latest, before=batch_id)
+        self._log.compact(self._latest, before=batch_id, at_least=self._compact_after)
         self._log.write(rows, batch_id)
 
     def read(self, before: int | None = None) -> DataFrame:

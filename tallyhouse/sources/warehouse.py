@@ -51,10 +51,11 @@ class Warehouse:
         if segments is not None and segments < 1:
             raise ValueError("a warehouse needs at least one segment")
         self.spark = spark
-        self.location = location.rstrip("/")
+        self.location = files.absolute(spark, location)
         self._segments = segments
         self.database = f"tallyhouse_{hashlib.sha256(self.location.encode()).hexdigest()[:16]}"
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {_sql_text(location)}")
+        folder = _sql_text(self.location)
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {folder}")
 
     def table_names(self) -> list[str]:
         names = files.child_names(self.spark, self.location)

@@ -8,12 +8,12 @@ session never ends inside one, and the sessions follow from at most 48 rows per
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.plans.games.messages import decode
 from tallyhouse.schemas import CLOCK_TIME, GAME_MESSAGES, LONG, TEXT, columns
-from tallyhouse.sources.batch_tables import BatchTable
+from tallyhouse.sources.batch_tables import BATCH_ID, COMPACT_AFTER, BatchTable
 from tallyhouse.streaming.runner import Replay, run_stream
 
 SESSION_GAP = "30 minutes"
@@ -22,7 +22,7 @@ SLOT_COLUMNS = columns(
 )
 
 
-def _merged(spells: DataFrame, *by: Column | str) -> DataFrame:
+def _merged(spells: DataFrame, *by: str) -> DataFrame:
     return spells.groupBy("casino", *by).agg(
         F.min("first_sent").alias("first_sent"),
         F.max("last_sent").alias("last_sent"),
@@ -33,7 +33,8 @@ def _merged(spells: DataFrame, *by: Column | str) -> DataFrame:
 class CasinoSessions:
     """The slots and the checkpoint below `location`."""
 
-    def __init__(self, spark: SparkSession, location: str):
+    def __init__(self, spark: SparkSession, location: str, compact_after: int = COMPACT_AFTER):
+        self._compact_after = compact_after
         self._folder = f"{location}/casino_activity"
         self._slots = BatchTable(spark, self._folder, SLOT_COLUMNS)
 
@@ -64,6 +65,10 @@ class CasinoSessions:
         return _merged(numbered, "session").drop("session")
 
     def _write_slots(self, spells: DataFrame, batch_id: int) -> None:
+        def condensed(slots: DataFrame) -> DataFrame:
+            return _merged(slots, "slot").withColumn(BATCH_ID, F.lit(batch_id - 1).cast("long"))
+
+        self._slots.compact(condensed, before=batch_id, at_least=self._compact_after)
         self._slots.write(_merged(spells, "slot"), batch_id)
 
 

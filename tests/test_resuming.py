@@ -98,9 +98,10 @@ def test_each_distinct_payload_comes_from_a_message_that_carried_it(spark, data_
     assert sorted(row[0] for row in stored) == sorted({row[0] for row in carried})
 
 
-def test_a_late_message_joins_two_sessions(spark, deliver):
+@pytest.mark.parametrize("compact_after", [1, 50])
+def test_a_late_message_joins_two_sessions(spark, deliver, compact_after):
     def job(stream, location):
-        activity = CasinoSessions(spark, location)
+        activity = CasinoSessions(spark, location, compact_after)
         activity.consume(stream)
         return activity.sessions()
 

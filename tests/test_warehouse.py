@@ -1,3 +1,4 @@
+import os
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -64,6 +65,11 @@ def test_a_session_with_an_empty_catalog_finds_the_tables(spark, tmp_path, rows)
     assert spark.catalog.currentDatabase() == "default"
 
 
+def test_a_relative_location_is_the_same_warehouse(spark, folder, rows):
+    Warehouse(spark, os.path.relpath(folder)).replace("things", rows, "id")
+    assert_rows(Warehouse(spark, folder).scan("things"), ROWS)
+
+
 def test_inserts_go_by_position_and_creation_can_spare_a_table(spark, folder, rows):
     warehouse = Warehouse(spark, folder)
     warehouse.create("things", rows.schema, "id")
