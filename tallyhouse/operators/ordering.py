@@ -131,6 +131,10 @@ class Ordering:
         positions = sample.select(self._position.alias("position"))
         self._cuts_type = T.ArrayType(positions.schema[0].dataType)
         self._cuts = _choose_cuts(positions)
+        if not keys:
+            # These pieces are not hashed to tasks but placed, so one per task is even enough.
+            stride = len(self._cuts) // shuffle_width(sample.sparkSession) or 1
+            self._cuts = self._cuts[stride - 1 :: stride]
 
     def scan(self, rows: DataFrame, **scans: Scan) -> DataFrame:
         """`rows` with one more column per scan, named by its keyword.

@@ -9,7 +9,8 @@ from tallyhouse.session import shuffle_width
 _WORTH_A_SHUFFLE = 2**20
 
 
-def _known_bytes(rows: DataFrame) -> int:
+def known_bytes(rows: DataFrame) -> int:
+    """The optimizer's size of the rows, which for a scan comes from the sizes of its files."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
@@ -19,7 +20,7 @@ def _settings(rows: DataFrame):
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the size that Spark knows for `rows` is within the session's broadcast limit."""
-    return _known_bytes(rows) <= _settings(rows).autoBroadcastJoinThreshold()
+    return known_bytes(rows) <= _settings(rows).autoBroadcastJoinThreshold()
 
 
 def on_all_cores(rows: DataFrame) -> DataFrame:
@@ -32,7 +33,7 @@ def on_all_cores(rows: DataFrame) -> DataFrame:
         return rows
     cores = rows.sparkSession.sparkContext.defaultParallelism
     enough_bytes = cores // 2 * _settings(rows).filesMaxPartitionBytes()
-    if _WORTH_A_SHUFFLE < _known_bytes(rows) < enough_bytes and len(rows.inputFiles()) < cores // 2:
+    if _WORTH_A_SHUFFLE < known_bytes(rows) < enough_bytes and len(rows.inputFiles()) < cores // 2:
         return rows.repartition(cores)
     return rows
 

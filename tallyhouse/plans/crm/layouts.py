@@ -111,9 +111,13 @@ def reports_across_layouts(
 
 
 def colocated_join(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store deals and accounts on their join key, and summarise each account without a shuffle."""
+    """Store deals and accounts on their join key, and summarise each account without a shuffle.
+
+    Only if a segment is too large for one task do many tasks total it, and shuffle the totals.
+    """
     warehouse = store_layout(spark, data_dir, COLOCATED_KEYS, output)
-    return account_summary(warehouse.table(DEALS.name), warehouse.table(ACCOUNTS.name))
+    deals, accounts = (warehouse.for_key_join(table.name) for table in (DEALS, ACCOUNTS))
+    return account_summary(deals, accounts)
 
 
 def sector_results(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

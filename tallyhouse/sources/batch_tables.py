@@ -51,7 +51,7 @@ class BatchTable:
         if compacted and span.start <= compacted.facts["last_batch"]:
             raise ValueError(f"batches up to {compacted.facts['last_batch']} are compacted")
         outdated = [batch_id for batch_id in self._batch_ids() if batch_id in span]
-        self._recent.replace_partitions(rows.hint("rebalance", BATCH_ID), also=outdated)
+        self._recent.replace_partitions(rows, also=outdated)
 
     def read(self, before: int | None = None, file_column: str | None = None) -> DataFrame:
         """All rows, or those of the batches `before` an id; optionally with each row's file."""

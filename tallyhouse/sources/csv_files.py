@@ -9,13 +9,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyhouse.functions.csv_fields import leaves_quote_open, typed_value
 from tallyhouse.functions.numbers import quotient
 from tallyhouse.operators import ordering
+from tallyhouse.operators.joins import join_lookup
 from tallyhouse.operators.ordering import Ordering, sample_for_cuts
 from tallyhouse.schemas import TEXT, columns
 from tallyhouse.workspace import pin
@@ -29,17 +30,17 @@ CSV_FORMAT = {
 }
 # With a null marker that no field spells, Spark tells a quoted empty field from an unquoted one.
 _NO_SUCH_TEXT = "\x00null\x00"
-_PLACE = ("_file", "_split", "_row")
+_SPLIT = ("_file", "_split")
 
 
 def _with_place(rows: DataFrame) -> DataFrame:
     """Rows just read from files, pinned together with columns that sort them in file order."""
-    place = (
-        F.col("_metadata.file_path"),
-        F.col("_metadata.file_block_start"),
-        F.monotonically_increasing_id(),
-    )
-    return pin(rows.withColumns(dict(zip(_PLACE, place))))
+    place = {
+        "_file": F.col("_metadata.file_path"),
+        "_split": F.col("_metadata.file_block_start"),
+        "_row": F.monotonically_increasing_id(),
+    }
+    return pin(rows.withColumns(place))
 
 
 def read_text_csv(
@@ -55,13 +56,22 @@ def read_text_csv(
     if not present:
         raise ValueError(f"{path} has no header with any of the fields {', '.join(fields)}")
     placed = _with_place(records.select(*present))
-    numbered = Ordering(sample_for_cuts(placed), [], _PLACE).scan(placed, _no=ordering.row_number())
-    return numbered.select(
-        (F.col("_no") - 1).alias("seq_no"),
+    return join_lookup(placed, _numbering_shifts(placed), _SPLIT).select(
+        (F.col("_row") + F.col("_shift")).alias("seq_no"),
         *[name if name in present else F.lit(None).cast(TEXT).alias(name) for name in fields],
     )
 
 
+def _numbering_shifts(placed: DataFrame) -> DataFrame:
+    """Per file split, what turns its consecutive `_row` numbers into places among all records.
+
+    The window holds one row per split, and the records themselves are not sorted.
+    """
+    splits = placed.groupBy(*_SPLIT).agg(F.count("*").alias("rows"), F.max("_row").alias("last"))
+    rows_so_far = F.sum("rows").over(Window.partitionBy(F.lit(0)).orderBy(*_SPLIT))
+    return pin(splits.select(*_SPLIT, (rows_so_far - 1 - F.col("last")).alias("_shift")))
+
+
 def read_typed_csv(
     spark: SparkSession, path: str, schema: T.StructType, multiline: bool = True
 ) -> DataFrame:
@@ -89,7 +99,7 @@ def read_csv_records(spark: SparkSession, path: str) -> DataFrame:
     """
     lines = _with_place(spark.read.text(path, lineSep="\n", recursiveFileLookup=True))
     toggles = leaves_quote_open(F.col("value")).cast("int")
-    numbered = Ordering(sample_for_cuts(lines), _PLACE[:1], _PLACE[1:]).scan(
+    numbered = Ordering(sample_for_cuts(lines), ["_file"], ["_split", "_row"]).scan(
         lines,
         line_no=ordering.row_number(),
         so_far=ordering.running_sum(toggles),

@@ -8,17 +8,20 @@ import uuid
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyhouse import files
-from tallyhouse.functions.segments import DEFAULT_SEGMENTS, segment_of
+from tallyhouse.functions.segments import DEFAULT_SEGMENTS, segment_of, stored_segment
 from tallyhouse.operators.frames import constant_rows
+from tallyhouse.operators.sizing import known_bytes
 from tallyhouse.schemas import LONG, TEXT, columns
 from tallyhouse.session import run_concurrently
 from tallyhouse.sources.versions import Version, Versions
 
 # Up to this many segments, every task writes a file per segment and nothing is shuffled.
 _DIRECT_WRITE_SEGMENTS = 16
+SMALL_SEGMENT_BYTES = 2**30
 _VERSION_PROPERTY = "tallyhouse.version"
 _STATISTICS = columns(column_name=TEXT, null_count=LONG, min_value=TEXT, max_value=TEXT)
 _PLAIN_NAME = re.compile(r"[A-Za-z][A-Za-z0-9_]*")
@@ -42,9 +45,9 @@ class Warehouse:
     a job may stop anywhere and run again. The location alone describes the tables: any session
     that opens it finds them, and enters them in its catalog under `database` on first use.
 
-    Writes and `scan` use as many tasks as the data needs. Only a join through `table` runs one
-    task per segment, so choose about as many segments as the cluster has cores. Without
-    `segments`, a table keeps the number that it has, and a new one gets `DEFAULT_SEGMENTS`.
+    Writes and `scan` use as many tasks as the data needs. A join that moves no rows runs one task
+    per segment, so choose about as many segments as the cluster has cores. Without `segments`, a
+    table keeps the number that it has, and a new one gets `DEFAULT_SEGMENTS`.
     """
 
     def __init__(self, spark: SparkSession, location: str, segments: int | None = None):
@@ -79,6 +82,10 @@ class Warehouse:
         """The catalog table. Spark knows its key, and joins or groups on it without a shuffle."""
         return self.spark.table(self.catalog_name(name))
 
+    def for_key_join(self, name: str) -> DataFrame:
+        """`table`, unless a hot key or too few segments would overload one task; then `scan`."""
+        return self.table(name) if self._each_segment_fits_a_task(name) else self.scan(name)
+
     def catalog_name(self, name: str) -> str:
         """The name under which SQL finds the table's current rows."""
         version = self._current(name)
@@ -139,11 +146,11 @@ class Warehouse:
     def update(self, name: str, change: Callable[[DataFrame], DataFrame]) -> None:
         """Replace a table by `change` of its rows, where `change` joins on the distribution key.
 
-        With enough segments to keep every core busy, the stored rows never leave their segment.
+        As in `for_key_join`, the stored rows stay in their segments unless that overloads a task.
         """
         facts = self._current(name).facts
-        cores = self.spark.sparkContext.defaultParallelism
-        if self._wanted_segments(name) == facts["segments"] >= cores:
+        same_segments = self._wanted_segments(name) == facts["segments"]
+        if same_segments and self._each_segment_fits_a_task(name):
             changed = change(self.table(name))
             draft = self._draft(name, changed.schema, facts["key"])
             self._fill(draft, changed)
@@ -203,6 +210,17 @@ class Warehouse:
             raise LookupError(f"there is no table {name} in {self.location}")
         return version
 
+    def _each_segment_fits_a_task(self, name: str) -> bool:
+        """Whether every segment is small, or within twice a core's share of the table."""
+        version, total = self._current(name), known_bytes(self.scan(name))
+        if not version.facts["key"] or total <= SMALL_SEGMENT_BYTES:
+            return True
+        stored_files = self.spark.read.format("binaryFile").load(version.folder)
+        sizes = stored_files.groupBy(stored_segment()).agg(F.sum("length").alias("bytes"))
+        fullest = sizes.agg(F.max("bytes")).first()[0]
+        share = total / self.spark.sparkContext.defaultParallelism
+        return fullest <= max(SMALL_SEGMENT_BYTES, 2 * share)
+
     def _wanted_segments(self, name: str) -> int:
         return self._segments or (self.segments(name) if self.exists(name) else DEFAULT_SEGMENTS)
 

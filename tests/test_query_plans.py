@@ -9,7 +9,7 @@ from tallyhouse.plans.crm import reports
 from tallyhouse.plans.crm.layouts import colocated_join
 from tallyhouse.plans.games.catalog import catalog_risk_tiers, top_games_per_category
 from tallyhouse.plans.games.previews import detail_rows
-from tests.comparing import executed_plan
+from tests.comparing import assert_matches_sql, executed_plan
 
 
 def test_the_top_groups_prune_filter_broadcast_and_avoid_a_full_sort(spark, sample_dir, configure):
@@ -30,9 +30,18 @@ def test_with_large_accounts_only_totals_are_joined(spark, sample_dir, nothing_i
 
 def test_tables_on_their_join_key_join_without_moving_rows(spark, sample_dir):
     plan = executed_plan(colocated_join(spark, sample_dir))
+    assert plan.count("Bucketed: true") == 2
     assert "SortMergeJoin" in plan and "Exchange" not in plan
 
 
+def test_a_segment_too_large_for_one_task_is_totalled_by_many(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr("tallyhouse.sources.warehouse.SMALL_SEGMENT_BYTES", 0)
+    monkeypatch.setattr("pyspark.SparkContext.defaultParallelism", 1000)
+    summary = colocated_join(spark, sample_dir)
+    assert "Bucketed: true" not in executed_plan(summary)
+    assert_matches_sql(summary, sample_dir, "colocated_join")
+
+
 def test_statistics_take_one_scan_of_one_column(spark, sample_dir):
     plan = executed_plan(single_scan_statistics(spark, sample_dir))
     assert plan.count("FileScan") == plan.count("ReadSchema: struct<x:bigint>") == 1

@@ -103,9 +103,10 @@ def test_a_refused_load_leaves_its_target_unchanged(spark, folder):
     assert_rows(warehouse.scan("staged").select(DEALS.key), [("A",)])
 
 
-@pytest.mark.parametrize("segments_per_core", [0, 1])
-def test_lots_merge_to_one_table_in_any_order(spark, awkward_dir, folder, segments_per_core):
-    segments = segments_per_core * spark.sparkContext.defaultParallelism or 1
+@pytest.mark.parametrize("small", [0, 2**30], ids=["split", "in place"])
+def test_lots_merge_to_one_table_in_any_order(spark, awkward_dir, folder, monkeypatch, small):
+    monkeypatch.setattr("tallyhouse.sources.warehouse.SMALL_SEGMENT_BYTES", small)
+    segments = 2
     deals, staged = read_tables(spark, awkward_dir, DEALS, DEAL_CHANGES)
     warehouse = Warehouse(spark, folder, segments)
     warehouse.replace(DEALS.name, deals, DEALS.key)
