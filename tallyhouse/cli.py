@@ -110,17 +110,22 @@ def _rekey(spark: SparkSession, args: Arguments) -> DataFrame:
     return layouts.rekey(Warehouse(spark, args.location, args.segments), keys)
 
 
-def _sql(spark: SparkSession, args: Arguments) -> DataFrame:
+def _sql(spark: SparkSession, args: Arguments) -> DataFrame | None:
     """Run a Spark SQL query, or EXPLAIN one, on the warehouse's tables."""
-    return Warehouse(spark, args.location).sql(args.query)
+    answer = Warehouse(spark, args.location).sql(args.query)
+    if not args.query.lstrip().upper().startswith("EXPLAIN"):
+        return answer
+    print(answer.first().plan)
+    return None
 
 
 def _run(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run one job on a folder of input tables."""
     job = all_jobs()[args.job]
     options = {name: vars(args)[name] for name in ("output", "profile") if vars(args)[name]}
-    for name in options.keys() - inspect.signature(job).parameters.keys():
-        raise SystemExit(f"{args.job} takes no --{name}")
+    unknown = options.keys() - inspect.signature(job).parameters.keys()
+    if unknown:
+        raise SystemExit(f"{args.job} takes no --{min(unknown)}")
     return job(spark, args.data, **options)
 
 

@@ -47,15 +47,17 @@ def exact_sum(column: str) -> Column:
     return F.expr(_digit_sum(f"`{column}`"))
 
 
-def _with_square_parts(rows: DataFrame, value: str) -> DataFrame:
-    """Add three longs with `value**2 == _high * 2**64 + _middle * 2**33 + _low`.
+def _with_parts(rows: DataFrame, value: str) -> DataFrame:
+    """Add the value and its square, taken apart into longs none of which can overflow.
 
-    They are products of the value's two signed 32-bit halves, so none of them overflows.
+    `value == _upper * 2**32 + _lower` and `value**2 == _high * 2**64 + _middle * 2**33 + _low`.
+    For a value within 32 bits, `_upper`, `_high` and `_middle` are null instead of 0, which spares
+    more than half of the arithmetic.
     """
     return rows.selectExpr(
         "*",
         f"({value} << 32) >> 32 AS _lower",
-        f"({value} >> 32) - (_lower >> 32) AS _upper",
+        f"if({value} = _lower, NULL, ({value} >> 32) - (_lower >> 32)) AS _upper",
         "_upper * _upper + ((_upper * _lower) >> 31) AS _high",
         f"(_upper * _lower) & {2**31 - 1} AS _middle",
         "_lower * _lower AS _low",
@@ -68,13 +70,14 @@ def states(rows: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
     if not isinstance(kind, T.IntegralType):
         raise TypeError(f"exact statistics need integers, but {column} is {kind.simpleString()}")
     values = rows.select(*by, rows[column].cast("long").alias("_value"))
+    total = f"{_digit_sum('_upper', bits=32)} * {2**32}BD + {_digit_sum('_lower', bits=32)}"
     squares_low = f"{_digit_sum('_middle', bits=32)} * {_MIDDLE_WEIGHT} + {_digit_sum('_low')}"
     return (
-        _with_square_parts(values, "_value")
+        _with_parts(values, "_value")
         .groupBy(*by)
         .agg(
             F.count("_value").alias("n"),
-            exact_sum("_value").alias("total_sum"),
+            F.expr(total).alias("total_sum"),
             exact_sum("_high").alias("squares_high"),
             F.expr(squares_low).alias("squares_low"),
             F.min("_value").alias("minimum"),
@@ -132,12 +135,12 @@ def centred(partial: DataFrame) -> DataFrame:
         "CAST(total_sum - _n * centre AS BIGINT) AS drift",
     )
     return (
-        _with_square_parts(with_centre, "centre")
+        _with_parts(with_centre, "centre")
         .selectExpr(
             "*",
-            "squares_high - _n * _high AS _scatter_high",
-            f"squares_low - _n * (_middle * {_MIDDLE_WEIGHT} + _low) - 2BD * drift * centre"
-            " AS _scatter_low",
+            "squares_high - _n * coalesce(_high, 0) AS _scatter_high",
+            f"squares_low - _n * (coalesce(_middle, 0) * {_MIDDLE_WEIGHT} + _low)"
+            " - 2BD * drift * centre AS _scatter_low",
             f"try_add(try_multiply(_scatter_high, {_WORD}), _scatter_low) AS scatter",
             "double(total_sum) / _n AS mean",
             f"coalesce(double(scatter), double(_scatter_high) * {_WORD} + _scatter_low) / _n"

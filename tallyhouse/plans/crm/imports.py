@@ -113,11 +113,9 @@ def mark_repeated_keys(records: DataFrame) -> DataFrame:
 
 def bad_records(lines: DataFrame) -> DataFrame:
     """Every record that would refuse its file, with the reason."""
-    return (
-        mark_repeated_keys(parse_records(lines))
-        .where(F.col("reason").isNotNull())
-        .select("file_name", "line_no", "target_table", "reason", "line_text")
-    )
+    listed = ["file_name", "line_no", "target_table", "reason", "line_text"]
+    records = pin(parse_records(lines).select(*listed, "key"))
+    return mark_repeated_keys(records).where(F.col("reason").isNotNull()).select(*listed)
 
 
 def load_csv(lines: DataFrame, source: Warehouse) -> DataFrame:

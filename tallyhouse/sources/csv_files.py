@@ -18,6 +18,7 @@ from tallyhouse.functions.numbers import quotient
 from tallyhouse.operators import ordering
 from tallyhouse.operators.joins import join_lookup
 from tallyhouse.operators.ordering import Ordering, sample_for_cuts
+from tallyhouse.operators.sizing import on_all_cores
 from tallyhouse.schemas import TEXT, columns
 from tallyhouse.workspace import pin
 
@@ -56,7 +57,7 @@ def read_text_csv(
     if not present:
         raise ValueError(f"{path} has no header with any of the fields {', '.join(fields)}")
     placed = _with_place(records.select(*present))
-    return join_lookup(placed, _numbering_shifts(placed), _SPLIT).select(
+    return join_lookup(on_all_cores(placed), _numbering_shifts(placed), _SPLIT).select(
         (F.col("_row") + F.col("_shift")).alias("seq_no"),
         *[name if name in present else F.lit(None).cast(TEXT).alias(name) for name in fields],
     )

@@ -3,7 +3,8 @@
 The funnel over all deals is computed once. After that, a micro-batch looks up only the deals that
 it touches, takes their old rows out of the funnel and puts the new ones in. A batch reads nothing
 but what earlier batches stored, so replaying it gives the same result. Each lookup scans four
-columns of the deals, so few large batches cost less than many small ones.
+columns of the deals, so few large batches cost less than many small ones. Given the deals as a
+warehouse table distributed on their id, it never shuffles them.
 """
 
 from __future__ import annotations
@@ -11,8 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.frames import as_rows
-from tallyhouse.operators.joins import join_lookup
+from tallyhouse.operators.frames import as_rows, union_all
 from tallyhouse.operators.ranking import latest_rows
 from tallyhouse.plans.crm.changes import CHANGE_ORDER, as_versions, newest_changes
 from tallyhouse.plans.crm.reports import money_sum
@@ -70,8 +70,10 @@ class LiveFunnel:
         """The rows that a batch supersedes, with `sign` -1, and their successors, with +1."""
         arrived = self._changed_deals.batch(batch_id)
         changed_earlier = self._changed_deals.offered(before=batch_id).drop(BATCH_ID)
-        earlier = as_versions(self._deals).unionByName(changed_earlier)
-        touched = join_lookup(earlier, arrived.select(DEALS.key), [DEALS.key], "left_semi")
+        touched = union_all(
+            as_versions(earlier.join(arrived.select(DEALS.key), DEALS.key, "left_semi"))
+            for earlier in (self._deals, changed_earlier)
+        )
         version = F.struct(*CHANGE_ORDER, *_COUNTED_COLUMNS)
         current = latest_rows(touched, [DEALS.key], CHANGE_ORDER)
         old = current.select(DEALS.key, version.alias("old"))

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.operators.frames import constant_rows
 from tallyhouse.schemas import BOOLEAN, DOUBLE, INSTANT, LONG, columns
-from tallyhouse.sources.batch_tables import BATCH_ID, BatchTable
+from tallyhouse.sources.batch_tables import BATCH_ID, COMPACT_AFTER, BatchTable
 from tallyhouse.sources.topics import Topic
 from tallyhouse.streaming.ingest import ArchivedFeed
 
@@ -86,6 +86,7 @@ class LagMonitor:
         }
         if metrics["falling_behind"]:
             log.warning("the feed is %d messages behind after batch %d", behind, batch_id)
+        self._table.compact(lambda stored: stored.hint("rebalance"), batch_id, COMPACT_AFTER)
         self._table.write(constant_rows(self._spark, [metrics]), batch_id)
         self._last = {BATCH_ID: batch_id, **metrics}
 

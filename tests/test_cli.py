@@ -55,13 +55,15 @@ def test_the_warehouse_from_csv_to_reports(run, tmp_path):
     ]
 
 
-def test_loading_rekeying_and_querying(spark, run, awkward_dir, folder):
+def test_loading_rekeying_and_querying(spark, run, awkward_dir, folder, capsys):
     save_profile(spark, "exports", Profile(awkward_dir))
     location = ("--location", folder)
     run("load-warehouse", "--profile", "exports", *location, "--segments", 2)
     moved = run("rekey", *location, "--key", "sales_teams", "regional_office")
     assert sum(int(row[3]) for row in moved) == 4
     assert run("sql", *location, "SELECT count(*) FROM sales_teams") == [["4"]]
+    main(["sql", *location, "explain SELECT * FROM deals"])
+    assert capsys.readouterr().out.startswith("== Physical Plan ==\n")
     run("--save", f"{folder}/reports", "report", *location)
     assert_matches_sql(spark.read.parquet(f"{folder}/reports"), awkward_dir, "all_reports")
 
