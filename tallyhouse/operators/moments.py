@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import DataFrame, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -29,22 +29,18 @@ _WORD = f"{2**64}BD"
 _MIDDLE_WEIGHT = f"{2**33}BD"
 
 
-def _digit_sum(value: str, bits: int = 64) -> str:
-    terms = []
-    for shift in range(0, bits, _DIGIT_BITS):
-        mask = f" & {2**_DIGIT_BITS - 1}" if shift + _DIGIT_BITS < bits else ""
-        terms.append(f"sum(({value} >> {shift}){mask}) * {2**shift}BD")
-    return f"CAST(coalesce({' + '.join(terms)}, 0) AS DECIMAL(38, 0))"
-
-
-def exact_sum(column: str) -> Column:
-    """The aggregate sum of a long column as decimal(38,0); 0 without values.
+def _exact_sum(value: str, bits: int = 64) -> str:
+    """SQL for the sum of a long of at most `bits` bits as decimal(38,0); 0 without values.
 
     Adding decimals row by row is several times slower than adding longs. So each 16-bit digit
     of the value is summed in a long of its own, which has room for 2^47 rows, and the digits are
     put together once per group.
     """
-    return F.expr(_digit_sum(f"`{column}`"))
+    terms = []
+    for shift in range(0, bits, _DIGIT_BITS):
+        mask = f" & {2**_DIGIT_BITS - 1}" if shift + _DIGIT_BITS < bits else ""
+        terms.append(f"sum(({value} >> {shift}){mask}) * {2**shift}BD")
+    return f"CAST(coalesce({' + '.join(terms)}, 0) AS DECIMAL(38, 0))"
 
 
 def _with_parts(rows: DataFrame, value: str) -> DataFrame:
@@ -70,15 +66,15 @@ def states(rows: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
     if not isinstance(kind, T.IntegralType):
         raise TypeError(f"exact statistics need integers, but {column} is {kind.simpleString()}")
     values = rows.select(*by, rows[column].cast("long").alias("_value"))
-    total = f"{_digit_sum('_upper', bits=32)} * {2**32}BD + {_digit_sum('_lower', bits=32)}"
-    squares_low = f"{_digit_sum('_middle', bits=32)} * {_MIDDLE_WEIGHT} + {_digit_sum('_low')}"
+    total = f"{_exact_sum('_upper', bits=32)} * {2**32}BD + {_exact_sum('_lower', bits=32)}"
+    squares_low = f"{_exact_sum('_middle', bits=32)} * {_MIDDLE_WEIGHT} + {_exact_sum('_low')}"
     return (
         _with_parts(values, "_value")
         .groupBy(*by)
         .agg(
             F.count("_value").alias("n"),
             F.expr(total).alias("total_sum"),
-            exact_sum("_high").alias("squares_high"),
+            F.expr(_exact_sum("_high")).alias("squares_high"),
             F.expr(squares_low).alias("squares_low"),
             F.min("_value").alias("minimum"),
             F.max("_value").alias("maximum"),

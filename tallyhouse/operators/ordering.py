@@ -26,6 +26,7 @@ _SAMPLE_ROWS_PER_PIECE = 40
 _PIECES_PER_TASK = 4
 _MAX_PIECES = 2**15
 _PIECE = "_piece"
+_TO_THE_MICROSECOND = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 
 @dataclass(frozen=True)
@@ -174,7 +175,7 @@ class Ordering:
         searching = searching.withColumn("_position", F.when(self._is_hot(), self._position))
         for bit in reversed(range(len(self._cuts).bit_length())):
             deciding = json.dumps(self._cuts[2**bit - 1 :: 2 ** (bit + 1)])
-            cut = F.get(F.from_json(F.lit(deciding), self._cuts_type), piece)
+            cut = F.get(F.from_json(F.lit(deciding), self._cuts_type, _TO_THE_MICROSECOND), piece)
             passed = F.when(cut <= F.col("_position"), 1).otherwise(0)
             searching = searching.withColumn(_PIECE, piece * 2 + passed)
         # Behind a generator, no optimizer rule expands the steps into one exponential expression.
@@ -206,4 +207,5 @@ def _choose_cuts(positions: DataFrame) -> list[dict]:
         return (index % step == 0) & (F.get(ordered, index - step)["group"] == position["group"])
 
     in_order = positions.agg(F.sort_array(F.collect_list("position")).alias("ordered"))
-    return json.loads(in_order.select(F.to_json(F.filter(ordered, is_cut))).first()[0])
+    cuts = F.to_json(F.filter(ordered, is_cut), _TO_THE_MICROSECOND)
+    return json.loads(in_order.select(cuts).first()[0])

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import percent
@@ -14,7 +14,7 @@ from tallyhouse.operators.frames import as_rows, labelled, union_all
 from tallyhouse.operators.ordering import Ordering, group_sum, running_sum, sample_for_cuts
 from tallyhouse.operators.sketches import frequent_values
 from tallyhouse.plans.crm.layouts import LAYOUTS
-from tallyhouse.schemas import ACCOUNTS, DEALS, DIMENSIONS
+from tallyhouse.schemas import ACCOUNTS, DEALS, DIMENSIONS, TableSpec
 from tallyhouse.sources.tables import read_crm, read_table
 from tallyhouse.workspace import pin
 
@@ -41,41 +41,24 @@ def join_movement(
 ) -> DataFrame:
     """Per layout and dimension, the rows to send if both sides are re-hashed or one is copied."""
 
-    def measure(rows: DataFrame, records: list[dict]) -> DataFrame:
-        return rows.select(as_rows(records))
-
-    fact_side = measure(
-        crm[DEALS.name],
-        [
-            {
-                "layout": name,
-                "dimension": table.name,
-                "fact_rows_moved": distribution.rows_moved(keys[DEALS.name], table.key, segments),
-            }
-            for name, keys in layouts.items()
-            for table in DIMENSIONS
-        ],
-    )
-    dimension_side = union_all(
-        measure(
-            crm[table.name],
-            [
-                {
-                    "layout": name,
-                    "dimension": table.name,
-                    "dimension_rows_moved": distribution.rows_moved(
-                        keys[table.name], table.key, segments
-                    ),
-                    "copied_rows": F.count("*") * (segments - 1),
-                }
-                for name, keys in layouts.items()
-            ],
-        )
-        for table in DIMENSIONS
-    )
+    def trip(layout: str, dimension: TableSpec, side: TableSpec) -> dict[str, Column | str]:
+        moving = distribution.rows_moved(layouts[layout][side.name], dimension.key, segments)
+        return {"layout": layout, "dimension": dimension.name, "moved": moving}
+
+    def dimension_trips(table: TableSpec) -> DataFrame:
+        copies = {"copied_rows": F.count("*") * (segments - 1)}
+        trips = (trip(name, table, table) | copies for name in layouts)
+        return crm[table.name].select(as_rows(trips))
+
+    fact_trips = (trip(name, table, DEALS) for name in layouts for table in DIMENSIONS)
+    fact_side = crm[DEALS.name].select(as_rows(fact_trips))
+    dimension_side = union_all(map(dimension_trips, DIMENSIONS))
     moved = F.col("fact_rows_moved") + F.col("dimension_rows_moved")
-    return fact_side.join(dimension_side, ["layout", "dimension"]).withColumn(
-        "cheaper", F.when(F.col("copied_rows") < moved, "copy").otherwise("move")
+    return (
+        fact_side.withColumnRenamed("moved", "fact_rows_moved")
+        .join(dimension_side, ["layout", "dimension"])
+        .withColumnRenamed("moved", "dimension_rows_moved")
+        .withColumn("cheaper", F.when(F.col("copied_rows") < moved, "copy").otherwise("move"))
     )
 
 

@@ -18,12 +18,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import join_lookup
+from tallyhouse.operators.sizing import in_few_tasks
 from tallyhouse.plans.crm.reports import LOST, OPEN_STAGES, WON, is_won
 from tallyhouse.plans.models.training import ModelStore, fit_cells, log_band, with_feature_vector
 from tallyhouse.schemas import ACCOUNTS, DEALS, PRODUCTS, SALES_TEAMS
 from tallyhouse.session import run_concurrently
 from tallyhouse.sources.tables import read_crm
-from tallyhouse.workspace import pin_and_measure, scratch_folder
+from tallyhouse.workspace import pin, pin_and_measure, scratch_folder
 
 TEST_FROM = date(2025, 1, 1)
 FEATURES = ("known_agent", "manager", "known_product", "series", "sector", "size_band")
@@ -49,6 +50,7 @@ def _described(crm: Crm, has_outcome: Column, test_from: date, *subsets: str) ->
         crm[SALES_TEAMS.name].withColumn("known_agent", F.col("sales_agent")),
     ):
         rows = join_lookup(rows, dimension, dimension.columns[:1], "left")
+    # Values are modelled relative to the price, so a free product counts as costing one cent.
     return rows.withColumn("price", F.greatest(F.col("sales_price").cast("double"), F.lit(0.01)))
 
 
@@ -128,14 +130,13 @@ class ValueModel:
     def train_and_test(self, crm: Crm) -> DataFrame:
         """Train, score, and report the median relative error on the test deals."""
         self.train(crm)
-        is_test = F.col("subset") == "test"
-        error = F.when(is_test, F.abs(F.try_divide("predicted_value", "value") - 1))
-        scores, quality = pin_and_measure(
-            self.score(crm),
-            test_rows=F.count_if(is_test),
-            median_relative_error=F.percentile_approx(error, 0.5, 1000),
+        scores = pin(self.score(crm))
+        error = F.abs(F.col("predicted_value") / F.col("value") - 1)
+        quality = in_few_tasks(scores.where(F.col("subset") == "test")).agg(
+            F.count("*").alias("test_rows"),
+            F.percentile_approx(error, 0.5, 1000).alias("median_relative_error"),
         )
-        self.store.report_quality(quality)
+        self.store.report_quality(quality.first().asDict())
         return scores.drop("value")
 
     def _deals(self, crm: Crm, *subsets: str) -> DataFrame:

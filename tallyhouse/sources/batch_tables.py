@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tallyhouse.operators.frames import union_all
 from tallyhouse.operators.ranking import latest_rows
 from tallyhouse.schemas import LONG
 from tallyhouse.sources.partitioned import PartitionedTable
@@ -61,7 +62,7 @@ class BatchTable:
             parts.append(self._spark.read.schema(self._schema).parquet(compacted.folder))
         if file_column:
             parts = [part.withColumn(file_column, F.input_file_name()) for part in parts]
-        rows = parts[0].unionByName(parts[1]) if compacted else parts[0]
+        rows = union_all(parts)
         return rows if before is None else rows.where(F.col(BATCH_ID) < before)
 
     def batch(self, batch_id: int) -> DataFrame:

@@ -12,6 +12,7 @@ from tallyhouse.plans.games.publishing import DEFAULT_GROUP_SIZE, publish_csv
 from tallyhouse.plans.games.sinks import FeedSink, FolderSink, store_batch
 from tallyhouse.plans.games.stored_feed import (
     category_tier_summary,
+    category_totals,
     compact_details,
     cross_check,
     newest_aggregates,
@@ -98,4 +99,6 @@ def feed_sink_compaction(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Stream the archived topic through the feed, then compact the small files that it left."""
-    return compact_details(ArchivedFeed(spark, data_dir, output).run())
+    sink = ArchivedFeed(spark, data_dir, output).run()
+    file_counts = compact_details(sink)
+    return category_totals(sink).join(file_counts, "game_category", "left")

@@ -32,7 +32,7 @@ def test_the_feed_from_csv_to_reports(run, tmp_path):
     run("publish", *csv, *topic, "--single-line")
     newest = run("ingest", *topic, *sink, *checkpoint, "--metrics", tmp_path / "metrics")
     assert [row[0] for row in newest] == ["1", "0"]
-    assert run("compact", *sink)[0][:2] == ["slots", "2"]
+    assert run("compact", *sink) == [["slots", "2", "1"]]
     assert run("tiers", *sink) == [["low", "2", "2"]]
 
 

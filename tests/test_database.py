@@ -5,6 +5,7 @@ from decimal import Decimal
 import pytest
 
 from tallyhouse.plans.crm.loading import control_totals, load_warehouse
+from tallyhouse.plans.crm.performance import product_results
 from tallyhouse.plans.games.sinks import DatabaseSink
 from tallyhouse.schemas import BOOLEAN, CRM_TABLES, DATE, DOUBLE, INT, LONG, MONEY, TEXT, columns
 from tallyhouse.sources.database import DatabaseTable, embedded_database
@@ -62,7 +63,7 @@ def test_an_append_that_fails_after_a_commit_adds_each_row_once(table, rows, mon
     assert_rows(table.read(), ROWS)
 
 
-def test_the_warehouse_loads_from_a_database(spark, awkward_dir, folder):
+def test_database_tables_are_loaded_and_queried_in_place(spark, awkward_dir, folder):
     source = embedded_database(spark)
     for spec in CRM_TABLES:
         stored = DatabaseTable(spark, source, spec.name, spec.schema)
@@ -70,6 +71,8 @@ def test_the_warehouse_loads_from_a_database(spark, awkward_dir, folder):
         stored.append(read_table(spark, awkward_dir, spec))
     totals = control_totals(load_warehouse(spark, source, folder))
     assert_matches_sql(totals, awkward_dir, "warehouse_load")
+    in_place = product_results(spark.table("external_deals"))
+    assert_matches_sql(in_place, awkward_dir, "product_results")
 
 
 def test_postgresql_gets_native_types_and_keys(spark):

@@ -66,10 +66,11 @@ def test_a_misleading_sample_changes_no_result(skewed, misleading):
     assert_rows(scanned, tuples(plain_windows(rows, ["key"])))
 
 
-def test_a_hot_group_is_spread_over_the_tasks(spark, configure):
+@pytest.mark.parametrize("order", ["id", "CAST(timestamp_micros(id DIV 25) AS TIMESTAMP_NTZ)"])
+def test_a_hot_group_is_spread_over_the_tasks(spark, configure, order):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    rows = spark.range(20_000).withColumn("key", F.lit("only"))
-    scanned = Ordering(sample_for_cuts(rows), ["key"], ["id"]).scan(rows, place=row_number())
+    rows = spark.range(20_000).selectExpr("id", "string(id DIV 20000) AS key", f"{order} AS at")
+    scanned = Ordering(sample_for_cuts(rows), ["key"], ["at", "id"]).scan(rows, place=row_number())
     per_task = scanned.groupBy(F.spark_partition_id()).agg(F.count("place"))
     assert max(held for _, held in tuples(per_task)) < 20_000 / 3
 
