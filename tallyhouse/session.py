@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+import threading
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -28,6 +30,8 @@ _DEFAULTS = {
     ),
     f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_SHUFFLE_WIDTH = "spark.sql.shuffle.partitions"
+_changing_width = threading.Lock()
 
 
 def build_session(
@@ -46,7 +50,19 @@ def build_session(
 
 def shuffle_width(spark: SparkSession) -> int:
     """The number of tasks that a shuffle is spread over."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(_SHUFFLE_WIDTH))
+
+
+@contextmanager
+def narrower_shuffles(spark: SparkSession, at_most: int) -> Iterator[None]:
+    """Limit the shuffle width for a moment. A stream started meanwhile keeps the limit for good."""
+    with _changing_width:
+        width = shuffle_width(spark)
+        spark.conf.set(_SHUFFLE_WIDTH, min(width, at_most))
+        try:
+            yield
+        finally:
+            spark.conf.set(_SHUFFLE_WIDTH, width)
 
 
 def run_concurrently(

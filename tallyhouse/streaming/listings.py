@@ -33,7 +33,9 @@ def keep_current_listings(messages: DataFrame, location: str, follow: bool = Fal
     return table
 
 
-def keep_distinct_payloads(messages: DataFrame, location: str, follow: bool = False) -> BatchTable:
+def keep_distinct_payloads(
+    messages: DataFrame, location: str, follow: bool = False, state_partitions: int | None = None
+) -> BatchTable:
     """Append each accepted payload once, however far apart its copies arrive.
 
     The state store remembers payloads by their SHA-256 digests. Copies are first thinned out in
@@ -50,7 +52,7 @@ def keep_distinct_payloads(messages: DataFrame, location: str, follow: bool = Fa
     )
     folder = f"{location}/distinct_payloads"
     table = BatchTable(spark, folder, first_copies.schema)
-    run_stream(first_copies, table.write, folder, follow)
+    run_stream(first_copies, table.write, folder, follow, state_partitions=state_partitions)
     return table
 
 
@@ -67,4 +69,6 @@ def stream_distinct_payloads(
 ) -> DataFrame:
     """Replay the archived topic into the table of distinct payloads."""
     replay = Replay(spark, data_dir, GAME_MESSAGES, output)
-    return keep_distinct_payloads(replay.stream(), replay.location).read().drop(BATCH_ID)
+    stores = max(replay.archive_files, spark.sparkContext.defaultParallelism)
+    table = keep_distinct_payloads(replay.stream(), replay.location, state_partitions=stores)
+    return table.read().drop(BATCH_ID)

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallyhouse.schemas import TableSpec
+from tallyhouse.session import narrower_shuffles
 from tallyhouse.sources.tables import read_table, table_path
 from tallyhouse.sources.versions import Version, Versions
 from tallyhouse.workspace import scratch_folder
@@ -43,9 +45,16 @@ def run_stream(
     location: str,
     follow: bool = False,
     output_mode: str = "append",
+    state_partitions: int | None = None,
 ) -> None:
-    """`start_stream` with its checkpoint below `location`, waiting until the stream ends."""
-    query = start_stream(rows, write_batch, f"{location}/checkpoint", follow, output_mode)
+    """`start_stream` with its checkpoint below `location`, waiting until the stream ends.
+
+    Spark keeps one state store per shuffle partition and commits every one after every batch.
+    `state_partitions` limits their number, for a state that is small.
+    """
+    spark = rows.sparkSession
+    with narrower_shuffles(spark, state_partitions) if state_partitions else nullcontext():
+        query = start_stream(rows, write_batch, f"{location}/checkpoint", follow, output_mode)
     try:
         query.awaitTermination()
     finally:
@@ -73,7 +82,8 @@ class Replay:
         self._schema = table.schema
         self.location = location or scratch_folder(spark, "stream")
         archive = read_table(spark, data_dir, table)
-        even_share = len(archive.inputFiles()) // REPLAY_BATCHES
+        self.archive_files = len(archive.inputFiles())
+        even_share = self.archive_files // REPLAY_BATCHES
         if even_share:
             limit = _FILES_PER_CORE * spark.sparkContext.defaultParallelism
             self.files_per_batch = even_share if few_batches else min(even_share, limit)

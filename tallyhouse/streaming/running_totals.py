@@ -20,13 +20,14 @@ from tallyhouse.streaming.runner import Replay, run_stream
 
 WINDOW_LENGTH = "1 hour"
 WINDOW_STEP = "15 minutes"
+_STATE_PARTITIONS = 4
 
 
 def _keep_current(
     aggregate: DataFrame, keys: Sequence[str], location: str, follow: bool
 ) -> KeyedTable:
     table = KeyedTable(aggregate.sparkSession, location, aggregate.schema, keys)
-    run_stream(aggregate, table.upsert, location, follow, output_mode="update")
+    run_stream(aggregate, table.upsert, location, follow, "update", _STATE_PARTITIONS)
     return table
 
 

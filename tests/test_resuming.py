@@ -49,6 +49,13 @@ def test_category_totals_are_means_of_messages_not_of_batches(deliver):
     assert_rows(table.read(), [("slots", 3, 97.0, 8.0, 1), ("", 1, 96.5, None, 0)])
 
 
+def test_a_small_state_gets_few_stores_in_a_wide_session(spark, deliver, configure, tmp_path):
+    configure("spark.sql.shuffle.partitions", "500")
+    deliver(GAME_MESSAGES, [[message(0, payload())]], running_totals.keep_category_totals)
+    assert len(list(tmp_path.glob("job/*/checkpoint/state/0/[0-9]*"))) == 4
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "500"
+
+
 def test_a_late_message_corrects_its_stored_windows(deliver):
     deliveries = [
         [message(0, payload(), minute=0), message(1, payload(), minute=6000)],
