@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -44,6 +46,17 @@ def make_scratch_folder(spark: SparkSession, parent: str, label: str) -> str:
     return path
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str, label: str) -> Iterator[str]:
+    """Create a folder of a new name below `parent`, and remove it when the block ends."""
+    path = make_scratch_folder(spark, parent, label)
+    try:
+        yield path
+    finally:
+        file_system, location = _resolve(spark, path)
+        file_system.delete(location, True)
+
+
 def child_names(spark: SparkSession, path: str) -> list[str]:
     """The sorted names in a folder; none if the folder is absent."""
     file_system, location = _resolve(spark, path)
