@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.expressions import text_or_empty
+from tallyhouse.llm.bpe import Tokenizer
+from tallyhouse.llm.expressions import fold, text_or_empty
+from tallyhouse.llm.languages.identification import learn_languages
+from tallyhouse.llm.mixing import mix, tempered_weights
 from tallyhouse.llm.near_duplicates.classes import classify
+from tallyhouse.llm.quality.rules import assess
 from tallyhouse.llm.repeats.removal import find_repeats, remaining_bytes
-from tallyhouse.llm.tables import DOCUMENTS
+from tallyhouse.llm.rows import with_fields
+from tallyhouse.llm.sharding.shuffle import assign_shards
+from tallyhouse.llm.tables import DOCUMENTS, LABELS
 from tallyhouse.operators.sizing import on_all_cores
 from tallyhouse.sources.tables import read_table
 
@@ -30,7 +36,57 @@ def repeated_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's measures, and whether the rules calibrated for its language keep it."""
+    verdicts = assess(_documents(spark, data_dir, "lang"), read_table(spark, data_dir, LABELS))
+    return verdicts.select(
+        "doc_id",
+        *["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"],
+        *["base_failed", "kept", "broken_rules"],
+    )
+
+
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class of equal and nearly equal documents."""
     docs = read_table(spark, data_dir, DOCUMENTS).select("doc_id", "text")
     return classify(docs).select("doc_id", "class_id", "class_size")
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The longest stream without repeats in which sources weigh as the roots of their sizes."""
+    docs = read_table(spark, data_dir, DOCUMENTS)
+    return mix(docs, tempered_weights(docs))
+
+
+def shuffled_shards(spark: SparkSession, data_dir: str, shards: int = 8) -> DataFrame:
+    """Each document's shard and slot after a uniform shuffle into shards of equal row counts."""
+    described = read_table(spark, data_dir, DOCUMENTS).select(
+        "doc_id",
+        (F.octet_length(text_or_empty()).cast("long") + 1).alias("size"),
+        F.crc32(text_or_empty()).alias("text_crc32"),
+        F.lit("rows").alias("law"),
+    )
+    return assign_shards(described, shards).withColumn("grown_shard", F.lit(None).cast("int"))
+
+
+def token_round_trip(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """The number of each document's BPE tokens, with digests of their ids and decoded text."""
+    both_ways = Tokenizer(spark, tokenizer).round_trip(F.col("text"))
+    return with_fields(_documents(spark, data_dir), both_ways).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, by a model that has not seen the held-out fifth of them."""
+    docs, held_out = _documents(spark, data_dir, "lang"), fold(5) == 0
+    predicted = learn_languages(docs.where(~held_out)).predict(docs)
+    return predicted.select("doc_id", _flag(held_out).alias("held_out"), "lang_pred", "score")
+
+
+def _flag(held_out: Column) -> Column:
+    """A document without an id is in no fold and is not learned from, so it counts as held out."""
+    return F.coalesce(held_out, F.lit(True))
