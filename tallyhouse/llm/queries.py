@@ -10,11 +10,13 @@ from tallyhouse.llm.expressions import fold, text_or_empty
 from tallyhouse.llm.languages.identification import learn_languages
 from tallyhouse.llm.mixing import mix, tempered_weights
 from tallyhouse.llm.near_duplicates.classes import classify
+from tallyhouse.llm.pages.extraction import learn_pages
 from tallyhouse.llm.quality.rules import assess
 from tallyhouse.llm.repeats.removal import find_repeats, remaining_bytes
 from tallyhouse.llm.rows import with_fields
 from tallyhouse.llm.sharding.shuffle import assign_shards
-from tallyhouse.llm.tables import DOCUMENTS, LABELS
+from tallyhouse.llm.tables import DOCUMENTS, LABELS, PAGES
+from tallyhouse.llm.toxicity.classifier import learn_toxicity
 from tallyhouse.operators.sizing import on_all_cores
 from tallyhouse.sources.tables import read_table
 
@@ -87,6 +89,22 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return predicted.select("doc_id", _flag(held_out).alias("held_out"), "lang_pred", "score")
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str, threshold: float = 0.7) -> DataFrame:
+    """Each document's toxicity, by a model that has not seen the held-out third of them."""
+    docs, held_out = _documents(spark, data_dir), fold(3) == 1
+    labels = read_table(spark, data_dir, LABELS)
+    scored = learn_toxicity(docs.where(~held_out), labels.where(~held_out)).score(docs)
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    return scored.select("doc_id", _flag(held_out).alias("held_out"), "score", predicted)
+
+
+def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each web page."""
+    pages = read_table(spark, data_dir, PAGES)
+    articles = learn_pages(pages).extract(on_all_cores(pages))
+    return articles.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
 def _flag(held_out: Column) -> Column:
     """A document without an id is in no fold and is not learned from, so it counts as held out."""
     return F.coalesce(held_out, F.lit(True))
