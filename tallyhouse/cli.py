@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.jobs import all_jobs
 from tallyhouse.plans.arrays.statistics import describe_and_verify
-from tallyhouse.plans.crm import imports, layouts, loading, reports
+from tallyhouse.plans.crm import exports, imports, layouts, loading, table_statistics, upkeep
 from tallyhouse.plans.games import publishing, stored_feed
 from tallyhouse.plans.games.sinks import DatabaseSink, FeedSink, FolderSink
 from tallyhouse.session import build_session
@@ -40,7 +40,7 @@ def _statistics(spark: SparkSession, args: Arguments) -> DataFrame:
 def _publish(spark: SparkSession, args: Arguments) -> None:
     """Publish every record of the game catalogue CSV as a keyed JSON message."""
     topic = open_topic(args.topic)
-    publishing.publish_csv(spark, args.csv, topic, args.group_size, not args.single_line)
+    publishing.publish_csv(spark, args.csv, topic, args.group_size)
 
 
 def _open_sink(spark: SparkSession, args: Arguments) -> FeedSink:
@@ -62,7 +62,9 @@ def _ingest(spark: SparkSession, args: Arguments) -> DataFrame:
 def _feed(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run the whole game feed: catalogue CSV, topic, stream and both tables."""
     topic, sink = open_topic(args.topic), _open_sink(spark, args)
-    return ingest.run_from_csv(spark, args.csv, topic, sink, args.checkpoint, args.group_size)
+    return ingest.run_from_csv(
+        spark, args.csv, topic, sink, args.checkpoint, args.group_size, args.republish
+    )
 
 
 def _tiers(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -70,6 +72,11 @@ def _tiers(spark: SparkSession, args: Arguments) -> DataFrame:
     return stored_feed.tier_counts(_open_sink(spark, args))
 
 
+def _latest(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Show the newest rows of the feed's stored aggregate table."""
+    return stored_feed.newest_aggregates(_open_sink(spark, args), args.rows)
+
+
 def _compact(spark: SparkSession, args: Arguments) -> DataFrame:
     """Rewrite the feed's detail table into few files, sorted by category."""
     return stored_feed.compact_details(FolderSink(spark, args.sink_folder))
@@ -101,7 +108,22 @@ def _crm(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _report(spark: SparkSession, args: Arguments) -> DataFrame:
     """Answer the three standard sales reports from the warehouse."""
-    return reports.all_reports(loading.stored_crm(Warehouse(spark, args.location)))
+    return loading.stored_reports(Warehouse(spark, args.location))
+
+
+def _inspect(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Show the warehouse's tables, their keys, their rows per segment and their skew."""
+    return upkeep.inspect_warehouse(spark, args.location)
+
+
+def _columns(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Show the stored rows, nulls and extremes of the CRM tables' columns."""
+    return table_statistics.stored_statistics(spark, args.location)
+
+
+def _export_report(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Total CSV exports of deals per file and stage, against the warehouse's accounts."""
+    return exports.export_report(args.csv, Warehouse(spark, args.location).scan("accounts"))
 
 
 def _rekey(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -122,10 +144,11 @@ def _sql(spark: SparkSession, args: Arguments) -> DataFrame | None:
 def _run(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run one job on a folder of input tables."""
     job = all_jobs()[args.job]
-    options = {name: vars(args)[name] for name in ("output", "profile") if vars(args)[name]}
+    names = ("output", "profile", "segments", "files_per_batch", "state_partitions")
+    options = {name: vars(args)[name] for name in names if vars(args)[name]}
     unknown = options.keys() - inspect.signature(job).parameters.keys()
     if unknown:
-        raise SystemExit(f"{args.job} takes no --{min(unknown)}")
+        raise SystemExit(f"{args.job} takes no --{min(unknown).replace('_', '-')}")
     return job(spark, args.data, **options)
 
 
@@ -152,8 +175,9 @@ def _add_statistics_command(commands) -> None:
 
 
 def _add_feed_commands(commands) -> None:
-    publish, consume, whole, tiers, compact = (
-        _add_command(commands, action) for action in (_publish, _ingest, _feed, _tiers, _compact)
+    publish, consume, whole, tiers, latest, compact = (
+        _add_command(commands, action)
+        for action in (_publish, _ingest, _feed, _tiers, _latest, _compact)
     )
     for parser in (publish, whole):
         parser.add_argument("--csv", required=True, help="the catalogue file, or a folder of them")
@@ -162,14 +186,13 @@ def _add_feed_commands(commands) -> None:
         parser.add_argument("--topic", required=True, help=_TOPIC_HELP)
     for parser in (consume, whole):
         parser.add_argument("--checkpoint", required=True, help="the stream's checkpoint folder")
-    for parser in (consume, whole, tiers):
+    for parser in (consume, whole, tiers, latest):
         sink = parser.add_mutually_exclusive_group(required=True)
         sink.add_argument("--sink-folder", help="keep the two tables as Parquet in this folder")
         sink.add_argument("--sink-profile", help="keep them in this profile's database")
     compact.add_argument("--sink-folder", required=True)
-    publish.add_argument(
-        "--single-line", action="store_true", help="no field holds a line break, so split the files"
-    )
+    latest.add_argument("--rows", type=int, default=stored_feed.LATEST_ROWS)
+    whole.add_argument("--republish", action="store_true", help="send a sent catalogue again")
     consume.add_argument("--follow", action="store_true", help="keep waiting for new messages")
     consume.add_argument("--batch-limit", type=int, help="messages (or files) per micro-batch")
     consume.add_argument("--metrics", help="record each batch's rate and backlog in this folder")
@@ -180,9 +203,12 @@ def _add_warehouse_commands(commands) -> None:
         _add_command(commands, action)
         for action in (_check_csv, _load_csv, _load_warehouse, _crm, _report, _rekey, _sql)
     )
-    for parser in (check, load_csv, whole):
+    segments, columns, totals = (
+        _add_command(commands, action) for action in (_inspect, _columns, _export_report)
+    )
+    for parser in (check, load_csv, whole, totals):
         parser.add_argument("--csv", required=True, help="a folder of files such as deals_01.csv")
-    for parser in (load_csv, load, whole, report, rekey, sql):
+    for parser in (load_csv, load, whole, report, rekey, sql, segments, columns, totals):
         parser.add_argument("--location", required=True, help="the folder that holds the tables")
     for parser in (load, whole, rekey):
         parser.add_argument("--segments", type=int, help="hash buckets per table")
@@ -201,6 +227,9 @@ def _add_run_command(commands) -> None:
     parser.add_argument("--data", required=True, help="the folder of <table>.parquet inputs")
     parser.add_argument("--output", help="where a job that stores tables or models keeps them")
     parser.add_argument("--profile", help="the connection profile of a job that fills a database")
+    parser.add_argument("--segments", type=int, help="hash buckets of a co-located join")
+    parser.add_argument("--files-per-batch", type=int, help="the size of a replay's micro-batches")
+    parser.add_argument("--state-partitions", type=int, help="state stores of a new stream")
 
 
 def build_parser() -> argparse.ArgumentParser:

@@ -31,6 +31,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    file_system, location = _resolve(spark, path)
+    return file_system.isFile(location)
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create the folder and its parents; an existing folder is left as it is."""
     file_system, location = _resolve(spark, path)
@@ -90,5 +95,11 @@ def create_json(spark: SparkSession, path: str, content: Any) -> None:
         stream.write(json.dumps(content, indent=2).encode())
     finally:
         stream.close()
-    if file_system.exists(location) or not file_system.rename(unfinished, location):
-        raise FileExistsError(path)
+    move(spark, unfinished.toString(), path)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a new path; fail if that is taken."""
+    file_system, location = _resolve(spark, target)
+    if file_system.exists(location) or not file_system.rename(_resolve(spark, source)[1], location):
+        raise (FileExistsError if file_system.exists(location) else OSError)(target)

@@ -8,6 +8,9 @@ empty text.
 
 from __future__ import annotations
 
+import operator
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -16,6 +19,8 @@ from tallyhouse.functions.numbers import DECIMAL_TEXT
 
 _FIELD_AND_COMMA = r'\G((?:[^",]++|"[^"]*+")*+),'
 _QUOTED_RUN = r'"((?:[^"]++|"")*+)"'
+# In plain text a quote is special only at the start of a field.
+_TEXT_FIELD_AND_COMMA = r'\G("(?:[^"]++|"")*+"|(?!")[^,\n]*+),'
 _SPELLING = {
     T.IntegerType: r"\A\s*+[+-]?\d++\s*+\z",
     T.LongType: r"\A\s*+[+-]?\d++\s*+\z",
@@ -43,8 +48,43 @@ def unquote(field: Column) -> Column:
     return F.when(field.contains('"'), content).when(field != "", field)
 
 
+def split_text_fields(record: Column) -> Column:
+    """`split_fields` for free text, such as `5" reels`. It ends before a misquoted field."""
+    quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_TEXT_FIELD_AND_COMMA))
+    return F.when(record.contains('"'), quoted).otherwise(F.split(record, ","))
+
+
+def field_text(field: Column) -> Column:
+    """The text that a field of `split_text_fields` stands for; null if it is empty."""
+    content = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(~field.isin("", '""'), F.when(field.startswith('"'), content).otherwise(field))
+
+
 def typed_value(text: Column, kind: T.DataType) -> Column:
     """The text as a value of `kind`, or null if it is misspelt or out of range."""
     if isinstance(kind, T.StringType):
         return text
     return F.when(text.rlike(_SPELLING[type(kind)]), text.try_cast(kind))
+
+
+def typed_row(fields: Column, schema: T.StructType) -> Column:
+    """Unquoted fields, taken by position into a struct of `schema`."""
+    values = [
+        typed_value(F.get(fields, index), field.dataType).alias(field.name)
+        for index, field in enumerate(schema)
+    ]
+    return F.struct(*values)
+
+
+def malformation(record: Column, fields: Column, row: Column, schema: T.StructType) -> Column:
+    """The first of 'quoting', 'field_count' and 'bad_value' that a record has, as an open `when`."""
+    unreadable = [
+        F.get(fields, index).isNotNull() & row[field.name].isNull()
+        for index, field in enumerate(schema)
+        if not isinstance(field.dataType, T.StringType)
+    ]
+    return (
+        F.when(fields.isNull(), "quoting")
+        .when(F.size(fields) != len(schema), "field_count")
+        .when(reduce(operator.or_, unreadable, ~F.is_valid_utf8(record)), "bad_value")
+    )

@@ -18,10 +18,19 @@ def lenient_double(text: Column) -> Column:
     return F.when(text.rlike(_DOUBLE_TEXT), text.try_cast("double"))
 
 
+def any_double(text: Column) -> Column:
+    """Whatever Spark's cast reads as a double, such as `96f`, `0x1p3` and `inf`; else null."""
+    return text.try_cast("double")
+
+
+def finite(number: Column) -> Column:
+    """Null for NaN and the infinities."""
+    return F.when(F.abs(number) < float("inf"), number)
+
+
 def finite_double(text: Column) -> Column:
     """`lenient_double`, with NaN and the infinities as null too."""
-    number = lenient_double(text)
-    return F.when(F.abs(number) < float("inf"), number)
+    return finite(lenient_double(text))
 
 
 def lenient_int(text: Column) -> Column:

@@ -14,6 +14,10 @@ _STRICT_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "broken",
 }
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
+_MAY_HAVE_BARE_NUMBER = r'"\s*+:\s*+-?\d'
+# All text up to the next field whose value is a number, passing over strings, and that number.
+_NEXT_BARE_NUMBER = rf'\G((?:"(?:[^"\\]++|\\.)*+"|[^":]++|:(?!\s*+-?\d))*+:\s*+)({_NUMBER})'
 
 
 def with_json_object(
@@ -23,11 +27,14 @@ def with_json_object(
 
     `from_json` stops after the first value and would overlook trailing text. So the value is
     parsed as the first element of an array, and counts only if the parser then arrives at a second
-    element that holds the value's checksum.
+    element that holds the value's checksum. It would also respell a bare number that it reads as
+    text, `96.50` as `96.5`, so the numbers of all fields are put in quotes first.
     """
     text, checksum = F.col(column).cast("string"), F.xxhash64(column).cast("string")
     field = shape.names[0] if isinstance(shape, T.StructType) else "checksum"
-    parts = [F.lit('{"items":['), text, F.lit(f',{{"{field}":"'), checksum, F.lit('"}]}')]
+    quoted = F.regexp_replace(text, _NEXT_BARE_NUMBER, '$1"$2"')
+    exact = F.when(text.rlike(_MAY_HAVE_BARE_NUMBER), quoted).otherwise(text)
+    parts = [F.lit('{"items":['), exact, F.lit(f',{{"{field}":"'), checksum, F.lit('"}]}')]
     wrapped = F.when(F.is_valid_utf8(text), F.concat(*parts))
     parsed = F.from_json(wrapped, columns(items=T.ArrayType(shape), broken=TEXT), _STRICT_JSON)
     is_whole = F.isnull("_parsed.broken") & (F.get("_parsed.items", 1)[field] == checksum)

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.numbers import quotient, ratio
+from tallyhouse.functions.numbers import ratio
+from tallyhouse.operators.joins import join_lookup
 from tallyhouse.session import shuffle_width
+from tallyhouse.workspace import pin
 
 TILE_SIZE = 256
 
@@ -18,24 +20,23 @@ def compare_owners(scores: DataFrame, tile_size: int = TILE_SIZE) -> DataFrame:
     their `overlap` (shared items over the items of either), and `a_better` and `b_better`, the
     shared items on which that owner scores strictly higher.
 
-    This is a sparse matrix product, done in tiles. An item's owners are packed into tiles of at
-    most `tile_size`, and the meetings of two tiles are spread over all tasks, so no row and no
-    task grows with a popular item. Comparisons go straight into each task's partial counts, and
-    only those are shuffled. An item of k owners implies k(k-1)/2 result rows, so numbering its
-    owners in one task is negligible beside the result.
+    This is a sparse matrix product, done in tiles. A hash deals an item's owners to tiles of about
+    `tile_size`, and each meeting of two tiles is a join key of its own, so no row and no task grows
+    with a popular item. Comparisons go straight into each task's partial counts, and only those
+    are shuffled.
     """
-    place = F.row_number().over(Window.partitionBy("item").orderBy("owner"))
+    scores, tile_count = pin(scores), F.coalesce("tiles", F.lit(1))
+    needed = scores.groupBy("item").agg(F.ceil(F.count("*") / tile_size).alias("tiles"))
     tiles = (
-        scores.withColumn("tile", quotient(place - 1, tile_size))
-        .groupBy("item", "tile")
+        join_lookup(scores, pin(needed.where(F.col("tiles") > 1)), ["item"], "left")
+        .groupBy("item", "tiles", F.pmod(F.xxhash64("owner"), tile_count).alias("tile"))
         .agg(F.collect_list(F.struct("owner", "score")).alias("entries"))
+        .select("item", "tile", F.explode(F.sequence(F.lit(0), tile_count - 1)), "entries")
     )
-    meetings = (
-        tiles.toDF("item", "tile_a", "entries_a")
-        .join(tiles.toDF("item", "tile_b", "entries_b"), "item")
-        .where(F.col("tile_a") <= F.col("tile_b"))
-        .repartition(shuffle_width(scores.sparkSession), "item", "tile_a", "tile_b")
-    )
+    meeting, width = ["item", "tile_a", "tile_b"], shuffle_width(scores.sparkSession)
+    first = tiles.toDF("item", "tile_a", "tile_b", "entries_a").repartition(width, *meeting)
+    second = tiles.toDF("item", "tile_b", "tile_a", "entries_b").repartition(width, *meeting)
+    meetings = first.join(second.hint("merge"), meeting)
     counts = (
         meetings.select(F.inline("entries_a").alias("owner_a", "score_a"), "entries_b")
         .select("owner_a", "score_a", F.inline("entries_b").alias("owner_b", "score_b"))

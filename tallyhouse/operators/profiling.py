@@ -2,47 +2,67 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping, Sequence
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tallyhouse.operators.sizing import in_few_tasks
-from tallyhouse.operators.sketches import distinct_sketch
+from tallyhouse.operators.sketches import distinct_sketch, sketch_columns
 
+# The figures of `column_figures` for each column of a table, in the table's order.
+Figures = Sequence[Mapping[str, Any]]
 
-def _per_column(rows: DataFrame, measure: Callable[[Column], Mapping[str, Column]]) -> DataFrame:
-    records = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            *[figure.alias(label) for label, figure in measure(F.col(name)).items()],
-        )
-        for name in rows.columns
-    ]
-    return rows.agg(F.array(*records).alias("records")).select(F.inline("records"))
+_FIXED_WIDTH = 8
+
+
+def figures_without_rows(schema: T.StructType) -> Figures:
+    nothing = {"row_count": 0, "null_count": 0, "min_value": None, "max_value": None, "bytes": 0}
+    return [{"column_name": name, **nothing} for name in schema.fieldNames()]
+
+
+def column_figures(schema: T.StructType, earlier: Figures) -> Column:
+    """An aggregate of the rows and the `earlier` figures together, as JSON; `observe` takes it too.
+
+    Per column it has the exact `row_count` and `null_count`, the extremes written as text, and the
+    `bytes` of the values without compression. Binary and nested columns have no extremes.
+    """
 
+    def figures(field: T.StructField, known: Mapping[str, Any]) -> Column:
+        name, kind = f"`{field.name}`", field.dataType
+        has_length = isinstance(kind, (T.StringType, T.BinaryType))
+        width = f"octet_length({name})" if has_length else _FIXED_WIDTH
 
-def column_ranges(rows: DataFrame) -> DataFrame:
-    """Per column, the exact `row_count` and `null_count`, and its extremes written as text."""
-    return _per_column(
-        rows,
-        lambda column: {
-            "row_count": F.count("*"),
-            "null_count": F.count("*") - F.count(column),
-            "min_value": F.min(column).cast("string"),
-            "max_value": F.max(column).cast("string"),
-        },
-    )
+        def extreme(aggregate: str, of_both: str) -> Column:
+            if isinstance(kind, T.BinaryType) or not isinstance(kind, T.AtomicType):
+                return F.expr(f"string(NULL) AS {aggregate}_value")
+            if (so_far := known[f"{aggregate}_value"]) is None:
+                return F.expr(f"string({aggregate}({name})) AS {aggregate}_value")
+            both = F.call_function(of_both, F.expr(f"{aggregate}({name})"), F.lit(so_far).cast(kind))
+            return both.cast("string").alias(f"{aggregate}_value")
+
+        return F.struct(
+            F.lit(field.name).alias("column_name"),
+            F.expr(f"count(*) + {known['row_count']} AS row_count"),
+            F.expr(f"count(*) - count({name}) + {known['null_count']} AS null_count"),
+            extreme("min", "least"),
+            extreme("max", "greatest"),
+            F.expr(f"coalesce(sum({width}), 0) + {known['bytes']} AS bytes"),
+        )
+
+    return F.to_json(F.array(*map(figures, schema, earlier)), {"ignoreNullFields": "false"})
 
 
 def column_distincts(rows: DataFrame) -> DataFrame:
     """Per column, the exact `non_null_rows` and a `distinct_estimate` that never exceeds them."""
-    return _per_column(
-        in_few_tasks(rows),
-        lambda column: {
-            "non_null_rows": F.count(column),
-            "distinct_estimate": F.least(
-                F.hll_sketch_estimate(distinct_sketch(column)), F.count(column)
-            ),
-        },
-    )
+
+    def merged(lanes: Column) -> Column:
+        values = F.zeroifnull(F.sum(lanes["values"]))
+        estimate = F.least(F.hll_sketch_estimate(F.hll_union_agg(lanes["sketch"])), values)
+        return F.struct(values.alias("non_null_rows"), estimate.alias("distinct_estimate"))
+
+    def sketched(column: Column) -> Column:
+        return F.struct(F.count(column).alias("values"), distinct_sketch(column).alias("sketch"))
+
+    return sketch_columns(rows, rows.columns, sketched, merged).select("column_name", "merged.*")

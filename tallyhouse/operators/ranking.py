@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,6 +17,22 @@ def latest_rows(rows: DataFrame, keys: Sequence[str], version: Sequence[str]) ->
     return rows.groupBy(*keys).agg(newest).select(*keys, "_newest.*").select(*rows.columns)
 
 
+def thin_out(rows: DataFrame, key: str, order: str) -> DataFrame:
+    """Of the rows of one key in each Arrow batch, keep only the greatest in `order`.
+
+    This is for streams, where an aggregate would keep state. It keeps none and shuffles nothing,
+    and leaves of a hot key one row in thousands for the stateful step that follows.
+    """
+
+    def thin(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            best_first = pc.array_sort_indices(batch[order], "descending")
+            keys = batch[key].take(best_first)
+            yield batch.take(best_first.take(pc.index_in(keys.unique(), keys)))
+
+    return rows.mapInArrow(thin, rows.schema)
+
+
 def top_per_group(
     rows: DataFrame, groups: Sequence[str], order: Sequence[Column], count: int, rank: str
 ) -> DataFrame:

@@ -4,8 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.session import shuffle_width
-
 _WORTH_A_SHUFFLE = 2**20
 
 
@@ -18,9 +16,10 @@ def _settings(rows: DataFrame):
     return rows.sparkSession._jsparkSession.sessionState().conf()
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the size that Spark knows for `rows` is within the session's broadcast limit."""
-    return known_bytes(rows) <= _settings(rows).autoBroadcastJoinThreshold()
+def fits_broadcast(rows: DataFrame, size: int | None = None) -> bool:
+    """Whether `size` in bytes, or else the size that Spark knows, is within the broadcast limit."""
+    limit = _settings(rows).autoBroadcastJoinThreshold()
+    return (known_bytes(rows) if size is None else size) <= limit
 
 
 def on_all_cores(rows: DataFrame) -> DataFrame:
@@ -38,12 +37,6 @@ def on_all_cores(rows: DataFrame) -> DataFrame:
     return rows
 
 
-def in_few_tasks(rows: DataFrame) -> DataFrame:
-    """Prepare for building sketches: each task leaves one to merge, so limit the tasks."""
-    spark = rows.sparkSession
-    return rows.coalesce(max(shuffle_width(spark), spark.sparkContext.defaultParallelism))
-
-
 def sample_of(rows: DataFrame, size: int) -> DataFrame:
     """About `size` random rows, or all if there are fewer, for planning how to split the work."""
     return rows.sample(size / max(rows.count(), size), seed=0)

@@ -3,17 +3,38 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.sizing import in_few_tasks
+from tallyhouse.operators.frames import as_rows
 
 # 2^14 registers: a standard error of 0.8% in at most 16 KB per sketch.
 _DISTINCT_SKETCH_BITS = 14
 # A frequent-items sketch of k counters miscounts by at most this many times rows / k.
 _FREQUENT_ITEMS_ERROR = 3.5
+# The largest KLL sketch: a rank error of about 0.005% of the rows, in under 2 MB.
+_QUANTILE_SKETCH_SIZE = 2**16 - 1
+_MERGE_LANES = 256
+
+
+def merge_lane() -> Column:
+    """A grouping key that spreads the sketches of any number of tasks over a few merging tasks."""
+    return (F.spark_partition_id() % _MERGE_LANES).alias("_lane")
+
+
+def sketch_columns(
+    rows: DataFrame,
+    columns: Sequence[str],
+    sketch: Callable[[Column], Column],
+    merge: Callable[[Column], Column],
+) -> DataFrame:
+    """Each `column_name` with its sketches `merged`: first within each lane, then across lanes."""
+    in_lanes = rows.select(*columns, merge_lane()).groupBy("_lane")
+    lanes = in_lanes.agg(*[sketch(F.col(name)).alias(name) for name in columns])
+    merged = lanes.agg(*[merge(F.col(name)).alias(name) for name in columns])
+    return merged.select(as_rows({"column_name": name, "merged": F.col(name)} for name in columns))
 
 
 def distinct_sketch(value: Column) -> Column:
@@ -34,20 +55,19 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], share: float) -> Da
     error = share / 4
     counters = math.ceil(_FREQUENT_ITEMS_ERROR / error)
     most_values = math.ceil(2 / share)
-    candidates = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.call_function("approx_top_k", F.col(name), F.lit(most_values), F.lit(counters)).alias(
-                "candidates"
-            ),
-        )
-        for name in columns
-    ]
+
+    def sketch(column: Column) -> Column:
+        state = F.call_function("approx_top_k_accumulate", column, F.lit(counters))
+        return F.struct(F.count("*").alias("rows"), state.alias("state"))
+
+    def merge(lanes: Column) -> Column:
+        state = F.call_function("approx_top_k_combine", lanes["state"], F.lit(counters))
+        return F.struct(F.sum(lanes["rows"]).alias("rows"), state.alias("state"))
+
+    candidates = F.call_function("approx_top_k_estimate", F.col("merged.state"), F.lit(most_values))
     return (
-        in_few_tasks(rows)
-        .agg(F.count("*").alias("all_rows"), F.array(*candidates).alias("columns"))
-        .select("all_rows", F.inline("columns"))
-        .select("all_rows", "column_name", F.inline("candidates"))
+        sketch_columns(rows, columns, sketch, merge)
+        .select(F.col("merged.rows").alias("all_rows"), "column_name", F.inline(candidates))
         .where(F.col("count") >= F.col("all_rows") * (share - error))
         .selectExpr("column_name", "item AS key_value", "count AS estimated_rows")
     )
@@ -56,15 +76,36 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], share: float) -> Da
 def equal_depth_bounds(rows: DataFrame, column: str, buckets: int) -> DataFrame:
     """The `buckets + 1` bounds of an equal-depth histogram, as `bound_no` and `bound`.
 
-    Every bound is a value of the column. The outer two are exact, and the rank of each inner one
-    is within a hundredth of a bucket. A column without values has no bounds.
+    The column holds integers, and every bound is one of them. The outer two are exact, and the rank
+    of each inner one is off by about 0.005% of the values. A column without values has no bounds.
     """
     if buckets < 2:
         raise ValueError("a histogram needs at least two buckets")
-    inner = F.percentile_approx(column, [k / buckets for k in range(1, buckets)], buckets * 100)
-    bounds = F.concat(F.array(F.min(column)), inner, F.array(F.max(column)))
-    return (
-        in_few_tasks(rows)
-        .agg(bounds.alias("bounds"))
-        .select(F.posexplode("bounds").alias("bound_no", "bound"))
-    )
+
+    def sketch(values: Column) -> Column:
+        state = F.kll_sketch_agg_bigint(values, _QUANTILE_SKETCH_SIZE)
+        return F.struct(F.min(values).alias("low"), state.alias("state"), F.max(values).alias("high"))
+
+    def merge(lanes: Column) -> Column:
+        ranks = F.lit([k / buckets for k in range(1, buckets)])
+        inner = F.kll_sketch_get_quantile_bigint(F.kll_merge_agg_bigint(lanes["state"]), ranks)
+        low, high = F.min(lanes["low"]), F.max(lanes["high"])
+        return F.when(low.isNotNull(), F.concat(F.array(low), inner, F.array(high)))
+
+    bounds = sketch_columns(rows, [column], sketch, merge)
+    return bounds.select(F.posexplode("merged").alias("bound_no", "bound"))
+
+
+def count_and_median(rows: DataFrame, value: Column) -> tuple[int, float | None]:
+    """The exact number of non-null values, and their median within the same error of rank."""
+
+    def sketch(values: Column) -> Column:
+        state = F.kll_sketch_agg_double(values, _QUANTILE_SKETCH_SIZE)
+        return F.struct(F.count(values).alias("rows"), state.alias("state"))
+
+    def merge(lanes: Column) -> Column:
+        count, state = F.zeroifnull(F.sum(lanes["rows"])), F.kll_merge_agg_double(lanes["state"])
+        return F.struct(count, F.when(count > 0, F.kll_sketch_get_quantile_double(state, F.lit(0.5))))
+
+    values = rows.select(value.cast("double").alias("value"))
+    return tuple(sketch_columns(values, ["value"], sketch, merge).first().merged)

@@ -53,34 +53,28 @@ def load_checked(
     """Replace a table by `rows`, or raise `ConstraintError` and leave it as it was."""
     rules.enforce(rows)
     warehouse.replace(name, rows, key)
-    warehouse.analyze(name)
 
 
 def merge_changes(warehouse: Warehouse, changes: DataFrame) -> None:
     """Update and insert the warehouse's deals from a lot of changes.
 
     Each stored deal remembers the change that made it, so lots may come twice or in any order.
-    Incomplete changes go to the table `QUARANTINE_TABLE`.
+    Versions are compared only for the deals that the lot touches. The others pass a join with just
+    those ids, which Spark broadcasts if their stored size allows. Incomplete changes go to the
+    table `QUARANTINE_TABLE`.
     """
     incomplete = changes.where(~is_complete())
     if warehouse.exists(QUARANTINE_TABLE):
         incomplete = incomplete.unionByName(warehouse.scan(QUARANTINE_TABLE))
     warehouse.replace(QUARANTINE_TABLE, incomplete.distinct(), None)
 
-    def boxed(versions: DataFrame, name: str) -> DataFrame:
-        return versions.select(DEALS.key, F.struct(*CHANGE_ORDER, *DEALS.columns[1:]).alias(name))
-
-    def merged(stored: DataFrame) -> DataFrame:
-        return (
-            boxed(as_versions(stored), "stored")
-            .join(boxed(newest_changes(changes), "staged"), DEALS.key, "full")
-            .select(DEALS.key, F.greatest("stored", "staged").alias("newest"))
-            .select(DEALS.key, "newest.*")
-            .select(*DEALS.columns, *CHANGE_ORDER)
-        )
-
-    warehouse.update(DEALS.name, merged)
-    warehouse.analyze(DEALS.name)
+    stored, staged = as_versions(warehouse.scan(DEALS.name)), pin(newest_changes(changes))
+    touched = staged.select(DEALS.key)
+    rivals = stored.where(F.isnotnull("change_id")).join(touched, DEALS.key, "left_semi")
+    newest = latest_rows(staged.unionByName(rivals), [DEALS.key], CHANGE_ORDER)
+    merged = stored.join(touched, DEALS.key, "left_anti").unionByName(newest)
+    key = warehouse.distribution_key(DEALS.name)
+    warehouse.replace(DEALS.name, merged.select(*DEALS.columns, *CHANGE_ORDER), key)
 
 
 def history(changes: DataFrame) -> DataFrame:

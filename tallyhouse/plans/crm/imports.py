@@ -6,14 +6,10 @@ The input is one row per CSV record (`CRM_CSV_LINES`), so a large file is checke
 
 from __future__ import annotations
 
-import operator
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from tallyhouse.functions.csv_fields import split_fields, typed_value, unquote
+from tallyhouse.functions.csv_fields import malformation, split_fields, typed_row, unquote
 from tallyhouse.functions.text import empty_to_null
 from tallyhouse.operators.joins import join_lookup
 from tallyhouse.plans.crm.reports import money_sum
@@ -44,31 +40,14 @@ def read_import_folder(spark: SparkSession, path: str) -> DataFrame:
     return pin(read_csv_records(spark, path).withColumn("target_table", target))
 
 
-def _any(conditions: list[Column]) -> Column:
-    return reduce(operator.or_, conditions, F.lit(False))
-
-
 def _typed_row(table: TableSpec) -> Column:
-    values = [
-        typed_value(F.get("fields", index), field.dataType).alias(field.name)
-        for index, field in enumerate(table.schema)
-    ]
-    return F.when(F.col("target_table") == table.name, F.struct(*values))
+    return F.when(F.col("target_table") == table.name, typed_row(F.col("fields"), table.schema))
 
 
 def _fault(table: TableSpec) -> Column:
-    row = F.col(table.name)
-    unreadable = [
-        F.get("fields", index).isNotNull() & row[field.name].isNull()
-        for index, field in enumerate(table.schema)
-        if not isinstance(field.dataType, T.StringType)
-    ]
-    return (
-        F.when(F.col("fields").isNull(), "quoting")
-        .when(F.size("fields") != len(table.schema), "field_count")
-        .when(_any(unreadable) | ~F.is_valid_utf8("line_text"), "bad_value")
-        .when(_any([row[name].isNull() for name in table.required]), "required")
-    )
+    lacks_value = F.expr(" OR ".join(f"{table.name}.{name} IS NULL" for name in table.required))
+    malformed = malformation(F.col("line_text"), F.col("fields"), F.col(table.name), table.schema)
+    return malformed.when(lacks_value, "required")
 
 
 def _is_well_formed() -> Column:
@@ -113,7 +92,8 @@ def mark_repeated_keys(records: DataFrame) -> DataFrame:
 
 def bad_records(lines: DataFrame) -> DataFrame:
     """Every record that would refuse its file, with the reason."""
-    listed = ["file_name", "line_no", "target_table", "reason", "line_text"]
+    place = [name for name in ("line_no", "last_line_no") if name in lines.columns]
+    listed = ["file_name", *place, "target_table", "reason", "line_text"]
     records = pin(parse_records(lines).select(*listed, "key"))
     return mark_repeated_keys(records).where(F.col("reason").isNotNull()).select(*listed)
 
@@ -128,12 +108,24 @@ def load_csv(lines: DataFrame, source: Warehouse) -> DataFrame:
         own = records.where(F.col("target_table") == table.name)
         clean = join_lookup(own, refused, FILE, "left_anti")
         source.replace(table.name, clean.select(f"{table.name}.*"), None, table.schema)
-        source.analyze(table.name)
 
     run_concurrently(source.spark, load, CRM_TABLES)
     return report
 
 
+def describe_refusals(report: DataFrame, named: int = 10) -> str | None:
+    """How many files of a `load_csv` report were refused, and the first of them; None if none."""
+    refused = report.where(F.col("bad_records") > 0)
+    names = [row.file_name for row in refused.orderBy("file_name").take(named)]
+    return f"{refused.count()} refused for bad records: {', '.join(names)}" if names else None
+
+
+def load_csv_strictly(lines: DataFrame, source: Warehouse) -> None:
+    """`load_csv` for callers that don't read its report: a refused file is an error."""
+    if refusal := describe_refusals(load_csv(lines, source)):
+        raise ValueError(refusal)
+
+
 def _file_report(lines: DataFrame, records: DataFrame) -> DataFrame:
     amounts = [
         F.col(table.name)[field.name]
@@ -173,7 +165,6 @@ def load_accounts_unchecked(lines: DataFrame, warehouse: Warehouse) -> None:
     accepted = join_lookup(external, refused, ["file_name"], "left_anti")
     rows = accepted.select(*ACCOUNTS.columns)
     warehouse.replace(CSV_ACCOUNTS_TABLE, rows, ACCOUNTS.key, ACCOUNTS.schema)
-    warehouse.analyze(CSV_ACCOUNTS_TABLE)
 
 
 def crm_csv_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

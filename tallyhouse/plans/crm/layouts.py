@@ -7,10 +7,10 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.segments import segment_of, stored_segment
+from tallyhouse.functions.segments import DEFAULT_SEGMENTS, segment_of, stored_segment
 from tallyhouse.operators.frames import labelled, union_all
-from tallyhouse.plans.crm.loading import stored_crm
-from tallyhouse.plans.crm.reports import all_reports, is_won, money_sum
+from tallyhouse.plans.crm.loading import stored_reports
+from tallyhouse.plans.crm.reports import is_won, money_sum
 from tallyhouse.schemas import ACCOUNTS, CRM_TABLES, DEALS
 from tallyhouse.session import run_concurrently
 from tallyhouse.sources.tables import read_table
@@ -23,13 +23,18 @@ CHANGED_KEYS = {"deals": "account", "accounts": "sector", "sales_teams": "region
 RESTORED_KEYS = {name: INITIAL_LAYOUT[name] for name in CHANGED_KEYS}
 LAYOUTS = {"initial": INITIAL_LAYOUT, "changed": {**INITIAL_LAYOUT, **CHANGED_KEYS}}
 COLOCATED_KEYS = {"deals": "account", "accounts": "account"}
+ACCOUNT_TOTALS_TABLE = "account_totals"
 
 
 def store_layout(
-    spark: SparkSession, data_dir: str, keys: Mapping[str, str], output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    keys: Mapping[str, str],
+    output: str | None = None,
+    segments: int | None = None,
 ) -> Warehouse:
     """A warehouse of the input tables that `keys` names, each distributed on its key there."""
-    warehouse = Warehouse(spark, output or scratch_folder(spark, "warehouse"))
+    warehouse = Warehouse(spark, output or scratch_folder(spark, "warehouse"), segments)
     run_concurrently(
         spark,
         lambda table: warehouse.replace(
@@ -63,18 +68,27 @@ def rekey(warehouse: Warehouse, keys: Mapping[str, str]) -> DataFrame:
     return union_all(map(placement, keys))
 
 
-def account_summary(deals: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Deals, won deals and won value of each known account that has deals.
-
-    On catalog tables that are both distributed on `account`, this moves no rows at all. The merge
-    hint keeps Spark from copying a small accounts table to every segment instead.
-    """
-    totals = deals.groupBy("account").agg(
+def totals_per_account(deals: DataFrame) -> DataFrame:
+    """Deals, won deals and won value under each account name."""
+    return deals.groupBy("account").agg(
         F.count("*").alias("deals"),
         F.count_if(is_won()).alias("won_deals"),
         money_sum(F.when(is_won(), F.col("close_value"))).alias("won_value"),
     )
-    return accounts.select("account", "sector").hint("merge").join(totals, "account")
+
+
+def account_summary(warehouse: Warehouse) -> DataFrame:
+    """The totals of each known account that has deals, from tables distributed on `account`.
+
+    The stored deals are totalled in as many tasks as their size needs, which splits a hot account,
+    and the totals are stored in their accounts' segments. The join then moves no rows at any size.
+    The merge hint keeps Spark from copying a small table to every segment instead.
+    """
+    totals = totals_per_account(warehouse.scan(DEALS.name))
+    beside = Warehouse(warehouse.spark, warehouse.location, warehouse.segments(ACCOUNTS.name))
+    beside.replace(ACCOUNT_TOTALS_TABLE, totals, "account")
+    accounts = warehouse.table(ACCOUNTS.name).select("account", "sector")
+    return accounts.hint("merge").join(warehouse.table(ACCOUNT_TOTALS_TABLE), "account")
 
 
 def warehouse_rekey(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -104,26 +118,25 @@ def reports_across_layouts(
 ) -> DataFrame:
     """The three reports before and after re-keying, each from the files of its own layout."""
     warehouse = store_layout(spark, data_dir, INITIAL_LAYOUT, output)
-    before = all_reports(stored_crm(warehouse))
+    before = stored_reports(warehouse)
     warehouse.redistribute(CHANGED_KEYS)
-    after = all_reports(stored_crm(warehouse))
+    after = stored_reports(warehouse)
     return labelled(before, layout="initial").unionByName(labelled(after, layout="changed"))
 
 
-def colocated_join(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store deals and accounts on their join key, and summarise each account without a shuffle.
-
-    Only if a segment is too large for one task do many tasks total it, and shuffle the totals.
-    """
-    warehouse = store_layout(spark, data_dir, COLOCATED_KEYS, output)
-    deals, accounts = (warehouse.for_key_join(table.name) for table in (DEALS, ACCOUNTS))
-    return account_summary(deals, accounts)
+def colocated_join(
+    spark: SparkSession, data_dir: str, output: str | None = None, segments: int = DEFAULT_SEGMENTS
+) -> DataFrame:
+    """Store deals and accounts on their join key, and join them without moving rows."""
+    return account_summary(store_layout(spark, data_dir, COLOCATED_KEYS, output, segments))
 
 
-def sector_results(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def sector_results(
+    spark: SparkSession, data_dir: str, output: str | None = None, segments: int = DEFAULT_SEGMENTS
+) -> DataFrame:
     """Buying accounts, deals and won value per sector, from a join that moves no rows."""
     return (
-        colocated_join(spark, data_dir, output)
+        colocated_join(spark, data_dir, output, segments)
         .groupBy("sector")
         .agg(
             F.count("*").alias("accounts"),

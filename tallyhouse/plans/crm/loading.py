@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.frames import labelled, union_all
-from tallyhouse.plans.crm.imports import load_csv
+from tallyhouse.plans.crm.imports import describe_refusals, load_csv
 from tallyhouse.plans.crm.reports import all_reports, money_sum
-from tallyhouse.schemas import CRM_CSV_LINES, CRM_TABLES, MONEY, TEXT, TableSpec
+from tallyhouse.schemas import CRM_CSV_LINES, CRM_TABLES, DIMENSIONS, MONEY, TEXT, TableSpec
 from tallyhouse.session import run_concurrently
 from tallyhouse.sources.external import declare_source_table
 from tallyhouse.sources.profiles import Profile
@@ -18,6 +19,8 @@ from tallyhouse.sources.tables import read_table
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.workspace import scratch_folder
 
+log = logging.getLogger(__name__)
+
 FILE_REPORT_TABLE = "csv_load_report"
 
 
@@ -26,12 +29,17 @@ def stored_crm(warehouse: Warehouse) -> dict[str, DataFrame]:
     return {table.name: warehouse.scan(table.name) for table in CRM_TABLES}
 
 
+def stored_reports(warehouse: Warehouse) -> DataFrame:
+    """The three reports on a warehouse, whose stored statistics decide what may be broadcast."""
+    sizes = {table.key: warehouse.data_bytes(table.name) for table in DIMENSIONS}
+    return all_reports(stored_crm(warehouse), sizes)
+
+
 def copy_tables(crm: Mapping[str, DataFrame], warehouse: Warehouse) -> None:
-    """Recreate the four warehouse tables on their primary keys, copy by position, and analyse."""
+    """Recreate the four warehouse tables on their primary keys, and fill them by position."""
 
     def copy(table: TableSpec) -> None:
         warehouse.replace(table.name, crm[table.name], table.key, table.schema)
-        warehouse.analyze(table.name)
 
     run_concurrently(warehouse.spark, copy, CRM_TABLES)
 
@@ -76,9 +84,11 @@ def run_crm(lines: DataFrame, location: str, segments: int | None = None) -> Dat
     spark = lines.sparkSession
     source = Warehouse(spark, f"{location}/source")
     source.replace(FILE_REPORT_TABLE, load_csv(lines, source), None)
+    if refusal := describe_refusals(source.scan(FILE_REPORT_TABLE)):
+        log.warning("%s; the table %s in %s lists all", refusal, FILE_REPORT_TABLE, source.location)
     warehouse = Warehouse(spark, f"{location}/warehouse", segments)
     copy_tables(stored_crm(source), warehouse)
-    return all_reports(stored_crm(warehouse))
+    return stored_reports(warehouse)
 
 
 def warehouse_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -24,6 +24,9 @@ LOST = "Lost"
 
 TOP_GROUPS = 20
 
+# The bytes of each dimension by its key column, where stored statistics tell them.
+Sizes = Mapping[str, int] | None
+
 
 def is_won() -> Column:
     return F.col("deal_stage") == WON
@@ -46,7 +49,9 @@ def deal_totals(deals: DataFrame, *keys: Column | str) -> DataFrame:
     )
 
 
-def joined_totals(deals: DataFrame, dimensions: Sequence[DataFrame], *kept: str) -> DataFrame:
+def joined_totals(
+    deals: DataFrame, dimensions: Sequence[DataFrame], *kept: str, sizes: Sizes = None
+) -> DataFrame:
     """Deals joined to dimensions on their first columns, as `deals` and `total_value` to sum up.
 
     Dimensions within the broadcast limit are copied to the deals. Otherwise the deals are first
@@ -54,7 +59,7 @@ def joined_totals(deals: DataFrame, dimensions: Sequence[DataFrame], *kept: str)
     like any other.
     """
     keys = [dimension.columns[0] for dimension in dimensions]
-    if all(map(fits_broadcast, dimensions)):
+    if all(map(fits_broadcast, dimensions, map((sizes or {}).get, keys))):
         rows = deals.selectExpr(*keys, *kept, "1 AS deals", "close_value AS total_value")
         dimensions = [F.broadcast(dimension) for dimension in dimensions]
     else:
@@ -64,28 +69,32 @@ def joined_totals(deals: DataFrame, dimensions: Sequence[DataFrame], *kept: str)
     return rows
 
 
-def funnel(deals: DataFrame, accounts: DataFrame) -> DataFrame:
+def funnel(deals: DataFrame, accounts: DataFrame, sizes: Sizes = None) -> DataFrame:
     """Deals and their value per stage, for deals with a known account."""
     return (
-        joined_totals(deals, [accounts.select("account")], "deal_stage")
+        joined_totals(deals, [accounts.select("account")], "deal_stage", sizes=sizes)
         .groupBy("deal_stage")
         .agg(F.sum("deals").alias("deals"), money_sum("total_value").alias("total_value"))
     )
 
 
 def office_series_counts(
-    deals: DataFrame, products: DataFrame, sales_teams: DataFrame
+    deals: DataFrame, products: DataFrame, sales_teams: DataFrame, sizes: Sizes = None
 ) -> DataFrame:
     """Deals of any stage per regional office and product series."""
     return (
-        joined_totals(deals, [products, sales_teams])
+        joined_totals(deals, [products, sales_teams], sizes=sizes)
         .groupBy("regional_office", "series")
         .agg(F.sum("deals").alias("deals"))
     )
 
 
 def top_groups(
-    deals: DataFrame, accounts: DataFrame, count: int = TOP_GROUPS, ids_repeat: bool = False
+    deals: DataFrame,
+    accounts: DataFrame,
+    count: int = TOP_GROUPS,
+    ids_repeat: bool = False,
+    sizes: Sizes = None,
 ) -> DataFrame:
     """The company groups with the most won revenue, best first, with their distinct won deals.
 
@@ -94,22 +103,24 @@ def top_groups(
     """
     kept = [DEALS.key] if ids_repeat else []
     deal_count = F.count_distinct(DEALS.key) if ids_repeat else F.sum("deals")
+    owners = accounts.select("account", company_group())
     groups = (
-        joined_totals(deals.where(is_won()), [accounts.select("account", company_group())], *kept)
+        joined_totals(deals.where(is_won()), [owners], *kept, sizes=sizes)
         .groupBy("group_name")
         .agg(deal_count.alias("deals"), money_sum("total_value").alias("revenue"))
     )
     return largest(groups, "revenue", "group_name", count)
 
 
-def all_reports(crm: Mapping[str, DataFrame]) -> DataFrame:
+def all_reports(crm: Mapping[str, DataFrame], sizes: Sizes = None) -> DataFrame:
     """The three reports in one shape: `report`, `label`, `sub_label`, `deals` and `amount`."""
     deals, accounts = crm[DEALS.name], crm[ACCOUNTS.name]
-    offices = office_series_counts(deals, crm[PRODUCTS.name], crm[SALES_TEAMS.name])
-    groups = top_groups(deals, accounts)
+    stages = funnel(deals, accounts, sizes)
+    offices = office_series_counts(deals, crm[PRODUCTS.name], crm[SALES_TEAMS.name], sizes)
+    groups = top_groups(deals, accounts, sizes=sizes)
     no_label, no_amount = F.lit(""), F.lit(None).cast(MONEY_SUM)
     reports = {
-        "funnel": funnel(deals, accounts).select("deal_stage", no_label, "deals", "total_value"),
+        "funnel": stages.select("deal_stage", no_label, "deals", "total_value"),
         "office_series": offices.select("regional_office", "series", "deals", no_amount),
         "top_groups": groups.select("group_name", no_label, "deals", "revenue"),
     }

@@ -2,39 +2,54 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators.frames import labelled, union_all
-from tallyhouse.operators.profiling import column_distincts, column_ranges
-from tallyhouse.plans.crm.loading import copy_tables, stored_crm
-from tallyhouse.sources.tables import read_crm
+from tallyhouse.operators.profiling import column_distincts
+from tallyhouse.plans.crm.changes import merge_changes
+from tallyhouse.plans.crm.layouts import CHANGED_KEYS
+from tallyhouse.plans.crm.loading import copy_tables
+from tallyhouse.schemas import CRM_TABLES, DEAL_CHANGES, DEALS
+from tallyhouse.sources.tables import read_crm, read_table
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.workspace import scratch_folder
 
-STATISTICS_TABLE = "column_ranges"
-
-
-def _per_table(
-    tables: Mapping[str, DataFrame], profile: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    return union_all(labelled(profile(rows), table_name=name) for name, rows in tables.items())
-
 
-def store_column_ranges(warehouse: Warehouse) -> DataFrame:
-    """Keep exact counts and ranges beside the tables; Spark's own statistics omit text ranges."""
-    warehouse.replace(STATISTICS_TABLE, _per_table(stored_crm(warehouse), column_ranges), None)
-    return warehouse.scan(STATISTICS_TABLE)
+def stored_statistics(spark: SparkSession, location: str) -> DataFrame:
+    """The figures that the warehouse at `location` keeps on the CRM's columns. Reads no rows."""
+    warehouse, parts = Warehouse(spark, location), []
+    for table in CRM_TABLES:
+        figures = warehouse.statistics(table.name)
+        declared = figures.where(figures.column_name.isin(table.columns))
+        parts.append(labelled(declared, table_name=table.name))
+    return union_all(parts)
 
 
 def analyze_tables(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the warehouse and store the rows, nulls and value range of each of its columns."""
     warehouse = Warehouse(spark, output or scratch_folder(spark, "warehouse"))
     copy_tables(read_crm(spark, data_dir), warehouse)
-    return store_column_ranges(warehouse)
+    return stored_statistics(spark, warehouse.location)
+
+
+def warehouse_statistics_upkeep(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Load, merge and re-key a warehouse, and read its stored statistics anew after each step."""
+    warehouse = Warehouse(spark, output or scratch_folder(spark, "warehouse"))
+
+    def reopened(phase: str) -> DataFrame:
+        return labelled(stored_statistics(spark, warehouse.location), phase=phase)
+
+    copy_tables(read_crm(spark, data_dir), warehouse)
+    loaded = reopened("loaded")
+    merge_changes(warehouse, read_table(spark, data_dir, DEAL_CHANGES))
+    merged = reopened("merged")
+    warehouse.redistribute({DEALS.name: CHANGED_KEYS[DEALS.name]})
+    return union_all([loaded, merged, reopened("rekeyed")])
 
 
 def approx_column_distincts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated number of distinct values in every column."""
-    return _per_table(read_crm(spark, data_dir), column_distincts)
+    tables = read_crm(spark, data_dir).items()
+    return union_all(labelled(column_distincts(rows), table_name=name) for name, rows in tables)

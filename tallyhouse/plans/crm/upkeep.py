@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
+from tallyhouse.functions.numbers import percent, ratio
 from tallyhouse.functions.segments import stored_segment
-from tallyhouse.plans.crm.layouts import CHANGED_KEYS, store_layout
+from tallyhouse.operators.frames import labelled, union_all
+from tallyhouse.plans.crm.layouts import CHANGED_KEYS, LAYOUTS, store_layout
 from tallyhouse.schemas import ACCOUNTS, DEALS, TableSpec
 from tallyhouse.sources.external import declare_source_table
 from tallyhouse.sources.profiles import Profile
@@ -35,6 +38,42 @@ def stored_deals_skew(warehouse: Warehouse) -> DataFrame:
     return warehouse.sql(_SKEW_OF_STORED_DEALS.format(**layout))
 
 
+def inspect_warehouse(spark: SparkSession, location: str) -> DataFrame:
+    """Where the rows of every table at `location` really lie, and how unevenly. Changes nothing.
+
+    One row per table and segment, empty ones included. A table without a key is one segment.
+    """
+    warehouse = Warehouse(spark, location)
+    names = warehouse.table_names()
+    if not names:
+        raise LookupError(f"no table is stored in {location}")
+
+    def placed(name: str) -> DataFrame:
+        key, rows = warehouse.distribution_key(name), warehouse.scan(name)
+        held = rows.select(stored_segment() if key else F.lit(0), F.lit(1))
+        every = spark.range(warehouse.segments(name) if key else 1, numPartitions=1)
+        both = held.union(every.selectExpr("int(id)", "0")).toDF("segment", "rows")
+        return labelled(both, table_name=name, distribution_key=F.lit(key).cast("string"))
+
+    counts = union_all(map(placed, names)).groupBy("table_name", "segment", "distribution_key")
+    # The window holds one row per segment.
+    table, held = Window.partitionBy("table_name"), F.col("rows_cnt")
+    skew = ratio(F.max(held).over(table), F.min(F.when(held > 0, held)).over(table))
+    return (
+        counts.agg(F.sum("rows").alias("rows_cnt"))
+        .withColumns({"pct": percent(held, F.sum(held).over(table)), "skew_ratio": skew})
+        .orderBy("table_name", "segment")
+    )
+
+
+def warehouse_inspect(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Inspect the segments and skew of a warehouse, storing the tables only if there are none."""
+    location = output or scratch_folder(spark, "warehouse")
+    if not Warehouse(spark, location).table_names():
+        store_layout(spark, data_dir, LAYOUTS["changed"], location)
+    return inspect_warehouse(spark, location)
+
+
 def _stored(spark: SparkSession, data_dir: str, table: TableSpec, output: str | None) -> Warehouse:
     return store_layout(spark, data_dir, {table.name: table.key}, output)
 
@@ -86,10 +125,8 @@ def account_directory(spark: SparkSession, data_dir: str, output: str | None = N
     return accounts.select("account", "sector", "office_location")
 
 
-def optimizer_statistics(
-    spark: SparkSession, data_dir: str, output: str | None = None
-) -> DataFrame:
-    """Analyse the stored accounts, and show what Spark's optimizer now knows of each column."""
+def analyze_accounts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Analyse the stored accounts, and show the rows, nulls and extremes kept for each column."""
     warehouse = _stored(spark, data_dir, ACCOUNTS, output)
     warehouse.analyze(ACCOUNTS.name)
     return warehouse.statistics(ACCOUNTS.name)

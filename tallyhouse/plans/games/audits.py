@@ -13,7 +13,13 @@ from tallyhouse.operators.ordering import Ordering, earlier_max, previous, sampl
 from tallyhouse.operators.ranking import latest_rows
 from tallyhouse.operators.reconcile import reconcile
 from tallyhouse.plans.games.catalog import LISTING, named_listings
-from tallyhouse.plans.games.messages import POSITION, SENDING_ORDER, decode, with_types
+from tallyhouse.plans.games.messages import (
+    CATALOG_READERS,
+    POSITION,
+    SENDING_ORDER,
+    decode,
+    with_types,
+)
 from tallyhouse.schemas import GAME_CATALOG, GAME_FIELDS, GAME_MESSAGES, TEXT
 from tallyhouse.sources.tables import read_table, read_tables
 from tallyhouse.workspace import pin
@@ -88,7 +94,7 @@ def compare_catalog_with_feed(catalog: DataFrame, messages: DataFrame) -> DataFr
 
     def newest(rows: DataFrame, order: tuple[str, ...]) -> DataFrame:
         listings = named_listings(rows).select(*LISTING, *RECONCILED_FIELDS, *order)
-        return with_types(latest_rows(listings, LISTING, order).drop(*order))
+        return with_types(latest_rows(listings, LISTING, order).drop(*order), CATALOG_READERS)
 
     in_feed = newest(decode(messages, [*LISTING, *RECONCILED_FIELDS]), SENDING_ORDER)
     sides = {"only_left": "only_catalog", "only_right": "only_feed"}

@@ -10,7 +10,7 @@ from tallyhouse.functions.risk import risk_tier
 from tallyhouse.functions.text import empty_to_null, normalize_label
 from tallyhouse.operators.overlap import compare_owners
 from tallyhouse.operators.ranking import top_per_group
-from tallyhouse.plans.games.messages import FIELD_READERS, rejection, with_types
+from tallyhouse.plans.games.messages import CATALOG_READERS, rejection, with_types
 from tallyhouse.schemas import GAME_CATALOG, GAME_FIELDS
 from tallyhouse.sources.tables import read_table
 
@@ -91,7 +91,8 @@ def risk_mix_by_country(catalog: DataFrame) -> DataFrame:
 def catalog_typed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every listing with its numbers and flag typed; unreadable values become null."""
     catalog = without_empty_fields(read_table(spark, data_dir, GAME_CATALOG))
-    return with_types(catalog).select("row_no", *LISTING, "jackpot", *FIELD_READERS)
+    typed = with_types(catalog, CATALOG_READERS)
+    return typed.select("row_no", *LISTING, "jackpot", *CATALOG_READERS)
 
 
 def catalog_risk_tiers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,12 +5,12 @@ Everything here is stateless and works alike on a table and on a stream.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.numbers import lenient_double, lenient_int
+from tallyhouse.functions.numbers import any_double, lenient_double, lenient_int
 from tallyhouse.functions.risk import risk_tier
 from tallyhouse.functions.text import flag
 from tallyhouse.operators.json_objects import with_json_object
@@ -27,15 +27,14 @@ SENDING_ORDER = ("sent_at", *POSITION)
 MEASURED_FIELDS = ("game_category", "rtp", "max_win")
 QUARANTINE_TABLE = "rejected_messages"
 
-# How the fields that are not text are read.
+# How the feed reads the fields that are not text. The catalogue admits more spellings of numbers.
+_NUMBER_FIELDS = ("rtp", "min_bet", "max_win", "max_multiplier")
 FIELD_READERS = {
-    "rtp": lenient_double,
-    "min_bet": lenient_double,
-    "max_win": lenient_double,
-    "max_multiplier": lenient_double,
+    **dict.fromkeys(_NUMBER_FIELDS, lenient_double),
     "release_year": lenient_int,
     "mobile_compatible": flag,
 }
+CATALOG_READERS = FIELD_READERS | dict.fromkeys(_NUMBER_FIELDS, any_double)
 
 DETAIL_COLUMNS = columns(
     casino=TEXT,
@@ -72,10 +71,12 @@ def decode(messages: DataFrame, fields: Sequence[str] = GAME_FIELDS) -> DataFram
     )
 
 
-def with_types(listings: DataFrame) -> DataFrame:
+def with_types(
+    listings: DataFrame, readers: Mapping[str, Callable[[Column], Column]] = FIELD_READERS
+) -> DataFrame:
     """Whichever numeric and flag fields are present, typed; unreadable text becomes null."""
-    readers = {name: read for name, read in FIELD_READERS.items() if name in listings.columns}
-    return listings.withColumns({name: read(F.col(name)) for name, read in readers.items()})
+    present = {name: read for name, read in readers.items() if name in listings.columns}
+    return listings.withColumns({name: read(F.col(name)) for name, read in present.items()})
 
 
 def rejection() -> Column:

@@ -50,9 +50,8 @@ def detail_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def detail_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The id that each accepted message gets in a folder sink, and whether it gets a load time."""
-    stamped = with_audit_columns(accepted(read_table(spark, data_dir, GAME_MESSAGES), POSITION))
-    return stamped.select("id", *POSITION, F.isnotnull("processed_at").alias("stamped"))
+    """The id that each accepted message gets in a folder sink, and its load time."""
+    return with_audit_columns(accepted(read_table(spark, data_dir, GAME_MESSAGES), POSITION))
 
 
 def accepted_count(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,14 +35,10 @@ def as_messages(records: DataFrame, group_size: int = DEFAULT_GROUP_SIZE) -> Dat
 
 
 def publish_csv(
-    spark: SparkSession,
-    csv_path: str,
-    topic: Topic,
-    group_size: int = DEFAULT_GROUP_SIZE,
-    multiline: bool = True,
+    spark: SparkSession, csv_path: str, topic: Topic, group_size: int = DEFAULT_GROUP_SIZE
 ) -> None:
     """Publish every record of the catalogue file, or folder of files, once."""
-    topic.publish(as_messages(read_text_csv(spark, csv_path, GAME_FIELDS, multiline), group_size))
+    topic.publish(as_messages(read_text_csv(spark, csv_path, GAME_FIELDS), group_size))
 
 
 def describe_published(messages: DataFrame) -> DataFrame:

@@ -41,6 +41,9 @@ class FeedSink(Protocol):
     def aggregates(self) -> DataFrame:
         """The stored `AGGREGATE_COLUMNS`, between `batch_id` and `created_at`."""
 
+    def recent_aggregates(self, rows: int) -> DataFrame:
+        """Those of `aggregates` among which the newest `rows` are."""
+
 
 def store_batch(sink: FeedSink, details: DataFrame, batch_id: int) -> None:
     """Write one batch's detail rows and then its aggregates; an empty batch writes nothing."""
@@ -95,6 +98,9 @@ class FolderSink:
     def aggregates(self) -> DataFrame:
         return self.aggregate_table.read()
 
+    def recent_aggregates(self, rows: int) -> DataFrame:
+        return self.aggregate_table.newest(rows)
+
 
 class DatabaseSink:
     """The two tables in the database behind a profile, which assigns ids and times itself."""
@@ -133,3 +139,6 @@ class DatabaseSink:
 
     def aggregates(self) -> DataFrame:
         return self.aggregate_table.read(split_on=BATCH_ID)
+
+    def recent_aggregates(self, rows: int) -> DataFrame:
+        return self.aggregates()

@@ -1,10 +1,10 @@
 WITH listed AS (
-    FROM {{typed_catalog}}
+    FROM {{loosely_typed_catalog}}
     WHERE casino <> '' AND game <> ''
     QUALIFY row_no = max(row_no) OVER (PARTITION BY casino, game)
 ),
 sent AS (
-    FROM {{typed_messages}}
+    FROM (WITH written AS (FROM {{decoded_messages}}) FROM {{loosely_typed_listings}})
     WHERE casino <> '' AND game <> ''
     QUALIFY row_number() OVER (
         PARTITION BY casino, game ORDER BY sent_at DESC, kafka_partition DESC, kafka_offset DESC

@@ -1,3 +1,3 @@
 SELECT row_no, casino, game, jackpot, rtp, min_bet, max_win, max_multiplier, release_year,
        mobile_compatible
-FROM {{typed_catalog}}
+FROM {{loosely_typed_catalog}}

@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.sizing import in_few_tasks
-from tallyhouse.operators.sketches import distinct_sketch
+from tallyhouse.operators.sketches import distinct_sketch, merge_lane
 from tallyhouse.plans.games.messages import accepted
 from tallyhouse.schemas import BYTES, DATE, GAME_MESSAGES, LONG, TEXT, columns
 from tallyhouse.sources.partitioned import PartitionedTable
@@ -25,9 +24,12 @@ class DailyGameSketches:
     def refresh(self, messages: DataFrame) -> None:
         """Replace the days that occur in `messages`, which must hold those days whole."""
         summaries = (
-            in_few_tasks(accepted(messages, ["casino", "game", "sent_at"]))
-            .groupBy("casino", F.col("sent_at").cast("date").alias("day"))
+            accepted(messages, ["casino", "game", "sent_at"])
+            .select("casino", "game", F.col("sent_at").cast("date").alias("day"), merge_lane())
+            .groupBy("casino", "day", "_lane")
             .agg(F.count("*").alias("events"), distinct_sketch(F.col("game")).alias("games"))
+            .groupBy("casino", "day")
+            .agg(F.sum("events").alias("events"), F.hll_union_agg("games").alias("games"))
         )
         self._table.replace_partitions(summaries.hint("rebalance", "day"))
 

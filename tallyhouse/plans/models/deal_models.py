@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import join_lookup
-from tallyhouse.operators.sizing import in_few_tasks
+from tallyhouse.operators.sketches import count_and_median
 from tallyhouse.plans.crm.reports import LOST, OPEN_STAGES, WON, is_won
 from tallyhouse.plans.models.training import ModelStore, fit_cells, log_band, with_feature_vector
 from tallyhouse.schemas import ACCOUNTS, DEALS, PRODUCTS, SALES_TEAMS
@@ -132,11 +132,8 @@ class ValueModel:
         self.train(crm)
         scores = pin(self.score(crm))
         error = F.abs(F.col("predicted_value") / F.col("value") - 1)
-        quality = in_few_tasks(scores.where(F.col("subset") == "test")).agg(
-            F.count("*").alias("test_rows"),
-            F.percentile_approx(error, 0.5, 1000).alias("median_relative_error"),
-        )
-        self.store.report_quality(quality.first().asDict())
+        count, median = count_and_median(scores.where(F.col("subset") == "test"), error)
+        self.store.report_quality({"test_rows": count, "median_relative_error": median})
         return scores.drop("value")
 
     def _deals(self, crm: Crm, *subsets: str) -> DataFrame:

@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-import threading
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -31,7 +29,6 @@ _DEFAULTS = {
     f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
 }
 _SHUFFLE_WIDTH = "spark.sql.shuffle.partitions"
-_changing_width = threading.Lock()
 
 
 def build_session(
@@ -53,16 +50,11 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(spark.conf.get(_SHUFFLE_WIDTH))
 
 
-@contextmanager
-def narrower_shuffles(spark: SparkSession, at_most: int) -> Iterator[None]:
-    """Limit the shuffle width for a moment. A stream started meanwhile keeps the limit for good."""
-    with _changing_width:
-        width = shuffle_width(spark)
-        spark.conf.set(_SHUFFLE_WIDTH, min(width, at_most))
-        try:
-            yield
-        finally:
-            spark.conf.set(_SHUFFLE_WIDTH, width)
+def with_shuffle_width(spark: SparkSession, width: int) -> SparkSession:
+    """A copy of the session with another shuffle width; the session itself is not changed."""
+    copy = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    copy.conf.set(_SHUFFLE_WIDTH, width)
+    return copy
 
 
 def run_concurrently(

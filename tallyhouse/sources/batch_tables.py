@@ -1,25 +1,46 @@
 """Parquet tables that a stream writes batch by batch.
 
-Each batch owns one partition and replaces it when it is replayed. With the stream's checkpoint
-this gives exactly-once results, and a write costs what the batch costs, however large the table.
+Each batch has a folder named after its id, and a replayed batch replaces itself. With the stream's
+checkpoint this gives exactly-once results. The table's last marker says which folders hold which
+ranges of ids, and a stream only extends the last range. So neither a write nor a restart lists a
+folder, and both cost the same however old the stream is.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyhouse.operators.frames import union_all
+from tallyhouse import files
+from tallyhouse.operators.frames import empty_frame, union_all
 from tallyhouse.operators.ranking import latest_rows
 from tallyhouse.schemas import LONG
-from tallyhouse.sources.partitioned import PartitionedTable
 from tallyhouse.sources.versions import Version, Versions
 
 BATCH_ID = "batch_id"
 COMPACT_AFTER = 50
+ALL_BATCHES = range(-(2**62), 2**62)
+
+_LOOSE, _REWRITTEN, _COMPACTED = "loose", "rewritten", "compacted"
+_BATCH_FOLDER = "batch"
+
+
+@dataclass(frozen=True)
+class _Part:
+    """The folder with the batches from `start` to before `stop`; if loose, in a subfolder each."""
+
+    folder: str
+    kind: str
+    start: int
+    stop: int
+
+    def within(self, span: range) -> list[_Part]:
+        start, stop = max(self.start, span.start), min(self.stop, span.stop)
+        return [replace(self, start=start, stop=stop)] if start < stop else []
 
 
 class BatchTable:
@@ -27,90 +48,150 @@ class BatchTable:
 
     def __init__(self, spark: SparkSession, location: str, schema: T.StructType):
         self._spark = spark
+        self._location = location.rstrip("/")
         self._schema = T.StructType([T.StructField(BATCH_ID, LONG), *schema.toNullable()])
-        self._recent = PartitionedTable(spark, f"{location}/batches", self._schema, BATCH_ID)
-        self._compacted = Versions(spark, f"{location}/compacted")
-        self._has_written = False
+        self._versions = Versions(spark, location)
 
     def create_if_absent(self) -> None:
-        self._recent.create_if_absent()
+        files.make_folder(self._spark, self._location)
+
+    def is_written(self) -> bool:
+        return self._versions.current() is not None
+
+    def is_streamed(self) -> bool:
+        """Whether a stream has written to the table, and so decides what its batch ids mean."""
+        version = self._versions.current()
+        return bool(version and version.facts["streamed"])
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        """Store one batch. An empty one writes nothing and leaves a gap in the ids.
+        """Store one batch of a stream. An empty one stores nothing and leaves a gap in the ids.
 
         A stream only ever replays its last batch. One that starts further back has lost its
         checkpoint, and is refused before it overwrites batches that were cut differently.
         """
-        if not self._has_written and any(stored > batch_id for stored in self._known_batches()):
+        last = next(reversed(self._parts()), None)
+        if last and last.stop > batch_id + 1:
             raise ValueError(f"the table has batches after {batch_id}: is this its checkpoint?")
-        self._has_written = True
-        self._recent.replace_partitions(rows.withColumn(BATCH_ID, F.lit(batch_id)))
+        stamped = rows.withColumn(BATCH_ID, F.lit(batch_id)).to(self._schema)
+        with files.temporary_folder(self._spark, self._location, "_writing") as draft:
+            in_folder = stamped.withColumn(_BATCH_FOLDER, F.lit(batch_id))
+            in_folder.write.parquet(draft, "append", partitionBy=_BATCH_FOLDER)
+            written = f"{draft}/{_BATCH_FOLDER}={batch_id}"
+            if files.exists(self._spark, written):
+                part = _Part(self._folder_for(batch_id, last), _LOOSE, batch_id, batch_id + 1)
+                files.move(self._spark, written, self._path(part, batch_id))
+                self._publish(part)
 
     def rewrite(self, rows: DataFrame, span: range) -> None:
         """Make `rows`, which carry their own batch ids, the content of all batches in `span`."""
-        compacted = self._compacted.current()
-        if compacted and span.start <= compacted.facts["last_batch"]:
-            raise ValueError(f"batches up to {compacted.facts['last_batch']} are compacted")
-        outdated = [batch_id for batch_id in self._batch_ids() if batch_id in span]
-        self._recent.replace_partitions(rows, also=outdated)
-
-    def read(self, before: int | None = None, file_column: str | None = None) -> DataFrame:
-        """All rows, or those of the batches `before` an id; optionally with each row's file."""
-        compacted = self._compacted.current()
-        parts = [self._recent.read(self._loose_batches(compacted, before))]
-        if compacted:
-            parts.append(self._spark.read.schema(self._schema).parquet(compacted.folder))
-        if file_column:
-            parts = [part.withColumn(file_column, F.input_file_name()) for part in parts]
-        rows = union_all(parts)
-        return rows if before is None else rows.where(F.col(BATCH_ID) < before)
-
-    def batch(self, batch_id: int) -> DataFrame:
-        """The rows that one batch wrote."""
-        return self._recent.read([batch_id])
+        self._store(rows, _REWRITTEN, span)
 
-    def loose_batches(self, before: int | None = None) -> list[int]:
-        """The ids of the stored batches that no compaction has taken in yet."""
-        return self._loose_batches(self._compacted.current(), before)
+    def read(self, span: range = ALL_BATCHES, file_column: str | None = None) -> DataFrame:
+        """The rows of the batches in `span`; optionally with each row's file."""
+        frames = [self._read(part) for part in self._parts(span)]
+        frames = frames or [empty_frame(self._spark, self._schema)]
+        if file_column:
+            frames = [rows.withColumn(file_column, F.input_file_name()) for rows in frames]
+        return union_all(frames)
+
+    def newest(self, rows: int) -> DataFrame:
+        """The last batches, enough of them to hold that many rows if the table has as many."""
+        loose, reach = [part for part in self._parts() if part.kind == _LOOSE], max(rows, 1)
+        while loose and reach < loose[-1].stop - loose[0].start:
+            recent = range(loose[-1].stop - reach, ALL_BATCHES.stop)
+            if len(self.loose_batches(recent)) >= rows:
+                return self.read(recent)
+            reach *= 4
+        return self.read()
+
+    def loose_batches(self, span: range = ALL_BATCHES) -> list[int]:
+        """The ids of the stream's stored batches that no compaction has taken in yet."""
+        loose = [part for part in self._parts(span) if part.kind == _LOOSE]
+        return [batch_id for part in loose for batch_id in self._batch_ids(part)]
 
     def folders_in_use(self) -> list[str]:
         """The data folders that a retention policy must keep."""
-        compacted, stored = self._compacted.current(), self._recent.partitions()
-        loose = [stored[str(batch_id)] for batch_id in self._loose_batches(compacted, None)]
-        return [compacted.folder, *loose] if compacted else loose
+        return sorted({folder for part in self._parts() for folder in self._folders(part)})
 
     def compact(
         self,
         arrange: Callable[[DataFrame], DataFrame],
-        before: int | None = None,
+        span: range = ALL_BATCHES,
         at_least: int = 1,
     ) -> None:
-        """Rewrite the batches, or those `before` an id, as `arrange` lays them out.
+        """Rewrite the batches in `span` as `arrange` lays them out.
 
-        Nothing happens until `at_least` so many loose batches have piled up. Readers see the old
-        files until the new ones are complete, and the stream may go on writing later batches.
+        Nothing happens until the uncompacted ones cover `at_least` so many ids. Readers see the
+        old files until the new ones are complete, and the stream may go on writing later batches.
         """
-        loose = self.loose_batches(before)
-        if len(loose) < at_least:
-            return
-        folder = self._compacted.new_folder()
-        arrange(self.read(before=loose[-1] + 1)).write.mode("append").parquet(folder)
-        self._compacted.publish(Version(folder, {"last_batch": loose[-1]}))
+        parts = self._parts(span)
+        if sum(part.stop - part.start for part in parts if part.kind != _COMPACTED) >= at_least:
+            stored = range(parts[0].start, parts[-1].stop)
+            self._store(arrange(self.read(stored)), _COMPACTED, stored)
+
+    def _store(self, rows: DataFrame, kind: str, span: range) -> None:
+        part = _Part(self._new_folder(), kind, span.start, span.stop)
+        rows.to(self._schema).write.parquet(self._path(part), "append")
+        self._publish(part)
+
+    def _publish(self, new: _Part) -> None:
+        def with_part(version: Version | None) -> Version:
+            parts = _parts_of(version, before(new.start))
+            if parts and parts[-1].folder == new.folder:
+                parts[-1] = replace(parts[-1], stop=new.stop)
+            else:
+                parts.append(new)
+            parts += _parts_of(version, range(new.stop, ALL_BATCHES.stop))
+            streamed = new.kind == _LOOSE or bool(version and version.facts["streamed"])
+            return Version(new.folder, {"parts": list(map(asdict, parts)), "streamed": streamed})
 
-    def _batch_ids(self) -> list[int]:
-        return sorted(map(int, self._recent.partitions()))
+        self._versions.publish_change(with_part)
 
-    def _known_batches(self) -> list[int]:
-        compacted = self._compacted.current()
-        return self._batch_ids() + ([compacted.facts["last_batch"]] if compacted else [])
+    def _folder_for(self, batch_id: int, last: _Part | None) -> str:
+        """The folder of the batches before, unless it holds an earlier attempt at this one."""
+        if last and last.kind == _LOOSE and not self._holds(last, batch_id):
+            return last.folder
+        return self._new_folder()
 
-    def _loose_batches(self, compacted: Version | None, before: int | None) -> list[int]:
-        return [
-            batch_id
-            for batch_id in self._batch_ids()
-            if (compacted is None or batch_id > compacted.facts["last_batch"])
-            and (before is None or batch_id < before)
-        ]
+    def _new_folder(self) -> str:
+        return self._versions.new_folder().rpartition("/")[2]
+
+    def _parts(self, span: range = ALL_BATCHES) -> list[_Part]:
+        return _parts_of(self._versions.current(), span)
+
+    def _path(self, part: _Part, batch_id: int | None = None) -> str:
+        folder = f"{self._location}/{part.folder}"
+        return folder if batch_id is None else f"{folder}/{_BATCH_FOLDER}={batch_id}"
+
+    def _holds(self, part: _Part, batch_id: int) -> bool:
+        return files.exists(self._spark, self._path(part, batch_id))
+
+    def _batch_ids(self, part: _Part) -> list[int]:
+        """The batches of a loose part. A few are looked up, as their folder may hold very many."""
+        span = range(part.start, part.stop)
+        if len(span) <= COMPACT_AFTER:
+            return [batch_id for batch_id in span if self._holds(part, batch_id)]
+        names = files.child_names(self._spark, self._path(part))
+        return sorted(filter(span.__contains__, (int(name.partition("=")[2]) for name in names)))
+
+    def _folders(self, part: _Part) -> list[str]:
+        if part.kind != _LOOSE:
+            return [self._path(part)]
+        return [self._path(part, batch_id) for batch_id in self._batch_ids(part)]
+
+    def _read(self, part: _Part) -> DataFrame:
+        rows = self._spark.read.schema(self._schema).parquet(*self._folders(part))
+        return rows.where(F.col(BATCH_ID).between(part.start, part.stop - 1))
+
+
+def before(batch_id: int) -> range:
+    """The span of all earlier batches."""
+    return range(ALL_BATCHES.start, batch_id)
+
+
+def _parts_of(version: Version | None, span: range) -> list[_Part]:
+    stored = [_Part(**part) for part in version.facts["parts"]] if version else []
+    return [clipped for part in stored for clipped in part.within(span)]
 
 
 class KeyedTable:
@@ -137,20 +218,16 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Offer one batch of rows. Offering the same batch again changes nothing."""
-        self._log.compact(self._latest, before=batch_id, at_least=self._compact_after)
+        self._log.compact(self._latest, before(batch_id), at_least=self._compact_after)
         self._log.write(rows, batch_id)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current row of each key, now or as it stood `before` a batch."""
-        return self._latest(self._log.read(before)).drop(BATCH_ID)
+    def read(self, span: range = ALL_BATCHES) -> DataFrame:
+        """The current row of each key, going by the batches in `span`."""
+        return self._latest(self._log.read(span)).drop(BATCH_ID)
 
-    def offered(self, before: int | None = None) -> DataFrame:
+    def offered(self) -> DataFrame:
         """The stored rows with their `batch_id`, superseded ones included. Needs no shuffle."""
-        return self._log.read(before)
-
-    def batch(self, batch_id: int) -> DataFrame:
-        """The rows that one batch offered."""
-        return self._log.batch(batch_id)
+        return self._log.read()
 
     def _latest(self, rows: DataFrame) -> DataFrame:
         return latest_rows(rows, self._keys, self._version)

@@ -1,26 +1,22 @@
 """UTF-8 CSV files with a header, in which a quote is escaped by doubling it.
 
-Where a reader takes `multiline`, true lets quoted fields hold line breaks and reads each file in
-one task; in a file with CRLF line ends, Spark then reads a quoted CRLF as LF. False splits large
-files over many tasks.
+All readers stand on `read_csv_records`. It spreads even a single file over many tasks, although
+quoted fields may hold line breaks, and it leaves those breaks as they are. Lines end in LF or CRLF.
 """
 
 from __future__ import annotations
 
+import csv
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyhouse.functions.csv_fields import leaves_quote_open, typed_value
+from tallyhouse.functions import csv_fields
 from tallyhouse.functions.numbers import quotient
-from tallyhouse.operators import ordering
-from tallyhouse.operators.joins import join_lookup
-from tallyhouse.operators.ordering import Ordering, sample_for_cuts
 from tallyhouse.operators.sizing import on_all_cores
-from tallyhouse.schemas import TEXT, columns
-from tallyhouse.workspace import pin
+from tallyhouse.workspace import pin_and_measure
 
 CSV_FORMAT = {
     "header": "true",
@@ -29,99 +25,164 @@ CSV_FORMAT = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
-# With a null marker that no field spells, Spark tells a quoted empty field from an unquoted one.
-_NO_SUCH_TEXT = "\x00null\x00"
-_SPLIT = ("_file", "_split")
+MAX_RECORD_BYTES = 2**21
+_SPLIT = ["file_name", "_split"]
 
 
-def _with_place(rows: DataFrame) -> DataFrame:
-    """Rows just read from files, pinned together with columns that sort them in file order."""
-    place = {
-        "_file": F.col("_metadata.file_path"),
-        "_split": F.col("_metadata.file_block_start"),
-        "_row": F.monotonically_increasing_id(),
-    }
-    return pin(rows.withColumns(place))
+def read_csv_records(
+    spark: SparkSession, path: str, max_record_bytes: int = MAX_RECORD_BYTES
+) -> DataFrame:
+    """The unparsed records of CSV files: `file_name`, `line_no`, `last_line_no` and `line_text`.
 
+    A line continues the one before it if an odd number of quotes precede it in its file. After a
+    quote that is never closed, each line stays a record of its own. Lines that two stray quotes
+    would join into more than `max_record_bytes` are never put together. They are reported by their
+    range and their first line, whose open quote marks the record as bad.
+    """
+    return _records(spark, path, max_record_bytes).drop("_split", "_place")
 
-def read_text_csv(
-    spark: SparkSession, path: str, fields: Sequence[str], multiline: bool = True
-) -> DataFrame:
+
+def read_text_csv(spark: SparkSession, path: str, fields: Sequence[str]) -> DataFrame:
     """The named `fields` of every record as text, after a `seq_no` that counts from 0.
 
-    Records are numbered in file order, and files in name order. Empty fields, and fields that the
-    header or a short record lacks, are null. A missing file or header is an error.
+    Records are numbered in file order, and files in name order; blank lines are skipped. Empty
+    fields, and fields that the header or a short record lacks, are null. A missing file or header,
+    headers that differ, and a misquoted record are errors.
     """
-    records = spark.read.options(**CSV_FORMAT).csv(path, multiLine=multiline, enforceSchema=False)
-    present = [name for name in fields if name in records.columns]
-    if not present:
-        raise ValueError(f"{path} has no header with any of the fields {', '.join(fields)}")
-    placed = _with_place(records.select(*present))
-    return join_lookup(on_all_cores(placed), _numbering_shifts(placed), _SPLIT).select(
-        (F.col("_row") + F.col("_shift")).alias("seq_no"),
-        *[name if name in present else F.lit(None).cast(TEXT).alias(name) for name in fields],
+    text, is_header = F.col("line_text"), F.col("line_no") == 1
+    records, headers = pin_and_measure(
+        _records(spark, path, MAX_RECORD_BYTES),
+        least=F.min(F.when(is_header, text)),
+        greatest=F.max(F.when(is_header, text)),
     )
+    names = next(csv.reader([headers.get("greatest") or ""]))
+    if set(fields).isdisjoint(names):
+        raise ValueError(f"{path} has no header with any of the fields {', '.join(fields)}")
+    if headers["least"] != headers["greatest"]:
+        raise ValueError(f"the files of {path} have different headers")
 
+    data, written = records.where(~is_header & (text != "")), F.col("_fields")
+    split = on_all_cores(data).join(_records_before_each_split(data), _SPLIT)
+    split = split.withColumn("_fields", csv_fields.split_text_fields(text))
+    is_whole = F.octet_length(F.array_join(written, ",")) == F.octet_length(text)
+    checked = F.when(is_whole, written).otherwise(_refusal(F.lit("quoting")))
 
-def _numbering_shifts(placed: DataFrame) -> DataFrame:
-    """Per file split, what turns its consecutive `_row` numbers into places among all records.
+    def value(name: str) -> Column:
+        field = F.get(written, names.index(name) if name in names else -1)
+        return csv_fields.field_text(field).alias(name)
 
-    The window holds one row per split, and the records themselves are not sorted.
-    """
-    splits = placed.groupBy(*_SPLIT).agg(F.count("*").alias("rows"), F.max("_row").alias("last"))
-    rows_so_far = F.sum("rows").over(Window.partitionBy(F.lit(0)).orderBy(*_SPLIT))
-    return pin(splits.select(*_SPLIT, (rows_so_far - 1 - F.col("last")).alias("_shift")))
+    seq_no = (F.col("_before") + F.col("_place") - 1).alias("seq_no")
+    return split.withColumn("_fields", F.explode(F.array(checked))).select(seq_no, *map(value, fields))
 
 
-def read_typed_csv(
-    spark: SparkSession, path: str, schema: T.StructType, multiline: bool = True
-) -> DataFrame:
-    """The records taken by position into `schema`; a value that doesn't fit fails the query."""
-    records = (
-        spark.read.schema(columns(**dict.fromkeys(schema.fieldNames(), TEXT)))
-        .options(**CSV_FORMAT)
-        .csv(path, multiLine=multiline, mode="FAILFAST", nullValue=_NO_SUCH_TEXT)
+def check_typed_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Each record after the headers as a typed `row`, with its place and its `fault`, if any."""
+    text, fields = F.col("line_text"), F.col("fields")
+    unquoted = F.transform(csv_fields.split_fields(text), csv_fields.unquote)
+    return (
+        read_csv_records(spark, path)
+        .where(F.col("line_no") != 1)
+        # As a generator, the split is not repeated by each filter that is pushed down to it.
+        .withColumn("fields", F.explode(F.array(unquoted)))
+        .withColumn("row", csv_fields.typed_row(fields, schema))
+        .withColumn("fault", csv_fields.malformation(text, fields, F.col("row"), schema))
+        .select("file_name", "line_no", "last_line_no", "fault", "row")
     )
 
-    def strictly(field: T.StructField) -> Column:
-        text = F.col(field.name)
-        complaint = F.raise_error(F.concat(F.lit(f"{field.name} cannot hold the value "), text))
-        return F.when(text.isNotNull(), F.coalesce(typed_value(text, field.dataType), complaint))
 
-    return records.select(*[strictly(field).alias(field.name) for field in schema])
+def read_typed_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The records taken by position into `schema`, read when a query needs them.
+
+    A malformed record fails the query with its file and line, whichever columns the query uses.
+    """
+    row = F.when(F.isnull("fault"), F.col("row")).otherwise(_refusal(F.col("fault")))
+    return check_typed_csv(spark, path, schema).select(F.inline(F.array(row)))
+
+
+def _refusal(fault: Column) -> Column:
+    message = "malformed record (%s) in %s, line %d to %d"
+    return F.raise_error(F.format_string(message, fault, "file_name", "line_no", "last_line_no"))
+
+
+def _records_before_each_split(records: DataFrame) -> DataFrame:
+    # The window holds one row per split, and the records themselves are not sorted.
+    splits = records.groupBy(*_SPLIT).count()
+    so_far = F.sum("count").over(Window.partitionBy(F.lit(0)).orderBy(*_SPLIT))
+    return splits.select(*_SPLIT, (so_far - F.col("count")).alias("_before"))
+
+
+def _records(spark: SparkSession, path: str, max_record_bytes: int) -> DataFrame:
+    """The records, with the `_split` that each starts in and its `_place` among that one's data."""
+    lines = _numbered_lines(spark, path)
+    # Putting a record together within each split first sends no task more than a split's lines.
+    pieces = _put_together(lines.where("_is_fragment"), [*_SPLIT, "_record"], max_record_bytes)
+    rejoined = _put_together(pieces, ["file_name", "_record"], max_record_bytes)
+    whole = lines.where("NOT _is_fragment").select(*rejoined.columns).union(rejoined)
+    text = F.coalesce("text", "start.text")
+    without_line_end = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+    return whole.select(
+        "file_name",
+        "start.line_no",
+        "last_line_no",
+        without_line_end.alias("line_text"),
+        "start._split",
+        "start._place",
+    )
 
 
-def read_csv_records(spark: SparkSession, path: str) -> DataFrame:
-    """The unparsed records of CSV files: `file_name`, `line_no` of the first line, `line_text`.
+def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Every line with its number, and whether it is a fragment of the file's `_record`-th long one.
 
-    Files of any size are split over many tasks, although a quoted field may hold line breaks: a
-    line continues the one before it if an odd number of quotes precede it in its file. After a
-    quote that is never closed, each line stays a record of its own.
+    One scan counts the lines and quotes of each file split, which tells a split how it begins.
     """
-    lines = _with_place(spark.read.text(path, lineSep="\n", recursiveFileLookup=True))
-    toggles = leaves_quote_open(F.col("value")).cast("int")
-    numbered = Ordering(sample_for_cuts(lines), ["_file"], ["_split", "_row"]).scan(
-        lines,
-        line_no=ordering.row_number(),
-        so_far=ordering.running_sum(toggles),
-        in_file=ordering.group_sum(toggles),
+    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("_split"),
+        F.monotonically_increasing_id().alias("_row"),
+        F.col("value").alias("text"),
+        csv_fields.leaves_quote_open(F.col("value")).cast("long").alias("toggles"),
     )
-    inside_quotes = F.col("so_far") % 2 == 1
-    is_fragment = F.when(inside_quotes, F.col("so_far") < F.col("in_file")).otherwise(toggles == 1)
-    fragments = F.sort_array(F.collect_list(F.struct("line_no", "value")))["value"]
-    rejoined = (
-        numbered.where(is_fragment)
-        .groupBy("_file", quotient(F.col("so_far") + 1, 2).alias("_record"))
-        .agg(F.min("line_no").alias("line_no"), F.array_join(fragments, "\n").alias("value"))
-        .drop("_record")
+    in_file = Window.partitionBy("file_name")
+    in_order = in_file.orderBy("_split")
+    splits = lines.groupBy(*_SPLIT).agg(F.count("*").alias("lines"), F.sum("toggles").alias("toggles"))
+    splits = splits.select(
+        *_SPLIT,
+        (F.sum("lines").over(in_order) - F.col("lines")).alias("lines_before"),
+        (F.sum("toggles").over(in_order) - F.col("toggles")).alias("toggles_before"),
+        F.sum("toggles").over(in_file).alias("toggles_in_file"),
     )
-    return (
-        numbered.where(~is_fragment)
-        .select(*rejoined.columns)
-        .unionByName(rejoined)
-        .select(
-            F.col("_file").alias("file_name"),
-            "line_no",
-            F.regexp_replace("value", r"\r\z", "").alias("line_text"),
-        )
+    up_to_here = Window.partitionBy(*_SPLIT).orderBy("_row").rowsBetween(Window.unboundedPreceding, 0)
+    numbered = lines.join(splits, _SPLIT).withColumns(
+        {
+            "line_no": F.col("lines_before") + F.row_number().over(up_to_here),
+            "so_far": F.col("toggles_before") + F.sum("toggles").over(up_to_here),
+        }
+    )
+
+    def is_inside_quotes(toggles: Column) -> Column:
+        return (toggles % 2 == 1) & (toggles < F.col("toggles_in_file"))
+
+    continues = is_inside_quotes(F.col("so_far") - F.col("toggles"))
+    starts_data = ~continues & (F.col("line_no") > 1) & ~F.col("text").isin("", "\r")
+    return numbered.withColumn("_place", F.count_if(starts_data).over(up_to_here)).select(
+        *_SPLIT,
+        (continues | is_inside_quotes(F.col("so_far"))).alias("_is_fragment"),
+        quotient(F.col("so_far") + 1, 2).alias("_record"),
+        F.struct("line_no", "_split", "_place", "text").alias("start"),
+        F.col("line_no").alias("last_line_no"),
+        (F.octet_length("text").cast("long") + 1).alias("bytes"),
+        "text",
+    )
+
+
+def _put_together(fragments: DataFrame, keys: Sequence[str], max_bytes: int) -> DataFrame:
+    """Join each key's fragments. They are measured first, and too many bytes leave `text` null."""
+    fits = F.sum("bytes").over(Window.partitionBy(*keys)) <= max_bytes
+    measured = fragments.withColumn("kept", F.when(fits, F.struct("last_line_no", "text")))
+    in_order = F.sort_array(F.collect_list("kept"))["text"]
+    return measured.groupBy(*keys).agg(
+        F.min("start").alias("start"),
+        F.max("last_line_no").alias("last_line_no"),
+        F.sum("bytes").alias("bytes"),
+        F.when(F.count("kept") > 0, F.array_join(in_order, "\n")).alias("text"),
     )

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import uuid
+from bisect import bisect_left
+from collections.abc import Callable
+from contextlib import suppress
 from dataclasses import dataclass
 from typing import Any
 
@@ -28,13 +31,15 @@ class Versions:
 
     A writer fills a `new_folder` and then publishes it by creating one small marker file. A stop
     before that leaves the earlier version in place. Nothing is deleted, so running readers keep
-    working; `superseded` lists what a retention policy may remove. There is one writer at a time.
+    working; `superseded` lists what a retention policy may remove. The markers are numbered without
+    gaps, so the last is found by a few lookups, and no folder is ever listed.
     """
 
     def __init__(self, spark: SparkSession, location: str):
         self._spark = spark
         self._location = location.rstrip("/")
         self._markers = f"{self._location}/_published"
+        self._seen = 0
 
     def new_folder(self) -> str:
         folder = f"{self._location}/data-{uuid.uuid4().hex}"
@@ -42,23 +47,36 @@ class Versions:
         return folder
 
     def publish(self, version: Version) -> None:
-        markers = self._marker_names()
-        number = int(markers[-1].removesuffix(".json")) + 1 if markers else 1
-        content = {"folder": version.name, "facts": version.facts}
-        files.create_json(self._spark, f"{self._markers}/{number:012d}.json", content)
+        self.publish_change(lambda _: version)
+
+    def publish_change(self, change: Callable[[Version | None], Version]) -> None:
+        """Publish `change` of the current version, and try again if another writer came between."""
+        while True:
+            version = change(self.current())
+            content = {"folder": version.name, "facts": version.facts}
+            with suppress(FileExistsError):
+                return files.create_json(self._spark, self._marker(self._seen + 1), content)
 
     def current(self) -> Version | None:
-        markers = self._marker_names()
-        return self._read(markers[-1]) if markers else None
+        stride = 1
+        while self._exists(self._seen + stride):
+            self._seen, stride = self._seen + stride, 2 * stride
+        unchecked = range(self._seen + 1, self._seen + stride)
+        self._seen += bisect_left(unchecked, True, key=lambda number: not self._exists(number))
+        return self._read(self._seen) if self._seen else None
 
     def superseded(self) -> list[str]:
-        """The folders of all earlier versions."""
-        return [self._read(marker).folder for marker in self._marker_names()[:-1]]
+        """The folders that only earlier versions use."""
+        current = self.current()
+        earlier = dict.fromkeys(self._read(number).folder for number in range(1, self._seen))
+        return [folder for folder in earlier if folder != current.folder]
+
+    def _marker(self, number: int) -> str:
+        return f"{self._markers}/{number:012d}.json"
 
-    def _marker_names(self) -> list[str]:
-        names = files.child_names(self._spark, self._markers)
-        return [name for name in names if name.endswith(".json")]
+    def _exists(self, number: int) -> bool:
+        return files.exists(self._spark, self._marker(number))
 
-    def _read(self, marker: str) -> Version:
-        content = files.read_json(self._spark, f"{self._markers}/{marker}")
+    def _read(self, number: int) -> Version:
+        content = files.read_json(self._spark, self._marker(number))
         return Version(f"{self._location}/{content['folder']}", content["facts"])

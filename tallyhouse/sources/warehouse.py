@@ -3,27 +3,28 @@
 from __future__ import annotations
 
 import hashlib
+import json
 import re
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyhouse import files
-from tallyhouse.functions.segments import DEFAULT_SEGMENTS, segment_of, stored_segment
-from tallyhouse.operators.frames import constant_rows
-from tallyhouse.operators.sizing import known_bytes
+from tallyhouse.functions.segments import DEFAULT_SEGMENTS, segment_of
+from tallyhouse.operators.profiling import column_figures, figures_without_rows
 from tallyhouse.schemas import LONG, TEXT, columns
 from tallyhouse.session import run_concurrently
 from tallyhouse.sources.versions import Version, Versions
 
 # Up to this many segments, every task writes a file per segment and nothing is shuffled.
 _DIRECT_WRITE_SEGMENTS = 16
-SMALL_SEGMENT_BYTES = 2**30
 _VERSION_PROPERTY = "tallyhouse.version"
-_STATISTICS = columns(column_name=TEXT, null_count=LONG, min_value=TEXT, max_value=TEXT)
+_STATISTICS = columns(
+    column_name=TEXT, row_count=LONG, null_count=LONG, min_value=TEXT, max_value=TEXT
+)
 _PLAIN_NAME = re.compile(r"[A-Za-z][A-Za-z0-9_]*")
 
 
@@ -44,6 +45,7 @@ class Warehouse:
     Every replacement or re-key is written beside the old rows and then published in one step, so
     a job may stop anywhere and run again. The location alone describes the tables: any session
     that opens it finds them, and enters them in its catalog under `database` on first use.
+    Each write also takes the table's exact statistics on its way, and publishes them with the rows.
 
     Writes and `scan` use as many tasks as the data needs. A join that moves no rows runs one task
     per segment, so choose about as many segments as the cluster has cores. Without `segments`, a
@@ -57,8 +59,6 @@ class Warehouse:
         self.location = files.absolute(spark, location)
         self._segments = segments
         self.database = f"tallyhouse_{hashlib.sha256(self.location.encode()).hexdigest()[:16]}"
-        folder = _sql_text(self.location)
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {folder}")
 
     def table_names(self) -> list[str]:
         names = files.child_names(self.spark, self.location)
@@ -82,10 +82,6 @@ class Warehouse:
         """The catalog table. Spark knows its key, and joins or groups on it without a shuffle."""
         return self.spark.table(self.catalog_name(name))
 
-    def for_key_join(self, name: str) -> DataFrame:
-        """`table`, unless a hot key or too few segments would overload one task; then `scan`."""
-        return self.table(name) if self._each_segment_fits_a_task(name) else self.scan(name)
-
     def catalog_name(self, name: str) -> str:
         """The name under which SQL finds the table's current rows."""
         version = self._current(name)
@@ -96,6 +92,7 @@ class Warehouse:
 
     def sql(self, query: str) -> DataFrame:
         """Run SQL in which the warehouse's tables go by their plain names."""
+        self._declare_database()
         for name in self.table_names():
             self.catalog_name(name)
         catalog = self.spark.catalog
@@ -121,8 +118,11 @@ class Warehouse:
         self.create(name, _schema(self._current(model)), key)
 
     def insert(self, name: str, rows: DataFrame) -> None:
-        """Add rows to a table, matching the columns by position."""
-        _gathered(rows, self._current(name)).write.insertInto(self.catalog_name(name))
+        """Add rows to a table, matching the columns by position.
+
+        After a stop between the rows and their statistics, `analyze` brings those up to date.
+        """
+        self.publish(name, self._fill(self._current(name), rows))
 
     def replace(
         self, name: str, rows: DataFrame, key: str | None, schema: T.StructType | None = None
@@ -134,29 +134,13 @@ class Warehouse:
         self, name: str, rows: DataFrame, key: str | None, schema: T.StructType | None = None
     ) -> Version:
         """The first half of `replace`: write the rows where no reader sees them yet."""
-        draft = self._draft(name, schema or rows.schema, key)
-        self._fill(draft, _gathered(rows, draft))
-        return draft
+        return self._fill(self._draft(name, schema or rows.schema, key), rows)
 
     def publish(self, name: str, staged: Version) -> None:
         """The second half of `replace`: make the staged rows the table."""
         self._versions(name).publish(staged)
-        self._declare(f"{self.database}.{name}", staged)
-
-    def update(self, name: str, change: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace a table by `change` of its rows, where `change` joins on the distribution key.
-
-        As in `for_key_join`, the stored rows stay in their segments unless that overloads a task.
-        """
-        facts = self._current(name).facts
-        same_segments = self._wanted_segments(name) == facts["segments"]
-        if same_segments and self._each_segment_fits_a_task(name):
-            changed = change(self.table(name))
-            draft = self._draft(name, changed.schema, facts["key"])
-            self._fill(draft, changed)
-            self.publish(name, draft)
-        else:
-            self.replace(name, change(self.scan(name)), facts["key"])
+        if self.spark.catalog.tableExists(qualified := f"{self.database}.{name}"):
+            self._declare(qualified, staged)
 
     def redistribute(self, keys: Mapping[str, str]) -> None:
         """Give each named table a new key and fresh statistics, keeping every row.
@@ -169,33 +153,25 @@ class Warehouse:
             facts = self._current(name).facts
             if (facts["key"], facts["segments"]) != (keys[name], self._wanted_segments(name)):
                 self.replace(name, self.scan(name), keys[name])
-            self.analyze(name)
 
         run_concurrently(self.spark, rekey, keys)
 
     def analyze(self, name: str) -> None:
-        """Collect table and column statistics for Spark's optimizer."""
-        qualified = self.catalog_name(name)
-        self.spark.sql(f"ANALYZE TABLE {qualified} COMPUTE STATISTICS FOR ALL COLUMNS")
+        """Take the table's statistics anew from its files, and store them."""
+        version = self._current(name)
+        schema = _schema(version)
+        figures = self.scan(name).agg(column_figures(schema, figures_without_rows(schema)))
+        self.publish(name, _with_statistics(version, figures.first()[0]))
 
     def statistics(self, name: str) -> DataFrame:
-        """What `analyze` told the optimizer about each column. Text columns have no range."""
-        qualified = self.catalog_name(name)
-
-        def described(column: str) -> dict[str, str | int | None]:
-            figures = dict(self.spark.sql(f"DESCRIBE EXTENDED {qualified} `{column}`").collect())
-            known = {label: value for label, value in figures.items() if value != "NULL"}
-            if "num_nulls" not in known:
-                raise LookupError(f"{name} has not been analysed since it last changed")
-            return {
-                "column_name": column,
-                "null_count": int(known["num_nulls"]),
-                "min_value": known.get("min"),
-                "max_value": known.get("max"),
-            }
-
-        names = _schema(self._current(name)).fieldNames()
-        return constant_rows(self.spark, map(described, names)).to(_STATISTICS)
+        """The stored rows, nulls and extremes of each column. No row of the table is read."""
+        stored = F.lit(json.dumps(self._current(name).facts["statistics"]))
+        figures = F.inline(F.from_json(stored, T.ArrayType(_STATISTICS)))
+        return self.spark.range(1, numPartitions=1).select(figures)
+
+    def data_bytes(self, name: str) -> int:
+        """The size of the table's values without compression, from its stored statistics."""
+        return sum(column["bytes"] for column in self._current(name).facts["statistics"])
 
     def superseded_folders(self, name: str) -> list[str]:
         """The folders of the table's earlier versions, for a retention policy to remove."""
@@ -210,17 +186,6 @@ class Warehouse:
             raise LookupError(f"there is no table {name} in {self.location}")
         return version
 
-    def _each_segment_fits_a_task(self, name: str) -> bool:
-        """Whether every segment is small, or within twice a core's share of the table."""
-        version, total = self._current(name), known_bytes(self.scan(name))
-        if not version.facts["key"] or total <= SMALL_SEGMENT_BYTES:
-            return True
-        stored_files = self.spark.read.format("binaryFile").load(version.folder)
-        sizes = stored_files.groupBy(stored_segment()).agg(F.sum("length").alias("bytes"))
-        fullest = sizes.agg(F.max("bytes")).first()[0]
-        share = total / self.spark.sparkContext.defaultParallelism
-        return fullest <= max(SMALL_SEGMENT_BYTES, 2 * share)
-
     def _wanted_segments(self, name: str) -> int:
         return self._segments or (self.segments(name) if self.exists(name) else DEFAULT_SEGMENTS)
 
@@ -231,6 +196,7 @@ class Warehouse:
             "key": key,
             "segments": self._wanted_segments(name),
             "schema": schema.toNullable().jsonValue(),
+            "statistics": figures_without_rows(schema),
         }
         return Version(self._versions(name).new_folder(), facts)
 
@@ -240,6 +206,10 @@ class Warehouse:
         properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {qualified}").collect())
         return properties.get(_VERSION_PROPERTY)
 
+    def _declare_database(self) -> None:
+        folder = _sql_text(self.location)
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {folder}")
+
     def _declare(self, qualified: str, version: Version) -> None:
         """Point a catalog entry at a folder. The table is external: dropping it keeps the files."""
         key, folder = version.facts["key"], _sql_text(version.folder)
@@ -248,30 +218,40 @@ class Warehouse:
             for field in _schema(version)
         )
         layout = f"CLUSTERED BY (`{key}`) INTO {version.facts['segments']} BUCKETS" if key else ""
+        self._declare_database()
         self.spark.sql(f"DROP TABLE IF EXISTS {qualified}")
         self.spark.sql(
             f"CREATE TABLE {qualified} ({fields}) USING parquet {layout} LOCATION {folder} "
             f"TBLPROPERTIES ('{_VERSION_PROPERTY}' = {_sql_text(version.name)})"
         )
 
-    def _fill(self, draft: Version, rows: DataFrame) -> None:
+    def _fill(self, version: Version, rows: DataFrame) -> Version:
+        """Add rows to the version's folder, and return it with statistics that include them."""
+        schema, observation = _schema(version), Observation()
+        figures = column_figures(schema, version.facts["statistics"]).alias("figures")
+        typed = _gathered(rows.toDF(*schema.fieldNames()).to(schema), version)
         staging = f"{self.database}.staged_{uuid.uuid4().hex}"
-        self._declare(staging, draft)
+        self._declare(staging, version)
         try:
-            rows.write.insertInto(staging)
+            typed.observe(observation, figures).write.insertInto(staging)
         finally:
             self.spark.sql(f"DROP TABLE {staging}")
+        observed = observation.get.get("figures")
+        return _with_statistics(version, observed) if observed else version
 
 
 def _gathered(rows: DataFrame, version: Version) -> DataFrame:
     """With many segments, bring each one's rows together to keep the files few; split a hot one."""
-    key, segments, schema = version.facts["key"], version.facts["segments"], _schema(version)
+    key, segments = version.facts["key"], version.facts["segments"]
     if not key or segments <= _DIRECT_WRITE_SEGMENTS:
         return rows
-    typed = rows.toDF(*schema.fieldNames()).to(schema)
-    placed = typed.withColumn("_segment", segment_of(key, segments))
+    placed = rows.withColumn("_segment", segment_of(key, segments))
     return placed.hint("rebalance", "_segment").drop("_segment")
 
 
+def _with_statistics(version: Version, figures: str) -> Version:
+    return Version(version.folder, {**version.facts, "statistics": json.loads(figures)})
+
+
 def _schema(version: Version) -> T.StructType:
     return T.StructType.fromJson(version.facts["schema"])

@@ -4,5 +4,8 @@ Each job takes a streaming DataFrame, so it runs on Kafka or on files alike. By
 processes what is there and returns; with `follow` it keeps running. Started again on the same
 folder, it resumes from its checkpoint and counts nothing twice.
 
-The functions that take `(spark, data_dir)` replay an archived table through a job.
+The functions that take `(spark, data_dir)` replay an archived table through a job, where it lies.
+`files_per_batch` is the size of their micro-batches. A job with state keeps it in as many
+partitions as its session has shuffle partitions, or in `state_partitions` where that is given.
+Spark commits each of them after every batch, and the checkpoint fixes their number for good.
 """

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.plans.games.messages import details
 from tallyhouse.schemas import GAME_MESSAGES
 from tallyhouse.sources.tables import table_path
-from tallyhouse.streaming.runner import Replay, with_trigger
+from tallyhouse.streaming.runner import FILES_PER_BATCH, replay, stream_folder, with_trigger
 
 
 def append_to_files(
@@ -19,18 +19,29 @@ def append_to_files(
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
-def archive_topic(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def archive_topic(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+) -> DataFrame:
     """Stream every message, unchanged, into an archive that the batch jobs can read as a table."""
-    replay = Replay(spark, data_dir, GAME_MESSAGES, output)
-    folder = table_path(replay.location, GAME_MESSAGES)
-    archived = append_to_files(replay.stream(), folder, f"{replay.location}/archive_checkpoint")
+    messages = replay(spark, data_dir, GAME_MESSAGES, files_per_batch)
+    location = stream_folder(spark, output)
+    folder = table_path(location, GAME_MESSAGES)
+    archived = append_to_files(messages, folder, f"{location}/archive_checkpoint")
     return archived.selectExpr(
         "kafka_partition", "kafka_offset", "sent_at", "md5(message_value) AS value_md5"
     )
 
 
-def stream_detail_rows(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_detail_rows(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+) -> DataFrame:
     """Stream the archived topic through the feed's rules alone, into plain Parquet files."""
-    replay = Replay(spark, data_dir, GAME_MESSAGES, output)
-    folder = f"{replay.location}/detail_rows"
-    return append_to_files(details(replay.stream()), f"{folder}/files", f"{folder}/checkpoint")
+    rows = details(replay(spark, data_dir, GAME_MESSAGES, files_per_batch))
+    folder = f"{stream_folder(spark, output)}/detail_rows"
+    return append_to_files(rows, f"{folder}/files", f"{folder}/checkpoint")

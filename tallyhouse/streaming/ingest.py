@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyhouse import files
 from tallyhouse.plans.games.messages import details
 from tallyhouse.plans.games.publishing import DEFAULT_GROUP_SIZE, publish_csv
 from tallyhouse.plans.games.sinks import FeedSink, FolderSink, store_batch
@@ -20,7 +22,7 @@ from tallyhouse.plans.games.stored_feed import (
 )
 from tallyhouse.schemas import GAME_MESSAGES
 from tallyhouse.sources.topics import FolderTopic, Topic
-from tallyhouse.streaming.runner import Replay, start_stream
+from tallyhouse.streaming.runner import FILES_PER_BATCH, archive_path, start_stream, stream_folder
 
 
 def start_feed(
@@ -43,9 +45,20 @@ def run_from_csv(
     sink: FeedSink,
     checkpoint: str,
     group_size: int = DEFAULT_GROUP_SIZE,
+    republish: bool = False,
 ) -> DataFrame:
-    """Publish the catalogue, consume the topic into the sink, and summarise the detail table."""
-    publish_csv(spark, csv_path, topic, group_size)
+    """Publish the catalogue, consume the topic into the sink, and summarise the detail table.
+
+    A finished publish is noted in the checkpoint folder. A rerun on the same catalogue then only
+    resumes the stream, unless it is to `republish`.
+    """
+    source = files.absolute(spark, csv_path)
+    note = f"{checkpoint}/published/{hashlib.sha256(source.encode()).hexdigest()}.json"
+    is_published = files.exists(spark, note)
+    if republish or not is_published:
+        publish_csv(spark, csv_path, topic, group_size)
+    if not is_published:
+        files.create_json(spark, note, {"csv": source})
     start_feed(spark, topic, sink, checkpoint).awaitTermination()
     return category_tier_summary(sink)
 
@@ -53,11 +66,12 @@ def run_from_csv(
 class ArchivedFeed:
     """The feed set up to replay the archived topic into tables below one folder."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, location: str | None = None):
-        replay = Replay(spark, data_dir, GAME_MESSAGES, location)
+    def __init__(
+        self, spark: SparkSession, data_dir: str, location: str | None, files_per_batch: int
+    ):
         self._spark = spark
-        self.location = replay.location
-        self.topic = FolderTopic(replay.folder, replay.files_per_batch)
+        self.location = stream_folder(spark, location)
+        self.topic = FolderTopic(archive_path(spark, data_dir, GAME_MESSAGES), files_per_batch)
         self.sink = FolderSink(spark, self.location)
 
     def start(self, sink: FeedSink | None = None) -> StreamingQuery:
@@ -68,37 +82,63 @@ class ArchivedFeed:
         return self.sink
 
 
-def feed_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def feed_ingest(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+) -> DataFrame:
     """Stream the archived topic through the feed, and return the detail table."""
-    return ArchivedFeed(spark, data_dir, output).run().details()
+    return ArchivedFeed(spark, data_dir, output, files_per_batch).run().details()
 
 
 def feed_batch_aggregates(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Stream the archived topic through the feed, and roll its per-batch aggregates up."""
-    return rolled_up_aggregates(ArchivedFeed(spark, data_dir, output).run())
+    return rolled_up_aggregates(ArchivedFeed(spark, data_dir, output, files_per_batch).run())
 
 
-def feed_batches(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def feed_batches(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+) -> DataFrame:
     """Stream the archived topic through the feed, and return the aggregate table."""
-    return ArchivedFeed(spark, data_dir, output).run().aggregates()
+    return ArchivedFeed(spark, data_dir, output, files_per_batch).run().aggregates()
 
 
-def feed_newest_rows(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def feed_newest_rows(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+) -> DataFrame:
     """Stream the archived topic through the feed, and show the ten newest aggregate rows."""
-    return newest_aggregates(ArchivedFeed(spark, data_dir, output).run())
+    return newest_aggregates(ArchivedFeed(spark, data_dir, output, files_per_batch).run())
 
 
-def feed_cross_check(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def feed_cross_check(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+) -> DataFrame:
     """Stream the archived topic through the feed, and compare its two tables with each other."""
-    return cross_check(ArchivedFeed(spark, data_dir, output).run())
+    return cross_check(ArchivedFeed(spark, data_dir, output, files_per_batch).run())
 
 
 def feed_sink_compaction(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Stream the archived topic through the feed, then compact the small files that it left."""
-    sink = ArchivedFeed(spark, data_dir, output).run()
+    sink = ArchivedFeed(spark, data_dir, output, files_per_batch).run()
     file_counts = compact_details(sink)
     return category_totals(sink).join(file_counts, "game_category", "left")

@@ -5,13 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.ranking import latest_rows
+from tallyhouse.operators.ranking import latest_rows, thin_out
 from tallyhouse.plans.games.catalog import LISTING
 from tallyhouse.plans.games.messages import POSITION, SENDING_ORDER, accepted
 from tallyhouse.schemas import GAME_MESSAGES
-from tallyhouse.session import shuffle_width
 from tallyhouse.sources.batch_tables import BATCH_ID, BatchTable, KeyedTable
-from tallyhouse.streaming.runner import Replay, run_stream
+from tallyhouse.streaming.runner import FILES_PER_BATCH, replay, run_stream, stream_folder
 
 
 def keep_current_listings(messages: DataFrame, location: str, follow: bool = False) -> KeyedTable:
@@ -33,42 +32,43 @@ def keep_current_listings(messages: DataFrame, location: str, follow: bool = Fal
     return table
 
 
-def keep_distinct_payloads(
-    messages: DataFrame, location: str, follow: bool = False, state_partitions: int | None = None
-) -> BatchTable:
+def keep_distinct_payloads(messages: DataFrame, location: str, follow: bool = False) -> BatchTable:
     """Append each accepted payload once, however far apart its copies arrive.
 
-    The state store remembers payloads by their SHA-256 digests. Copies are first thinned out in
-    several lanes, so that a payload that makes up much of a batch doesn't land on a single task.
+    The state store remembers each payload once, by its SHA-256 digest. Every task first thins out
+    its own copies, so that a payload that makes up much of a batch doesn't land on a single task.
     """
-    spark = messages.sparkSession
-    lane = F.pmod(F.xxhash64(*POSITION), F.lit(shuffle_width(spark)))
+    copies = accepted(messages, ["message_value", *LISTING, *POSITION])
+    copies = copies.withColumn("digest", F.unhex(F.sha2("message_value", 256)))
     first_copies = (
-        accepted(messages, ["message_value", *LISTING, *POSITION])
-        .withColumns({"digest": F.unhex(F.sha2("message_value", 256)), "lane": lane})
-        .dropDuplicates(["digest", "lane"])
+        thin_out(copies, "digest", "kafka_offset")
         .dropDuplicates(["digest"])
         .select(F.col("message_value").cast("string").alias("payload"), *LISTING, *POSITION)
     )
     folder = f"{location}/distinct_payloads"
-    table = BatchTable(spark, folder, first_copies.schema)
-    run_stream(first_copies, table.write, folder, follow, state_partitions=state_partitions)
+    table = BatchTable(messages.sparkSession, folder, first_copies.schema)
+    run_stream(first_copies, table.write, folder, follow)
     return table
 
 
 def stream_current_listings(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Replay the archived topic into the table of current listings."""
-    replay = Replay(spark, data_dir, GAME_MESSAGES, output)
-    return keep_current_listings(replay.stream(), replay.location).read()
+    messages = replay(spark, data_dir, GAME_MESSAGES, files_per_batch)
+    return keep_current_listings(messages, stream_folder(spark, output)).read()
 
 
 def stream_distinct_payloads(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Replay the archived topic into the table of distinct payloads."""
-    replay = Replay(spark, data_dir, GAME_MESSAGES, output)
-    stores = max(replay.archive_files, spark.sparkContext.defaultParallelism)
-    table = keep_distinct_payloads(replay.stream(), replay.location, state_partitions=stores)
-    return table.read().drop(BATCH_ID)
+    messages = replay(spark, data_dir, GAME_MESSAGES, files_per_batch, state_partitions)
+    return keep_distinct_payloads(messages, stream_folder(spark, output)).read().drop(BATCH_ID)

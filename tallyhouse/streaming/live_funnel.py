@@ -1,108 +1,141 @@
 """The sales funnel, kept current from a stream of deal changes.
 
-The funnel over all deals is computed once. After that, a micro-batch looks up only the deals that
-it touches, takes their old rows out of the funnel and puts the new ones in. A batch reads nothing
-but what earlier batches stored, so replaying it gives the same result. Each lookup scans four
-columns of the deals, so few large batches cost less than many small ones. Given the deals as a
-warehouse table distributed on their id, it never shuffles them.
+The state store holds the current version of every deal, in small groups by the hash of its id. The
+deals enter it once, as the oldest versions in the same stream. A micro-batch loads only the groups
+that it touches, and passes on only differences: a superseded version leaves the funnel, and its
+successor enters it. So a batch costs what its changes cost, however many deals there are.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import json
+from collections.abc import Iterable, Iterator
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState
 
-from tallyhouse.operators.frames import as_rows, union_all
-from tallyhouse.operators.ranking import latest_rows
-from tallyhouse.plans.crm.changes import CHANGE_ORDER, as_versions, newest_changes
+from tallyhouse.operators.ranking import thin_out
+from tallyhouse.plans.crm.changes import is_complete
 from tallyhouse.plans.crm.reports import money_sum
-from tallyhouse.schemas import ACCOUNTS, DEAL_CHANGES, DEALS, LONG, MONEY_SUM, TEXT, columns
-from tallyhouse.sources.batch_tables import BATCH_ID, KeyedTable
+from tallyhouse.schemas import ACCOUNTS, DEAL_CHANGES, DEALS, LONG, MONEY, MONEY_SUM, TEXT, columns
+from tallyhouse.sources.batch_tables import KeyedTable, before
 from tallyhouse.sources.tables import read_tables
-from tallyhouse.streaming.runner import Replay, run_stream
+from tallyhouse.sources.versions import Version, Versions
+from tallyhouse.streaming.runner import FILES_PER_BATCH, replay, run_stream, stream_folder
 
 # `valued_deals` tells a stage whose values add up to 0 from one that has no values left.
 STAGE_COLUMNS = columns(deal_stage=TEXT, deals=LONG, valued_deals=LONG, total_value=MONEY_SUM)
-_OPENING_BATCH = -1
-_COUNTED_COLUMNS = ("account", "deal_stage", "close_value")
-
-
-def _summed(rows: DataFrame, *by: str) -> DataFrame:
-    return rows.groupBy(*by).agg(
-        F.sum("deals").alias("deals"),
-        F.sum("valued_deals").alias("valued_deals"),
-        money_sum("total_value").alias("total_value"),
-    )
+_COUNTED = columns(account=TEXT, deal_stage=TEXT, close_value=MONEY)
+_VERSIONS = columns(deal=TEXT, version=TEXT)
+_DEALS_PER_GROUP = 512
 
 
 class LiveFunnel:
-    """The funnel below `location`. `deals` and `accounts` must stay as they are while it lives."""
+    """The funnel below `location`. `accounts` must stay as they are while it lives.
 
-    def __init__(self, deals: DataFrame, accounts: DataFrame, location: str):
-        spark = deals.sparkSession
+    The first start copies what it needs of `deals`, and sizes the state's groups for good: for
+    `expected_deals` if the changes will add many, and otherwise for the deals that there are.
+    """
+
+    def __init__(
+        self, deals: DataFrame, accounts: DataFrame, location: str, expected_deals: int = 0
+    ):
         self._deals = deals
         self._accounts = accounts
+        self._expected_deals = expected_deals
         self._folder = f"{location}/live_funnel"
-        self._stages = KeyedTable(spark, f"{self._folder}/stages", STAGE_COLUMNS, ["deal_stage"])
-        self._changed_deals = KeyedTable(
-            spark, f"{self._folder}/changed_deals", DEAL_CHANGES.schema, [DEALS.key], CHANGE_ORDER
+        self._stages = KeyedTable(
+            deals.sparkSession, f"{self._folder}/stages", STAGE_COLUMNS, ["deal_stage"]
         )
 
     def consume(self, changes: DataFrame, follow: bool = False) -> None:
         """Apply a stream of changes, in whatever order they arrive."""
-        if self._stages.offered().isEmpty():
-            opening = self._effect(self._deals.withColumn("sign", F.lit(1)))
-            self._stages.upsert(_summed(opening, "deal_stage"), _OPENING_BATCH)
-        run_stream(changes, self._apply, self._folder, follow)
+        opening = self._opening_versions()
+        deals = changes.sparkSession.readStream.schema(_VERSIONS).parquet(opening.folder)
+        versions = deals.union(_as_versions(changes.where(is_complete()), _change_order()))
+        group = F.pmod(F.xxhash64("deal"), F.lit(opening.facts["groups"]))
+        groups = thin_out(versions, "deal", "version").withColumn("group", group).groupBy("group")
+        differences = groups.applyInPandasWithState(
+            _advance, "sign long, version string", "versions string", "append", "NoTimeout"
+        )
+        run_stream(differences, self._apply, self._folder, follow)
 
     def read(self) -> DataFrame:
         """Deals and their value per stage, as of the last batch."""
         value = F.when(F.col("valued_deals") > 0, F.col("total_value")).alias("total_value")
         return self._stages.read().where(F.col("deals") > 0).select("deal_stage", "deals", value)
 
-    def _apply(self, batch: DataFrame, batch_id: int) -> None:
-        self._changed_deals.upsert(newest_changes(batch), batch_id)
-        effect = self._effect(self._exits_and_entries(batch_id))
-        stages = _summed(self._stages.read(before=batch_id).unionByName(effect), "deal_stage")
-        self._stages.upsert(stages, batch_id)
-
-    def _exits_and_entries(self, batch_id: int) -> DataFrame:
-        """The rows that a batch supersedes, with `sign` -1, and their successors, with +1."""
-        arrived = self._changed_deals.batch(batch_id)
-        changed_earlier = self._changed_deals.offered(before=batch_id).drop(BATCH_ID)
-        touched = union_all(
-            as_versions(earlier.join(arrived.select(DEALS.key), DEALS.key, "left_semi"))
-            for earlier in (self._deals, changed_earlier)
-        )
-        version = F.struct(*CHANGE_ORDER, *_COUNTED_COLUMNS)
-        current = latest_rows(touched, [DEALS.key], CHANGE_ORDER)
-        old = current.select(DEALS.key, version.alias("old"))
-        out_and_in = [{"sign": -1, "deal": F.col("old")}, {"sign": 1, "deal": F.col("new")}]
-        return (
-            arrived.select(DEALS.key, version.alias("new"))
-            .join(old, DEALS.key, "left")
-            .where(F.isnull("old") | (F.col("new") > F.col("old")))
-            .select(as_rows(out_and_in))
-            .select("sign", "deal.*")
-        )
-
-    def _effect(self, signed_deals: DataFrame) -> DataFrame:
-        """What the signed deals of known accounts add to each stage, in several rows per stage."""
-        sign = F.col("sign")
-        amounts = signed_deals.select(
+    def _opening_versions(self) -> Version:
+        copies = Versions(self._deals.sparkSession, f"{self._folder}/opening")
+        if copies.current() is None:
+            folder = copies.new_folder()
+            _as_versions(self._deals, F.lit("")).write.parquet(folder, "append")
+            deals = max(self._deals.count(), self._expected_deals)
+            copies.publish(Version(folder, {"groups": deals // _DEALS_PER_GROUP + 1}))
+        return copies.current()
+
+    def _apply(self, differences: DataFrame, batch_id: int) -> None:
+        sign, deal = F.col("sign"), F.from_json(F.split("version", " ", 2)[1], _COUNTED)
+        amounts = differences.select(sign, F.inline(F.array(deal))).select(
             "account",
             "deal_stage",
             sign.alias("deals"),
             (sign * F.isnotnull("close_value").cast("int")).alias("valued_deals"),
-            (sign * F.col("close_value")).alias("total_value"),
+            (sign.cast("int") * F.col("close_value")).alias("total_value"),
         )
         per_account = _summed(amounts, "account", "deal_stage")
-        return per_account.join(self._accounts, "account", "left_semi").drop("account")
+        effect = per_account.join(self._accounts, "account", "left_semi").drop("account")
+        stages = effect.unionByName(self._stages.read(before(batch_id)))
+        self._stages.upsert(_summed(stages, "deal_stage"), batch_id)
+
+
+def _as_versions(deals: DataFrame, order: Column) -> DataFrame:
+    """Each row as its deal and one text, `order` and then its JSON, so that later is greater."""
+    version = F.concat_ws(" ", order, F.to_json(F.struct(*_COUNTED.fieldNames())))
+    return deals.select(F.col(DEALS.key).alias("deal"), version.alias("version"))
+
+
+def _change_order() -> Column:
+    unsigned_id = F.col("change_id").bitwiseXOR(-(2**63))
+    moment = F.date_format("changed_at", "yyyyMMddHHmmss.SSSSSS")
+    return F.concat(moment, F.lpad(F.hex(unsigned_id), 16, "0"))
+
+
+def _advance(_: tuple, arrivals: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Take in a group's new versions; give the superseded ones `sign` -1, and their successors 1."""
+    current = json.loads(state.get[0]) if state.exists else {}
+    superseded = {}
+    for rows in arrivals:
+        for deal, version in zip(rows["deal"].tolist(), rows["version"].tolist()):
+            if version > current.get(deal, ""):
+                superseded.setdefault(deal, current.get(deal))
+                current[deal] = version
+    if superseded:
+        state.update((json.dumps(current),))
+        leaving = [(-1, version) for version in superseded.values() if version]
+        entering = [(1, current[deal]) for deal in superseded]
+        yield pd.DataFrame(leaving + entering, columns=["sign", "version"])
+
+
+def _summed(rows: DataFrame, *by: str) -> DataFrame:
+    return rows.groupBy(*by).agg(
+        F.sum("deals").alias("deals"),
+        F.sum("valued_deals").alias("valued_deals"),
+        money_sum("total_value").alias("total_value"),
+    )
 
 
-def stream_live_funnel(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_live_funnel(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+    state_partitions: int | None = None,
+) -> DataFrame:
     """Replay the staged changes over the deals, and return the final funnel."""
-    replay = Replay(spark, data_dir, DEAL_CHANGES, output, few_batches=True)
-    funnel = LiveFunnel(*read_tables(spark, data_dir, DEALS, ACCOUNTS), replay.location)
-    funnel.consume(replay.stream())
+    deals, accounts = read_tables(spark, data_dir, DEALS, ACCOUNTS)
+    funnel = LiveFunnel(deals, accounts, stream_folder(spark, output))
+    funnel.consume(replay(spark, data_dir, DEAL_CHANGES, files_per_batch, state_partitions))
     return funnel.read()

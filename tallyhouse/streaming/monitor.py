@@ -13,9 +13,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.operators.frames import constant_rows
 from tallyhouse.schemas import BOOLEAN, DOUBLE, INSTANT, LONG, columns
-from tallyhouse.sources.batch_tables import BATCH_ID, COMPACT_AFTER, BatchTable
+from tallyhouse.sources.batch_tables import BATCH_ID, COMPACT_AFTER, BatchTable, before
 from tallyhouse.sources.topics import Topic
 from tallyhouse.streaming.ingest import ArchivedFeed
+from tallyhouse.streaming.runner import FILES_PER_BATCH
 
 log = logging.getLogger(__name__)
 
@@ -53,7 +54,7 @@ class LagMonitor:
         self._topic = topic
         self._tolerated_seconds = tolerated_seconds
         self._table = BatchTable(spark, f"{location}/batch_metrics", METRIC_COLUMNS)
-        last = self._table.read().orderBy(F.desc(BATCH_ID)).first()
+        last = self._table.newest(1).orderBy(F.desc(BATCH_ID)).first()
         self._last = last.asDict() if last else None
 
     def watch(self, query: StreamingQuery) -> None:
@@ -86,7 +87,7 @@ class LagMonitor:
         }
         if metrics["falling_behind"]:
             log.warning("the feed is %d messages behind after batch %d", behind, batch_id)
-        self._table.compact(lambda stored: stored.hint("rebalance"), batch_id, COMPACT_AFTER)
+        self._table.compact(lambda rows: rows.hint("rebalance"), before(batch_id), COMPACT_AFTER)
         self._table.write(constant_rows(self._spark, [metrics]), batch_id)
         self._last = {BATCH_ID: batch_id, **metrics}
 
@@ -98,9 +99,14 @@ class LagMonitor:
             self.record(json.loads(progress.json))
 
 
-def feed_lag_monitor(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def feed_lag_monitor(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+) -> DataFrame:
     """Stream the archived topic through the feed, and return each batch's rate and backlog."""
-    feed = ArchivedFeed(spark, data_dir, output)
+    feed = ArchivedFeed(spark, data_dir, output, files_per_batch)
     monitor = LagMonitor(spark, feed.topic, feed.location)
     monitor.watch(feed.start())
     return monitor.metrics()

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.plans.games.sinks import FolderSink
 from tallyhouse.plans.games.stored_feed import cross_check
 from tallyhouse.streaming.ingest import ArchivedFeed
+from tallyhouse.streaming.runner import FILES_PER_BATCH
 
 
 class PlannedStop(Exception):
@@ -30,13 +31,17 @@ class StoppingSink(FolderSink):
 
 
 def feed_restart(
-    spark: SparkSession, data_dir: str, output: str | None = None, stop_at: int = 1
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+    stop_at: int = 0,
 ) -> DataFrame:
     """Stop the feed half-way through a batch, restart it twice, and cross-check its two tables.
 
     The first restart completes the batch and the rest of the topic. The second finds nothing new.
     """
-    feed = ArchivedFeed(spark, data_dir, output)
+    feed = ArchivedFeed(spark, data_dir, output, files_per_batch)
     stopping = StoppingSink(spark, feed.location, stop_at)
     try:
         feed.start(stopping).awaitTermination()

@@ -2,22 +2,18 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable
-from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tallyhouse import files
 from tallyhouse.schemas import TableSpec
-from tallyhouse.session import narrower_shuffles
-from tallyhouse.sources.tables import read_table, table_path
-from tallyhouse.sources.versions import Version, Versions
+from tallyhouse.session import with_shuffle_width
+from tallyhouse.sources.tables import table_path
 from tallyhouse.workspace import scratch_folder
 
-REPLAY_BATCHES = 3
-_FILES_PER_CORE = 4
-_FILES_PER_COPIED_BATCH = 4
+FILES_PER_BATCH = 1000
 
 BatchWriter = Callable[[DataFrame, int], None]
 
@@ -45,63 +41,35 @@ def run_stream(
     location: str,
     follow: bool = False,
     output_mode: str = "append",
-    state_partitions: int | None = None,
 ) -> None:
-    """`start_stream` with its checkpoint below `location`, waiting until the stream ends.
-
-    Spark keeps one state store per shuffle partition and commits every one after every batch.
-    `state_partitions` limits their number, for a state that is small.
-    """
-    spark = rows.sparkSession
-    with narrower_shuffles(spark, state_partitions) if state_partitions else nullcontext():
-        query = start_stream(rows, write_batch, f"{location}/checkpoint", follow, output_mode)
+    """`start_stream` with its checkpoint below `location`, waiting until the stream ends."""
+    query = start_stream(rows, write_batch, f"{location}/checkpoint", follow, output_mode)
     try:
         query.awaitTermination()
     finally:
         query.stop()
 
 
-class Replay:
-    """An archived table as a file stream of several micro-batches.
-
-    An archive of enough files is streamed where it lies, at most a few files per core at a time,
-    or in `REPLAY_BATCHES` batches of any size if `few_batches` are wanted. A file stream cannot
-    split one file between batches, so any other archive is first copied, once, into smaller files
-    below `location`.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        data_dir: str,
-        table: TableSpec,
-        location: str | None = None,
-        few_batches: bool = False,
-    ):
-        self._spark = spark
-        self._schema = table.schema
-        self.location = location or scratch_folder(spark, "stream")
-        archive = read_table(spark, data_dir, table)
-        self.archive_files = len(archive.inputFiles())
-        even_share = self.archive_files // REPLAY_BATCHES
-        if even_share:
-            limit = _FILES_PER_CORE * spark.sparkContext.defaultParallelism
-            self.files_per_batch = even_share if few_batches else min(even_share, limit)
-            self.folder = table_path(data_dir, table)
-        else:
-            self.files_per_batch = _FILES_PER_COPIED_BATCH
-            self.folder = self._split(archive, REPLAY_BATCHES * _FILES_PER_COPIED_BATCH)
-
-    def stream(self) -> DataFrame:
-        reader = self._spark.readStream.schema(self._schema)
-        return reader.option("maxFilesPerTrigger", self.files_per_batch).parquet(self.folder)
-
-    def _split(self, archive: DataFrame, file_count: int) -> str:
-        copies = Versions(self._spark, f"{self.location}/replay")
-        copy = copies.current()
-        if copy is None:
-            copy = Version(copies.new_folder(), {})
-            rows_per_file = math.ceil(archive.count() / file_count)
-            archive.write.option("maxRecordsPerFile", rows_per_file).parquet(copy.folder, "append")
-            copies.publish(copy)
-        return copy.folder
+def archive_path(spark: SparkSession, data_dir: str, table: TableSpec) -> str:
+    """The path by which a file stream reads a table; it takes a single file only as a pattern."""
+    path = table_path(data_dir, table)
+    folder, _, name = path.rpartition("/")
+    return f"{folder}/{{{name}}}" if files.is_file(spark, path) else path
+
+
+def replay(
+    spark: SparkSession,
+    data_dir: str,
+    table: TableSpec,
+    files_per_batch: int,
+    state_partitions: int | None = None,
+) -> DataFrame:
+    """An archived table as a stream of micro-batches of `files_per_batch` files, read in place."""
+    session = with_shuffle_width(spark, state_partitions) if state_partitions else spark
+    reader = session.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(archive_path(spark, data_dir, table))
+
+
+def stream_folder(spark: SparkSession, output: str | None) -> str:
+    """Where a replay keeps its tables and its checkpoint."""
+    return output or scratch_folder(spark, "stream")

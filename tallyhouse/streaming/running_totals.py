@@ -16,18 +16,17 @@ from tallyhouse.operators import moments
 from tallyhouse.plans.games.messages import MEASURED_FIELDS, accepted, category_measures
 from tallyhouse.schemas import ARRAY_VALUES, GAME_MESSAGES
 from tallyhouse.sources.batch_tables import KeyedTable
-from tallyhouse.streaming.runner import Replay, run_stream
+from tallyhouse.streaming.runner import FILES_PER_BATCH, replay, run_stream, stream_folder
 
 WINDOW_LENGTH = "1 hour"
 WINDOW_STEP = "15 minutes"
-_STATE_PARTITIONS = 4
 
 
 def _keep_current(
     aggregate: DataFrame, keys: Sequence[str], location: str, follow: bool
 ) -> KeyedTable:
     table = KeyedTable(aggregate.sparkSession, location, aggregate.schema, keys)
-    run_stream(aggregate, table.upsert, location, follow, "update", _STATE_PARTITIONS)
+    run_stream(aggregate, table.upsert, location, follow, "update")
     return table
 
 
@@ -59,22 +58,36 @@ def keep_daily_statistics(values: DataFrame, location: str, follow: bool = False
 
 
 def stream_category_totals(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Replay the archived topic into cumulative category totals."""
-    replay = Replay(spark, data_dir, GAME_MESSAGES, output)
-    return keep_category_totals(replay.stream(), replay.location).read()
+    rows = replay(spark, data_dir, GAME_MESSAGES, files_per_batch, state_partitions)
+    return keep_category_totals(rows, stream_folder(spark, output)).read()
 
 
-def stream_tier_windows(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_tier_windows(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+    state_partitions: int | None = None,
+) -> DataFrame:
     """Replay the archived topic into one-hour windows that start every quarter of an hour."""
-    replay = Replay(spark, data_dir, GAME_MESSAGES, output)
-    return keep_tier_windows(replay.stream(), replay.location).read()
+    rows = replay(spark, data_dir, GAME_MESSAGES, files_per_batch, state_partitions)
+    return keep_tier_windows(rows, stream_folder(spark, output)).read()
 
 
 def stream_array_moments(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Replay the array values into statistics per daily load."""
-    replay = Replay(spark, data_dir, ARRAY_VALUES, output)
-    return keep_daily_statistics(replay.stream(), replay.location).read()
+    rows = replay(spark, data_dir, ARRAY_VALUES, files_per_batch, state_partitions)
+    return keep_daily_statistics(rows, stream_folder(spark, output)).read()

@@ -8,13 +8,13 @@ session never ends inside one, and the sessions follow from at most 48 rows per
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.plans.games.messages import decode
 from tallyhouse.schemas import CLOCK_TIME, GAME_MESSAGES, LONG, TEXT, columns
-from tallyhouse.sources.batch_tables import BATCH_ID, COMPACT_AFTER, BatchTable
-from tallyhouse.streaming.runner import Replay, run_stream
+from tallyhouse.sources.batch_tables import BATCH_ID, COMPACT_AFTER, BatchTable, before
+from tallyhouse.streaming.runner import FILES_PER_BATCH, replay, run_stream, stream_folder
 
 SESSION_GAP = "30 minutes"
 SLOT_COLUMNS = columns(
@@ -22,11 +22,12 @@ SLOT_COLUMNS = columns(
 )
 
 
-def _merged(spells: DataFrame, *by: str) -> DataFrame:
-    return spells.groupBy("casino", *by).agg(
+def _merged(spells: DataFrame, by: str, *more: Column) -> DataFrame:
+    return spells.groupBy("casino", by).agg(
         F.min("first_sent").alias("first_sent"),
         F.max("last_sent").alias("last_sent"),
         F.sum("messages").alias("messages"),
+        *more,
     )
 
 
@@ -66,17 +67,19 @@ class CasinoSessions:
 
     def _write_slots(self, spells: DataFrame, batch_id: int) -> None:
         def condensed(slots: DataFrame) -> DataFrame:
-            return _merged(slots, "slot").withColumn(BATCH_ID, F.lit(batch_id - 1).cast("long"))
+            return _merged(slots, "slot", F.max(BATCH_ID).alias(BATCH_ID))
 
-        self._slots.compact(condensed, before=batch_id, at_least=self._compact_after)
+        self._slots.compact(condensed, before(batch_id), at_least=self._compact_after)
         self._slots.write(_merged(spells, "slot"), batch_id)
 
 
 def stream_casino_sessions(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Replay the archived topic, and return each casino's sessions."""
-    replay = Replay(spark, data_dir, GAME_MESSAGES, output)
-    activity = CasinoSessions(spark, replay.location)
-    activity.consume(replay.stream())
+    activity = CasinoSessions(spark, stream_folder(spark, output))
+    activity.consume(replay(spark, data_dir, GAME_MESSAGES, files_per_batch))
     return activity.sessions()

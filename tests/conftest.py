@@ -5,12 +5,15 @@ from collections.abc import Callable, Iterator
 from contextlib import ExitStack
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
 
+from tallyhouse.schemas import GAME_MESSAGES
 from tallyhouse.session import build_session
+from tallyhouse.sources.tables import table_path
 from tests.awkward_tables import write_awkward_tables
-from tests.building import changed_settings
+from tests.building import changed_settings, write_file
 
 
 @pytest.fixture(scope="session")
@@ -20,6 +23,7 @@ def spark(tmp_path_factory) -> SparkSession:
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.driver.memory": "4g",
+        "spark.executorEnv.PYTHONPATH": str(Path(__file__).resolve().parents[1]),
         # The tests run many tiny jobs, for which the optimising compiler costs more than it saves.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
@@ -43,6 +47,8 @@ def nothing_is_small(configure) -> None:
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR doesn't name the folder of the sample tables")
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
@@ -58,6 +64,21 @@ def data_dir(request) -> str:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture
+def in_three_files(tmp_path_factory) -> Callable[[str], str]:
+    """Copy a data folder's messages to a new one as three files, which can be three batches."""
+
+    def split(data_dir: str) -> str:
+        messages = pq.read_table(table_path(data_dir, GAME_MESSAGES)).to_pylist()
+        folder = str(tmp_path_factory.mktemp("archive"))
+        for part in range(3):
+            path = f"{table_path(folder, GAME_MESSAGES)}/{part}.parquet"
+            write_file(path, GAME_MESSAGES, messages[part::3])
+        return folder
+
+    return split
+
+
 @pytest.fixture
 def folder(tmp_path) -> str:
     return str(tmp_path)

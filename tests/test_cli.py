@@ -29,14 +29,17 @@ def test_the_feed_from_csv_to_reports(run, tmp_path):
     csv, topic = ("--csv", tmp_path / "games.csv"), ("--topic", tmp_path / "topic")
     sink, checkpoint = ("--sink-folder", tmp_path / "sink"), ("--checkpoint", tmp_path / "state")
     assert run("feed", *csv, *topic, *sink, *checkpoint) == [["slots", "low", "1", "98.0", "5.0"]]
-    run("publish", *csv, *topic, "--single-line")
+    assert run("feed", *csv, *topic, *sink, *checkpoint) == [["slots", "low", "1", "98.0", "5.0"]]
+    run("publish", *csv, *topic)
     newest = run("ingest", *topic, *sink, *checkpoint, "--metrics", tmp_path / "metrics")
     assert [row[0] for row in newest] == ["1", "0"]
     assert run("compact", *sink) == [["slots", "2", "1"]]
     assert run("tiers", *sink) == [["low", "2", "2"]]
+    assert run("latest", *sink, "--rows", 1) == newest[:1]
+    assert run("feed", *csv, *topic, *sink, *checkpoint, "--republish")[0][2] == "3"
 
 
-def test_the_warehouse_from_csv_to_reports(run, tmp_path):
+def test_the_warehouse_from_csv_to_reports(run, tmp_path, caplog):
     records = {
         "accounts.csv": "Acme,retail,,,,,",
         "products.csv": "Gear,G,10",
@@ -47,12 +50,15 @@ def test_the_warehouse_from_csv_to_reports(run, tmp_path):
     (tmp_path / "import").mkdir()
     for name, record in records.items():
         (tmp_path / "import" / name).write_text(f"header\n{record}\n")
-    assert [row[3] for row in run("check-csv", "--csv", tmp_path / "import")] == ["bad_value"]
+    assert [row[4] for row in run("check-csv", "--csv", tmp_path / "import")] == ["bad_value"]
     assert run("crm", "--csv", tmp_path / "import", "--location", tmp_path) == [
         ["funnel", "Won", "", "1", "9.50"],
         ["office_series", "East", "G", "1", "NULL"],
         ["top_groups", "Acme", "", "1", "9.50"],
     ]
+    assert "1 refused for bad records" in caplog.text and "deals_2.csv" in caplog.text
+    export = ("--csv", tmp_path / "import" / "deals_1.csv", "--location", tmp_path / "warehouse")
+    assert run("export-report", *export)[0][1:] == ["Won", "1", "1", "9.50", "4", "NULL"]
 
 
 def test_loading_rekeying_and_querying(spark, run, awkward_dir, folder, capsys):
@@ -61,6 +67,8 @@ def test_loading_rekeying_and_querying(spark, run, awkward_dir, folder, capsys):
     run("load-warehouse", "--profile", "exports", *location, "--segments", 2)
     moved = run("rekey", *location, "--key", "sales_teams", "regional_office")
     assert sum(int(row[3]) for row in moved) == 4
+    assert [row[:3] for row in run("inspect", *location)][-1] == ["sales_teams", "1", "regional_office"]
+    assert len(run("columns", *location)) >= 21
     assert run("sql", *location, "SELECT count(*) FROM sales_teams") == [["4"]]
     main(["sql", *location, "explain SELECT * FROM deals"])
     assert capsys.readouterr().out.startswith("== Physical Plan ==\n")

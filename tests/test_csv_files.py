@@ -6,11 +6,13 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from tallyhouse.plans.crm import imports
+from tallyhouse.plans.crm.exports import export_report
 from tallyhouse.schemas import ACCOUNTS, DEALS, PRODUCTS
 from tallyhouse.sources.csv_files import read_csv_records, read_text_csv
 from tallyhouse.sources.external import declare_csv_table
 from tallyhouse.sources.warehouse import Warehouse
-from tests.comparing import assert_rows, tuples
+from tests.building import frame
+from tests.comparing import assert_rows, executed_plan, tuples
 
 TRICKY_TEXTS = ['a "b", c', "a\nb", "a\r\nb", "a\rb", " padded\t", "back\\", '\\"', "é😀#"]
 
@@ -22,8 +24,7 @@ def test_text_survives_and_records_keep_their_order(spark, tmp_path, line_end):
         with open(tmp_path / name, "w", newline="", encoding="utf-8") as file:
             csv.writer(file, lineterminator=line_end).writerows([["game", "rtp"], *part])
     rows = read_text_csv(spark, str(tmp_path), ["game", "rtp"])
-    # Spark reads the file's own line end as LF inside quotes too; all other text is unchanged.
-    assert_rows(rows, [(int(n), text.replace(line_end, "\n"), n) for text, n in records])
+    assert_rows(rows, [(int(number), text, number) for text, number in records])
 
 
 def test_empty_short_and_absent_fields_are_null(spark, tmp_path):
@@ -32,11 +33,23 @@ def test_empty_short_and_absent_fields_are_null(spark, tmp_path):
     assert_rows(rows, [(0, None, None, None), (1, None, "96", None)])
 
 
-def test_a_split_file_keeps_its_order(spark, tmp_path, configure):
+def test_one_file_with_quoted_line_breaks_is_read_by_many_tasks(spark, tmp_path, configure):
     configure("spark.sql.files.maxPartitionBytes", "300")
-    (tmp_path / "games.csv").write_text("game\n" + "".join(f"{n}\n" for n in range(500)))
-    rows = read_text_csv(spark, str(tmp_path), ["game"], multiline=False)
-    assert_rows(rows, [(n, str(n)) for n in range(500)])
+    (tmp_path / "games.csv").write_text("game\n" + "".join(f'"{n}\r\n\n"\n\n' for n in range(500)))
+    rows = read_text_csv(spark, str(tmp_path), ["game"])
+    assert_rows(rows, [(n, f"{n}\r\n\n") for n in range(500)])
+    assert spark.read.text(str(tmp_path), lineSep="\n").rdd.getNumPartitions() > 10
+    plan = executed_plan(read_csv_records(spark, str(tmp_path)))
+    assert "FileScan text" in plan and "SinglePartition" not in plan
+
+
+def test_a_quote_inside_free_text_is_kept_unless_it_would_join_lines(spark, tmp_path):
+    (tmp_path / "games.csv").write_text('game\nsay "hi"\n5" reels\nDice\n')
+    rows = read_text_csv(spark, str(tmp_path), ["game"])
+    assert_rows(rows, enumerate(['say "hi"', '5" reels', "Dice"]))
+    (tmp_path / "games.csv").write_text('game\n5" reels\nDice\n7" reels\n')
+    with pytest.raises(Exception, match=r"\(quoting\) in \S+games.csv, line 2 to 4"):
+        read_text_csv(spark, str(tmp_path), ["game"]).collect()
 
 
 @pytest.mark.parametrize("content", ["", "Reels,96\nDice,97\n"])
@@ -55,11 +68,41 @@ def test_an_external_table_is_typed_by_position_and_read_at_query_time(spark, tm
     assert_rows(spark.sql("SELECT * FROM external_deals_csv"), [expected])
 
 
-@pytest.mark.parametrize("record", ['Gear,G,"1,250.00"', 'Gear,G,""', "Gear,G", "Gear,G,1,2"])
-def test_a_bad_record_fails_the_external_table(spark, tmp_path, record):
-    (tmp_path / "products.csv").write_text(f"product,series,price\n{record}\n")
-    with pytest.raises(Exception, match="cannot hold|FAILED_READ_FILE"):
-        declare_csv_table(spark, str(tmp_path), PRODUCTS).collect()
+@pytest.mark.parametrize(
+    "record", ['Gear,G,"1,250.00"', 'Gear,G,""', "Gear,G", "Gear,G,1,2", 'Gear,G,"1', ""]
+)
+def test_a_bad_record_fails_any_query_on_the_external_table(spark, tmp_path, record):
+    (tmp_path / "products.csv").write_text(f'header\n"a\nb",G,1\n{record}\nBolt,G,2\n')
+    with pytest.raises(Exception, match="products.csv, line 4 to 4"):
+        declare_csv_table(spark, str(tmp_path), PRODUCTS).where("product = 'Bolt'").count()
+
+
+def test_far_apart_stray_quotes_refuse_a_file_without_a_huge_row(spark, tmp_path, configure):
+    configure("spark.sql.files.maxPartitionBytes", "1m")
+    between = f"{'x' * 200},G,1\n" * 15_000
+    (tmp_path / "products.csv").write_text(f'header\n5" gear,G,1\n{between}7" gear,G,1\nBolt,G,2\n')
+    lines = imports.read_import_folder(spark, str(tmp_path))
+    bad = imports.bad_records(lines).drop("file_name", "target_table")
+    assert_rows(bad, [(2, 15_003, "quoting", '5" gear,G,1')])
+    with pytest.raises(ValueError, match="1 refused .*products.csv"):
+        imports.load_csv_strictly(lines, Warehouse(spark, str(tmp_path / "source")))
+
+
+def test_exports_are_totalled_unless_they_hold_a_malformed_record(spark, tmp_path):
+    contents = {
+        "sound.csv": 'h\r\n1,,,Acme,Won,,,1.5\r\n1,,,"A\r\nB",Won,,,2\r\n,,,,,,,',
+        "header_only.csv": "h\n",
+        "broken.csv": 'h\n1,,,"A\nB",Won,,,\n2,,,,Lost,soon,,\n3\n',
+    }
+    for name, content in contents.items():
+        (tmp_path / name).write_bytes(content.encode())
+    report = export_report(str(tmp_path), frame(spark, ACCOUNTS, [{"account": "Acme"}]))
+    expected = [
+        ("Won", 2, 1, Decimal("3.50"), 8, None),
+        (None, 1, 0, None, 0, None),
+        (None, None, None, None, None, 4),
+    ]
+    assert_rows(report.drop("file_name"), expected)
 
 
 def test_records_are_put_together_across_file_splits(spark, tmp_path, configure):
@@ -69,7 +112,7 @@ def test_records_are_put_together_across_file_splits(spark, tmp_path, configure)
     (tmp_path / "whole.csv").write_bytes("\r\n".join(records).encode())
     (tmp_path / "open.csv").write_text('fine\n"never closed\nrest\n')
     found = {}
-    for name, _, text in sorted(tuples(read_csv_records(spark, str(tmp_path)))):
+    for name, _, _, text in sorted(tuples(read_csv_records(spark, str(tmp_path)))):
         found.setdefault(name.rpartition("/")[2], []).append(text)
     assert found == {"whole.csv": records, "open.csv": ["fine", '"never closed', "rest"]}
 

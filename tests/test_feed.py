@@ -1,21 +1,37 @@
 """The game feed from the topic to its two tables."""
 
 import logging
-from datetime import datetime
+from datetime import datetime, timezone
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tallyhouse.equivalent_sql import sql_for
-from tallyhouse.plans.games.messages import POSITION, details, rejected
+from tallyhouse.plans.games import redrive
+from tallyhouse.plans.games.messages import (
+    POSITION,
+    QUARANTINE_TABLE,
+    decode,
+    details,
+    feed_quarantine,
+    rejected,
+)
+from tallyhouse.plans.games.previews import detail_ids
 from tallyhouse.plans.games.publishing import describe_published, publish_csv
 from tallyhouse.plans.games.sinks import DatabaseSink, FolderSink
-from tallyhouse.plans.games.stored_feed import backfill, cross_check
+from tallyhouse.plans.games.stored_feed import (
+    backfill,
+    compact_details,
+    cross_check,
+    feed_latest_batches,
+    feed_tier_report,
+)
 from tallyhouse.schemas import GAME_MESSAGES
 from tallyhouse.sources.database import embedded_database
 from tallyhouse.sources.tables import read_table
 from tallyhouse.sources.topics import FolderTopic, KafkaTopic, open_topic
+from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming import ingest
 from tallyhouse.streaming.monitor import LagMonitor, feed_lag_monitor
 from tallyhouse.streaming.recovery import StoppingSink
@@ -25,25 +41,31 @@ from tests.comparing import assert_matches_sql, assert_rows, duckdb_rows, tuples
 FIRST_HOUR = int((START - datetime(1970, 1, 1)).total_seconds()) // 3600
 
 
-def test_the_feed_stores_details_and_aggregates(spark, data_dir, folder):
-    stored = ingest.feed_ingest(spark, data_dir, folder)
+def stored_rows(sink):
+    return [sorted(map(repr, tuples(table))) for table in (sink.details(), sink.aggregates())]
+
+
+def test_the_feed_stores_details_and_aggregates(spark, data_dir, folder, in_three_files):
+    archive = in_three_files(data_dir)
+    stored = ingest.feed_ingest(spark, archive, folder, files_per_batch=1)
     assert_matches_sql(stored.drop("id", "processed_at"), data_dir, "detail_rows")
     assert stored.dropna(subset="processed_at").select("id").distinct().count() == stored.count()
 
     expected = duckdb_rows(data_dir, sql_for("category_averages")).drop_columns("avg_max_win")
-    rolled_up = ingest.feed_batch_aggregates(spark, data_dir, folder)
+    rolled_up = ingest.feed_batch_aggregates(spark, archive, folder)
     assert_rows(rolled_up.drop("batches"), tuples(expected))
     assert rolled_up.agg(F.max("batches")).first()[0] == 3
 
-    keys = [row[:2] for row in tuples(ingest.feed_batches(spark, data_dir, folder))]
-    newest = [row[:2] for row in tuples(ingest.feed_newest_rows(spark, data_dir, folder))]
+    keys = [row[:2] for row in tuples(ingest.feed_batches(spark, archive, folder))]
+    newest = [row[:2] for row in tuples(ingest.feed_newest_rows(spark, archive, folder))]
     assert len(set(keys)) == len(keys)
     assert newest == sorted(keys, key=lambda key: (-key[0], key[1]))[:10]
 
 
-def test_compaction_changes_no_value_and_adds_no_file(spark, data_dir, folder):
-    before = tuples(ingest.feed_ingest(spark, data_dir, folder))
-    report = ingest.feed_sink_compaction(spark, data_dir, folder)
+def test_compaction_changes_no_value_and_adds_no_file(spark, data_dir, folder, in_three_files):
+    archive = in_three_files(data_dir)
+    before = tuples(ingest.feed_ingest(spark, archive, folder, files_per_batch=1))
+    report = ingest.feed_sink_compaction(spark, archive, folder)
     totals = report.drop("files_before", "files_after")
     assert_matches_sql(totals, data_dir, "category_control_totals")
     assert report.where("files_after BETWEEN 1 AND files_before").count() == report.count()
@@ -58,16 +80,71 @@ def test_every_message_is_either_stored_or_rejected(spark, awkward_dir):
     assert rejected(messages).drop("reason").exceptAll(messages).count() == 0
 
 
-def test_the_drill_really_stops_between_the_two_writes(spark, awkward_dir, folder):
-    feed = ingest.ArchivedFeed(spark, awkward_dir, folder)
+def test_the_drill_really_stops_between_the_two_writes(spark, awkward_dir, folder, in_three_files):
+    feed = ingest.ArchivedFeed(spark, in_three_files(awkward_dir), folder, files_per_batch=1)
     with pytest.raises(StreamingQueryException):
         feed.start(StoppingSink(spark, folder, stop_at=1)).awaitTermination()
     assert feed.sink.detail_table.loose_batches() == [0, 1]
     assert feed.sink.aggregate_table.loose_batches() == [0]
+    finished = stored_rows(feed.run())
+    assert stored_rows(feed.run()) == finished
+
+
+def test_reports_and_backfills_leave_a_stream_s_tables_alone(spark, awkward_dir, folder):
+    sink = ingest.ArchivedFeed(spark, awkward_dir, folder, files_per_batch=1).run()
+    before = stored_rows(sink)
+    assert {row.batch_id for row in feed_latest_batches(spark, awkward_dir, folder).collect()} == {0}
+    assert_matches_sql(feed_tier_report(spark, awkward_dir, folder), awkward_dir, "feed_tier_report")
+    with pytest.raises(ValueError, match="a stream has written"):
+        backfill(read_table(spark, awkward_dir, GAME_MESSAGES), sink)
+    assert stored_rows(sink) == before
+
+
+def test_detail_rows_get_stable_ids_and_the_time_of_the_run(spark, data_dir):
+    started = datetime.now(timezone.utc)
+    stamped = detail_ids(spark, data_dir).toArrow()
+    assert_matches_sql(stamped.drop_columns("processed_at"), data_dir, "message_ids")
+    (moment,) = set(stamped["processed_at"].to_pylist())
+    assert started <= moment <= datetime.now(timezone.utc)
+
+
+def test_bare_numbers_are_decoded_as_they_are_written(spark):
+    numbers = ["96.50", "12500000.5", "2e3", "0.0005", "-0", "1.10"]
+    values = [rf'{{"game": "a\": 1.0", "rtp" : {n}, "release_year":{n}}}' for n in [*numbers, "01"]]
+    sent = frame(spark, GAME_MESSAGES, [message(0, value.encode()) for value in values])
+    expected = [('a": 1.0', number, number) for number in numbers] + [(None, None, None)]
+    assert_rows(decode(sent).select("game", "rtp", "release_year"), expected)
+
+
+@pytest.mark.parametrize("stop_before", ["aggregates", "quarantine"])
+def test_a_redrive_delivers_each_mended_message_once(spark, tmp_path, monkeypatch, stop_before):
+    # The broken messages are made up for the test.
+    values = [
+        payload(),
+        payload(rtp="96,5"),
+        b" [" + payload(rtp="97%") + b"] ",
+        payload(rtp="1", RTP="98"),
+        payload(rtp="95%"),
+        b"[" + payload() + b"," + payload() + b"]",
+        payload()[:-1],
+    ]
+    write_file(tmp_path / "game_messages.parquet", GAME_MESSAGES, map(message, range(7), values))
+    data_dir, folder = str(tmp_path), str(tmp_path / "feed")
+    feed_quarantine(spark, data_dir, folder)
+    with monkeypatch.context() as patch, pytest.raises(TypeError):
+        step = (redrive, "with_write_time") if stop_before == "aggregates" else (Warehouse, "replace")
+        patch.setattr(*step, None)
+        redrive.feed_redrive(spark, data_dir, folder)
+    redrive.feed_redrive(spark, data_dir, folder)
+    recovered = redrive.feed_redrive(spark, data_dir, folder).select("kafka_offset", "reason", "rtp")
+    assert_rows(recovered, [(1, "no_rtp", 96.5), (2, "not_an_object", 97.0), (3, "low_rtp", 98.0)])
+    assert_rows(cross_check(FolderSink(spark, folder)), [("slots", 4, 4, 4, 4)])
+    held = Warehouse(spark, folder).scan(QUARANTINE_TABLE)
+    assert_rows(held.select("message_value"), zip(values[4:]))
 
 
 def test_a_database_sink_survives_a_stop_between_writes(spark, awkward_dir, folder, monkeypatch):
-    feed = ingest.ArchivedFeed(spark, awkward_dir, folder)
+    feed = ingest.ArchivedFeed(spark, awkward_dir, folder, files_per_batch=1)
     sink = DatabaseSink(spark, embedded_database(spark))
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         patch.setattr(sink, "write_aggregates", None)
@@ -97,13 +174,13 @@ def test_a_running_feed_aggregates_per_batch_and_skips_empty_ones(spark, tmp_pat
     assert_rows(sink.aggregates().drop("created_at"), expected)
 
 
-def test_an_archive_of_many_files_is_streamed_in_place(spark, tmp_path):
+def test_an_archive_is_streamed_in_place_in_batches_of_the_chosen_size(spark, tmp_path):
     for offset in range(4):
         path = tmp_path / "game_messages.parquet" / f"{offset}.parquet"
         write_file(path, GAME_MESSAGES, [message(offset, payload())])
-    feed = ingest.ArchivedFeed(spark, str(tmp_path))
+    feed = ingest.ArchivedFeed(spark, str(tmp_path), None, files_per_batch=3)
     assert feed.topic.path == str(tmp_path / "game_messages.parquet")
-    assert feed.run().details().count() == 4
+    assert_rows(feed.run().aggregates().select("batch_id", "event_count"), [(0, 3), (1, 1)])
 
 
 def test_a_missing_setting_is_an_error(spark, folder):
@@ -117,13 +194,16 @@ def test_a_backfill_writes_the_details_of_the_stream(spark, awkward_dir, folder)
     assert_matches_sql(sink.details().drop("id", "processed_at"), awkward_dir, "detail_rows")
 
 
-def test_a_backfill_replaces_only_its_hours(spark, folder):
+@pytest.mark.parametrize("compacted", [False, True])
+def test_a_backfill_replaces_only_its_hours(spark, folder, compacted):
     def archive(rtps):
         sent = [message(hour, payload(rtp=rtp), minute=60 * hour) for hour, rtp in enumerate(rtps)]
         return frame(spark, GAME_MESSAGES, sent)
 
     sink = FolderSink(spark, folder)
     backfill(archive(["96", "96", "96", "96"]), sink)
+    if compacted:
+        compact_details(sink)
     backfill(archive(["99", "99", "10", "99"]), sink, range(FIRST_HOUR + 1, FIRST_HOUR + 3))
     expected = [(0, 96.0), (1, 99.0), (3, 96.0)]
     assert_rows(sink.details().select("kafka_offset", "rtp"), expected)
@@ -159,8 +239,9 @@ def test_kafka_is_read_from_the_start_and_written_with_full_acknowledgement(spar
         open_topic("kafka://one.example.com:9092")
 
 
-def test_the_monitor_follows_the_backlog_down_to_nothing(spark, awkward_dir):
-    batches = feed_lag_monitor(spark, awkward_dir).orderBy("batch_id").collect()
+def test_the_monitor_follows_the_backlog_down_to_nothing(spark, awkward_dir, in_three_files):
+    metrics = feed_lag_monitor(spark, in_three_files(awkward_dir), files_per_batch=1)
+    batches = metrics.orderBy("batch_id").collect()
     left = read_table(spark, awkward_dir, GAME_MESSAGES).count()
     assert [batch.batch_id for batch in batches] == [0, 1, 2]
     for batch in batches:

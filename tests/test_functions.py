@@ -35,6 +35,13 @@ def test_lenient_double(check):
     check(numbers.lenient_double, "t string", {**readable, **special, **dict.fromkeys(unreadable)})
 
 
+def test_any_double(check):
+    readable = {"9.65e1": 96.5, "96.5f": 96.5, "\x01 1D ": 1.0, "0x1p3": 8.0, "-0x.8P1d": -1.0}
+    special = {"nan": math.nan, "-NaN": math.nan, "-INF": -math.inf, "+infinity": math.inf}
+    unreadable = ["96,5", "96.5%", "0x10", "-nan", "\xa096", "f", "", None]
+    check(numbers.any_double, "t string", {**readable, **special, **dict.fromkeys(unreadable)})
+
+
 def test_finite_double(check):
     check(numbers.finite_double, "t string", {"-1": -1.0, "NaN": None, "-Infinity": None})
 

@@ -4,12 +4,20 @@ import re
 
 import pytest
 
+from tallyhouse.plans.arrays.spread import approx_array_histogram
 from tallyhouse.plans.arrays.statistics import single_scan_statistics
 from tallyhouse.plans.crm import reports
-from tallyhouse.plans.crm.layouts import colocated_join
-from tallyhouse.plans.games.catalog import catalog_risk_tiers, top_games_per_category
+from tallyhouse.plans.crm.key_choice import approx_hot_keys
+from tallyhouse.plans.crm.layouts import colocated_join, totals_per_account
+from tallyhouse.plans.crm.table_statistics import approx_column_distincts
+from tallyhouse.plans.games.catalog import (
+    casino_rtp_comparison,
+    catalog_risk_tiers,
+    top_games_per_category,
+)
 from tallyhouse.plans.games.previews import detail_rows
-from tests.comparing import assert_matches_sql, executed_plan
+from tallyhouse.sources.warehouse import Warehouse
+from tests.comparing import executed_plan
 
 
 def test_the_top_groups_prune_filter_broadcast_and_avoid_a_full_sort(spark, sample_dir, configure):
@@ -34,12 +42,27 @@ def test_tables_on_their_join_key_join_without_moving_rows(spark, sample_dir):
     assert "SortMergeJoin" in plan and "Exchange" not in plan
 
 
-def test_a_segment_too_large_for_one_task_is_totalled_by_many(spark, sample_dir, monkeypatch):
-    monkeypatch.setattr("tallyhouse.sources.warehouse.SMALL_SEGMENT_BYTES", 0)
-    monkeypatch.setattr("pyspark.SparkContext.defaultParallelism", 1000)
-    summary = colocated_join(spark, sample_dir)
-    assert "Bucketed: true" not in executed_plan(summary)
-    assert_matches_sql(summary, sample_dir, "colocated_join")
+def test_a_hot_account_is_totalled_by_several_tasks(spark, folder):
+    warehouse = Warehouse(spark, folder, segments=2)
+    deal = ["if(id % 3 = 0, 'Hot', string(id)) AS account", "'Won' AS deal_stage", "1.0 AS close_value"]
+    warehouse.replace("deals", spark.range(600, numPartitions=6).selectExpr(*deal), "account")
+    deals = warehouse.scan("deals")
+    assert deals.where("account = 'Hot'").selectExpr("spark_partition_id()").distinct().count() > 2
+    plan = executed_plan(totals_per_account(deals))
+    assert re.search(r"Exchange.*partial_count", plan, re.DOTALL) and "Bucketed: true" not in plan
+
+
+@pytest.mark.parametrize("job", [approx_array_histogram, approx_column_distincts, approx_hot_keys])
+def test_sketches_scan_at_full_width_and_merge_in_two_levels(spark, sample_dir, job):
+    plan = executed_plan(job(spark, sample_dir))
+    assert "Coalesce" not in plan and "hashpartitioning(_lane" in plan
+
+
+def test_casinos_meet_by_game_and_tiles_without_rereading_the_catalogue(spark, sample_dir):
+    comparison = casino_rtp_comparison(spark, sample_dir)
+    plan = executed_plan(comparison)
+    assert "Window" not in plan and re.search(r"SortMergeJoin \[item#\d+, tile_a#\w+, tile_b", plan)
+    assert not any("game_catalog" in path for path in comparison.inputFiles())
 
 
 def test_statistics_take_one_scan_of_one_column(spark, sample_dir):

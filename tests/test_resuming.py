@@ -2,6 +2,7 @@
 
 from datetime import date, timedelta
 from decimal import Decimal
+from itertools import chain, repeat
 from pathlib import Path
 
 import pytest
@@ -49,10 +50,12 @@ def test_category_totals_are_means_of_messages_not_of_batches(deliver):
     assert_rows(table.read(), [("slots", 3, 97.0, 8.0, 1), ("", 1, 96.5, None, 0)])
 
 
-def test_a_small_state_gets_few_stores_in_a_wide_session(spark, deliver, configure, tmp_path):
+def test_the_caller_chooses_the_state_stores_without_changing_the_session(
+    spark, awkward_dir, configure, tmp_path
+):
     configure("spark.sql.shuffle.partitions", "500")
-    deliver(GAME_MESSAGES, [[message(0, payload())]], running_totals.keep_category_totals)
-    assert len(list(tmp_path.glob("job/*/checkpoint/state/0/[0-9]*"))) == 4
+    running_totals.stream_category_totals(spark, awkward_dir, str(tmp_path), state_partitions=3)
+    assert len(list(tmp_path.glob("*/checkpoint/state/0/[0-9]*"))) == 3
     assert spark.conf.get("spark.sql.shuffle.partitions") == "500"
 
 
@@ -87,7 +90,7 @@ def test_a_late_or_rejected_message_never_overwrites_a_listing(deliver):
     assert_rows(table.read().select("game", "rtp"), [("Reels", 97.0), ("Dice", 99.0)])
 
 
-def test_repeats_are_recognised_after_a_restart(deliver):
+def test_repeats_are_recognised_after_a_restart_and_add_no_state(spark, deliver, tmp_path):
     respaced = payload() + b" "
     deliveries = [
         [message(offset, payload()) for offset in range(40)],
@@ -96,6 +99,9 @@ def test_repeats_are_recognised_after_a_restart(deliver):
     table = deliver(GAME_MESSAGES, deliveries, listings.keep_distinct_payloads)
     expected = [(0, payload().decode()), (1, respaced.decode())]
     assert_rows(table.read().select("batch_id", "payload"), expected)
+    checkpoint = tmp_path / "job" / "distinct_payloads" / "checkpoint"
+    assert [path.name for path in (checkpoint / "state").iterdir()] == ["0"]
+    assert spark.read.format("statestore").load(str(checkpoint)).count() == 2
 
 
 def test_each_distinct_payload_comes_from_a_message_that_carried_it(spark, data_dir):
@@ -125,8 +131,11 @@ def test_the_live_funnel_moves_each_deal_out_of_its_old_stage(spark, deliver):
     deals = frame(spark, DEALS, [deal("A", "Engaging"), deal("B", "Lost", 0), deal("C", "Lost")])
     accounts = frame(spark, ACCOUNTS, [{"account": "Acme"}])
 
+    # Only the first start may read the deals.
+    sources = chain([deals], repeat(deals.where("raise_error('read again') IS NULL")))
+
     def job(stream, location):
-        funnel = LiveFunnel(deals, accounts, location)
+        funnel = LiveFunnel(next(sources), accounts, location)
         funnel.consume(stream)
         return funnel.read()
 

@@ -1,10 +1,12 @@
+import json
 from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pytest
 
 from tallyhouse import files
 from tallyhouse.schemas import INT, TEXT, columns
-from tallyhouse.sources.batch_tables import BatchTable, KeyedTable
+from tallyhouse.sources.batch_tables import BatchTable, KeyedTable, before
 from tallyhouse.workspace import pin, shared_folder
 from tests.building import frame
 from tests.comparing import assert_rows
@@ -57,7 +59,7 @@ def test_a_replayed_batch_replaces_itself_and_an_empty_one_leaves_a_gap(spark, f
 def test_a_write_that_did_not_complete_is_not_read(spark, tmp_path, rows):
     BatchTable(spark, str(tmp_path), SCHEMA).write(rows(("first try", 1)), 0)
     BatchTable(spark, str(tmp_path), SCHEMA).write(rows(("cut short", 1)), 0)
-    max(tmp_path.glob("batches/*/_SUCCESS")).unlink()
+    max(tmp_path.glob("_published/[0-9]*.json")).unlink()
     table = BatchTable(spark, str(tmp_path), SCHEMA)
     earlier_reader = table.read()
     table.write(rows(("replayed", 1)), 0)
@@ -82,9 +84,41 @@ def test_compaction_keeps_the_old_files_until_it_is_complete(spark, folder, rows
     table.write(rows(("b", 1)), 1)
     table.write(rows(("c", 1)), 2)
     assert_rows(table.read(), [(0, "a", 1), (1, "b", 1), (2, "c", 1)])
-    assert len(table.read().inputFiles()) == len(table.folders_in_use()) == 2
-    with pytest.raises(ValueError, match="compacted"):
-        table.rewrite(table.read(), range(1, 5))
+    assert len(table.read().inputFiles()) == len(table.folders_in_use()) == 3
+    table.rewrite(rows(("d", 1)).selectExpr("4L AS batch_id", "*"), range(1, 5))
+    assert_rows(table.read(), [(0, "a", 1), (4, "d", 1)])
+
+
+def test_a_stream_goes_on_writing_during_a_compaction(spark, folder, rows):
+    stream, upkeep = BatchTable(spark, folder, SCHEMA), BatchTable(spark, folder, SCHEMA)
+    stream.write(rows(("a", 1)), 0)
+
+    def arrange(stored):
+        stream.write(rows(("b", 1)), 1)
+        return stored
+
+    upkeep.compact(arrange)
+    stream.write(rows(("c", 1)), 2)
+    assert_rows(upkeep.read(), [(0, "a", 1), (1, "b", 1), (2, "c", 1)])
+    assert upkeep.loose_batches() == [1, 2]
+
+
+def test_an_old_stream_restarts_and_shows_its_newest_rows_without_listing(
+    spark, tmp_path, rows, monkeypatch
+):
+    BatchTable(spark, str(tmp_path), SCHEMA).write(rows(("a", 1)), 0)
+    marker = json.loads(min(tmp_path.glob("_published/[0-9]*.json")).read_text())
+    for batches in range(2, 3001):
+        marker["facts"]["parts"][0]["stop"] = batches
+        (tmp_path / "_published" / f"{batches:012d}.json").write_text(json.dumps(marker))
+        (tmp_path / marker["folder"] / f"batch={batches - 1}").mkdir()
+    monkeypatch.setattr(files, "child_names", None)
+    monkeypatch.setattr(files, "exists", Mock(wraps=files.exists))
+    restarted = BatchTable(spark, str(tmp_path), SCHEMA)
+    restarted.write(rows(("b", 1)), 3000)
+    assert_rows(restarted.newest(10), [(3000, "b", 1)])
+    # Twice 12 lookups find the last of 3,000 markers, and twice 10 the newest batches.
+    assert files.exists.call_count < 2 * 12 + 2 * 10 + 10
 
 
 def test_a_keyed_table_keeps_the_greatest_version_through_compactions(spark, folder, rows):
@@ -93,5 +127,5 @@ def test_a_keyed_table_keeps_the_greatest_version_through_compactions(spark, fol
     for batch_id, batch in [*enumerate(batches), (4, batches[4])]:
         table.upsert(rows(*batch), batch_id)
     assert_rows(table.read(), [("a", 5), ("b", 2), ("c", 2)])
-    assert_rows(table.read(before=4), [("a", 5), ("b", 2), ("c", 1)])
+    assert_rows(table.read(before(4)), [("a", 5), ("b", 2), ("c", 1)])
     assert table.offered().count() == 5

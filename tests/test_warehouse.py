@@ -9,16 +9,18 @@ from tallyhouse.functions.segments import segment_of
 from tallyhouse.operators.constraints import ConstraintError
 from tallyhouse.plans.crm import changes
 from tallyhouse.plans.crm.extracts import deals_sorted_export
-from tallyhouse.plans.crm.loading import crm_end_to_end
+from tallyhouse.plans.crm.layouts import warehouse_restore_layout
+from tallyhouse.plans.crm.loading import copy_tables, crm_end_to_end, stored_reports
 from tallyhouse.plans.crm.reports import top_groups
-from tallyhouse.plans.crm.upkeep import with_segments
-from tallyhouse.schemas import ACCOUNTS, DEAL_CHANGES, DEALS
+from tallyhouse.plans.crm.upkeep import inspect_warehouse, warehouse_inspect, with_segments
+from tallyhouse.schemas import ACCOUNTS, CRM_TABLES, DEAL_CHANGES, DEALS, SALES_TEAMS
 from tallyhouse.sources.tables import read_tables
 from tallyhouse.sources.warehouse import Warehouse
 from tests.building import change, deal, frame
 from tests.comparing import assert_matches_sql, assert_rows, tuples
 
 ROWS = [(f"id {number}", None if number % 3 == 0 else number % 7) for number in range(60)]
+STATISTICS = [("id", 60, 0, "id 0", "id 9"), ("kind", 60, 20, "0", "6")]
 
 
 @pytest.fixture
@@ -42,7 +44,62 @@ def test_rekeying_keeps_every_row_and_the_number_of_segments(spark, folder, rows
     assert_laid_out(warehouse, "things", "kind", segments)
     assert_rows(warehouse.table("things"), ROWS)
     assert len(warehouse.superseded_folders("things")) == 1
-    assert_rows(warehouse.statistics("things"), [("id", 0, None, None), ("kind", 20, "0", "6")])
+    assert_rows(warehouse.statistics("things"), STATISTICS)
+
+
+def test_statistics_follow_every_write_and_need_no_catalog(spark, folder, rows):
+    warehouse = Warehouse(spark, folder)
+    warehouse.replace("things", rows.limit(0), "id")
+    assert_rows(warehouse.statistics("things"), [(name, 0, 0, None, None) for name in rows.columns])
+    warehouse.insert("things", rows)
+    warehouse.insert("things", frame(spark, "id string, kind int", [("id 5", 10), ("", None)]))
+    expected = [("id", 62, 0, "", "id 9"), ("kind", 62, 21, "0", "10")]
+    assert spark.catalog.listTables(warehouse.database, "things") == []
+    statistics = Warehouse(spark.newSession(), folder).statistics("things")
+    assert_rows(statistics, expected)
+    assert statistics.inputFiles() == [] and warehouse.superseded_folders("things") == []
+    warehouse.analyze("things")
+    assert_rows(warehouse.statistics("things"), expected)
+
+
+def test_stored_statistics_keep_a_well_compressed_table_from_being_broadcast(spark, folder, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "50000")
+    warehouse = Warehouse(spark, folder, segments=1)
+    crm = {table.name: frame(spark, table, []) for table in CRM_TABLES}
+    crm["deals"] = frame(spark, DEALS, [deal("A")])
+
+    def broadcast_hints(sector):
+        crm["accounts"] = frame(spark, ACCOUNTS, [{"account": "Acme", "sector": sector}])
+        copy_tables(crm, warehouse)
+        return stored_reports(warehouse)._jdf.queryExecution().analyzed().toString().count("=broadcast")
+
+    assert (broadcast_hints("retail"), broadcast_hints("x" * 60_000)) == (4, 2)
+
+
+def test_inspecting_reads_what_is_stored_and_changes_nothing(spark, tmp_path, rows):
+    location = str(tmp_path / "warehouse")
+    with pytest.raises(LookupError, match="no table"):
+        inspect_warehouse(spark, location)
+    assert not Path(location).exists()
+    warehouse = Warehouse(spark, location)
+    warehouse.replace("nulls", rows.where("kind IS NULL"), "kind")
+    warehouse.replace("plain", rows, None)
+    Warehouse(spark, location, 1).create("empty", rows.schema, "id")
+    before = {path: path.stat().st_mtime_ns for path in tmp_path.rglob("*")}
+    assert tuples(warehouse_inspect(spark, "no sources are read", location)) == [
+        ("empty", 0, "id", 0, None, None),
+        *[("nulls", n, "kind", 20 * (n == 2), 100 * (n == 2), 1.0) for n in range(4)],
+        ("plain", 0, None, 60, 100, 1.0),
+    ]
+    assert {path: path.stat().st_mtime_ns for path in tmp_path.rglob("*")} == before
+
+
+def test_the_layout_drill_restores_all_three_tables(spark, awkward_dir, folder):
+    warehouse_restore_layout(spark, awkward_dir, folder)
+    for table in (DEALS, ACCOUNTS, SALES_TEAMS):
+        assert_laid_out(Warehouse(spark, folder), table.name, table.key, 4)
+        source = tuples(*read_tables(spark, awkward_dir, table))
+        assert_rows(Warehouse(spark, folder).scan(table.name), source)
 
 
 def test_a_failed_or_unpublished_write_leaves_the_table_as_it_was(spark, folder, rows):
@@ -103,9 +160,9 @@ def test_a_refused_load_leaves_its_target_unchanged(spark, folder):
     assert_rows(warehouse.scan("staged").select(DEALS.key), [("A",)])
 
 
-@pytest.mark.parametrize("small", [0, 2**30], ids=["split", "in place"])
-def test_lots_merge_to_one_table_in_any_order(spark, awkward_dir, folder, monkeypatch, small):
-    monkeypatch.setattr("tallyhouse.sources.warehouse.SMALL_SEGMENT_BYTES", small)
+@pytest.mark.parametrize("limit", ["-1", "1m"], ids=["shuffled", "broadcast"])
+def test_lots_merge_to_one_table_in_any_order(spark, awkward_dir, folder, configure, limit):
+    configure("spark.sql.autoBroadcastJoinThreshold", limit)
     segments = 2
     deals, staged = read_tables(spark, awkward_dir, DEALS, DEAL_CHANGES)
     warehouse = Warehouse(spark, folder, segments)
