@@ -66,9 +66,11 @@ def sketch_texts(
 ) -> DataFrame:
     """Sketch distinct (node, text) rows, whose nodes are consecutive within each stored file.
 
-    A shingle weighs its count times 1 + ln((1 + texts) / (1 + texts with it)). `total` is the
-    weight of a text, and `shared` that of its shingles that another text has too. A text whose
-    shared weight alone falls short of the threshold is similar to none, and gets no row.
+    A shingle weighs its count times 1 + ln(1 + idf), where idf is ln((1 + texts) / (1 + texts with
+    it)). Undamped, the common part of a very large group would weigh too little to hold it together.
+
+    `total` is the weight of a text, and `shared` that of its shingles that another text has too. A
+    text whose shared weight alone falls short of the threshold is similar to none, and gets no row.
     """
     blocks = texts.select("node", "text", F.expr(f"node div {_TEXTS_PER_BLOCK}").alias("block"))
     counters = shuffle_width(texts.sparkSession) + text_bytes // _TEXT_BYTES_AT_ONCE
@@ -149,7 +151,7 @@ def _sketch_block(
 
 
 def _inverse_frequency(holders: np.ndarray | int, text_count: int) -> np.ndarray:
-    return 1 + np.log((1 + text_count) / (1 + holders))
+    return 1 + np.log1p(np.log((1 + text_count) / (1 + holders)))
 
 
 def _sketch(
