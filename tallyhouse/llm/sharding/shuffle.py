@@ -29,7 +29,8 @@ def assign_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFrame:
     if shards < 1:
         raise ValueError("there must be at least one shard")
     total = rows.count()
-    senders = _power_of_two(math.isqrt(total) // 4)
+    # With one sender its number would be a constant, and the join on it a cross join.
+    senders = _power_of_two(max(math.isqrt(total) // 4, 2))
     packed = pack(rows).withColumn("order", row_hash(seed))
     packed = packed.withColumn("sender", F.pmod("order", F.lit(senders)).cast("int"))
     sent = dict(packed.groupBy("sender").count().collect())
