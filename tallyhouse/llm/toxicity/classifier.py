@@ -13,10 +13,11 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.expressions import constant, letters_only, text_or_empty, uniform
+from tallyhouse.llm.expressions import constant, letters_only, text_or_empty
 from tallyhouse.llm.rows import pack, unpack, with_fields
 from tallyhouse.llm.staging import staging_area
 from tallyhouse.llm.toxicity import voters
+from tallyhouse.llm.toxicity.examples import draw_examples
 from tallyhouse.llm.toxicity.label_model import LabelModel
 
 _HIT_STEPS = (1, 2, 3, 5, 10)
@@ -53,11 +54,11 @@ def learn_toxicity(
     """Learn from a sample of about `sample_rows` labelled and as many further documents.
 
     `labels` gives `toxic`, 0 or 1, for some `doc_id`s; other values are ignored. Equal texts are
-    one example, toxic if any of their labels says so. Without labels, the written voters decide
-    alone. At most `max_terms` words and stems are mined.
+    one example, toxic if any of their labels says so, and so are near copies with the same label.
+    Without labels, the written voters decide alone. At most `max_terms` words and stems are mined.
     """
     with staging_area(docs.sparkSession) as staging:
-        examples = staging.keep(_sample(docs, labels, sample_rows))
+        examples = draw_examples(docs, labels, sample_rows, staging)
         labelled = examples.where(F.col("toxic").isNotNull())
         voting = voters.WRITTEN_LEXICONS | voters.mine_lexicons(labelled, max_terms)
         hits = voters.match_lexicons(F.col("letters"), voting)["hits"]
@@ -78,20 +79,6 @@ def learn_toxicity(
     return ToxicityModel(lexicons, weights.tolist(), names, label_model)
 
 
-def _sample(docs: DataFrame, labels: DataFrame, size: int) -> DataFrame:
-    """Distinct (text, toxic, letters) examples; `toxic` is null where no label was drawn."""
-    known = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id")
-    known = known.agg(F.max("toxic").cast("double").alias("toxic"))
-    drawn = known.where(uniform(F.col("doc_id")) * known.count() < size)
-    drawn = drawn.orderBy("doc_id").limit(2 * size)
-    texts = docs.select("doc_id", text_or_empty().alias("text"))
-    chosen = texts.join(F.broadcast(drawn), "doc_id", "left").where(
-        F.col("toxic").isNotNull() | (uniform(F.col("text")) * docs.count() < size)
-    )
-    distinct = chosen.groupBy("text").agg(F.max("toxic").alias("toxic"))
-    return distinct.withColumn("letters", letters_only(F.col("text")))
-
-
 def _fit_label_model(voted: DataFrame, voter_count: int) -> LabelModel:
     patterns = sorted(voted.groupBy("votes", "toxic").count().collect(), key=str)
     return LabelModel.fit(

@@ -2,7 +2,8 @@
 
 Each voter depends on the label and on at most one other voter. Those links are the Chow-Liu forest
 of the voters' conditional mutual information, so voters that fire for the same reason aren't
-counted twice. Expectation-maximisation estimates the labels, the links and the rates in turn.
+counted twice. Expectation-maximisation estimates the labels, the links and the rates in turn. Links
+start out dear and get cheaper, or they would explain away agreement that is due to the label.
 """
 
 from __future__ import annotations
@@ -11,7 +12,8 @@ from dataclasses import dataclass
 
 import numpy as np
 
-_PASSES = 50
+_PASSES = 200
+_LINK_PRICE_DECAY = 0.93
 _SMOOTHING = 0.5
 
 
@@ -33,8 +35,9 @@ class LabelModel:
     def fit(cls, votes: np.ndarray, labels: np.ndarray, counts: np.ndarray) -> LabelModel:
         """From patterns of 0/1 votes, their label where known (else NaN), and their counts."""
         belief = np.where(np.isnan(labels), 1 - 0.5 ** votes.sum(axis=1), labels)
-        for _ in range(_PASSES):
-            model = cls._most_likely(votes, np.array([1 - belief, belief]) * counts)
+        for done in range(_PASSES):
+            link_price = np.log(counts.sum() + 2) + counts.sum() * _LINK_PRICE_DECAY**done
+            model = cls._most_likely(votes, np.array([1 - belief, belief]) * counts, link_price)
             belief = np.where(np.isnan(labels), model.posterior(votes), labels)
         return model
 
@@ -51,14 +54,14 @@ class LabelModel:
         return 1 / (1 + np.exp(-self.prior_log_odds() - added.sum(axis=1)))
 
     @classmethod
-    def _most_likely(cls, votes: np.ndarray, weights: np.ndarray) -> LabelModel:
+    def _most_likely(cls, votes: np.ndarray, weights: np.ndarray, link_price: float) -> LabelModel:
         """The model for `weights[label, pattern]`, the expected counts."""
         voters, total = np.arange(votes.shape[1]), weights.sum()
         cast = np.stack([1 - votes, votes], axis=-1).reshape(len(votes), 2 * len(voters))
         # together[label, one voter, its vote, another voter, its vote]
         together = np.array([(cast.T * weight) @ cast for weight in weights])
         together = together.reshape(2, len(voters), 2, len(voters), 2)
-        parents = _strongest_forest(_dependence(together) - np.log(total + 2))
+        parents = _strongest_forest(_dependence(together) - link_price)
 
         alone = together[:, voters, :, voters].sum(axis=2, keepdims=True)
         is_root = (parents < 0)[:, None, None, None]
