@@ -6,10 +6,11 @@ documents table, and the last returns the token ids of each document.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.bpe import Tokenizer
+from tallyhouse.llm.expressions import words_of
 from tallyhouse.llm.mixing import mix, tempered_weights
 from tallyhouse.llm.near_duplicates.classes import drop_near_duplicates
 from tallyhouse.llm.quality.rules import drop_rejected
@@ -33,10 +34,16 @@ def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def cut_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every repeated 400-byte string, drop texts that had no more, and recount the rest."""
-    return remove_repeats(docs.select(DOCUMENTS.columns)).withColumn(
-        "n_chars", F.coalesce(F.length("text"), F.lit(0)).cast("long")
-    )
+    """Cut out long repeated passages, drop the texts that had no more, and recount the rest.
+
+    Repeats are looked for from 250 bytes, which is what 50 short words take.
+    """
+    cut = remove_repeats(docs.select(DOCUMENTS.columns), min_bytes=250, only=_is_long_passage)
+    return cut.withColumn("n_chars", F.coalesce(F.length("text"), F.lit(0)).cast("long"))
+
+
+def _is_long_passage(passage: Column) -> Column:
+    return (F.octet_length(passage) >= 400) | (F.size(words_of(passage)) > 50)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

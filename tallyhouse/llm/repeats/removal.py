@@ -13,6 +13,7 @@ equal segments, and equal windows of different shards, are recognised by 128-bit
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -60,18 +61,25 @@ def find_repeats(docs: DataFrame, min_bytes: int = 400, shard_bytes: int = 2**18
     return unpack(marked, repeats=F.coalesce("repeats", F.array()))
 
 
-def remove_repeats(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, min_bytes: int = 400, only: Callable[[Column], Column] | None = None
+) -> DataFrame:
     """Cut the ranges of `find_repeats` out of `text`, and drop a document if nothing is left.
 
-    A character that a range covers in part goes too, so the text stays valid UTF-8. A document
-    without repeats is unchanged, also if its text is null or empty.
+    `only` is a condition on the text of a range; one that fails it stays. A character that a range
+    covers in part goes too, so the text stays valid UTF-8. A document without repeats is unchanged,
+    also if its text is null or empty.
     """
+
+    def without_repeats(data: Column) -> Column:
+        ranges = _to_whole_characters(data, F.col("repeats"))
+        if only:
+            ranges = F.filter(ranges, lambda one: only(_between(data, one["start"], one["end"])))
+        return _outside(data, ranges)
+
     marked = find_repeats(pack(docs, doc_id=F.col("doc_id"), text=F.col("text")), min_bytes)
     untouched = F.size("repeats") == 0
-    rest = let(
-        F.col("text").cast("binary"),
-        lambda data: _outside(data, _to_whole_characters(data, F.col("repeats"))),
-    )
+    rest = let(F.col("text").cast("binary"), without_repeats)
     cut = marked.withColumn("rest", F.explode(F.array(F.when(~untouched, rest))))
     return unpack(cut.where(untouched | (F.col("rest") != "")), text=F.coalesce("rest", "text"))
 
@@ -162,5 +170,8 @@ def _outside(data: Column, ranges: Column) -> Column:
     """The bytes between the ranges as one string, which Spark neither validates nor repairs."""
     starts = F.concat(F.array(F.lit(0)), ranges["end"])
     ends = F.concat(ranges["start"], F.array(F.length(data)))
-    pieces = F.zip_with(starts, ends, lambda a, b: F.substr(data, a + 1, b - a).cast("string"))
-    return F.array_join(pieces, "")
+    return F.array_join(F.zip_with(starts, ends, lambda a, b: _between(data, a, b)), "")
+
+
+def _between(data: Column, start: Column, end: Column) -> Column:
+    return F.substr(data, start + 1, end - start).cast("string")
