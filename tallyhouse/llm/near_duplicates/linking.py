@@ -1,18 +1,23 @@
-"""Connecting the similar texts of each bucket without comparing all pairs in it.
-
-Every member of a bucket is first compared with the bucket's pivot, which connects a group of
-copies at a cost that follows its size. Two members that this leaves in different components are
-then compared too, unless their overlaps with the pivot prove that they can't be similar. So the
-components are exactly those that comparing all pairs of every bucket would give.
+"""Connecting the similar texts of each band's buckets without comparing all pairs in them.
+
+1. Every member of a bucket is compared with the bucket's pivot, which connects a group of copies at
+   a cost that follows its size.
+2. Members that this leaves in different components are bucketed again, by their rarest shingles.
+   Similar texts always share one of those, while texts that only share a template don't. These
+   buckets get pivots too.
+3. What is still undecided is compared pair by pair.
+
+Only proven bounds rule a pair out, so no link within a band's bucket is lost. They use two numbers
+of a member: its `demand` is its part of the overlap that a similar pair needs, and its `reach` is
+the most overlap that it can have with a text that it first meets in this bucket.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import and_
+from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.near_duplicates.components import connect
@@ -20,48 +25,145 @@ from tallyhouse.llm.near_duplicates.sampling import overlap
 from tallyhouse.llm.near_duplicates.sketches import Similarity
 from tallyhouse.llm.staging import Staging
 
-_MARGINS = 4
+# Members are graded by the logarithm of their demand, in steps of half a percent.
+_GRADES_PER_UNIT = 200
 
 
 def link_texts(sketches: DataFrame, similarity: Similarity, staging: Staging) -> DataFrame:
     """The (node, component) rows of `connect` for the texts that verified similarities join."""
-    members = staging.keep(_members_with_pivot(sketches, staging))
-    pairs = members.where(F.col("node") != F.col("other")).select("node", "other").distinct()
-    compared = staging.keep(_compare(pairs, sketches, similarity))
-    components = connect(compared.where("similar"), staging)
+    sketches = sketches.withColumn("demand", similarity.least_overlap * F.col("total"))
+    graph = _Graph(sketches, staging)
+    in_bands = sketches.select(
+        "node", "demand", F.explode("buckets").alias("bucket"), F.col("shared").alias("reach")
+    )
+    undecided, count = _settle_by_pivots(in_bands, graph, staging)
+    if count:
+        again = sketches.join(undecided.select("node").distinct(), "node", "left_semi")
+        by_shingle = staging.keep(again.select("node", "demand", F.inline("rarest")))
+        undecided, count = _settle_by_pivots(_within_reach(by_shingle, staging), graph, staging)
+    if count:
+        graph.link_similar(_possible_pairs(graph.place(undecided), staging))
+    return graph.components
+
+
+@dataclass
+class _Graph:
+    """The components that the pairs verified so far make."""
+
+    sketches: DataFrame
+    staging: Staging
+    components: DataFrame | None = None
+
+    def place(self, members: DataFrame) -> DataFrame:
+        """Add each member's `component`."""
+        if self.components is None:
+            return members.withColumn("component", F.col("node"))
+        placed = members.join(self.components, "node", "left")
+        return placed.withColumn("component", F.coalesce("component", "node"))
+
+    def link_similar(self, pairs: DataFrame) -> None:
+        """Connect the (node, other) whose exact weighted Jaccard similarity suffices."""
+        pairs = self.staging.keep(pairs.select("node", "other").distinct())
+        links, found = self.staging.keep_and_measure(_similar(pairs, self.sketches), F.count("*"))
+        if self.components is None:
+            self.components = connect(links, self.staging)
+        elif found:
+            self.components = connect(links.union(self.components), self.staging)
+
+
+def _settle_by_pivots(members: DataFrame, graph: _Graph, staging: Staging) -> tuple[DataFrame, int]:
+    """Compare all members with their pivots; those that may yet join two components, counted.
+
+    The pivot is the member that meets most others over all its buckets, so it lies amid its group.
+    """
+    members = staging.keep(_distinct_buckets(graph.place(members), staging))
+    most_central = F.min(F.struct(-F.col("company"), "demand", "node"))["node"]
+    pivots = staging.keep(members.groupBy("bucket").agg(most_central.alias("other")))
+    followers = members.join(pivots, "bucket").where(F.col("node") != F.col("other"))
+    graph.link_similar(followers)
+
+    placed = staging.keep(graph.place(followers.drop("other", "company")))
+    divided = placed.groupBy("bucket").agg(_is_divided(), *_easiest_partner()).where("divided")
+    undecided = placed.join(staging.keep(divided), "bucket").where(_may_be_similar())
+    return staging.keep_and_measure(
+        undecided.select("bucket", "node", "demand", "reach"), F.count("*")
+    )
+
+
+def _distinct_buckets(members: DataFrame, staging: Staging) -> DataFrame:
+    """The buckets that span several components, those with the same members made one."""
+    buckets = members.groupBy("bucket").agg(
+        _is_divided(), F.count("*").alias("size"), F.bit_xor(F.xxhash64("node")).alias("roster")
+    )
+    rostered = members.join(staging.keep(buckets.where("divided")), "bucket").repartition("node")
+    merged = rostered.groupBy(F.col("roster").alias("bucket"), "node", "demand").agg(
+        F.max("reach").alias("reach"), F.sum("size").alias("company")
+    )
+    return merged.withColumn("company", F.sum("company").over(Window.partitionBy("node")))
+
 
-    placed = members.join(compared, ["node", "other"], "left").join(components, "node", "left")
-    placed = placed.select(
+def _within_reach(members: DataFrame, staging: Staging) -> DataFrame:
+    buckets = members.groupBy("bucket").agg(F.count("*").alias("size"), *_easiest_partner())
+    shared = staging.keep(buckets.where(F.col("size") > 1))
+    return members.join(shared, "bucket").where(_may_be_similar()).select(members.columns)
+
+
+def _possible_pairs(members: DataFrame, staging: Staging) -> DataFrame:
+    """The pairs in one bucket and two components that no bound rules out.
+
+    A member outside its bucket's largest component is held against whole grades of the others, and
+    only then against the single members of the grades that it can reach.
+    """
+    sizes = members.groupBy("bucket", "component").count()
+    largest = F.max(F.struct("count", "component"))["component"].alias("largest")
+    graded = members.join(staging.keep(sizes.groupBy("bucket").agg(largest)), "bucket")
+    graded = staging.keep(graded.withColumn("grade", F.floor(F.log("demand") * _GRADES_PER_UNIT)))
+    grades = staging.keep(graded.groupBy("bucket", "grade").agg(*_easiest_partner()))
+    outsiders = graded.where(F.col("component") != F.col("largest")).select(members.columns)
+    asking = outsiders.join(grades, "bucket").where(_may_be_similar())
+    partners = graded.select(
         "bucket",
-        "node",
-        F.coalesce("component", "node").alias("component"),
-        _margins(similarity).alias("margins"),
+        "grade",
+        F.col("node").alias("other"),
+        F.col("component").alias("other_component"),
+        F.col("demand").alias("other_demand"),
+        _slack().alias("other_slack"),
     )
-    undecided = _undecided_pairs(staging.keep(placed), staging)
-    further = _compare(undecided, sketches, similarity).where("similar").select("node", "other")
-    further, found = staging.keep_and_measure(further, F.count("*"))
-    return connect(further.union(components), staging) if found else components
+    pairs = staging.keep(asking.select(*members.columns, "grade")).join(partners, ["bucket", "grade"])
+    pairs = pairs.where((F.col("component") != F.col("other_component")) & _may_be_similar())
+    return pairs.select(
+        F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other")
+    )
+
+
+def _is_divided() -> Column:
+    return (F.min("component") != F.max("component")).alias("divided")
+
 
+def _slack() -> Column:
+    return F.col("reach") - F.col("demand")
 
-def _members_with_pivot(sketches: DataFrame, staging: Staging) -> DataFrame:
-    """The members of every shared bucket; `other` is the one with the least private weight."""
-    members = sketches.select("node", "total", "shared", F.explode("buckets").alias("bucket"))
-    plainest = F.min(F.struct(1 - F.col("shared") / F.col("total"), "total", "node"))["node"]
-    buckets = members.groupBy("bucket").agg(F.count("*").alias("size"), plainest.alias("other"))
-    return members.join(staging.keep(buckets.where(F.col("size") > 1).drop("size")), "bucket")
 
+def _easiest_partner() -> list[Column]:
+    """A partner that is as easy to be similar to as any member of a group."""
+    return [F.min("demand").alias("other_demand"), F.max(_slack()).alias("other_slack")]
 
-def _compare(pairs: DataFrame, sketches: DataFrame, similarity: Similarity) -> DataFrame:
-    """The exact `overlap` of each pair, and whether its weighted Jaccard similarity suffices."""
-    vector = F.struct("shingles", "weights", "total")
+
+def _may_be_similar() -> Column:
+    """False only if the member or its partner can't reach the overlap that the two demand."""
+    return (_slack() >= F.col("other_demand")) & (F.col("other_slack") >= F.col("demand"))
+
+
+def _similar(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
+    vector = F.struct("shingles", "weights", "demand")
     both = pairs.join(sketches.select("node", vector.alias("a")).hint("merge"), "node").join(
         sketches.select(F.col("node").alias("other"), vector.alias("b")).hint("merge"), "other"
     )
-    # Marked so that a filter on the result doesn't make Spark call it a second time.
+    # Marked so that Spark doesn't try to make the filter on it a condition of the join.
     measure = F.arrow_udf(_overlaps, "double").asNondeterministic()
     both = both.withColumn("overlap", measure("a.shingles", "a.weights", "b.shingles", "b.weights"))
-    needed = similarity.least_overlap * (F.col("a.total") + F.col("b.total"))
-    return both.select("node", "other", "overlap", (F.col("overlap") >= needed).alias("similar"))
+    needed = F.col("a.demand") + F.col("b.demand")
+    return both.where(F.col("overlap") >= needed).select("node", "other")
 
 
 def _overlaps(
@@ -70,51 +172,3 @@ def _overlaps(
     pairs = zip(shingles, weights, other_shingles, other_weights)
     sums = [overlap(*(column.values.to_numpy() for column in pair)) for pair in pairs]
     return pa.array(sums, pa.float64())
-
-
-def _margins(similarity: Similarity) -> Column:
-    """What a member can add to an overlap, beyond the share of it that its own weight demands.
-
-    Its shared weight lies partly inside the pivot and partly outside. Two members overlap by no
-    more than the lesser inside plus the lesser outside. Either of them may have the lesser of
-    each, so a member has four margins: for bringing neither part, the inside, the outside or both.
-    """
-    inside, demand = F.coalesce("overlap", "shared"), similarity.least_overlap * F.col("total")
-    brought = [F.lit(0.0), inside, F.col("shared") - inside, F.col("shared")]
-    return F.array(*[part - demand for part in brought])
-
-
-def _may_be_similar(one: str, other: str) -> Column:
-    """False only if the margins prove that the two members, or any two that they cover, differ."""
-    sums = [F.col(one)[case] + F.col(other)[_MARGINS - 1 - case] for case in range(_MARGINS)]
-    return reduce(and_, [margin >= 0 for margin in sums])
-
-
-def _widest(margins: str) -> Column:
-    return F.array(*[F.max(F.col(margins)[case]) for case in range(_MARGINS)])
-
-
-def _undecided_pairs(members: DataFrame, staging: Staging) -> DataFrame:
-    """The pairs in one bucket and two components that may yet be similar.
-
-    A member outside its bucket's largest component is held against the widest margins of the
-    bucket, then of each other component in it, and only then against single members.
-    """
-    cells = members.groupBy("bucket", F.col("component").alias("cell"))
-    cells = staging.keep(cells.agg(F.count("*").alias("size"), _widest("margins").alias("of_cell")))
-    buckets = cells.groupBy("bucket").agg(
-        F.count("*").alias("cells"),
-        F.max(F.struct("size", "cell"))["cell"].alias("largest"),
-        _widest("of_cell").alias("of_bucket"),
-    )
-    divided = staging.keep(buckets.where(F.col("cells") > 1))
-    outsiders = members.join(divided, "bucket").where(
-        (F.col("component") != F.col("largest")) & _may_be_similar("margins", "of_bucket")
-    )
-    is_asked = (F.col("cell") == F.col("largest")) | (F.col("cell") < F.col("component"))
-    near_cells = staging.keep(outsiders).join(cells, "bucket")
-    near_cells = near_cells.where(is_asked & _may_be_similar("margins", "of_cell"))
-    others = members.toDF("bucket", "other", "cell", "of_other")
-    pairs = near_cells.join(others, ["bucket", "cell"])
-    pairs = pairs.where(_may_be_similar("margins", "of_other"))
-    return staging.keep(pairs.select("node", "other").distinct())

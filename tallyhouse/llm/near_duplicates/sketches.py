@@ -35,6 +35,7 @@ _SKETCHES = pa.schema(
         "shingles": pa.list_(pa.int64()),
         "weights": pa.list_(pa.float64()),
         "buckets": pa.list_(pa.int64()),
+        "rarest": pa.list_(pa.struct({"bucket": pa.int64(), "reach": pa.float64()})),
     }
 )
 
@@ -60,6 +61,10 @@ class Similarity:
         """The overlap that two texts need, as a share of both their weights, less rounding."""
         return self.threshold / (1 + self.threshold) - 1e-12
 
+    def can_suffice(self, part: np.ndarray | float, total: float) -> np.ndarray | bool:
+        """Whether a text of weight `total` is similar to one that is just this `part` of it."""
+        return part >= self.least_overlap * (total + part)
+
 
 def sketch_texts(
     texts: DataFrame, text_bytes: int, similarity: Similarity, staging: Staging
@@ -71,6 +76,7 @@ def sketch_texts(
 
     `total` is the weight of a text, and `shared` that of its shingles that another text has too. A
     text whose shared weight alone falls short of the threshold is similar to none, and gets no row.
+    `rarest` lists the shingles that can be the rarest one that it shares with a similar text.
     """
     blocks = texts.select("node", "text", F.expr(f"node div {_TEXTS_PER_BLOCK}").alias("block"))
     counters = shuffle_width(texts.sparkSession) + text_bytes // _TEXT_BYTES_AT_ONCE
@@ -135,23 +141,29 @@ def _sketch_block(
     if not heard.num_rows:
         return _SKETCHES.empty_table()
     known, places = np.unique(flat(heard["shingles"]), return_index=True)
-    rarity = _inverse_frequency(flat(heard["texts"])[places], text_count)
-    rarest = _inverse_frequency(1, text_count)
+    frequencies = flat(heard["texts"])[places]
     sketches = []
     for node, text in zip(block["node"].to_pylist(), block["text"]):
         shingles, counts = count_shingles(text.as_py(), similarity.shingle_words)
         places = np.searchsorted(known[:-1], shingles)
-        is_shared = known[places] == shingles
-        weights = counts * np.where(is_shared, rarity[places], rarest)
-        total, shared = weights.sum(), weights[is_shared].sum()
-        if shared >= similarity.least_overlap * (total + shared):
-            sketch = _sketch(shingles, weights, is_shared, similarity)
-            sketches.append({"node": node, "total": total, "shared": shared, **sketch})
+        holders = np.where(known[places] == shingles, frequencies[places], 1)
+        weights = counts * (1 + np.log1p(np.log((1 + text_count) / (1 + holders))))
+        total, shared = weights.sum(), weights[holders > 1].sum()
+        if similarity.can_suffice(shared, total):
+            rarest = _rarest(shingles, weights, holders, similarity)
+            sketch = _sketch(shingles, weights, holders > 1, similarity)
+            sketches.append(dict(sketch, node=node, total=total, shared=shared, rarest=rarest))
     return pa.Table.from_pylist(sketches, _SKETCHES)
 
 
-def _inverse_frequency(holders: np.ndarray | int, text_count: int) -> np.ndarray:
-    return 1 + np.log1p(np.log((1 + text_count) / (1 + holders)))
+def _rarest(
+    shingles: np.ndarray, weights: np.ndarray, holders: np.ndarray, similarity: Similarity
+) -> list[tuple[int, float]]:
+    """Shared shingles, rarest first, each with the weight from it on, while that can suffice."""
+    order = np.argsort(holders, kind="stable")
+    reach = np.cumsum(weights[order[::-1]])[::-1]
+    listed = (holders[order] > 1) & similarity.can_suffice(reach, reach[0])
+    return list(zip(shingles[order[listed]].tolist(), reach[listed].tolist()))
 
 
 def _sketch(
