@@ -13,15 +13,15 @@ from __future__ import annotations
 
 import heapq
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from itertools import accumulate, chain
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.expressions import constant
 from tallyhouse.llm.rows import pack, row_hash, unpack
-from tallyhouse.operators.ordering import Ordering, row_number, sample_for_cuts
+from tallyhouse.session import shuffle_width
 
 # The key of the weight that null and all sources without a weight of their own share.
 OTHERS = None
@@ -59,24 +59,18 @@ def mix(
     if length is None:
         length = min((position_of(queue, size) for queue, size in sizes.items()), default=0)
 
-    def of_queue(values: Sequence[int]) -> Column:
-        return F.get(constant(list(values), "array<long>"), F.col("queue"))
-
-    ordering = Ordering(sample_for_cuts(queued), ["queue"], ["order"])
-    ranked = ordering.scan(queued, rank=row_number()).withColumns(
-        {
-            "weight": of_queue(by_queue),
-            "size": of_queue([sizes.get(queue, 0) for queue in range(len(by_queue))]),
-        }
+    all_sizes = [sizes.get(queue, 0) for queue in range(len(by_queue))]
+    ranked = _ranked(queued, all_sizes).withColumns(
+        {"weight": _look_up(by_queue, "queue"), "size": _look_up(all_sizes, "queue")}
     )
     weight, block = F.col("weight"), F.col("block")
     most_draws = _div(weight * length, period) + block_rows
     drawn = ranked.withColumn(
         "epoch", F.explode(F.sequence(F.lit(0), _div(most_draws, F.col("size"))))
     )
-    draw = F.col("epoch") * F.col("size") + F.col("rank") - 1
-    turn = of_queue([0, *accumulate(by_queue)]) + block % weight
-    in_period = F.get(constant(list(chain(*slots)), "array<long>"), turn.cast("int"))
+    draw = F.col("epoch") * F.col("size") + F.col("rank")
+    turn = _look_up(accumulate(by_queue, initial=0), "queue") + block % weight
+    in_period = _look_up(chain(*slots), turn.cast("int"))
     position = (_div(block, weight) * period + in_period) * block_rows + draw % block_rows
     return unpack(
         drawn.withColumn("block", _div(draw, block_rows)).where(position < length),
@@ -144,5 +138,29 @@ def _queue_up(docs: DataFrame, weights: Weights, seed: int) -> DataFrame:
     return queued.where(F.col("queue") >= 0)
 
 
+def _ranked(queued: DataFrame, sizes: Sequence[int]) -> DataFrame:
+    """Add each document's `rank` in its queue, from 0, without giving a whole queue to one task.
+
+    `order` is a uniform hash, so equal ranges of it cut a queue into equal pieces. Each piece is a
+    task, and the counts of the pieces before it tell it where its ranks begin.
+    """
+    rows_per_piece = sum(sizes) // shuffle_width(queued.sparkSession) + 1
+    pieces = [math.ceil(size / rows_per_piece) for size in sizes]
+    firsts = list(accumulate(pieces, initial=0))
+    scaled = (F.shiftright("order", 32) + 2**31) * _look_up(pieces, "queue")
+    piece = _look_up(firsts, "queue") + F.shiftright(scaled, 32)
+    cut = queued.withColumn("piece", piece.cast("int"))
+    counts, starts = dict(cut.groupBy("piece").count().collect()), []
+    for first, stop in zip(firsts, firsts[1:]):
+        starts += [0, *accumulate(counts.get(piece, 0) for piece in range(first, stop))][:-1]
+    in_piece = F.row_number().over(Window.partitionBy("piece").orderBy("order")) - 1
+    spread = cut.repartitionById(max(sum(pieces), 1), "piece")
+    return spread.withColumn("rank", _look_up(starts, "piece") + in_piece)
+
+
+def _look_up(values: Iterable[int], index: Column | str) -> Column:
+    return F.get(constant(list(values), "array<long>"), index)
+
+
 def _div(dividend: Column, divisor: Column | int) -> Column:
     return F.call_function("div", dividend, F.lit(divisor))
