@@ -2,12 +2,9 @@
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import and_
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import sliced_udf
@@ -46,12 +43,11 @@ def _distinct_texts(docs: DataFrame, labels: DataFrame, size: int) -> DataFrame:
 
 
 def _unrelated(texts: DataFrame) -> DataFrame:
-    """The digests of the texts that come first among all with their label and any of their hashes."""
+    """The texts that come first among all that share their label and one of their MinHashes."""
     hashes = sliced_udf(_min_hashes, "array<long>")(F.col("text"))
-    hashed = texts.select("digest", "toxic", hashes.alias("hashes"))
-    families = [Window.partitionBy("toxic", F.col("hashes")[n]) for n in range(_MIN_HASHES)]
-    is_first = [F.col("digest") == F.min("digest").over(family) for family in families]
-    return hashed.select("digest", reduce(and_, is_first).alias("first")).where("first")
+    hashed = texts.select("digest", "toxic", F.posexplode(hashes).alias("number", "hash"))
+    firsts = hashed.groupBy("toxic", "number", "hash").agg(F.min("digest").alias("digest"))
+    return firsts.groupBy("digest").count().where(F.col("count") == _MIN_HASHES)
 
 
 def _min_hashes(texts: pa.Array) -> pa.Array:
