@@ -1,8 +1,8 @@
 """Classes of documents that are equal, or connected by a chain of near duplicates.
 
 Equal texts are made one before anything else, so copies cost nothing however many there are.
-Every join with a key that can be hot has a stored table on its other side, which lets adaptive
-execution split the key over many tasks.
+Buckets and classes are salted where they meet their members. Every other join with a key that can
+be hot has a stored table on its other side, which lets adaptive execution split the key.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.expressions import digest, text_or_empty
+from tallyhouse.llm.near_duplicates.groups import with_group_facts
 from tallyhouse.llm.near_duplicates.linking import link_texts
 from tallyhouse.llm.near_duplicates.sketches import Similarity, sketch_texts
 from tallyhouse.llm.rows import document_key, first_per_key, pack, row_hash, unpack
@@ -58,12 +59,12 @@ def _classes_of_texts(docs: DataFrame, similarity: Similarity) -> DataFrame:
         sketches = sketch_texts(texts, text_bytes, similarity, staging)
         members = texts.drop("text").join(link_texts(sketches, similarity, staging), "node", "left")
         members = staging.keep(members.withColumn("component", F.coalesce("component", "node")))
-        classes = members.groupBy("component").agg(
+        facts = [
             F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "key")).alias("leader"),
             F.sum("rows").alias("class_size"),
-        )
+        ]
         return pin(
-            members.join(staging.keep(classes), "component").select(
+            with_group_facts(members, "component", facts, staging).select(
                 "digest",
                 "key",
                 F.col("leader.doc_id").alias("class_id"),

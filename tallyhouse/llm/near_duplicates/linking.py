@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.near_duplicates.components import connect
+from tallyhouse.llm.near_duplicates.groups import with_group_facts
 from tallyhouse.llm.near_duplicates.sampling import overlap
 from tallyhouse.llm.near_duplicates.sketches import Similarity
 from tallyhouse.llm.staging import Staging
@@ -40,7 +41,8 @@ def link_texts(sketches: DataFrame, similarity: Similarity, staging: Staging) ->
     if count:
         again = sketches.join(undecided.select("node").distinct(), "node", "left_semi")
         by_shingle = staging.keep(again.select("node", "demand", F.inline("rarest")))
-        undecided, count = _settle_by_pivots(_within_reach(by_shingle, staging), graph, staging)
+        by_shingle = staging.keep(_within_reach(by_shingle, staging))
+        undecided, count = _settle_by_pivots(by_shingle, graph, staging)
     if count:
         graph.link_similar(_possible_pairs(graph.place(undecided), staging))
     return graph.components
@@ -78,34 +80,34 @@ def _settle_by_pivots(members: DataFrame, graph: _Graph, staging: Staging) -> tu
     """
     members = staging.keep(_distinct_buckets(graph.place(members), staging))
     most_central = F.min(F.struct(-F.col("company"), "demand", "node"))["node"]
-    pivots = staging.keep(members.groupBy("bucket").agg(most_central.alias("other")))
-    followers = members.join(pivots, "bucket").where(F.col("node") != F.col("other"))
+    pivoted = with_group_facts(members, "bucket", [most_central.alias("other")], staging)
+    followers = staging.keep(pivoted.where(F.col("node") != F.col("other")).drop("company"))
     graph.link_similar(followers)
 
-    placed = staging.keep(graph.place(followers.drop("other", "company")))
-    divided = placed.groupBy("bucket").agg(_is_divided(), *_easiest_partner()).where("divided")
-    undecided = placed.join(staging.keep(divided), "bucket").where(_may_be_similar())
-    return staging.keep_and_measure(
-        undecided.select("bucket", "node", "demand", "reach"), F.count("*")
-    )
+    placed, facts = staging.keep(graph.place(followers)), [_is_divided(), *_easiest_partner()]
+    divided = with_group_facts(placed, "bucket", facts, staging, only=F.col("divided"))
+    undecided = divided.where(_may_be_similar()).select("bucket", "node", "demand", "reach")
+    return staging.keep_and_measure(undecided, F.count("*"))
 
 
 def _distinct_buckets(members: DataFrame, staging: Staging) -> DataFrame:
     """The buckets that span several components, those with the same members made one."""
-    buckets = members.groupBy("bucket").agg(
-        _is_divided(), F.count("*").alias("size"), F.bit_xor(F.xxhash64("node")).alias("roster")
-    )
-    rostered = members.join(staging.keep(buckets.where("divided")), "bucket").repartition("node")
-    merged = rostered.groupBy(F.col("roster").alias("bucket"), "node", "demand").agg(
-        F.max("reach").alias("reach"), F.sum("size").alias("company")
+    roster = F.bit_xor(F.xxhash64("node")).alias("roster")
+    facts = [_is_divided(), F.count("*").alias("size"), roster]
+    merged = (
+        with_group_facts(members, "bucket", facts, staging, only=F.col("divided"))
+        .repartition("node")
+        .groupBy(F.col("roster").alias("bucket"), "node", "demand")
+        .agg(F.max("reach").alias("reach"), F.sum("size").alias("company"))
     )
     return merged.withColumn("company", F.sum("company").over(Window.partitionBy("node")))
 
 
 def _within_reach(members: DataFrame, staging: Staging) -> DataFrame:
-    buckets = members.groupBy("bucket").agg(F.count("*").alias("size"), *_easiest_partner())
-    shared = staging.keep(buckets.where(F.col("size") > 1))
-    return members.join(shared, "bucket").where(_may_be_similar()).select(members.columns)
+    """The members of shared buckets that no bound keeps from being similar to another member."""
+    facts = [F.count("*").alias("size"), *_easiest_partner()]
+    shared = with_group_facts(members, "bucket", facts, staging, only=F.col("size") > 1)
+    return shared.where(_may_be_similar()).select(members.columns)
 
 
 def _possible_pairs(members: DataFrame, staging: Staging) -> DataFrame:
