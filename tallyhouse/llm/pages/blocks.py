@@ -10,7 +10,9 @@ from html import unescape
 TEXT = "#text"
 
 # Names of HTML elements, by the part that they play in a page's layout.
-PARAGRAPHS = frozenset("address caption dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre summary".split())
+PARAGRAPHS = frozenset(
+    "address caption dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre summary".split()
+)
 GROUPS = frozenset("blockquote dl figure hgroup ol ul".split())
 _CONTAINERS = frozenset(
     "article aside button center details dialog div fieldset footer form header label legend main"

@@ -17,6 +17,8 @@ from tallyhouse.llm.pages.features import Layout, is_link_list, kind_of, without
 from tallyhouse.llm.pages.tree_model import PRIOR, Forest
 from tallyhouse.llm.rows import with_fields
 
+# Pages that label themselves tend to share a few layouts, so the prior counts for more with them.
+_PRIOR_STRENGTH, _PRIOR_STRENGTH_IF_SELF_LABELLED = 0.02, 0.2
 _BLOCKS = pa.list_(pa.struct({"text": pa.string(), "content": pa.float64()}))
 
 
@@ -46,7 +48,9 @@ class PageModel:
         return pa.array(blocks, _BLOCKS)
 
 
-def learn_pages(pages: DataFrame, labels: str | None = None, sample_bytes: int = 2**22) -> PageModel:
+def learn_pages(
+    pages: DataFrame, labels: str | None = None, sample_bytes: int = 2**22
+) -> PageModel:
     """Learn from a sample of about `sample_bytes` of `html`, of which no page is over a quarter.
 
     `labels` names a column with each page's article, one block to a line, or null if unknown.
@@ -68,7 +72,8 @@ def learn_pages(pages: DataFrame, labels: str | None = None, sample_bytes: int =
         if in_article is not None:
             trees += [nodes, without_hints(nodes)]
             truth += 2 * _label_elements(nodes, in_article)
-    weights = Forest(trees).fit(np.array(truth, bool), prior_strength=0.02 if labels else 0.2)
+    strength = _PRIOR_STRENGTH if labels else _PRIOR_STRENGTH_IF_SELF_LABELLED
+    weights = Forest(trees).fit(np.array(truth, bool), strength)
     return PageModel(dict(zip(PRIOR, weights.tolist())))
 
 
@@ -78,7 +83,7 @@ def _marked_by_text(nodes: list[Node], article: str) -> list[bool]:
 
 
 def _marked_by_markup(nodes: list[Node]) -> list[bool] | None:
-    """What lies in the page's marked article but not in furniture or link lists; None if unmarked."""
+    """What lies in the marked article but not in furniture or link lists; None if unmarked."""
     layout = Layout(nodes)
     if layout.article is None:
         return None

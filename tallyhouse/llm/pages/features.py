@@ -1,12 +1,15 @@
 """What speaks for and against each node of a page being part of its article.
 
 Markup gives a node a role where tags or class names say what it is. Layout works without them: the
-*core* is the container with the most prose of its own, favouring the one that the headline opens.
+*core* is the container with the most prose of its own, favouring the one that the headline opens,
+and the *story* is the element that begins with that headline and holds the core. Reader comments
+show by the name or date that signs each, and notices by their buttons.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import replace
@@ -17,13 +20,13 @@ from tallyhouse.llm.pages.blocks import GROUPS, PARAGRAPHS, TEXT, Node
 # For each role, the tags that mean it, and the words that commonly mean it in a class name or id.
 _FURNITURE = {
     "hidden": ("", r"(?<!-)hidden(?!-)|visually-hidden|sr-only"),
-    "comment": ("", r"comments?|comment(?:list|box|form)|discussion|disqus|repl(?:y|ies)|respon(?:d|ses)"),
+    "comment": ("", r"comment(?:s|list|box|form)?|discussion|disqus|repl(?:y|ies)|respon(?:d|ses)"),
     "advert": ("", r"ads?|adbox|adsbygoogle|adslot|advert\w*|promo\w*|sponsor\w*"),
     "notice": ("dialog", r"alert\w*|consent|cookie\w*|dialog|gdpr|modal|notices?|paywall|popup"),
     "form": ("button fieldset form label", r"login|newsletter|search|signup|subscri\w+"),
-    "menu": ("menu nav", r"\w*crumbs?|\w*menu\w*|\w*nav|navbar|navigation|pager|pagination|toolbar"),
+    "menu": ("menu nav", r"\w*crumbs?|\w*menu\w*|\w*nav|nav(?:bar|igation)|pag(?:er|ination)"),
     "sidebar": ("aside", r"aside|complementary|popular|rail|side|sidebar\w*|trending|widgets?"),
-    "extras": ("", r"byline|meta|recommended|related|share|sharing|social|tags|teasers?"),
+    "extras": ("", r"byline|meta|recommended|related|share|sharing|social|tags|teasers?|toolbar"),
     "footer": ("footer", r"colophon|contentinfo|copyright|foot|\w*footer|legal"),
     "header": ("header", r"banner|head|\w*header|logo|masthead|topbar"),
 }
@@ -40,15 +43,20 @@ _TELLING_TAGS = frozenset(tag for tags, _ in _ROLES.values() for tag in tags)
 _MODIFIER = re.compile(r"(?<![a-z])(?:category|has|no|tag|with)[-_]\S+")
 _SENTENCE_ENDS = tuple(".!?。！？")
 _FAVOUR = 4
+_SIGNED = "signed"
+_SIGNATURE_CHARS = 60
+_FEW_TEXTS = 6
 
 # What each feature adds to the log-odds of content before any training.
 PRIOR_WEIGHTS = {
     **{f"role:{role}": -8.0 for role in _FURNITURE},
+    f"role:{_SIGNED}": -5.0,
     "role:article": 1.0,
     "role:main": 1.0,
     "in_furniture": -2.0,
     "article": 8.0,
     "in_article": 0.2,
+    "story": 6.0,
     "core": 6.0,
     "like_core": 4.0,
     "in_core": 0.2,
@@ -57,6 +65,7 @@ PRIOR_WEIGHTS = {
     "outside:paragraph": -0.5,
     "outside:text": -1.0,
     "headline": 9.0,
+    "inset": -5.0,
     "links:container": -4.0,
     "links:paragraph": -1.0,
     "links:text": -1.0,
@@ -75,26 +84,34 @@ def is_link_list(node: Node) -> bool:
 
 
 def without_hints(nodes: list[Node]) -> list[Node]:
-    """The same page as if it were built from nameless div elements."""
-    return [replace(n, names="", tag="div" if n.tag in _TELLING_TAGS else n.tag) for n in nodes]
+    """The same page as if it were built from div elements whose names mean nothing."""
+    numbers = {}
+
+    def disguised(node: Node) -> Node:
+        name = f"x{numbers.setdefault(_style(node), len(numbers))}"
+        return replace(node, names=name, tag="div" if node.tag in _TELLING_TAGS else node.tag)
+
+    return [disguised(node) if node.names or node.tag in _TELLING_TAGS else node for node in nodes]
 
 
 class Layout:
-    """The roles of a page's nodes, and where its headline, core and marked article are."""
+    """The roles of a page's nodes, and where its headline, core, story and marked article are."""
 
     def __init__(self, nodes: list[Node]):
         self.nodes = nodes
-        self.roles, self.in_furniture = self._find_roles()
-        self.headlines = [
-            index
-            for index, node in enumerate(nodes)
-            if node.tag == "h1" and node.chars and not self.in_furniture[index]
-        ]
+        self._texts = [at for at, node in enumerate(nodes) if node.text]
+        self._text_counts = self.totals([bool(node.text) for node in nodes])
+        self.roles = self._marked_roles()
+        self.in_furniture = self.below([role in _FURNITURE for role in self.roles])
+        self._headlines = self._headings("h1") or self._headings("h2")
+        if "comment" not in self.roles:
+            self._mark_signed()
         self.core = self._find_core()
         self.above_core = list(self.ancestors(self.core))
         marked = [at for at in [self.core, *self.above_core] if self.roles[at] == "article"]
         tagged = [at for at in marked if nodes[at].tag == "article"]
         self.article = (tagged or marked[-1:] or [None])[0]
+        self.headline, self.story = self._find_story()
 
     def ancestors(self, index: int) -> Iterator[int]:
         while (index := self.nodes[index].parent) >= 0:
@@ -107,13 +124,20 @@ class Layout:
             inside[index] |= inside[node.parent]
         return inside
 
+    def totals(self, amounts: list[int]) -> list[int]:
+        """The sum of `amounts` over each node and all below it."""
+        sums = list(map(int, amounts))
+        for at in range(len(sums) - 1, 0, -1):
+            sums[self.nodes[at].parent] += sums[at]
+        return sums
+
     def features(self) -> list[list[str]]:
         """The keys of `PRIOR_WEIGHTS` that hold for each node."""
         nodes, places = self.nodes, range(len(self.nodes))
         is_core = [at == self.core or self._is_like_core(nodes[at]) for at in places]
-        in_core, in_article = self.below(is_core), self.below([at == self.article for at in places])
-        above = set(self.above_core)
-        earlier = [at for at in self.headlines if at < self.core or in_core[at]]
+        in_core, above = self.below(is_core), set(self.above_core)
+        in_article = self.below([at in (self.article, self.story) for at in places])
+        insets = self._find_insets(in_core)
         described = []
         for at, node in enumerate(nodes):
             kind = kind_of(node)
@@ -122,12 +146,14 @@ class Layout:
                 "in_furniture": self.in_furniture[at],
                 "article": at == self.article,
                 "in_article": in_article[at],
+                "story": at == self.story and at not in (self.article, self.core),
                 "core": at == self.core,
                 "like_core": is_core[at] and at != self.core,
                 "in_core": in_core[at],
                 "above_core": at in above,
                 f"outside:{kind}": not (in_core[at] or in_article[at] or at in above),
-                "headline": earlier and at == earlier[-1],
+                "headline": at == self.headline,
+                "inset": at in insets and not is_core[at] and at not in above,
                 f"links:{kind}": is_link_list(node) and at != self.core and at not in above,
                 "short_text": node.text and node.chars < 25,
                 "long_text": node.text and node.chars > 150,
@@ -136,12 +162,10 @@ class Layout:
             described.append([feature for feature, is_true in holds.items() if is_true])
         return described
 
-    def _find_roles(self) -> tuple[list[str | None], list[bool]]:
+    def _marked_roles(self) -> list[str | None]:
         nodes = self.nodes
         roles = [_role(node.tag, node.names) for node in nodes]
-        holds_headline = [node.tag in ("h1", "main") for node in nodes]
-        for at in range(len(nodes) - 1, 0, -1):
-            holds_headline[nodes[at].parent] |= holds_headline[at]
+        holds_headline = self.totals([node.tag in ("h1", "main") for node in nodes])
         in_article = self.below([role == "article" for role in roles])
         for at, node in enumerate(nodes):
             if roles[at] in _FURNITURE and holds_headline[at]:
@@ -149,15 +173,50 @@ class Layout:
                 is_heading = roles[at] == "header" and in_article[at]
                 is_wrapper = roles[at] != "header" and 2 * _prose(node) > _prose(nodes[0])
                 roles[at] = None if is_heading or is_wrapper else roles[at]
-        return roles, self.below([role in _FURNITURE for role in roles])
+        return roles
+
+    def _headings(self, tag: str) -> list[int]:
+        found = (at for at, node in enumerate(self.nodes) if node.tag == tag and node.chars)
+        return [at for at in found if not self.in_furniture[at]]
+
+    def _first_text(self, at: int) -> int:
+        """The number, among the page's texts, of the first one in or after an element."""
+        return bisect(self._texts, at)
+
+    def _mark_signed(self) -> None:
+        """Give a role to later blocks that open with a name or date, and to threads of them."""
+        nodes, last_opening = self.nodes, self._headlines[-1:] or [len(self.nodes)]
+        earliest = self._first_text(last_opening[0]) + 2
+        signed_chars = Counter()
+        for at in range(len(nodes) - 1, 0, -1):
+            node, first = nodes[at], self._first_text(at)
+            if node.tag not in ("div", "li", "ol", "section", "ul") or first < earliest:
+                continue
+            is_thread = signed_chars[at] > 0.6 * node.chars
+            if is_thread or self._is_signed(first, self._text_counts[at]):
+                self.roles[at] = self.roles[at] or _SIGNED
+                signed_chars[node.parent] += node.chars
+        self.in_furniture = self.below([r in _FURNITURE or r == _SIGNED for r in self.roles])
+
+    def _is_signed(self, first: int, count: int) -> bool:
+        if not 2 <= count <= _FEW_TEXTS:
+            return False
+        opening, *rest = (self.nodes[at] for at in self._texts[first : first + count])
+        is_heading = re.fullmatch(r"h\d", self.nodes[opening.parent].tag)
+        is_line = opening.chars < _SIGNATURE_CHARS and not opening.text.endswith(_SENTENCE_ENDS)
+        names_or_dates = opening.link_chars or re.search(r"\d|:$", opening.text)
+        has_prose = any(node.text.endswith(_SENTENCE_ENDS) for node in rest)
+        stands_apart = _style(self.nodes[opening.parent]) != _style(self.nodes[rest[0].parent])
+        return bool(is_line and names_or_dates and has_prose and stands_apart and not is_heading)
 
     def _find_core(self) -> int:
         nodes, prose = self.nodes, Counter()
-        in_heading = self.below([node.tag == "h1" for node in nodes])
-        containers, headlines = list(range(len(nodes))), set(self.headlines)
+        containers, headlines = list(range(len(nodes))), set(self._headlines)
+        in_heading = self.below([at in headlines for at in containers])
         opened, after_headline = set(), False
         for at, node in enumerate(nodes):
-            if node.tag == TEXT or node.tag in PARAGRAPHS or node.tag in GROUPS:
+            is_line = node.tag == "div" and not node.names and self._text_counts[at] == 1
+            if is_line or node.tag == TEXT or node.tag in PARAGRAPHS or node.tag in GROUPS:
                 containers[at] = containers[node.parent]
             if at in headlines:
                 opened.add(containers[at])
@@ -171,10 +230,42 @@ class Layout:
         scores = {at: n * _FAVOUR ** ((at in opened) + is_marked[at]) for at, n in prose.items()}
         return max(scores, key=scores.get, default=0)
 
+    def _find_story(self) -> tuple[int | None, int | None]:
+        """The core's headline, and the element around both if the headline opens it."""
+        opening = {self._first_text(at): at for at in self._headlines}
+        core_start = self._first_text(self.core)
+        for at in [self.core, *self.above_core][:-1]:
+            if (first := self._first_text(at)) in opening:
+                # A heading with a menu below it is the name of the site.
+                following = [self.nodes[text] for text in self._texts[first + 1 : core_start][:2]]
+                if not any(map(is_link_list, following)):
+                    return opening[first], at
+        in_core = self.below([at == self.core for at in range(len(self.nodes))])
+        earlier = [at for at in self._headings("h1") if at < self.core or in_core[at]]
+        return (earlier or [None])[-1], None
+
+    def _find_insets(self, in_core: list[bool]) -> set[int]:
+        """Small boxes with a control, and named boxes of bare text unlike the core's paragraphs."""
+        nodes, usual = self.nodes, Counter()
+        for at in self._texts:
+            usual[_style(nodes[nodes[at].parent])] += nodes[at].chars * in_core[at]
+        paragraph = max(usual, key=usual.get, default=None)
+        controls = self.totals([node.tag in ("button", "form") for node in nodes])
+        holders = {nodes[at].parent for at in self._texts}
+        insets = set()
+        for at, (node, texts) in enumerate(zip(nodes, self._text_counts)):
+            is_bare = at in holders and texts == 1 and node.names and _style(node) != paragraph
+            if node.tag == "div" and (is_bare or controls[at] and texts <= _FEW_TEXTS):
+                insets.add(at)
+        return insets
+
     def _is_like_core(self, node: Node) -> bool:
         core = self.nodes[self.core]
-        is_same = (node.parent, node.tag, node.names) == (core.parent, core.tag, core.names)
-        return is_same and bool(core.names)
+        return bool(core.names) and (node.parent, _style(node)) == (core.parent, _style(core))
+
+
+def _style(node: Node) -> tuple[str, str]:
+    return node.tag, node.names
 
 
 def _prose(node: Node) -> int:

@@ -15,6 +15,7 @@ from tallyhouse.llm.tables import PAGES
 from tests.building import frame
 from tests.comparing import assert_rows
 from tests.llm.corpora import prose, stored_rows
+from tests.llm.sites import HINTS, random_page
 
 LAYOUTS = {
     "tags": "<header>{menu}</header><main><article><h1>{title}</h1>{body}</article>"
@@ -89,6 +90,16 @@ def test_the_article_is_found_in_seen_and_unseen_layouts(spark, model, layout):
     assert articles(spark, model, htmls) == list(expected)
 
 
+@pytest.mark.parametrize("labels", ["article", None])
+def test_held_out_pages_of_many_layouts_are_extracted_exactly(spark, labels):
+    training = [random_page(seed, hints) for seed in range(60) for hints in HINTS]
+    trained = learn_pages(frame(spark, "html string, article string", training), labels)
+    for hints, least in zip(HINTS, [1, 1, 0.95]):
+        htmls, expected = zip(*(random_page(seed, hints) for seed in range(1000, 1200)))
+        found = articles(spark, trained, htmls)
+        assert np.mean([text == article for text, article in zip(found, expected)]) >= least
+
+
 def test_empty_deep_and_very_long_pages(spark, model):
     lines = [prose(n, 12) for n in range(8000)]
     long = f"<article>{''.join(f'<p>{line}' for line in lines)}</article>"
