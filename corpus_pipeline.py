@@ -2,6 +2,8 @@
 
 Each stage takes what the stage before it kept. All but the last return the columns of the
 documents table, and the last returns the token ids of each document.
+
+    spark-submit corpus_pipeline.py --data /data/corpus --save /data/tokens
 """
 
 from __future__ import annotations
@@ -10,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.bpe import Tokenizer
+from tallyhouse.llm.cli import main
 from tallyhouse.llm.expressions import words_of
 from tallyhouse.llm.mixing import mix, tempered_weights
 from tallyhouse.llm.near_duplicates.classes import drop_near_duplicates
@@ -80,3 +83,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = pin(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    main(job=run)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.bpe import Tokenizer
 from tallyhouse.llm.expressions import fold, text_or_empty
+from tallyhouse.llm.fingerprints import Fingerprinter, as_hex
 from tallyhouse.llm.languages.identification import learn_languages
 from tallyhouse.llm.mixing import mix, tempered_weights
 from tallyhouse.llm.near_duplicates.classes import classify
@@ -71,6 +72,12 @@ def shuffled_shards(spark: SparkSession, data_dir: str, shards: int = 8) -> Data
     return assign_shards(described, shards).withColumn("grown_shard", F.lit(None).cast("int"))
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's fingerprint of 128 bytes, in hexadecimal."""
+    printed = Fingerprinter().add_to(_documents(spark, data_dir))
+    return printed.select("doc_id", as_hex(F.col("fingerprint")).alias("fingerprint"))
+
+
 def token_round_trip(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
     """The number of each document's BPE tokens, with digests of their ids and decoded text."""
     both_ways = Tokenizer(spark, tokenizer).round_trip(F.col("text"))
