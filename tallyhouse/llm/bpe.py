@@ -71,13 +71,14 @@ class Vocabulary:
         model, splitter = tokenizer["model"], tokenizer.get("pre_tokenizer") or {}
         added = tokenizer.get("added_tokens") or []
         options = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
+        token_flags = ("lstrip", "rstrip", "single_word")
         if (
             (model.get("type"), splitter.get("type")) != ("BPE", "ByteLevel")
             or tokenizer.get("normalizer")
             or splitter.get("add_prefix_space")
             or not splitter.get("use_regex", True)
             or any(map(model.get, options))
-            or any(token.get(flag) for token in added for flag in ("lstrip", "rstrip", "single_word"))
+            or any(token.get(flag) for token in added for flag in token_flags)
         ):
             raise ValueError("only plain byte-level BPE tokenizers are supported")
         ids, alphabet = model["vocab"], _byte_alphabet()

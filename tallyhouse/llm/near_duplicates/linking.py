@@ -131,7 +131,8 @@ def _possible_pairs(members: DataFrame, staging: Staging) -> DataFrame:
         F.col("demand").alias("other_demand"),
         _slack().alias("other_slack"),
     )
-    pairs = staging.keep(asking.select(*members.columns, "grade")).join(partners, ["bucket", "grade"])
+    asking = staging.keep(asking.select(*members.columns, "grade"))
+    pairs = asking.join(partners, ["bucket", "grade"])
     pairs = pairs.where((F.col("component") != F.col("other_component")) & _may_be_similar())
     return pairs.select(
         F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other")

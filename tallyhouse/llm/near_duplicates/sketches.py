@@ -72,7 +72,7 @@ def sketch_texts(
     """Sketch distinct (node, text) rows, whose nodes are consecutive within each stored file.
 
     A shingle weighs its count times 1 + ln(1 + idf), where idf is ln((1 + texts) / (1 + texts with
-    it)). Undamped, the common part of a very large group would weigh too little to hold it together.
+    it)). Undamped, what a very large group has in common would weigh too little to connect it.
 
     `total` is the weight of a text, and `shared` that of its shingles that another text has too. A
     text whose shared weight alone falls short of the threshold is similar to none, and gets no row.

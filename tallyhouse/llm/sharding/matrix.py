@@ -29,7 +29,8 @@ def communication_matrix(
     """
     sent_before = constant([0, *accumulate(sent)], "array<long>")
     matrix = spark.range(1, numPartitions=1).select(
-        F.lit(0).alias("sender"), constant([0, *accumulate(received)], "array<long>").alias("bounds")
+        F.lit(0).alias("sender"),
+        constant([0, *accumulate(received)], "array<long>").alias("bounds"),
     )
     sender, bounds, middle = F.col("sender"), F.col("bounds"), F.col("middle")
 

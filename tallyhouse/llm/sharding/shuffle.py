@@ -59,7 +59,7 @@ def assign_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFrame:
 
 
 def write_shards(rows: DataFrame, folder: str, shards: int, seed: int = 0) -> None:
-    """Write a new folder with a `shard=` folder per shard, whose files by name are in slot order."""
+    """Write a new folder with a `shard=` folder per shard, its files by name in slot order."""
     in_order = assign_shards(rows, shards, seed).orderBy("shard", "slot")
     in_order.write.partitionBy("shard").parquet(folder)
 
@@ -70,7 +70,8 @@ def _with_receiver(ranked: DataFrame, receivers: int) -> DataFrame:
     for level in range(1, receivers.bit_length()):
         further = receiver + (receivers >> level)
         is_reached = F.get("bounds", further) <= F.col("rank")
-        searching = searching.withColumn("receiver", F.when(is_reached, further).otherwise(receiver))
+        narrowed = F.when(is_reached, further).otherwise(receiver)
+        searching = searching.withColumn("receiver", narrowed)
     # Behind a generator, no optimizer rule expands the steps into one exponential expression.
     return searching.select("row", "sender", "rank", F.explode(F.array(receiver)).alias("receiver"))
 

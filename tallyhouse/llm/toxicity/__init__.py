@@ -1 +1 @@
-"""Scoring toxicity by weak supervision: many rough voters, a label model and a linear classifier."""
+"""Scoring toxicity by weak supervision: rough voters, a label model and a linear classifier."""

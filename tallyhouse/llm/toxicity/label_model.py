@@ -84,7 +84,7 @@ class LabelModel:
 
 
 def _dependence(together: np.ndarray) -> np.ndarray:
-    """The log-likelihood gained by linking two voters: rows times conditional mutual information."""
+    """The log-likelihood gained by linking two voters: rows times their mutual information."""
     together = together + 1e-9
     of_one, of_other = together.sum(axis=4, keepdims=True), together.sum(axis=2, keepdims=True)
     if_independent = of_one * of_other / together.sum(axis=(2, 4), keepdims=True)

@@ -26,7 +26,7 @@ def weighted_shingles(texts):
         counts[text] = Counter(tuple(words[at : at + 5]) for at in range(max(len(words) - 4, 1)))
     holders = Counter(shingle for of_text in counts.values() for shingle in of_text)
     rarity = {s: 1 + math.log1p(math.log((1 + len(counts)) / (1 + n))) for s, n in holders.items()}
-    return {text: {s: n * rarity[s] for s, n in of_text.items()} for text, of_text in counts.items()}
+    return {text: {s: n * rarity[s] for s, n in counts[text].items()} for text in counts}
 
 
 def classes_of_all_pairs(texts):
@@ -76,7 +76,8 @@ def test_classes_are_those_of_comparing_all_pairs(spark, nothing_is_small):
         *[f"{passage} {prose(n, 2 * n)}" for n in range(3, 30)],
         *[prose(n, 50) for n in range(20)],
         *[long, edited(long, 0, 100), edited(long, 1, 900)],
-        *[None, "", " \n", "two words", "Two\twords", "other words", chain[3], "la " * 90, "la " * 99],
+        *[None, "", " \n", "two words", "Two\twords", "other words"],
+        *[chain[3], "la " * 90, "la " * 99],
     ]
     random.Random(0).shuffle(texts)
     expected = classes_of_all_pairs(texts)

@@ -6,8 +6,16 @@ import pytest
 
 from tallyhouse.llm import queries
 from tallyhouse.llm.quality.measures import BASE_MEASURES_SQL, measure
-from tallyhouse.llm.quality.rules import Cutoffs, Risk, Rule, assess, binomial_cdf, calibrate
-from tallyhouse.llm.quality.rules import drop_rejected, judge
+from tallyhouse.llm.quality.rules import (
+    Cutoffs,
+    Risk,
+    Rule,
+    assess,
+    binomial_cdf,
+    calibrate,
+    drop_rejected,
+    judge,
+)
 from tallyhouse.llm.tables import DOCUMENTS, LABELS
 from tallyhouse.sources.tables import read_table
 from tests.building import frame
@@ -45,8 +53,11 @@ def test_the_measures_of_odd_texts_match_their_sql(spark):
 @pytest.mark.parametrize("successes, trials", [(0, 0), (0, 59), (3, 200), (40, 1000), (9, 9)])
 def test_the_binomial_tail_is_exact(successes, trials):
     chance = Fraction(1, 20)
-    terms = [math.comb(trials, n) * chance**n * (1 - chance) ** (trials - n) for n in range(trials + 1)]
-    assert binomial_cdf(successes, trials, 0.05) == pytest.approx(float(sum(terms[: successes + 1])))
+    exact = sum(
+        math.comb(trials, n) * chance**n * (1 - chance) ** (trials - n)
+        for n in range(successes + 1)
+    )
+    assert binomial_cdf(successes, trials, 0.05) == pytest.approx(float(exact))
 
 
 def test_more_strata_need_more_labels():
@@ -88,7 +99,8 @@ def test_unlabelled_junk_goes_and_clean_rows_stay_as_they_are(spark, nothing_is_
     labels = [(n, int(n >= 10), 0) for n in range(120)] + [(None, 0, 0), (11, None, None)]
     clean = [document(200, prose(200, 50))] * 2 + [document(None, prose(201, 50), source=None)]
     junk = [document(200, spam(200)), document(None, spam(201)), document(202, None)]
-    kept = drop_rejected(frame(spark, DOCUMENTS, labelled + clean + junk), frame(spark, LABELS, labels))
+    docs = frame(spark, DOCUMENTS, labelled + clean + junk)
+    kept = drop_rejected(docs, frame(spark, LABELS, labels))
     assert_rows(kept, [tuple(row.values()) for row in labelled[10:] + clean])
 
 

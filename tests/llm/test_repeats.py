@@ -20,7 +20,9 @@ FEW_SYMBOLS = st.lists(st.sampled_from([0, 1, 97, 255]), min_size=1, max_size=30
 def repeated_ranges(texts, width):
     """The ranges of each text, from a count of every window."""
     encoded = [(text or "").encode() for text in texts]
-    windows = [[hash(data[at : at + width]) for at in range(len(data) - width + 1)] for data in encoded]
+    windows = [
+        [hash(data[at : at + width]) for at in range(len(data) - width + 1)] for data in encoded
+    ]
     counts = Counter(window for of_text in windows for window in of_text)
     ranges = [[] for _ in texts]
     for found, of_text in zip(ranges, windows):

@@ -46,7 +46,8 @@ def test_the_matrix_keeps_all_totals_and_varies_as_chance_would(spark):
 
 @pytest.mark.parametrize("rows, shards", [(1, 1), (3, 8), (1001, 3), (5003, 8)])
 def test_shards_differ_by_at_most_a_row_and_slots_have_no_gaps(spark, rows, shards):
-    placed = assign_shards(spark.range(rows).select((F.col("id") % 700).alias("n")), shards).collect()
+    repeating = spark.range(rows).select((F.col("id") % 700).alias("n"))
+    placed = assign_shards(repeating, shards).collect()
     assert sorted((row.shard, row.slot) for row in placed) == every_slot(rows, shards)
     assert Counter(row.n for row in placed) == Counter(n % 700 for n in range(rows))
 
@@ -78,5 +79,9 @@ def test_the_report_has_each_documents_size_and_checksum(spark, folder):
     report = queries.shuffled_shards(spark, folder)
     assert_rows(
         report.drop("shard"),
-        [(1, 1, 0, "rows", 0, None), (2, 10, 0xCBF43926, "rows", 0, None), (3, 3, 235179326, "rows", 0, None)],
+        [
+            (1, 1, 0, "rows", 0, None),
+            (2, 10, 0xCBF43926, "rows", 0, None),
+            (3, 3, 0x0E048D3E, "rows", 0, None),
+        ],
     )
