@@ -77,7 +77,7 @@ def typed_row(fields: Column, schema: T.StructType) -> Column:
 
 
 def malformation(record: Column, fields: Column, row: Column, schema: T.StructType) -> Column:
-    """The first of 'quoting', 'field_count' and 'bad_value' that a record has, as an open `when`."""
+    """A record's first fault of 'quoting', 'field_count' and 'bad_value', as an open `when`."""
     unreadable = [
         F.get(fields, index).isNotNull() & row[field.name].isNull()
         for index, field in enumerate(schema)

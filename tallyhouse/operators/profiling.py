@@ -39,7 +39,8 @@ def column_figures(schema: T.StructType, earlier: Figures) -> Column:
                 return F.expr(f"string(NULL) AS {aggregate}_value")
             if (so_far := known[f"{aggregate}_value"]) is None:
                 return F.expr(f"string({aggregate}({name})) AS {aggregate}_value")
-            both = F.call_function(of_both, F.expr(f"{aggregate}({name})"), F.lit(so_far).cast(kind))
+            earlier = F.lit(so_far).cast(kind)
+            both = F.call_function(of_both, F.expr(f"{aggregate}({name})"), earlier)
             return both.cast("string").alias(f"{aggregate}_value")
 
         return F.struct(

@@ -84,7 +84,8 @@ def equal_depth_bounds(rows: DataFrame, column: str, buckets: int) -> DataFrame:
 
     def sketch(values: Column) -> Column:
         state = F.kll_sketch_agg_bigint(values, _QUANTILE_SKETCH_SIZE)
-        return F.struct(F.min(values).alias("low"), state.alias("state"), F.max(values).alias("high"))
+        low, high = F.min(values).alias("low"), F.max(values).alias("high")
+        return F.struct(low, state.alias("state"), high)
 
     def merge(lanes: Column) -> Column:
         ranks = F.lit([k / buckets for k in range(1, buckets)])
@@ -105,7 +106,8 @@ def count_and_median(rows: DataFrame, value: Column) -> tuple[int, float | None]
 
     def merge(lanes: Column) -> Column:
         count, state = F.zeroifnull(F.sum(lanes["rows"])), F.kll_merge_agg_double(lanes["state"])
-        return F.struct(count, F.when(count > 0, F.kll_sketch_get_quantile_double(state, F.lit(0.5))))
+        middle = F.kll_sketch_get_quantile_double(state, F.lit(0.5))
+        return F.struct(count, F.when(count > 0, middle))
 
     values = rows.select(value.cast("double").alias("value"))
     return tuple(sketch_columns(values, ["value"], sketch, merge).first().merged)

@@ -19,10 +19,11 @@ def close_curves(deals: DataFrame, products: DataFrame) -> DataFrame:
     latest date in all deals. Deals are counted per product and age before the join, and the windows
     hold one row per age.
     """
-    stage, opened, closed = F.col("deal_stage"), F.unix_date("engage_date"), F.unix_date("close_date")
+    stage = F.col("deal_stage")
+    opened, closed = F.unix_date("engage_date"), F.unix_date("close_date")
     today = deals.agg(F.max(F.greatest(opened, closed))).first()[0]
     age = F.when(stage == ENGAGING, today).otherwise(closed) - opened
-    outcomes = {"deals": F.count("*"), "won": F.count_if(is_won()), "lost": F.count_if(stage == LOST)}
+    outcomes = dict(deals=F.count("*"), won=F.count_if(is_won()), lost=F.count_if(stage == LOST))
     ages = (
         deals.where(stage.isin(ENGAGING, WON, LOST) & (age >= 0))
         .groupBy("product", age.alias("age_days"))

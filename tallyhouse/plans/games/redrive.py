@@ -45,7 +45,10 @@ def mend(messages: DataFrame) -> DataFrame:
     text = F.col("message_value").cast("string")
     unwrapped = F.when(F.is_valid_utf8(text), F.regexp_replace(text, _ARRAY, "$1"))
     objects = with_json_object(
-        messages.withColumn("message_value", unwrapped), "message_value", T.MapType(TEXT, TEXT), "map"
+        messages.withColumn("message_value", unwrapped),
+        "message_value",
+        T.MapType(TEXT, TEXT),
+        "map",
     )
 
     def lowered(name: Column) -> Column:
@@ -58,7 +61,8 @@ def mend(messages: DataFrame) -> DataFrame:
         }
     )
     fields = {
-        name: F.get("values", F.array_position("names", name).cast("int") - 1) for name in GAME_FIELDS
+        name: F.get("values", F.array_position("names", name).cast("int") - 1)
+        for name in GAME_FIELDS
     }
     fields["rtp"] = F.translate(F.regexp_replace(fields["rtp"], r"%\z", ""), ",", ".")
     value = F.to_json(F.struct(*[field.alias(name) for name, field in fields.items()]))

@@ -72,7 +72,8 @@ def read_text_csv(spark: SparkSession, path: str, fields: Sequence[str]) -> Data
         return csv_fields.field_text(field).alias(name)
 
     seq_no = (F.col("_before") + F.col("_place") - 1).alias("seq_no")
-    return split.withColumn("_fields", F.explode(F.array(checked))).select(seq_no, *map(value, fields))
+    sound = split.withColumn("_fields", F.explode(F.array(checked)))
+    return sound.select(seq_no, *map(value, fields))
 
 
 def check_typed_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -144,14 +145,17 @@ def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     )
     in_file = Window.partitionBy("file_name")
     in_order = in_file.orderBy("_split")
-    splits = lines.groupBy(*_SPLIT).agg(F.count("*").alias("lines"), F.sum("toggles").alias("toggles"))
+    splits = lines.groupBy(*_SPLIT).agg(
+        F.count("*").alias("lines"), F.sum("toggles").alias("toggles")
+    )
     splits = splits.select(
         *_SPLIT,
         (F.sum("lines").over(in_order) - F.col("lines")).alias("lines_before"),
         (F.sum("toggles").over(in_order) - F.col("toggles")).alias("toggles_before"),
         F.sum("toggles").over(in_file).alias("toggles_in_file"),
     )
-    up_to_here = Window.partitionBy(*_SPLIT).orderBy("_row").rowsBetween(Window.unboundedPreceding, 0)
+    in_split = Window.partitionBy(*_SPLIT).orderBy("_row")
+    up_to_here = in_split.rowsBetween(Window.unboundedPreceding, 0)
     numbered = lines.join(splits, _SPLIT).withColumns(
         {
             "line_no": F.col("lines_before") + F.row_number().over(up_to_here),

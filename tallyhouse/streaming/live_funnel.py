@@ -103,8 +103,10 @@ def _change_order() -> Column:
     return F.concat(moment, F.lpad(F.hex(unsigned_id), 16, "0"))
 
 
-def _advance(_: tuple, arrivals: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Take in a group's new versions; give the superseded ones `sign` -1, and their successors 1."""
+def _advance(
+    _: tuple, arrivals: Iterable[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
+    """Take in a group's new versions; superseded ones get `sign` -1, and their successors 1."""
     current = json.loads(state.get[0]) if state.exists else {}
     superseded = {}
     for rows in arrivals:

@@ -67,7 +67,7 @@ def test_loading_rekeying_and_querying(spark, run, awkward_dir, folder, capsys):
     run("load-warehouse", "--profile", "exports", *location, "--segments", 2)
     moved = run("rekey", *location, "--key", "sales_teams", "regional_office")
     assert sum(int(row[3]) for row in moved) == 4
-    assert [row[:3] for row in run("inspect", *location)][-1] == ["sales_teams", "1", "regional_office"]
+    assert run("inspect", *location)[-1][:3] == ["sales_teams", "1", "regional_office"]
     assert len(run("columns", *location)) >= 21
     assert run("sql", *location, "SELECT count(*) FROM sales_teams") == [["4"]]
     main(["sql", *location, "explain SELECT * FROM deals"])

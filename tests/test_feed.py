@@ -93,8 +93,10 @@ def test_the_drill_really_stops_between_the_two_writes(spark, awkward_dir, folde
 def test_reports_and_backfills_leave_a_stream_s_tables_alone(spark, awkward_dir, folder):
     sink = ingest.ArchivedFeed(spark, awkward_dir, folder, files_per_batch=1).run()
     before = stored_rows(sink)
-    assert {row.batch_id for row in feed_latest_batches(spark, awkward_dir, folder).collect()} == {0}
-    assert_matches_sql(feed_tier_report(spark, awkward_dir, folder), awkward_dir, "feed_tier_report")
+    latest = feed_latest_batches(spark, awkward_dir, folder)
+    assert {row.batch_id for row in latest.collect()} == {0}
+    tiers = feed_tier_report(spark, awkward_dir, folder)
+    assert_matches_sql(tiers, awkward_dir, "feed_tier_report")
     with pytest.raises(ValueError, match="a stream has written"):
         backfill(read_table(spark, awkward_dir, GAME_MESSAGES), sink)
     assert stored_rows(sink) == before
@@ -132,11 +134,13 @@ def test_a_redrive_delivers_each_mended_message_once(spark, tmp_path, monkeypatc
     data_dir, folder = str(tmp_path), str(tmp_path / "feed")
     feed_quarantine(spark, data_dir, folder)
     with monkeypatch.context() as patch, pytest.raises(TypeError):
-        step = (redrive, "with_write_time") if stop_before == "aggregates" else (Warehouse, "replace")
+        is_early = stop_before == "aggregates"
+        step = (redrive, "with_write_time") if is_early else (Warehouse, "replace")
         patch.setattr(*step, None)
         redrive.feed_redrive(spark, data_dir, folder)
     redrive.feed_redrive(spark, data_dir, folder)
-    recovered = redrive.feed_redrive(spark, data_dir, folder).select("kafka_offset", "reason", "rtp")
+    recovered = redrive.feed_redrive(spark, data_dir, folder)
+    recovered = recovered.select("kafka_offset", "reason", "rtp")
     assert_rows(recovered, [(1, "no_rtp", 96.5), (2, "not_an_object", 97.0), (3, "low_rtp", 98.0)])
     assert_rows(cross_check(FolderSink(spark, folder)), [("slots", 4, 4, 4, 4)])
     held = Warehouse(spark, folder).scan(QUARANTINE_TABLE)

@@ -44,7 +44,8 @@ def test_tables_on_their_join_key_join_without_moving_rows(spark, sample_dir):
 
 def test_a_hot_account_is_totalled_by_several_tasks(spark, folder):
     warehouse = Warehouse(spark, folder, segments=2)
-    deal = ["if(id % 3 = 0, 'Hot', string(id)) AS account", "'Won' AS deal_stage", "1.0 AS close_value"]
+    account = "if(id % 3 = 0, 'Hot', string(id)) AS account"
+    deal = [account, "'Won' AS deal_stage", "1.0 AS close_value"]
     warehouse.replace("deals", spark.range(600, numPartitions=6).selectExpr(*deal), "account")
     deals = warehouse.scan("deals")
     assert deals.where("account = 'Hot'").selectExpr("spark_partition_id()").distinct().count() > 2

@@ -62,7 +62,7 @@ def test_statistics_follow_every_write_and_need_no_catalog(spark, folder, rows):
     assert_rows(warehouse.statistics("things"), expected)
 
 
-def test_stored_statistics_keep_a_well_compressed_table_from_being_broadcast(spark, folder, configure):
+def test_stored_statistics_stop_the_broadcast_of_a_compressed_table(spark, folder, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", "50000")
     warehouse = Warehouse(spark, folder, segments=1)
     crm = {table.name: frame(spark, table, []) for table in CRM_TABLES}
@@ -71,7 +71,8 @@ def test_stored_statistics_keep_a_well_compressed_table_from_being_broadcast(spa
     def broadcast_hints(sector):
         crm["accounts"] = frame(spark, ACCOUNTS, [{"account": "Acme", "sector": sector}])
         copy_tables(crm, warehouse)
-        return stored_reports(warehouse)._jdf.queryExecution().analyzed().toString().count("=broadcast")
+        plan = stored_reports(warehouse)._jdf.queryExecution().analyzed()
+        return plan.toString().count("=broadcast")
 
     assert (broadcast_hints("retail"), broadcast_hints("x" * 60_000)) == (4, 2)
 

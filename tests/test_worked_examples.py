@@ -91,7 +91,11 @@ def test_open_deals_by_month(run):
         deal("undated", close_date=day(1, 7)),
         deal("unknown", engage_date=day(1), sales_agent="ada"),
     ]
-    expected = [("East", day(1), 2, 0, 2), ("East", day(1, 2), 0, 0, 2), ("East", day(1, 3), 1, 2, 1)]
+    expected = [
+        ("East", day(1), 2, 0, 2),
+        ("East", day(1, 2), 0, 0, 2),
+        ("East", day(1, 3), 1, 2, 1),
+    ]
     assert_rows(run("open_deals_by_month", deals=deals), expected)
 
 
@@ -200,7 +204,8 @@ def test_catalog_feed_reconcile(run):
         ("Ruby", "Listed", "only_catalog", 90.0, None),
         ("Ruby", "Sent", "only_feed", None, None),
     ]
-    assert_rows(run("catalog_feed_reconcile", game_catalog=catalog, game_messages=messages), expected)
+    compared = run("catalog_feed_reconcile", game_catalog=catalog, game_messages=messages)
+    assert_rows(compared, expected)
 
 
 def test_country_risk_mix(run):
