@@ -18,24 +18,25 @@ from functools import lru_cache
 from tallyhouse.llm.pages.blocks import GROUPS, PARAGRAPHS, TEXT, Node
 
 # For each role, the tags that mean it, and the words that commonly mean it in a class name or id.
+# A * stands for any letters.
 _FURNITURE = {
     "hidden": ("", r"(?<!-)hidden(?!-)|visually-hidden|sr-only"),
-    "comment": ("", r"comment(?:s|list|box|form)?|discussion|disqus|repl(?:y|ies)|respon(?:d|ses)"),
-    "advert": ("", r"ads?|adbox|adsbygoogle|adslot|advert\w*|promo\w*|sponsor\w*"),
-    "notice": ("dialog", r"alert\w*|consent|cookie\w*|dialog|gdpr|modal|notices?|paywall|popup"),
-    "form": ("button fieldset form label", r"login|newsletter|search|signup|subscri\w+"),
-    "menu": ("menu nav", r"\w*crumbs?|\w*menu\w*|\w*nav|nav(?:bar|igation)|pag(?:er|ination)"),
-    "sidebar": ("aside", r"aside|complementary|popular|rail|side|sidebar\w*|trending|widgets?"),
-    "extras": ("", r"byline|meta|recommended|related|share|sharing|social|tags|teasers?|toolbar"),
-    "footer": ("footer", r"colophon|contentinfo|copyright|foot|\w*footer|legal"),
-    "header": ("header", r"banner|head|\w*header|logo|masthead|topbar"),
+    "comment": ("", "comment(?:s|list|box|form)?|discussion|disqus|repl(?:y|ies)|respon(?:d|ses)"),
+    "advert": ("", "ads?|adbox|adsbygoogle|adslot|advert*|promo*|sponsor*"),
+    "notice": ("dialog", "alert*|consent|cookie*|dialog|gdpr|modal|notices?|paywall|popup"),
+    "form": ("button fieldset form label", "login|newsletter|search|signup|subscri*"),
+    "menu": ("menu nav", "*crumbs?|*menu*|*nav|navbar|navigation|pager|pagination"),
+    "sidebar": ("aside", "aside|complementary|popular|rail|side|sidebar*|trending|widgets?"),
+    "extras": ("", "byline|meta|recommended|related|share|sharing|social|tags|teasers?|toolbar"),
+    "footer": ("footer", "colophon|contentinfo|copyright|foot|*footer|legal"),
+    "header": ("header", "banner|head|*header|logo|masthead|topbar"),
 }
 _CONTENT = {
-    "article": ("article", r"article\w*|entry|post|story"),
-    "main": ("main", r"\w*content|main"),
+    "article": ("article", "article*|entry|post|story"),
+    "main": ("main", "*content|main"),
 }
 _ROLES = {
-    role: (tags.split(), re.compile(rf"(?<![a-z0-9])(?:{words})(?![a-z])"))
+    role: (tags.split(), re.compile(f"(?<![a-z0-9])(?:{words.replace('*', '[a-z]*')})(?![a-z])"))
     for role, (tags, words) in (_FURNITURE | _CONTENT).items()
 }
 _TELLING_TAGS = frozenset(tag for tags, _ in _ROLES.values() for tag in tags)

@@ -103,7 +103,7 @@ def test_held_out_pages_of_many_layouts_are_extracted_exactly(spark, labels):
 def test_empty_deep_and_very_long_pages(spark, model):
     lines = [prose(n, 12) for n in range(8000)]
     long = f"<article>{''.join(f'<p>{line}' for line in lines)}</article>"
-    deep = f"{'<div>' * 3000}<article><p>{lines[0]}"
+    deep = f"{'<div>' * 3000}<article class={'a_' * 50_000}><p>{lines[0]}"
     htmls = [None, "", '<nav><a href="/">home</a></nav>', deep, long]
     assert articles(spark, model, htmls) == ["", "", "", lines[0], "\n".join(lines)]
 
