@@ -26,6 +26,7 @@ from tallyhouse.session import shuffle_width
 # The key of the weight that null and all sources without a weight of their own share.
 OTHERS = None
 MAX_PERIOD = 100_000
+_MIN_SLOTS = 20
 
 Weights = Mapping[str | None, int]
 
@@ -105,12 +106,12 @@ def tempered_weights(
     """Weights that even out the sources: each one's share of the documents to the power `exponent`.
 
     No source gets over `max_boost` times its share, so a small one doesn't end the mix early.
-    Sources with under one document in `period` are weighed together with null, as `OTHERS`. That
-    bounds what is collected, however many sources there are.
+    Sources with under 20 documents in `period` are weighed together with null, as `OTHERS`. That
+    keeps rounding errors small and bounds what is collected, however many sources there are.
     """
     total = docs.count()
     named = docs.where(F.col("source").isNotNull()).groupBy("source").count()
-    sizes = dict(sorted(named.where(F.col("count") * period >= total).collect()))
+    sizes = dict(sorted(named.where(F.col("count") * period >= _MIN_SLOTS * total).collect()))
     sizes[OTHERS] = total - sum(sizes.values())
     shares = {source: size / total for source, size in sizes.items() if size}
 
@@ -141,10 +142,11 @@ def _queue_up(docs: DataFrame, weights: Weights, seed: int) -> DataFrame:
 def _ranked(queued: DataFrame, sizes: Sequence[int]) -> DataFrame:
     """Add each document's `rank` in its queue, from 0, without giving a whole queue to one task.
 
-    `order` is a uniform hash, so equal ranges of it cut a queue into equal pieces. Each piece is a
-    task, and the counts of the pieces before it tell it where its ranks begin.
+    `order` is a uniform hash, so equal ranges of it cut a queue into equal pieces. The pieces are
+    dealt to the tasks in turn, and the counts of those before a piece say where its ranks begin.
     """
-    rows_per_piece = sum(sizes) // shuffle_width(queued.sparkSession) + 1
+    tasks = shuffle_width(queued.sparkSession)
+    rows_per_piece = sum(sizes) // tasks + 1
     pieces = [math.ceil(size / rows_per_piece) for size in sizes]
     firsts = list(accumulate(pieces, initial=0))
     scaled = (F.shiftright("order", 32) + 2**31) * _look_up(pieces, "queue")
@@ -154,7 +156,7 @@ def _ranked(queued: DataFrame, sizes: Sequence[int]) -> DataFrame:
     for first, stop in zip(firsts, firsts[1:]):
         starts += [0, *accumulate(counts.get(piece, 0) for piece in range(first, stop))][:-1]
     in_piece = F.row_number().over(Window.partitionBy("piece").orderBy("order")) - 1
-    spread = cut.repartitionById(max(sum(pieces), 1), "piece")
+    spread = cut.repartitionById(min(sum(pieces) + 1, 2 * tasks), "piece")
     return spread.withColumn("rank", _look_up(starts, "piece") + in_piece)
 
 

@@ -81,6 +81,13 @@ def test_tempered_weights_even_out_sources_within_the_boost(spark):
     assert tempered_weights(docs, period=100) == {"web": 97, OTHERS: 3}
 
 
+def test_many_tiny_sources_do_not_end_the_mix_early(spark):
+    docs = corpus(spark, {"hot": 1000, **{f"site {n}": 1 + n % 3 for n in range(1000)}})
+    weights = tempered_weights(docs)
+    assert weights.keys() == {"hot", OTHERS}
+    assert mix(docs, weights).count() >= docs.count() / 1.5
+
+
 @pytest.mark.parametrize("weights", [{"web": -1}, {"web": 10**6}])
 def test_impossible_weights_are_refused(spark, weights):
     with pytest.raises(ValueError):
