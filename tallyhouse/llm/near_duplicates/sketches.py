@@ -23,7 +23,8 @@ from tallyhouse.llm.near_duplicates.sampling import band_buckets, consistent_sam
 from tallyhouse.llm.staging import Staging
 from tallyhouse.session import shuffle_width
 
-_TEXTS_PER_BLOCK = 1024
+_BYTES_PER_BLOCK = 2**22
+_MAX_TEXTS_PER_BLOCK = 1024
 _TEXT_BYTES_AT_ONCE = 2**21
 _TALLIES = "counter int, block long, shingles array<long>, texts array<short>"
 _FREQUENCIES = "block long, shingles array<long>, texts array<long>"
@@ -78,12 +79,13 @@ def sketch_texts(
     text whose shared weight alone falls short of the threshold is similar to none, and gets no row.
     `rarest` lists the shingles that can be the rarest one that it shares with a similar text.
     """
-    blocks = texts.select("node", "text", F.expr(f"node div {_TEXTS_PER_BLOCK}").alias("block"))
+    text_count = texts.count()
+    per_block = min(_BYTES_PER_BLOCK * text_count // (text_bytes + 1) + 1, _MAX_TEXTS_PER_BLOCK)
+    blocks = texts.select("node", "text", F.expr(f"node div {per_block}").alias("block"))
     counters = shuffle_width(texts.sparkSession) + text_bytes // _TEXT_BYTES_AT_ONCE
     tally = partial(_tally_blocks, width=similarity.shingle_words, counters=counters)
     tallies = blocks.select("block", "text").mapInArrow(tally, _TALLIES)
     frequencies = staging.keep(tallies.groupBy("counter").applyInArrow(_total, _FREQUENCIES))
-    text_count = texts.count()
 
     def sketch(block, heard):
         return _sketch_block(block, heard, text_count, similarity)
