@@ -1,7 +1,9 @@
 """From raw documents to token ids: filter, deduplicate twice, mix and encode.
 
 Each stage takes what the stage before it kept. All but the last return the columns of the
-documents table, and the last returns the token ids of each document.
+documents table, and the last returns the token ids of each document. Every stage reads whole texts,
+leaves an empty table empty, and drops any further column of its input, whatever its name. A null
+id, language, source or length is no reason to drop a document.
 
     spark-submit corpus_pipeline.py --data /data/corpus --save /data/tokens
 """
@@ -19,6 +21,7 @@ from tallyhouse.llm.near_duplicates.classes import drop_near_duplicates
 from tallyhouse.llm.quality.rules import drop_rejected
 from tallyhouse.llm.repeats.removal import remove_repeats
 from tallyhouse.llm.rows import with_fields
+from tallyhouse.llm.staging import staging_area
 from tallyhouse.llm.tables import DOCUMENTS, LABELS
 from tallyhouse.operators.sizing import on_all_cores
 from tallyhouse.sources.tables import read_table
@@ -26,20 +29,24 @@ from tallyhouse.workspace import pin
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality rules reject, which includes null and empty texts."""
+    """Drop what the quality rules reject, null and empty texts too. Repeated rows fare alike."""
     labels = read_table(spark, sf_dir, LABELS)
     return drop_rejected(on_all_cores(docs.select(DOCUMENTS.columns)), labels)
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of repeated rows, copies and near copies, keep the one with the least id."""
+    """Of repeated rows, copies and near copies, keep the one with the least id.
+
+    Null and empty texts are copies of each other. A hash decides between rows of one id.
+    """
     return drop_near_duplicates(docs.select(DOCUMENTS.columns))
 
 
 def cut_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out long repeated passages, drop the texts that had no more, and recount the rest.
 
-    Repeats are looked for from 250 bytes, which is what 50 short words take.
+    A long passage has over 50 words or at least 400 bytes. Repeats are looked for from 250 bytes,
+    which is what 50 short words take. Null and empty texts stay. Repeated rows repeat each other.
     """
     cut = remove_repeats(docs.select(DOCUMENTS.columns), min_bytes=250, only=_is_long_passage)
     return cut.withColumn("n_chars", F.coalesce(F.length("text"), F.lit(0)).cast("long"))
@@ -50,13 +57,17 @@ def _is_long_passage(passage: Column) -> Column:
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out the large sources to their target weights, and sort the rest into the fair order."""
+    """Thin out the large sources to their target weights, and sort the rest into the fair order.
+
+    So every file that is written has the target mix. Each row counts as one document whatever its
+    text, repeated rows too, and null is a source like any other.
+    """
     docs = docs.select(DOCUMENTS.columns)
     return mix(docs, tempered_weights(docs)).orderBy("position").select(DOCUMENTS.columns)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's token ids, and whether they decode to its text (null: empty)."""
+    """Each row's token ids, and whether they decode to its text. A null text counts as empty."""
     both_ways = Tokenizer(spark).round_trip(F.col("text"))
     return with_fields(docs.select(DOCUMENTS.columns), both_ways).select(
         "doc_id",
@@ -80,9 +91,11 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents table, storing each one's result for the next to read."""
     docs = read_table(spark, sf_dir, DOCUMENTS)
-    for _, stage in STAGES:
-        docs = pin(stage(spark, docs, sf_dir))
-    return docs
+    *earlier, last = (stage for _, stage in STAGES)
+    with staging_area(spark) as staging:
+        for stage in earlier:
+            docs = staging.keep(stage(spark, docs, sf_dir))
+        return pin(last(spark, docs, sf_dir))
 
 
 if __name__ == "__main__":

@@ -1,7 +1,8 @@
 """Operators that turn web pages and raw documents into training data for a language model.
 
 Each operator takes a DataFrame, keeps its columns and adds its own. An input column that has the
-name of an added one is replaced, and no other name is reserved. A null text counts as empty.
-Several operators read their input more than once, so it must give the same rows each time, as a
-stored table does.
+name of an added one is replaced, and no other name is reserved. A null text counts as empty, a text
+of any length is read whole, and an empty table gives an empty result with all columns. Several
+operators read their input more than once, so it must give the same rows each time, as a stored
+table does.
 """

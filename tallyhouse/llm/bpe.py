@@ -190,7 +190,9 @@ class Tokenizer:
     Without a path it is `byte_bpe_50k.json` in the folder that TOKENIZER_DIR names. Whole texts are
     encoded, with no truncation, padding or added token. A special token's string in a text becomes
     its id. A null or empty text has no ids, and null ids decode to an empty text. Unknown ids are
-    skipped, and bytes that aren't UTF-8 decode to U+FFFD.
+    skipped, and bytes that aren't UTF-8 decode to U+FFFD. Of equal ranks, the leftmost is merged
+    first. These are column expressions, so repeated rows, empty tables and other columns' names
+    make no difference to them.
     """
 
     def __init__(self, spark: SparkSession, path: str | None = None):

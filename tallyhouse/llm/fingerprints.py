@@ -37,7 +37,10 @@ class Fingerprinter:
             raise ValueError("bins must be a power of two from 64, and bits 1, 2, 4 or 8")
 
     def add_to(self, docs: DataFrame, text: str = "text", name: str = "fingerprint") -> DataFrame:
-        """Every row with the fingerprint of its whole text. Nothing is shuffled."""
+        """Every row with the fingerprint of its whole text, in place of any column `name`.
+
+        Nothing is shuffled: repeated rows are all returned, and an empty table stays empty.
+        """
         return with_fields(docs, F.struct(self.of(F.col(text)).alias(name)))
 
     def of(self, text: Column) -> Column:

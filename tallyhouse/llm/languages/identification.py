@@ -40,7 +40,8 @@ class LanguageModel:
 
         The score is the winner's share if each phrase more makes a language e times less likely.
         Ties go to the first language by name. A text that is null or has no letter, and any text
-        if no language was learned, is `und` with score 0. Each row is predicted on its own.
+        if no language was learned, is `und` with score 0. Each row is predicted on its own, so
+        repeated rows agree and an empty table stays empty. Columns of the two names are replaced.
         """
         model, text = docs.sparkSession.sparkContext.broadcast(self), F.col("text")
         identify = sliced_udf(

@@ -42,8 +42,9 @@ def mix(
     and `epoch`; sort by `position` to get the stream.
 
     A source without weight is left out, and one without documents leaves its share to the rest.
-    Equal deadlines go to the source named first. Texts play no part, so null, empty and repeated
-    ones are documents like any other. An empty table gives an empty stream.
+    Equal deadlines go to the source named first. Texts play no part, so null, empty, very long and
+    repeated ones are documents like any other. A null source belongs to `OTHERS`. An empty table
+    gives an empty stream. Other columns pass through, but for those of the added names.
     """
     if min(weights.values(), default=0) < 0 or sum(weights.values()) > MAX_PERIOD or block_rows < 1:
         raise ValueError(f"weights must be 0 or more, {MAX_PERIOD} in all, and blocks not empty")

@@ -25,7 +25,8 @@ def classify(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFram
     Two texts are linked if the weighted Jaccard similarity of their TF-IDF shingles, computed
     exactly over the whole texts, reaches the threshold. Every row is returned. Null, empty and
     blank texts form one class, and repeated rows share theirs. A null `doc_id` is passed over, so
-    `class_id` is null only if no member has an id.
+    `class_id` is null only if no member has an id. A similarity equal to the threshold links. An
+    empty table stays empty, and other columns pass through, but for those of the two added names.
     """
     classes = _classes_of_texts(docs, similarity)
     placed = pack(docs, digest=digest(text_or_empty())).join(classes, "digest", "left")

@@ -33,7 +33,8 @@ class PageModel:
 
         `text` joins the blocks whose chance is at least a half, in page order, by line breaks. It
         is empty if there are none, as for a null or empty `html`. A page of any length or depth is
-        read whole, however broken its markup. Each row is treated on its own.
+        read whole, however broken its markup. Each row is treated on its own, so repeated rows
+        agree and an empty table stays empty. Columns of the two names are replaced.
         """
         score = sliced_udf(self.score_blocks, "array<struct<text string, content double>>")
         scored = with_fields(pages, F.struct(score(text_or_empty("html")).alias("blocks")))

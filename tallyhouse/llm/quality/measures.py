@@ -53,7 +53,8 @@ def measure(docs: DataFrame) -> DataFrame:
     - `n_capitals`: capital letters
     - `base_failed`: under 20 words, or over 30% of them in repeated windows
 
-    A null or empty text has zero of everything and fails. Each row is measured on its own.
+    A null or empty text has zero of everything and fails. Each row is measured on its own, so
+    repeated rows measure alike and an empty table stays empty. Columns of these names are replaced.
     """
     text = text_or_empty()
     counted = with_fields(docs, let(words_of(text), lambda words: _counts(text, words)))

@@ -154,7 +154,11 @@ def judge(measured: DataFrame, cutoffs: Cutoffs) -> DataFrame:
 
 
 def assess(docs: DataFrame, labels: DataFrame, stratum: str = "lang", **options) -> DataFrame:
-    """Measure, calibrate and judge in one pass over the texts: a row without text per document."""
+    """Measure, calibrate and judge in one pass over the texts: a row without text per document.
+
+    Only `doc_id`, `text` and the stratum are read. A document without an id has no label, and one
+    without a stratum is judged with the pooled ones. Null and empty texts are not kept.
+    """
     named = docs.select("doc_id", "text", F.col(stratum).alias("stratum"))
     measured = pin(measure(named.withColumn("key", document_key())).drop("text"))
     return judge(measured, calibrate(measured, labels, "stratum", **options))

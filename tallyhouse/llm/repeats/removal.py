@@ -39,7 +39,8 @@ def find_repeats(docs: DataFrame, min_bytes: int = 400, shard_bytes: int = 2**18
     marked, the first included. No string crosses documents. `shard_bytes` changes no result.
 
     Every row is returned. A null, empty or shorter text has no ranges, and a text of any length is
-    searched whole. Repeated rows repeat each other. `doc_id` may be null or shared.
+    searched whole. Repeated rows repeat each other. `doc_id` may be null or shared. An empty table
+    stays empty, and other columns pass through, but for an earlier `repeats`.
     """
     if min_bytes < MIN_WIDTH:
         raise ValueError(f"min_bytes must be at least {MIN_WIDTH}")

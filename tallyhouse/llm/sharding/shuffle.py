@@ -24,7 +24,8 @@ def assign_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFrame:
 
     Every arrangement is equally likely. Sizes are at most one row apart, the first shards being
     the larger. No column has a meaning here: rows with nulls or with texts of any length, and each
-    of repeated rows, get a slot of their own. Shards beyond the number of rows stay empty.
+    of repeated rows, get a slot of their own. Shards beyond the number of rows stay empty, as all
+    do for an empty table. An earlier `shard` or `slot` is replaced, and no other name is reserved.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")

@@ -40,7 +40,8 @@ class ToxicityModel:
         """Add `score`, from 0 to 1: how likely the document is toxic, by its whole `text` alone.
 
         A text without any known term, such as a null or empty one, gets the model's base rate.
-        Each row is scored on its own, and nothing is shuffled.
+        Each row is scored on its own, so repeated rows agree and an empty table stays empty. An
+        earlier `score` is replaced, and no other name is reserved.
         """
         packed = pack(docs, letters=letters_only(text_or_empty()))
         weights = constant(list(self.weights), "array<double>")
