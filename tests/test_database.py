@@ -1,14 +1,15 @@
 import math
-from datetime import date
+from datetime import date, timedelta
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.plans.crm.loading import control_totals, load_warehouse
 from tallyhouse.plans.crm.performance import product_results
 from tallyhouse.plans.games.sinks import DatabaseSink
 from tallyhouse.schemas import BOOLEAN, CRM_TABLES, DATE, DOUBLE, INT, LONG, MONEY, TEXT, columns
-from tallyhouse.sources.database import DatabaseTable, embedded_database
+from tallyhouse.sources.database import DEFAULT_CONNECTIONS, DatabaseTable, embedded_database
 from tallyhouse.sources.profiles import Profile, load_profile, save_profile
 from tallyhouse.sources.tables import read_table
 from tests.building import frame
@@ -44,6 +45,26 @@ def test_every_value_comes_back_exactly_once(table, rows, split_on):
     assert_rows(table.read(split_on), ROWS)
 
 
+def test_missing_dates_get_a_connection_of_their_own(spark, table):
+    days = [None] * 40 + [date(2024, 1, 1) + timedelta(days=n) for n in range(80)]
+    dated = [{"part": 0, "place": n, "day": day} for n, day in enumerate(days)]
+    table.append(frame(spark, SCHEMA.toDDL(), dated))
+    tasks = table.read("day").groupBy(F.spark_partition_id()).agg(F.count("*"), F.count("day"))
+    *ranges, missing = sorted(row[1:] for row in tasks.collect())
+    assert missing == (40, 0) and len(ranges) == DEFAULT_CONNECTIONS - 1
+
+
+def test_many_batch_ids_are_looked_up_as_one_range(spark, monkeypatch):
+    batches = DatabaseTable(spark, embedded_database(spark), "batches", columns(id=LONG), ["id"])
+    batches.create_if_absent()
+    asked, read_parts = [], batches._read_parts
+    monkeypatch.setattr(batches, "_read_parts", lambda p: asked.append(p) or read_parts(p))
+    for count in (0, 300, 500):
+        batches.append_once(spark.range(count, numPartitions=1))
+    assert asked == [['"id" BETWEEN 0 AND 299'], ['"id" BETWEEN 0 AND 499']]
+    assert batches.read().count() == 500
+
+
 def test_text_is_compared_exactly_whatever_the_database_would_do(table, rows):
     table.append(rows)
     assert_rows(table.read().where("text = 'Won'"), [ROWS[1]])
