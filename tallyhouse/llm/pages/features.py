@@ -13,35 +13,10 @@ from bisect import bisect
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import replace
-from functools import lru_cache
 
 from tallyhouse.llm.pages.blocks import GROUPS, PARAGRAPHS, TEXT, Node
+from tallyhouse.llm.pages.roles import CONTENT, FURNITURE, TELLING_TAGS, role_of
 
-# For each role, the tags that mean it, and the words that commonly mean it in a class name or id.
-# A * stands for any letters.
-_FURNITURE = {
-    "hidden": ("", r"(?<!-)hidden(?!-)|visually-hidden|sr-only"),
-    "comment": ("", "comment(?:s|list|box|form)?|discussion|disqus|repl(?:y|ies)|respon(?:d|ses)"),
-    "advert": ("", "ads?|adbox|adsbygoogle|adslot|advert*|promo*|sponsor*"),
-    "notice": ("dialog", "alert*|consent|cookie*|dialog|gdpr|modal|notices?|paywall|popup"),
-    "form": ("button fieldset form label", "login|newsletter|search|signup|subscri*"),
-    "menu": ("menu nav", "*crumbs?|*menu*|*nav|navbar|navigation|pager|pagination"),
-    "sidebar": ("aside", "aside|complementary|popular|rail|side|sidebar*|trending|widgets?"),
-    "extras": ("", "byline|meta|recommended|related|share|sharing|social|tags|teasers?|toolbar"),
-    "footer": ("footer", "colophon|contentinfo|copyright|foot|*footer|legal"),
-    "header": ("header", "banner|head|*header|logo|masthead|topbar"),
-}
-_CONTENT = {
-    "article": ("article", "article*|entry|post|story"),
-    "main": ("main", "*content|main"),
-}
-_ROLES = {
-    role: (tags.split(), re.compile(f"(?<![a-z0-9])(?:{words.replace('*', '[a-z]*')})(?![a-z])"))
-    for role, (tags, words) in (_FURNITURE | _CONTENT).items()
-}
-_TELLING_TAGS = frozenset(tag for tags, _ in _ROLES.values() for tag in tags)
-# Class names that describe a page's state or topic, and not the element's role.
-_MODIFIER = re.compile(r"(?<![a-z])(?:category|has|no|tag|with)[-_]\S+")
 _SENTENCE_ENDS = tuple(".!?。！？")
 _FAVOUR = 4
 _SIGNED = "signed"
@@ -50,7 +25,7 @@ _FEW_TEXTS = 6
 
 # What each feature adds to the log-odds of content before any training.
 PRIOR_WEIGHTS = {
-    **{f"role:{role}": -8.0 for role in _FURNITURE},
+    **{f"role:{role}": -8.0 for role in FURNITURE},
     f"role:{_SIGNED}": -5.0,
     "role:article": 1.0,
     "role:main": 1.0,
@@ -88,11 +63,11 @@ def without_hints(nodes: list[Node]) -> list[Node]:
     """The same page as if it were built from div elements whose names mean nothing."""
     numbers = {}
 
-    def disguised(node: Node) -> Node:
+    def unmarked(node: Node) -> Node:
         name = f"x{numbers.setdefault(_style(node), len(numbers))}"
-        return replace(node, names=name, tag="div" if node.tag in _TELLING_TAGS else node.tag)
+        return replace(node, names=name, tag="div" if node.tag in TELLING_TAGS else node.tag)
 
-    return [disguised(node) if node.names or node.tag in _TELLING_TAGS else node for node in nodes]
+    return [unmarked(node) if node.names or node.tag in TELLING_TAGS else node for node in nodes]
 
 
 class Layout:
@@ -103,7 +78,7 @@ class Layout:
         self._texts = [at for at, node in enumerate(nodes) if node.text]
         self._text_counts = self.totals([bool(node.text) for node in nodes])
         self.roles = self._marked_roles()
-        self.in_furniture = self.below([role in _FURNITURE for role in self.roles])
+        self.in_furniture = self.below([role in FURNITURE for role in self.roles])
         self._headlines = self._headings("h1") or self._headings("h2")
         if "comment" not in self.roles:
             self._mark_signed()
@@ -165,11 +140,11 @@ class Layout:
 
     def _marked_roles(self) -> list[str | None]:
         nodes = self.nodes
-        roles = [_role(node.tag, node.names) for node in nodes]
+        roles = [role_of(node.tag, node.names) for node in nodes]
         holds_headline = self.totals([node.tag in ("h1", "main") for node in nodes])
         in_article = self.below([role == "article" for role in roles])
         for at, node in enumerate(nodes):
-            if roles[at] in _FURNITURE and holds_headline[at]:
+            if roles[at] in FURNITURE and holds_headline[at]:
                 # Neither an article's own heading nor a wrapper of the whole page is furniture.
                 is_heading = roles[at] == "header" and in_article[at]
                 is_wrapper = roles[at] != "header" and 2 * _prose(node) > _prose(nodes[0])
@@ -197,7 +172,7 @@ class Layout:
             if is_thread or self._is_signed(first, self._text_counts[at]):
                 self.roles[at] = self.roles[at] or _SIGNED
                 signed_chars[node.parent] += node.chars
-        self.in_furniture = self.below([r in _FURNITURE or r == _SIGNED for r in self.roles])
+        self.in_furniture = self.below([r in FURNITURE or r == _SIGNED for r in self.roles])
 
     def _is_signed(self, first: int, count: int) -> bool:
         if not 2 <= count <= _FEW_TEXTS:
@@ -227,7 +202,7 @@ class Layout:
                 if after_headline and not in_heading[at]:
                     opened.add(containers[at])
                     after_headline = False
-        is_marked = self.below([role in _CONTENT for role in self.roles])
+        is_marked = self.below([role in CONTENT for role in self.roles])
         scores = {at: n * _FAVOUR ** ((at in opened) + is_marked[at]) for at, n in prose.items()}
         return max(scores, key=scores.get, default=0)
 
@@ -271,10 +246,3 @@ def _style(node: Node) -> tuple[str, str]:
 
 def _prose(node: Node) -> int:
     return node.chars - node.link_chars
-
-
-@lru_cache(maxsize=4096)
-def _role(tag: str, names: str) -> str | None:
-    names = _MODIFIER.sub("", names)
-    found = (role for role, (tags, words) in _ROLES.items() if tag in tags or words.search(names))
-    return next(found, None)
