@@ -1,8 +1,7 @@
 """Classes of documents that are equal, or connected by a chain of near duplicates.
 
 Equal texts are made one before anything else, so copies cost nothing however many there are.
-Buckets and classes are salted where they meet their members. Every other join with a key that can
-be hot has a stored table on its other side, which lets adaptive execution split the key.
+Every join on a text, bucket, pivot or class is salted, since any of them can be hot.
 """
 
 from __future__ import annotations
@@ -15,6 +14,7 @@ from tallyhouse.llm.near_duplicates.groups import with_group_facts
 from tallyhouse.llm.near_duplicates.linking import link_texts
 from tallyhouse.llm.near_duplicates.sketches import Similarity, sketch_texts
 from tallyhouse.llm.rows import document_key, first_per_key, pack, row_hash, unpack
+from tallyhouse.llm.salting import join_salted
 from tallyhouse.llm.staging import staging_area
 from tallyhouse.workspace import pin
 
@@ -29,7 +29,8 @@ def classify(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFram
     empty table stays empty, and other columns pass through, but for those of the two added names.
     """
     classes = _classes_of_texts(docs, similarity)
-    placed = pack(docs, digest=digest(text_or_empty())).join(classes, "digest", "left")
+    rows = pack(docs, doc_id=F.col("doc_id"), digest=digest(text_or_empty()))
+    placed = join_salted(rows, classes, ["digest"], spread_by=["doc_id"], how="left")
     return unpack(placed, class_id=F.col("class_id"), class_size=F.col("class_size"))
 
 

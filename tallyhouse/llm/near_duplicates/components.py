@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.salting import join_salted
 from tallyhouse.llm.staging import Staging
 
 
@@ -24,7 +25,8 @@ def connect(links: DataFrame, staging: Staging) -> DataFrame:
             return parents.select("node", F.col("parent").alias("component"))
         of_high = parents.select(F.col("node").alias("high"), F.col("parent").alias("above_high"))
         of_low = parents.select(F.col("node").alias("low"), F.col("parent").alias("above_low"))
-        known = edges.join(of_high, "high").join(of_low, "low", "left")
+        known = join_salted(edges, of_high, ["high"], spread_by=["low"])
+        known = join_salted(known, of_low, ["low"], ["high"], how="left", keyed_like=edges)
         leads_to_parent = F.col("low") == F.col("above_high")
         one_end = F.when(leads_to_parent, F.col("high")).otherwise(F.col("above_high"))
         edges = staging.keep(_edges(known, one_end, F.coalesce("above_low", "low")))

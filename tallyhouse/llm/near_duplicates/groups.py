@@ -7,10 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.salting import join_salted
 from tallyhouse.llm.staging import Staging
 
-_SALTS = 64
-
 
 def with_group_facts(
     members: DataFrame,
@@ -21,13 +20,7 @@ def with_group_facts(
 ) -> DataFrame:
     """Add the aggregates `facts` of each `group` to its members, `only` in groups that meet it.
 
-    Members are salted by their `node`. A group notes the salts in use as the bits of one number and
-    is copied once for each, so a large group is spread over many tasks and a small one stays small.
+    A large group is aggregated in parts, and its members are spread over many tasks by `node`.
     """
-    salted = members.withColumn("salt", F.pmod(F.hash("node"), F.lit(_SALTS)))
-    in_use = F.bit_or(F.expr("shiftleft(1L, salt)")).alias("in_use")
-    groups = staging.keep(salted.groupBy(group).agg(*facts, in_use).where(F.lit(only)))
-    salts = F.filter(F.lit(list(range(_SALTS))), lambda salt: F.bit_get("in_use", salt) == 1)
-    copies = groups.withColumn("salt", F.explode(salts)).drop("in_use")
-    # Spark doesn't see how many copies there are, and might broadcast too many.
-    return salted.join(copies.hint("merge"), [group, "salt"]).drop("salt")
+    groups = staging.keep(members.groupBy(group).agg(*facts).where(F.lit(only)))
+    return join_salted(members, groups.hint("merge"), [group], spread_by=["node"])

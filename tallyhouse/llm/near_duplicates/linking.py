@@ -24,6 +24,7 @@ from tallyhouse.llm.near_duplicates.components import connect
 from tallyhouse.llm.near_duplicates.groups import with_group_facts
 from tallyhouse.llm.near_duplicates.sampling import overlap
 from tallyhouse.llm.near_duplicates.sketches import Similarity
+from tallyhouse.llm.salting import join_salted
 from tallyhouse.llm.staging import Staging
 
 # Members are graded by the logarithm of their demand, in steps of half a percent.
@@ -118,11 +119,12 @@ def _possible_pairs(members: DataFrame, staging: Staging) -> DataFrame:
     """
     sizes = members.groupBy("bucket", "component").count()
     largest = F.max(F.struct("count", "component"))["component"].alias("largest")
-    graded = members.join(staging.keep(sizes.groupBy("bucket").agg(largest)), "bucket")
+    buckets = staging.keep(sizes.groupBy("bucket").agg(largest))
+    graded = join_salted(members, buckets, ["bucket"], spread_by=["node"])
     graded = staging.keep(graded.withColumn("grade", F.floor(F.log("demand") * _GRADES_PER_UNIT)))
     grades = staging.keep(graded.groupBy("bucket", "grade").agg(*_easiest_partner()))
     outsiders = graded.where(F.col("component") != F.col("largest")).select(members.columns)
-    asking = outsiders.join(grades, "bucket").where(_may_be_similar())
+    asking = join_salted(outsiders, grades, ["bucket"], spread_by=["node"]).where(_may_be_similar())
     partners = graded.select(
         "bucket",
         "grade",
@@ -132,7 +134,7 @@ def _possible_pairs(members: DataFrame, staging: Staging) -> DataFrame:
         _slack().alias("other_slack"),
     )
     asking = staging.keep(asking.select(*members.columns, "grade"))
-    pairs = asking.join(partners, ["bucket", "grade"])
+    pairs = join_salted(partners, asking, ["bucket", "grade"], spread_by=["other"])
     pairs = pairs.where((F.col("component") != F.col("other_component")) & _may_be_similar())
     return pairs.select(
         F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other")
@@ -158,10 +160,9 @@ def _may_be_similar() -> Column:
 
 
 def _similar(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
-    vector = F.struct("shingles", "weights", "demand")
-    both = pairs.join(sketches.select("node", vector.alias("a")).hint("merge"), "node").join(
-        sketches.select(F.col("node").alias("other"), vector.alias("b")).hint("merge"), "other"
-    )
+    vectors = sketches.select("node", F.struct("shingles", "weights", "demand")).hint("merge")
+    both = join_salted(pairs, vectors.toDF("node", "a"), ["node"], spread_by=["other"])
+    both = join_salted(both, vectors.toDF("other", "b"), ["other"], ["node"], keyed_like=pairs)
     # Marked so that Spark doesn't try to make the filter on it a condition of the join.
     measure = F.arrow_udf(_overlaps, "double").asNondeterministic()
     both = both.withColumn("overlap", measure("a.shingles", "a.weights", "b.shingles", "b.weights"))
