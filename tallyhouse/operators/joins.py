@@ -44,9 +44,17 @@ def shuffle_lookup(
     return in_place.unionByName(rows.where(~hot).join(whole_lookup, keys, how))
 
 
+def hot_keys(rows: DataFrame, fingerprint: Column, above: float) -> dict[int, float]:
+    """How many tasks of a shuffle each key would fill, for those that a sample puts `above` that.
+
+    So there are at most about 1 / `above` of them per task, however large the table is.
+    """
+    sample = sample_of(rows, shuffle_width(rows.sparkSession) * _SAMPLE_ROWS_PER_TASK)
+    seen = sample.groupBy(fingerprint).agg((F.count("*") / _SAMPLE_ROWS_PER_TASK).alias("tasks"))
+    return dict(seen.where(F.col("tasks") > above).collect())
+
+
 def _is_hot_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     fingerprint = F.xxhash64(*keys)
-    sample = sample_of(rows, shuffle_width(rows.sparkSession) * _SAMPLE_ROWS_PER_TASK)
-    seen = sample.groupBy(fingerprint.alias("key")).count()
-    hot = seen.where(F.col("count") > _SAMPLE_ROWS_PER_TASK / 2).collect()
-    return fingerprint.isin([row.key for row in hot]) if hot else None
+    hot = hot_keys(rows, fingerprint, above=0.5)
+    return fingerprint.isin(list(hot)) if hot else None
