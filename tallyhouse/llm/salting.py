@@ -14,11 +14,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.sizing import sample_of
-from tallyhouse.session import shuffle_width
+from tallyhouse.operators.joins import hot_keys
 
-_SAMPLE_ROWS_PER_TASK = 100
-_SAMPLE_ROWS_PER_SALT = 20
+_SALTS_PER_TASK = 5
 
 
 def join_salted(
@@ -46,14 +44,11 @@ def join_salted(
 def _salts_per_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """The number of salts of a row's key, or None if no key is hot.
 
-    About five keys per task can be hot. Their salts are rounded up to powers of two, so a row is
-    looked up in a few sets, however many hot keys there are.
+    The numbers are rounded up to powers of two, so a row is looked up in a few sets, however many
+    hot keys there are.
     """
-    fingerprint = F.xxhash64(*keys)
-    sample = sample_of(rows.select(*keys), shuffle_width(rows.sparkSession) * _SAMPLE_ROWS_PER_TASK)
-    seen = sample.groupBy(fingerprint).count()
-    hot = defaultdict(list)
-    for key, count in seen.where(F.col("count") > _SAMPLE_ROWS_PER_SALT).collect():
-        hot[1 << (count // _SAMPLE_ROWS_PER_SALT).bit_length()].append(key)
+    fingerprint, hot = F.xxhash64(*keys), defaultdict(list)
+    for key, tasks in hot_keys(rows, fingerprint, above=1 / _SALTS_PER_TASK).items():
+        hot[1 << int(tasks * _SALTS_PER_TASK).bit_length()].append(key)
     choices = [F.when(fingerprint.isin(members), salts) for salts, members in hot.items()]
     return F.coalesce(*choices, F.lit(1)) if choices else None
