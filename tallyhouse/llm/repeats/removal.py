@@ -7,8 +7,9 @@
 3. An anchor too popular for one shard is spread over many. Those shards pass on their distinct
    windows as sorted runs, which are merged by binary search to find the repeats between them.
 
-No task holds more than a shard, or one range of the runs. Inside a shard bytes are compared;
-equal segments, and equal windows of different shards, are recognised by 128-bit digests.
+No task holds more than a shard, or one range of the runs, and the joins on anchors and segments are
+salted. Inside a shard bytes are compared; equal segments, and equal windows of different shards,
+are recognised by 128-bit digests.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from tallyhouse.llm.repeats import suffix_arrays
 from tallyhouse.llm.repeats.segments import BLOCK_WINDOWS, MIN_WIDTH, SEGMENTS, cut_segments
 from tallyhouse.llm.repeats.shards import FINDINGS, merge_runs, search_shards
 from tallyhouse.llm.rows import document_key, first_per_key, pack, unpack
+from tallyhouse.llm.salting import join_salted
 from tallyhouse.llm.staging import Staging, staging_area
 from tallyhouse.session import shuffle_width
 from tallyhouse.workspace import pin
@@ -50,8 +52,9 @@ def find_repeats(docs: DataFrame, min_bytes: int = 400, shard_bytes: int = 2**18
     texts = texts.where(F.octet_length("text") >= min_bytes)
     with staging_area(docs.sparkSession) as staging:
         segments = staging.keep(texts.mapInArrow(partial(cut_segments, width=min_bytes), SEGMENTS))
+        anchors = staging.keep(_recurring_anchors(segments, shard_bytes))
         suspects, spread_windows = staging.keep_and_measure(
-            segments.join(staging.keep(_recurring_anchors(segments, shard_bytes)), "anchor"),
+            join_salted(segments, anchors, ["anchor"], spread_by=["key", "start"]),
             F.sum(F.when(F.col("spread"), F.col("length") - min_bytes + 1)),
         )
         mergers = shuffle_width(docs.sparkSession) + spread_windows // _WINDOWS_PER_MERGER
@@ -134,7 +137,8 @@ def _repeated_ranges(
 
 def _ranges_per_document(suspects: DataFrame, ranges: DataFrame) -> DataFrame:
     copies = suspects.select("segment", "key", F.col("start").alias("offset"))
-    placed = copies.join(ranges, "segment").select("key", "offset", F.inline("ranges"))
+    found = join_salted(copies, ranges, ["segment"], spread_by=["key", "offset"])
+    placed = found.select("key", "offset", F.inline("ranges"))
     in_text = _range(F.col("offset") + F.col("start"), F.col("offset") + F.col("end"))
     collected = placed.groupBy("key").agg(F.collect_set(in_text).alias("ranges"))
     return collected.select("key", let(F.sort_array("ranges"), _join_touching).alias("repeats"))
