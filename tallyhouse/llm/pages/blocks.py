@@ -7,6 +7,8 @@ from collections import defaultdict
 from dataclasses import dataclass
 from html import unescape
 
+from tallyhouse.llm.pages.roles import role_of
+
 TEXT = "#text"
 
 # Names of HTML elements, by the part that they play in a page's layout.
@@ -20,7 +22,9 @@ _CONTAINERS = frozenset(
 )
 _BLOCKS = PARAGRAPHS | GROUPS | _CONTAINERS
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-_WITHOUT_PROSE = "audio iframe noscript script select style svg template textarea title video"
+# Neither kind holds prose, and only the second can hold more of its own kind.
+_RAW = "iframe noframes noscript script select style textarea title".split()
+_EMBEDDED = "audio canvas object svg template video".split()
 # The open elements that a start tag ends, and those that shield them from it.
 _IMPLIED_ENDS = {
     "li": (("li",), ("menu", "ol", "ul")),
@@ -36,7 +40,12 @@ _MARKUP = re.compile(
       | <(/?)([A-Za-z][^\s/>]*) ((?:[^>=]+ | =\s*"[^"]*" | =\s*'[^']*' | =)*) >?""",
     re.DOTALL | re.VERBOSE,
 )
-_ENDS = {tag: re.compile(rf"</{tag}\b[^>]*>?|\Z", re.IGNORECASE) for tag in _WITHOUT_PROSE.split()}
+_SKIPPED = {
+    tag: re.compile(rf"<({slash}){tag}(?![^\s/>])([^>]*)>?", re.IGNORECASE)
+    for tags, slash in ((_RAW, "/"), (_EMBEDDED, "/?"))
+    for tag in tags
+}
+_CLOSES_ITSELF = re.compile(r"""(?<![^\s"'])/\Z""")
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 # Python refuses to read numbers of thousands of digits, and eight are out of range already.
@@ -47,6 +56,7 @@ _LONG_REFERENCE = re.compile(r"&#(?=\d{9})0*(\d{1,8})\d*")
 class Node:
     """An element or a run of text. `names` joins its class, id and roles in lower case.
 
+    A run has the names of the inline element that holds all of it, if there is one.
     `chars` and `link_chars` count what isn't white space, in the node and all below it.
     """
 
@@ -71,35 +81,66 @@ def parse_blocks(html: str) -> list[Node]:
         tag = tag.lower()
         if is_end:
             tree.close(tag)
-        elif tag in _ENDS and not attributes.endswith("/"):
-            position = _ENDS[tag].search(html, position).end()
+        elif tag in _SKIPPED:
+            position = position if _CLOSES_ITSELF.search(attributes) else _end(tag, html, position)
         elif tag:
             tree.open(tag, attributes)
     tree.add_text(html[position:])
     return tree.finish()
 
 
+def _end(tag: str, html: str, start: int) -> int:
+    """Where the skipped element whose content begins at `start` ends."""
+    depth = 1
+    for markup in _SKIPPED[tag].finditer(html, start):
+        is_end, attributes = markup.groups()
+        depth += -1 if is_end else not _CLOSES_ITSELF.search(attributes)
+        if not depth:
+            return markup.end()
+    return len(html)
+
+
+@dataclass(slots=True)
+class _Inline:
+    """An inline element, which is open until its tag has ended as often as it has started."""
+
+    tag: str = ""
+    names: str = ""
+    depth: int = 0
+
+    def count(self, tag: str, step: int) -> None:
+        if self.depth and tag == self.tag:
+            self.depth += step
+
+
 class _Tree:
     def __init__(self):
         self._nodes, self._path = [Node(-1, "body")], [0]
         self._depths: dict[str, list[int]] = defaultdict(list)
-        self._run: list[str] = []
-        self._link_chars, self._in_link, self._after_break = 0, False, False
-        self._hidden_by: str | None = None
+        self._in_link = False
+        self._first_in_link: int | None = None
+        self._start_run()
 
     def add_text(self, text: str) -> None:
-        if not text or self._hidden_by:
+        if not text or self._hidden.depth:
             return
         if "&" in text:
             text = unescape(_LONG_REFERENCE.sub(r"&#\1", text))
         self._run.append(text)
-        self._after_break &= text.isspace()
+        if text.isspace():
+            return
+        self._is_blank = self._after_break = False
+        if not self._wrapper.depth:
+            self._wrapper.names = ""
         if self._in_link:
             self._link_chars += len("".join(text.split()))
 
     def open(self, tag: str, attributes: str) -> None:
         names, is_hidden = _read_attributes(attributes) if attributes else ("", False)
-        if tag in _BLOCKS:
+        # A custom element is a block if its own name gives it a role.
+        if is_custom_block := "-" in tag and role_of(tag, tag):
+            names = f"{tag} {names}"
+        if tag in _BLOCKS or is_custom_block:
             self._end_run()
             ended, shields = _IMPLIED_ENDS.get(tag, ((), ()))
             if self._depth(ended) > self._depth(shields):
@@ -113,19 +154,21 @@ class _Tree:
         elif tag == "br":
             self._run.append(" ")
             self._after_break = True
-        elif is_hidden and tag not in _VOID:
-            self._hidden_by = self._hidden_by or tag
-        elif tag == "a":
+        elif tag not in _VOID:
+            self._open_inline(tag, names, is_hidden)
+        if tag == "a":
             self._in_link = "href" in attributes.lower()
+            self._first_in_link = len(self._nodes) + (not self._is_blank) if self._in_link else None
 
     def close(self, tag: str) -> None:
-        if tag in _BLOCKS:
+        if tag in _BLOCKS or self._depths.get(tag):
             self._end_run()
             self._close_from(self._depth([tag]))
-        if tag == "a" or tag in _BLOCKS:
             self._in_link = False
-        if tag == self._hidden_by:
-            self._hidden_by = None
+        elif tag == "a":
+            self._close_link()
+        self._hidden.count(tag, -1)
+        self._wrapper.count(tag, -1)
 
     def finish(self) -> list[Node]:
         self._end_run()
@@ -134,6 +177,21 @@ class _Tree:
             self._nodes[node.parent].link_chars += node.link_chars
         return self._nodes
 
+    def _open_inline(self, tag: str, names: str, is_hidden: bool) -> None:
+        self._hidden.count(tag, 1)
+        self._wrapper.count(tag, 1)
+        if is_hidden and not self._hidden.depth:
+            self._hidden = _Inline(tag, names, depth=1)
+        elif names and self._is_blank and not self._wrapper.depth:
+            self._wrapper = _Inline(tag, names, depth=1)
+
+    def _close_link(self) -> None:
+        """A link that is left open ends with the next block; one that is closed may hold many."""
+        if self._first_in_link is not None:
+            for node in self._nodes[self._first_in_link :]:
+                node.link_chars = node.chars
+        self._in_link, self._first_in_link = False, None
+
     def _depth(self, tags) -> int:
         """The depth of the innermost open element with one of the tags; 0 if there is none."""
         return max((self._depths[tag][-1] for tag in tags if self._depths[tag]), default=0)
@@ -144,10 +202,15 @@ class _Tree:
 
     def _end_run(self) -> None:
         if words := "".join(self._run).split():
-            text = " ".join(words)
+            text, names = " ".join(words), self._wrapper.names
             chars = len(text) - len(words) + 1
-            self._nodes.append(Node(self._path[-1], TEXT, "", text, chars, self._link_chars))
-        self._run, self._link_chars, self._after_break, self._hidden_by = [], 0, False, None
+            self._nodes.append(Node(self._path[-1], TEXT, names, text, chars, self._link_chars))
+        self._start_run()
+
+    def _start_run(self) -> None:
+        self._run: list[str] = []
+        self._link_chars, self._is_blank, self._after_break = 0, True, False
+        self._hidden, self._wrapper = _Inline(), _Inline()
 
 
 def _read_attributes(attributes: str) -> tuple[str, bool]:

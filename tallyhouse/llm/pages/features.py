@@ -141,14 +141,18 @@ class Layout:
     def _marked_roles(self) -> list[str | None]:
         nodes = self.nodes
         roles = [role_of(node.tag, node.names) for node in nodes]
-        holds_headline = self.totals([node.tag in ("h1", "main") for node in nodes])
+        headlines = self.totals([node.tag in ("h1", "main") for node in nodes])
+        headings = self.totals([node.tag in ("h1", "h2") for node in nodes])
+        landmarks = self.totals([n.tag == "h1" or role in CONTENT for n, role in zip(nodes, roles)])
         in_article = self.below([role == "article" for role in roles])
-        for at, node in enumerate(nodes):
-            if roles[at] in FURNITURE and holds_headline[at]:
-                # Neither an article's own heading nor a wrapper of the whole page is furniture.
-                is_heading = roles[at] == "header" and in_article[at]
-                is_wrapper = roles[at] != "header" and 2 * _prose(node) > _prose(nodes[0])
-                roles[at] = None if is_heading or is_wrapper else roles[at]
+        # Neither an article's own heading nor a wrapper of the whole page is furniture.
+        for at, (node, role) in enumerate(zip(nodes, roles)):
+            if role == "header":
+                roles[at] = None if in_article[at] and headings[at] else role
+            elif role in FURNITURE and 2 * _prose(node) > _prose(nodes[0]):
+                may_wrap = node.tag == "form" or (role == "sidebar" and node.tag == "div")
+                holds_all = may_wrap and 0 < landmarks[0] == landmarks[at]
+                roles[at] = None if headlines[at] or holds_all else role
         return roles
 
     def _headings(self, tag: str) -> list[int]:

@@ -29,7 +29,9 @@ _ROLES = {
 }
 TELLING_TAGS = frozenset(tag for tags, _ in _ROLES.values() for tag in tags)
 # Class names that describe a page's state or topic, and not the element's role.
-_MODIFIER = re.compile(r"(?<![a-z])(?:category|has|no|tag|with)[-_]\S+")
+_MODIFIER = re.compile(
+    r"(?<![a-z])(?:(?:category|has|no|tag|with)[-_]\S+|[a-z]+[-_](?:open|closed|(?:en|dis)abled)\b)"
+)
 
 
 @lru_cache(maxsize=4096)

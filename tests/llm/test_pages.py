@@ -30,6 +30,17 @@ LAYOUTS = {
     "</div><div>{other}</div>",
     "table": "<table><tr><td>{menu}<td><h1>{title}</h1>{body}<td>{other}<tr><td>{other}</table>",
     "heading_apart": "<div>{menu}</div><h1>{title}</h1><div>{body}</div><div>{other}</div>",
+    "all_in_a_form": "<form><nav>{menu}</nav><article><h3>{title}</h3>{body}</article></form>",
+    "wrapper_named_for_its_sidebar": '<div class="layout sidebar-right"><article><h3>{title}</h3>'
+    "{body}</article><aside>{other}</aside></div>",
+    "state_in_a_name": '<article class="post comments-open"><h3>{title}</h3>{body}</article>',
+    "second_level_headline": "<header><h1>Site</h1></header><nav>{menu}</nav><article><header>"
+    "<h2>{title}</h2></header>{body}</article>",
+    "inline_adverts": '<article><h1>{title}</h1><ins class="adsbygoogle">Buy boots now</ins>{body}'
+    '<p> <span class="ad"><span>Paid</span> message</span> </p></article>',
+    "custom_tags": "<article><h1>{title}</h1><cookie-note>{other}</cookie-note>{body}</article>",
+    "linked_teasers": '<article><h1>{title}</h1>{body}<div><a href="/1"><h3>Next</h3>{other}</a>'
+    '<a href="/2"><h3>More</h3>{other}</a></div></article>',
 }
 
 
@@ -65,6 +76,10 @@ def model(spark):
         ('<p title="a > b">one<br>two<br> <br>three</p>', ["one two", "three"]),
         ("<ul><li>one<ul><li>two</ul>three<li>four</ul>", ["one", "two", "three", "four"]),
         ("</div></p>1 < 2 <span hidden>unseen</span><DIV>x<p", ["1 < 2", "x"]),
+        ("a<svg><svg/><svg><text>x</text></svg><text>y</text></svg>b<svg />c", ["abc"]),
+        ("a<template><template>x</template>y</template><canvas>z</canvas>b", ["ab"]),
+        ('a<script src=/js/>x</script>b<script src="/js/"/>c', ["abc"]),
+        ("a<span hidden><span>x</span>y</span>b <local-time>c</local-time> d", ["ab c d"]),
         (f"a&#{'9' * 5000};b<script>never closed", ["a�b"]),
     ],
 )
@@ -72,6 +87,16 @@ def test_markup_becomes_blocks_of_text(markup, blocks):
     assert [node.text for node in parse_blocks(markup) if node.text] == blocks
 
 
+def test_a_run_is_named_only_by_an_inline_element_that_holds_all_of_it():
+    markup = '<p><i class="ad">a</i><p><i class="ad">b</i> c<p>d <i class="ad">e</i>'
+    assert [node.names for node in parse_blocks(markup) if node.text] == ["ad", "", ""]
+
+
+def test_only_a_closed_link_covers_several_blocks():
+    markup = 'a<a href="/"><p>b</p><p>c</p></a><p>d</p><a href="/"><p>e</p><p>f</p>'
+    assert [node.link_chars for node in parse_blocks(markup) if node.text] == [0, 1, 1, 0, 1, 0]
+
+
 def test_message_passing_gives_the_marginals_of_all_labellings():
     forest = Forest([parse_blocks("<nav>a</nav><div><p>b<p>c</div>"), parse_blocks("<p>d")])
     weights = np.random.default_rng(0).normal(size=len(PRIOR))
