@@ -1,33 +1,21 @@
-"""The TF-IDF weights of every text's shingles, and the band buckets that they put it in.
-
-Document frequencies are exact and cover all texts. A block of texts sends each of its shingles
-once, with a count, to the task that totals it, and hears back about those that another text has
-too. So a shingle in a third of the corpus costs one entry per block, and nothing is broadcast.
-"""
+"""The TF-IDF weights of every text's shingles, and the band buckets that they put it in."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tallyhouse.llm.batches import as_lists, flat, run_bounds, slices
+from tallyhouse.llm.near_duplicates.frequencies import Frequencies, count_holders
 from tallyhouse.llm.near_duplicates.sampling import band_buckets, consistent_samples, count_shingles
 from tallyhouse.llm.staging import Staging
-from tallyhouse.session import shuffle_width
 
 _BYTES_PER_BLOCK = 2**22
 _MAX_TEXTS_PER_BLOCK = 1024
-_TEXT_BYTES_AT_ONCE = 2**21
-_TALLIES = "counter int, block long, shingles array<long>, texts array<short>"
-_FREQUENCIES = "block long, shingles array<long>, texts array<long>"
 _SKETCHES = pa.schema(
     {
         "node": pa.int64(),
@@ -82,73 +70,24 @@ def sketch_texts(
     text_count = texts.count()
     per_block = min(_BYTES_PER_BLOCK * text_count // (text_bytes + 1) + 1, _MAX_TEXTS_PER_BLOCK)
     blocks = texts.select("node", "text", F.expr(f"node div {per_block}").alias("block"))
-    counters = shuffle_width(texts.sparkSession) + text_bytes // _TEXT_BYTES_AT_ONCE
-    tally = partial(_tally_blocks, width=similarity.shingle_words, counters=counters)
-    tallies = blocks.select("block", "text").mapInArrow(tally, _TALLIES)
-    frequencies = staging.keep(tallies.groupBy("counter").applyInArrow(_total, _FREQUENCIES))
+    answers = count_holders(blocks, text_bytes, similarity.shingle_words, staging)
 
     def sketch(block, heard):
         return _sketch_block(block, heard, text_count, similarity)
 
-    together = blocks.groupBy("block").cogroup(frequencies.groupBy("block"))
+    together = blocks.groupBy("block").cogroup(answers.groupBy("sender"))
     return staging.keep(together.applyInArrow(sketch, from_arrow_schema(_SKETCHES)))
 
 
-def _tally_blocks(
-    batches: Iterable[pa.RecordBatch], width: int, counters: int
-) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        blocks = batch["block"].to_numpy()
-        bounds = run_bounds(blocks)
-        for start, end in zip(bounds, bounds[1:]):
-            for texts in slices(batch["text"][start:end], _TEXT_BYTES_AT_ONCE):
-                yield _tally(blocks[start], texts.to_pylist(), width, counters)
-
-
-def _tally(block: int, texts: list[str], width: int, counters: int) -> pa.RecordBatch:
-    """How many of the texts have each shingle, in one row per range of shingle hashes."""
-    found = np.concatenate([count_shingles(text, width)[0] for text in texts])
-    shingles, holders = np.unique(found, return_counts=True)
-    counter = (shingles >> 32) * counters >> 32
-    bounds = run_bounds(counter)
-    return pa.record_batch(
-        {
-            "counter": counter[bounds[:-1]].astype(np.int32),
-            "block": np.full(len(bounds) - 1, block),
-            "shingles": as_lists(shingles, bounds),
-            "texts": as_lists(holders.astype(np.int16), bounds),
-        }
-    )
-
-
-def _total(tallies: pa.Table) -> pa.Table:
-    """Answer each tally with the corpus-wide counts of its shingles that several texts have."""
-    shingles = flat(tallies["shingles"])
-    numbers = np.unique(shingles, return_inverse=True)[1]
-    holders = np.bincount(numbers, flat(tallies["texts"])).astype(np.int64)[numbers]
-    shared = np.flatnonzero(holders > 1)
-    ends = np.cumsum(pc.list_value_length(tallies["shingles"]).to_numpy())
-    bounds = np.searchsorted(shared, np.concatenate([[0], ends]))
-    answers = {
-        "block": tallies["block"],
-        "shingles": as_lists(shingles[shared], bounds),
-        "texts": as_lists(holders[shared], bounds),
-    }
-    return pa.table(answers).filter(np.diff(bounds) > 0)
-
-
 def _sketch_block(
     block: pa.Table, heard: pa.Table, text_count: int, similarity: Similarity
 ) -> pa.Table:
     if not heard.num_rows:
         return _SKETCHES.empty_table()
-    known, places = np.unique(flat(heard["shingles"]), return_index=True)
-    frequencies = flat(heard["texts"])[places]
-    sketches = []
+    frequencies, sketches = Frequencies(heard), []
     for node, text in zip(block["node"].to_pylist(), block["text"]):
         shingles, counts = count_shingles(text.as_py(), similarity.shingle_words)
-        places = np.searchsorted(known[:-1], shingles)
-        holders = np.where(known[places] == shingles, frequencies[places], 1)
+        holders = frequencies.of(shingles)
         weights = counts * (1 + np.log1p(np.log((1 + text_count) / (1 + holders))))
         total, shared = weights.sum(), weights[holders > 1].sum()
         if similarity.can_suffice(shared, total):

@@ -4,13 +4,14 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow.compute as pc
 import pytest
 
 from tallyhouse.llm import queries
-from tallyhouse.llm.near_duplicates import linking
+from tallyhouse.llm.near_duplicates import frequencies, linking
 from tallyhouse.llm.near_duplicates.classes import classify, drop_near_duplicates
 from tallyhouse.llm.near_duplicates.components import connect
-from tallyhouse.llm.near_duplicates.sampling import consistent_samples
+from tallyhouse.llm.near_duplicates.sampling import consistent_samples, count_shingles
 from tallyhouse.llm.near_duplicates.sketches import Similarity
 from tallyhouse.llm.staging import staging_area
 from tallyhouse.llm.tables import DOCUMENTS
@@ -57,6 +58,30 @@ def test_samples_agree_as_often_as_the_weighted_jaccard_similarity(seed):
     assert np.mean(samples == other_samples) == pytest.approx(similarity, abs=0.03)
 
 
+@pytest.mark.parametrize("fan_in, depth", [(64, 1), (9, 2), (5, 3)])
+def test_a_tree_of_counters_is_exact_and_splits_a_shingle_of_every_block(
+    spark, monkeypatch, fan_in, depth
+):
+    texts = [f"{prose('banner', 8)} {prose(n % 50, 9)} {prose(('own', n), 20)}" for n in range(128)]
+    shingles = [count_shingles(text, 5)[0] for text in texts]
+    expected = Counter(np.concatenate(shingles))
+    blocks = frame(spark, "block long, text string", [(n // 2, t) for n, t in enumerate(texts)])
+    fullest, answer_all = [], frequencies._answer_all
+
+    def counting(tallies, onward, staging):
+        fullest.append(max(count for _, count in tallies.groupBy("counter").count().collect()))
+        return answer_all(tallies, onward, staging)
+
+    monkeypatch.setattr(frequencies, "_answer_all", counting)
+    with staging_area(spark) as staging:
+        # The stated size gives each of the 64 blocks a counter, as blocks of full size have.
+        answers = frequencies.count_holders(blocks, 56 * 2**21, 5, staging, fan_in).toArrow()
+    for n, of_text in enumerate(shingles):
+        heard = frequencies.Frequencies(answers.filter(pc.field("sender") == n // 2))
+        assert heard.of(of_text).tolist() == [expected[shingle] for shingle in of_text]
+    assert len(fullest) == depth and max(fullest) <= 2 * fan_in
+
+
 def test_components_follow_long_paths_and_stars(spark):
     path = random.Random(0).sample(range(40), 40)
     links = [*zip(path, path[1:]), *[(150, spoke) for spoke in range(100, 150)], (7, 7), (99, 99)]
