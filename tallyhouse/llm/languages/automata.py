@@ -8,6 +8,7 @@ import numpy as np
 
 # Texts are parsed in strips of this many bytes, all strips of a batch abreast.
 STRIP_BYTES = 256
+_RUN_UP_BYTES = 64
 _PADDING, _UNKNOWN, _FIRST_KNOWN = 0, 1, 2
 
 
@@ -51,19 +52,25 @@ class SuffixAutomaton:
             np.array([target for out in edges for target in out.values()], np.int32),
         )
 
-    def count_phrases(self, strips: np.ndarray) -> np.ndarray:
-        """Into how many longest matches with the text each column of `strips` falls.
+    def count_phrases(self, strips: np.ndarray, owners: np.ndarray) -> np.ndarray:
+        """Into how many longest matches with the reference each text of `cut_strips` falls.
 
-        A byte that the text lacks is a phrase of its own, and zero bytes are skipped.
+        A byte that the reference lacks is a phrase of its own, and zero bytes are skipped. Parses
+        from different places soon meet, so the end of the strip before gives a good guess of the
+        state that a strip starts in. Where the guess proves wrong, the strip is parsed again.
         """
         columns, steps = self._step_table()
-        rows, phrases = np.zeros(strips.shape[1], np.int32), np.zeros(strips.shape[1], np.int32)
-        for symbols in strips:
-            rows += columns.take(symbols)
-            rows = steps.take(rows)
-            phrases += rows & 1
-            rows >>= 1
-        return phrases
+        goes_on = np.diff(owners, prepend=-1, append=-1) == 0
+        fresh = np.zeros(len(owners), np.int32)
+        guesses, _ = _parse_abreast(strips[-_RUN_UP_BYTES:], fresh, columns, steps)
+        starts = np.roll(guesses, 1) * goes_on[:-1]
+        ends, phrases = _parse_abreast(strips, starts, columns, steps)
+        for at in np.flatnonzero(goes_on[:-1] & (starts != np.roll(ends, 1))):
+            while goes_on[at] and starts[at] != ends[at - 1]:
+                starts[at] = ends[at - 1]
+                ends[at], phrases[at] = _parse_alone(strips[:, at], starts[at], columns, steps)
+                at += 1
+        return np.bincount(owners, phrases)
 
     def _step_table(self) -> tuple[np.ndarray, np.ndarray]:
         """Each byte's column, and by state and column: 2 * the next row, + 1 if a phrase begins."""
@@ -81,6 +88,30 @@ class SuffixAutomaton:
         return columns, steps.ravel()
 
 
+def _parse_abreast(
+    strips: np.ndarray, starts: np.ndarray, columns: np.ndarray, steps: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The row of the step table that each strip ends in, and the phrases that begin in it."""
+    rows, phrases = starts.copy(), np.zeros_like(starts)
+    for symbols in strips:
+        rows += columns.take(symbols)
+        rows = steps.take(rows)
+        phrases += rows & 1
+        rows >>= 1
+    return rows, phrases
+
+
+def _parse_alone(
+    strip: np.ndarray, start: int, columns: np.ndarray, steps: np.ndarray
+) -> tuple[int, int]:
+    """The same for one strip, for which arrays would cost more than they save."""
+    table, row, phrases = memoryview(steps), int(start), 0
+    for column in columns[strip].tolist():
+        step = table[row + column]
+        row, phrases = step >> 1, phrases + (step & 1)
+    return row, phrases
+
+
 def cut_strips(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """All texts as the zero-padded columns of one matrix, and the text that each column is from."""
     counts = [-(-len(text) // STRIP_BYTES) for text in texts]

@@ -60,7 +60,7 @@ class LanguageModel:
             automata, parsed = self.automata.values(), np.unique(owners)
             # A phrase names a place in the reference, or else one of 256 bytes.
             costs = np.log([automaton.length + 256 for automaton in automata])
-            phrases = [np.bincount(owners, each.count_phrases(strips))[parsed] for each in automata]
+            phrases = [automaton.count_phrases(strips, owners)[parsed] for automaton in automata]
             normalised = np.transpose(phrases) * (costs / costs.max())
             names[parsed] = np.array(list(self.automata), object)[normalised.argmin(axis=1)]
             scores[parsed] = 1 / np.exp(normalised.min(axis=1, keepdims=True) - normalised).sum(1)

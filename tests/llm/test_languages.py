@@ -22,7 +22,7 @@ SYLLABLES = {
 def phrases_by_search(reference, text):
     phrases = 0
     while text:
-        longest = max(size for size in range(len(text) + 1) if text[:size] in reference)
+        longest = max(size for size in range(len(reference) + 1) if text[:size] in reference)
         phrases, text = phrases + 1, text[max(longest, 1) :]
     return phrases
 
@@ -40,11 +40,18 @@ def model(spark):
 
 @given(st.text("abc", min_size=1, max_size=80), st.text("abcd", min_size=1, max_size=80))
 def test_the_automaton_finds_the_longest_matches(reference, text):
-    strips, _ = cut_strips([text.encode()])
-    phrases = SuffixAutomaton.of(reference.encode()).count_phrases(strips)
+    phrases = SuffixAutomaton.of(reference.encode()).count_phrases(*cut_strips([text.encode()]))
     assert phrases.tolist() == [phrases_by_search(reference, text)]
 
 
+@pytest.mark.parametrize("reference", ["a" * 7, "abc" * 50, prose("reference", 150)])
+def test_matches_run_on_through_long_texts_but_not_into_the_next(reference):
+    texts = [reference, reference * 3, "a" * 256, "a" * 2000, "", "abc" * 700, prose("other", 400)]
+    reference, texts = reference.encode(), [text.encode() for text in texts]
+    phrases = SuffixAutomaton.of(reference).count_phrases(*cut_strips(texts))
+    assert phrases.tolist() == [phrases_by_search(reference, text) for text in texts]
+
+
 def test_unseen_texts_get_their_language(spark, model):
     langs = list(SYLLABLES) * 30
     texts = [prose(("unseen", n), 3, SYLLABLES[lang]).upper() for n, lang in enumerate(langs)]
