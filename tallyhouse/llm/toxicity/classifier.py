@@ -25,11 +25,13 @@ _CHARACTERS_PER_HIT_STEPS = (3000, 1000, 300)
 _STEPS = len(_HIT_STEPS) + len(_CHARACTERS_PER_HIT_STEPS)
 _DESCENT_PASSES = 400
 _PENALTY = 0.3
+# A word sets off all of its stems at once, so single terms would learn their few examples by heart.
+_TERM_PENALTY = 10.0
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A weight for each of `_features`, and the label model behind them with its voters' names."""
+    """A weight for each feature, and the label model behind them with its voters' names."""
 
     lexicons: Mapping[str, Sequence[str]]
     weights: Sequence[float]
@@ -39,11 +41,12 @@ class ToxicityModel:
     def score(self, docs: DataFrame) -> DataFrame:
         """Add `score`, from 0 to 1: how likely the document is toxic, by its whole `text` alone.
 
-        A text without any known term, such as a null or empty one, gets the model's base rate.
+        A text without a known term or pattern, such as a null or empty one, gets the base rate.
         Each row is scored on its own, so repeated rows agree and an empty table stays empty. An
         earlier `score` is replaced, and no other name is reserved.
         """
-        packed = pack(docs, letters=letters_only(text_or_empty()))
+        text = text_or_empty()
+        packed = pack(docs, letters=letters_only(text), patterns=voters.match_patterns(text))
         weights = constant(list(self.weights), "array<double>")
         log_odds = F.aggregate("features", F.lit(0.0), lambda total, one: total + weights[one])
         return unpack(_with_features(packed, self.lexicons), score=_probability(log_odds))
@@ -63,8 +66,9 @@ def learn_toxicity(
         labelled = examples.where(F.col("toxic").isNotNull())
         voting = voters.WRITTEN_LEXICONS | voters.mine_lexicons(labelled, max_terms)
         hits = voters.match_lexicons(F.col("letters"), voting)["hits"]
-        votes = voters.votes(F.col("text"), hits).cast("array<int>")
-        voted = staging.keep(examples.select("letters", "toxic", votes.alias("votes")))
+        matched = examples.withColumn("patterns", voters.match_patterns(F.col("text")))
+        votes = voters.votes(hits, F.col("patterns")).cast("array<int>")
+        voted = staging.keep(matched.select("letters", "patterns", "toxic", votes.alias("votes")))
         names = [*voting, *voters.PATTERNS]
         label_model = _fit_label_model(voted, len(names))
 
@@ -76,7 +80,7 @@ def learn_toxicity(
             "written": written,
             "mined_words": [term for term in mined if term.endswith(" ")],
         }
-        weights = _fit_weights(_with_features(believed, lexicons), _feature_count(lexicons))
+        weights = _fit_weights(_with_features(believed, lexicons), _penalties(lexicons))
     return ToxicityModel(lexicons, weights.tolist(), names, label_model)
 
 
@@ -100,17 +104,18 @@ def _probability(log_odds: Column) -> Column:
     return 1 / (1 + F.exp(-log_odds))
 
 
-def _feature_count(lexicons: Mapping[str, Sequence[str]]) -> int:
-    return 1 + _STEPS * len(lexicons) + len(voters.all_terms(lexicons))
+def _penalties(lexicons: Mapping[str, Sequence[str]]) -> np.ndarray:
+    general = 1 + len(voters.PATTERNS) + _STEPS * len(lexicons)
+    return np.repeat([_PENALTY, _TERM_PENALTY], [general, len(voters.all_terms(lexicons))])
 
 
 def _with_features(rows: DataFrame, lexicons: Mapping[str, Sequence[str]]) -> DataFrame:
-    """Add `features`, the numbers of those that hold for `letters`.
+    """Add `features`, the numbers of those that hold for `letters` and `patterns`.
 
-    Feature 0 always holds. Then come, for each lexicon, steps in the number and the density of its
-    hits, and last the single terms.
+    Feature 0 always holds. Then come the patterns, for each lexicon steps in the number and the
+    density of its hits, and last the single terms.
     """
-    holds = [F.lit(True)]
+    holds = [F.lit(True), *(F.col("patterns")[index] for index in range(len(voters.PATTERNS)))]
     for index in range(len(lexicons)):
         hits = F.col("hits")[index]
         holds += [hits >= step for step in _HIT_STEPS]
@@ -121,8 +126,8 @@ def _with_features(rows: DataFrame, lexicons: Mapping[str, Sequence[str]]) -> Da
     return matched.withColumn("features", F.concat(steps, terms))
 
 
-def _fit_weights(examples: DataFrame, size: int) -> np.ndarray:
-    """Logistic regression on the soft labels `toxic`, with a square penalty, by AdaGrad.
+def _fit_weights(examples: DataFrame, penalties: np.ndarray) -> np.ndarray:
+    """Logistic regression on the soft labels `toxic`, with square penalties, by AdaGrad.
 
     The examples are totalled by their features first, which for most of them are the same.
     """
@@ -131,10 +136,10 @@ def _fit_weights(examples: DataFrame, size: int) -> np.ndarray:
     features = np.array([feature for group in groups for feature in group[0]], int)
     owners = np.repeat(np.arange(len(groups)), [len(group[0]) for group in groups])
     counts, toxic = np.array([group[1:] for group in groups], float).reshape(-1, 2).T
-    weights, squares = np.zeros(size), np.full(size, 1.0)
+    weights, squares = np.zeros_like(penalties), np.ones_like(penalties)
     for _ in range(_DESCENT_PASSES):
         errors = counts / (1 + np.exp(-np.bincount(owners, weights[features]).clip(-50))) - toxic
-        slope = np.bincount(features, errors[owners], size) + _PENALTY * weights
+        slope = np.bincount(features, errors[owners], len(weights)) + penalties * weights
         squares += slope**2
         weights -= slope / np.sqrt(squares)
     return weights

@@ -111,7 +111,11 @@ def match_lexicons(letters: Column, lexicons: Mapping[str, Sequence[str]]) -> Co
     return sliced_udf(match_all, "struct<hits array<int>, terms array<int>>")(letters)
 
 
-def votes(text: Column, hits: Column) -> Column:
+def match_patterns(text: Column) -> Column:
+    """Whether the text has each of `PATTERNS`, which see what `letters_only` would erase."""
+    return F.array(*[text.rlike(pattern) for pattern in PATTERNS.values()])
+
+
+def votes(hits: Column, patterns: Column) -> Column:
     """Whether each voter calls the text toxic: first the lexicons of `hits`, then the patterns."""
-    by_pattern = F.array(*[text.rlike(pattern) for pattern in PATTERNS.values()])
-    return F.concat(F.transform(hits, lambda count: count > 0), by_pattern)
+    return F.concat(F.transform(hits, lambda count: count > 0), patterns)

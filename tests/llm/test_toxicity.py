@@ -71,6 +71,18 @@ def test_without_labels_the_written_voters_decide(spark):
     assert [score >= 0.7 for score in scores] == [n % 8 == 0 for n in range(240)]
 
 
+def test_abuse_that_only_the_patterns_see_is_toxic(spark):
+    def masked(n):
+        first, last = words(("masked", n), 2)
+        return f"{first[0]}**{last[0]}"
+
+    texts = [f"{prose(n, 30)} {masked(n) if n % 4 == 0 else ''}" for n in range(240)]
+    labels = frame(spark, LABELS, [(n, 1, int(n % 4 == 0)) for n in range(120)])
+    model = learn_toxicity(documents(spark, texts[:120]), labels)
+    scores = by_id(model.score(documents(spark, texts[120:])), "score")
+    assert [score >= 0.7 for score in scores] == [n % 4 == 0 for n in range(120)]
+
+
 def test_held_out_labels_are_not_learned(spark, folder):
     held_out = [zlib.crc32(str(n).encode()) % 3 == 1 for n in range(300)]
     rows = [document(n, abusive(n) if held else prose(n, 42)) for n, held in enumerate(held_out)]
