@@ -9,13 +9,13 @@ show by the name or date that signs each, and notices by their buttons.
 from __future__ import annotations
 
 import re
-from bisect import bisect
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import replace
 
 from tallyhouse.llm.pages.blocks import GROUPS, PARAGRAPHS, TEXT, Node
-from tallyhouse.llm.pages.roles import CONTENT, FURNITURE, TELLING_TAGS, role_of
+from tallyhouse.llm.pages.roles import CONTENT, FURNITURE, TELLING_TAGS, role_of, without_anchor
 
 _SENTENCE_ENDS = tuple(".!?。！？")
 _FAVOUR = 4
@@ -140,7 +140,7 @@ class Layout:
 
     def _marked_roles(self) -> list[str | None]:
         nodes = self.nodes
-        roles = [role_of(node.tag, node.names) for node in nodes]
+        roles = [self._named_role(at) for at in range(len(nodes))]
         headlines = self.totals([node.tag in ("h1", "main") for node in nodes])
         headings = self.totals([node.tag in ("h1", "h2") for node in nodes])
         landmarks = self.totals([n.tag == "h1" or role in CONTENT for n, role in zip(nodes, roles)])
@@ -155,13 +155,26 @@ class Layout:
                 roles[at] = None if headlines[at] or holds_all else role
         return roles
 
+    def _named_role(self, at: int) -> str | None:
+        """The role by tag and names, of which the anchor of an opening heading doesn't count."""
+        node = self.nodes[at]
+        role = role_of(node.tag, node.names)
+        if role in FURNITURE and node.names and self._text_counts[at]:
+            opening = self.nodes[self._texts[self._first_text(at)]]
+            if self._is_heading(opening) and opening.chars <= 2 * len(node.names):
+                return role_of(node.tag, without_anchor(node.names, opening.text))
+        return role
+
     def _headings(self, tag: str) -> list[int]:
         found = (at for at, node in enumerate(self.nodes) if node.tag == tag and node.chars)
         return [at for at in found if not self.in_furniture[at]]
 
     def _first_text(self, at: int) -> int:
-        """The number, among the page's texts, of the first one in or after an element."""
-        return bisect(self._texts, at)
+        """The number, among the page's texts, of the first one in or after a node."""
+        return bisect_left(self._texts, at)
+
+    def _is_heading(self, text: Node) -> bool:
+        return bool(re.fullmatch(r"h\d", self.nodes[text.parent].tag))
 
     def _mark_signed(self) -> None:
         """Give a role to later blocks that open with a name or date, and to threads of them."""
@@ -182,7 +195,7 @@ class Layout:
         if not 2 <= count <= _FEW_TEXTS:
             return False
         opening, *rest = (self.nodes[at] for at in self._texts[first : first + count])
-        is_heading = re.fullmatch(r"h\d", self.nodes[opening.parent].tag)
+        is_heading = self._is_heading(opening)
         is_line = opening.chars < _SIGNATURE_CHARS and not opening.text.endswith(_SENTENCE_ENDS)
         names_or_dates = opening.link_chars or re.search(r"\d|:$", opening.text)
         has_prose = any(node.text.endswith(_SENTENCE_ENDS) for node in rest)

@@ -32,6 +32,12 @@ TELLING_TAGS = frozenset(tag for tags, _ in _ROLES.values() for tag in tags)
 _MODIFIER = re.compile(
     r"(?<![a-z])(?:(?:category|has|no|tag|with)[-_]\S+|[a-z]+[-_](?:open|closed|(?:en|dis)abled)\b)"
 )
+# The words that stand beside a role word in headings such as "Related posts" or "Leave a reply".
+_STOCK_WORDS = frozenset(
+    "a add also and by join leave links media more most now on our page posts reader stories the"
+    " this to up us user your".split()
+)
+_LETTERS = re.compile(r"[^\W\d_]+")
 
 
 @lru_cache(maxsize=4096)
@@ -40,3 +46,12 @@ def role_of(tag: str, names: str) -> str | None:
     names = _MODIFIER.sub("", names)
     found = (role for role, (tags, words) in _ROLES.items() if tag in tags or words.search(names))
     return next(found, None)
+
+
+def without_anchor(names: str, heading: str) -> str:
+    """The names but for one that only spells a heading with a topic, as "social-effects" would."""
+    words = _LETTERS.findall(heading.lower())
+    if all(word in _STOCK_WORDS or role_of("", word) for word in words):
+        return names
+    spelling = "".join(words)
+    return " ".join(name for name in names.split() if "".join(_LETTERS.findall(name)) != spelling)

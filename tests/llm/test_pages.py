@@ -115,6 +115,26 @@ def test_the_article_is_found_in_seen_and_unseen_layouts(spark, model, layout):
     assert articles(spark, model, htmls) == list(expected)
 
 
+@pytest.mark.parametrize(
+    "section, heading",
+    [
+        ('<section id="social-effects"><h2>{}</h2>{}</section>', "Social effects"),
+        ('<h2 id="search-and-rescue-1">{}</h2>{}', "2. Search and rescue"),
+        ('<h2><span class="title" id="Side_effects">{}</span></h2>{}', "Side effects"),
+    ],
+)
+def test_a_section_is_not_furniture_for_the_words_of_its_anchor(spark, model, section, heading):
+    text = f"{prose('section', 30)}."
+    furniture = (
+        '<section id="related-posts"><h2>Related posts</h2>{other}</section>'
+        '<div id="social-issues" class="ad"><h2>Social issues</h2>{other}</div>'
+        '<section id="reader-comments"><h2>Reader comments</h2>{other}</section>'
+    )
+    more = section.format(heading, f"<p>{text}</p>") + furniture
+    markup, article = page(f"<article><h1>{{title}}</h1>{{body}}{more}</article>", 0)
+    assert articles(spark, model, [markup]) == [f"{article}\n{heading}\n{text}"]
+
+
 @pytest.mark.parametrize("labels", ["article", None])
 def test_held_out_pages_of_many_layouts_are_extracted_exactly(spark, labels):
     training = [random_page(seed, hints) for seed in range(60) for hints in HINTS]
