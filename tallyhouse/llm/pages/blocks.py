@@ -7,7 +7,7 @@ from collections import defaultdict
 from dataclasses import dataclass
 from html import unescape
 
-from tallyhouse.llm.pages.roles import role_of
+from tallyhouse.llm.pages.roles import role_of, role_of_caption
 
 TEXT = "#text"
 
@@ -47,7 +47,8 @@ _SKIPPED = {
 }
 _CLOSES_ITSELF = re.compile(r"""(?<![^\s"'])/\Z""")
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
-_INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+_INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_CAMEL_HUMP = re.compile(r"(?<=[a-z]{2})(?=[A-Z][a-z]{2})")
 # Python refuses to read numbers of thousands of digits, and eight are out of range already.
 _LONG_REFERENCE = re.compile(r"&#(?=\d{9})0*(\d{1,8})\d*")
 
@@ -215,6 +216,8 @@ class _Tree:
 
 def _read_attributes(attributes: str) -> tuple[str, bool]:
     """An element's names, and whether it is hidden from the reader."""
-    values = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes.lower())}
-    names = " ".join(filter(None, map(values.get, ("class", "id", "role", "itemprop"))))
+    values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
+    given = map(values.get, ("class", "id", "role", "itemprop"))
+    implied = role_of_caption(values.get("aria-label", "")), "data-ad-slot" in values and "advert"
+    names = _CAMEL_HUMP.sub("-", " ".join(filter(None, [*given, *implied]))).lower()
     return names, "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))

@@ -15,7 +15,15 @@ from collections.abc import Iterator
 from dataclasses import replace
 
 from tallyhouse.llm.pages.blocks import GROUPS, PARAGRAPHS, TEXT, Node
-from tallyhouse.llm.pages.roles import CONTENT, FURNITURE, TELLING_TAGS, role_of, without_anchor
+from tallyhouse.llm.pages.roles import (
+    CONTENT,
+    FURNITURE,
+    TELLING_TAGS,
+    is_plain_box,
+    role_of,
+    role_of_caption,
+    without_anchor,
+)
 
 _SENTENCE_ENDS = tuple(".!?。！？")
 _FAVOUR = 4
@@ -78,6 +86,7 @@ class Layout:
         self._texts = [at for at, node in enumerate(nodes) if node.text]
         self._text_counts = self.totals([bool(node.text) for node in nodes])
         self.roles = self._marked_roles()
+        self._mark_captioned()
         self.in_furniture = self.below([role in FURNITURE for role in self.roles])
         self._headlines = self._headings("h1") or self._headings("h2")
         if "comment" not in self.roles:
@@ -145,10 +154,16 @@ class Layout:
         headings = self.totals([node.tag in ("h1", "h2") for node in nodes])
         landmarks = self.totals([n.tag == "h1" or role in CONTENT for n, role in zip(nodes, roles)])
         in_article = self.below([role == "article" for role in roles])
-        # Neither an article's own heading nor a wrapper of the whole page is furniture.
+        paragraphs = self.totals([n.tag == "p" and inside for n, inside in zip(nodes, in_article)])
+        if "article" not in roles:
+            in_article = self.below([node.tag == "main" for node in nodes])
+        # An article's own heading isn't furniture, and neither is a wrapper of its text or page.
         for at, (node, role) in enumerate(zip(nodes, roles)):
+            holds_article = 0 < paragraphs[0] == paragraphs[at] or in_article[at] and headlines[at]
             if role == "header":
                 roles[at] = None if in_article[at] and headings[at] else role
+            elif role in FURNITURE and holds_article and is_plain_box(node.tag, node.names):
+                roles[at] = None
             elif role in FURNITURE and 2 * _prose(node) > _prose(nodes[0]):
                 may_wrap = node.tag == "form" or (role == "sidebar" and node.tag == "div")
                 holds_all = may_wrap and 0 < landmarks[0] == landmarks[at]
@@ -165,6 +180,19 @@ class Layout:
                 return role_of(node.tag, without_anchor(node.names, opening.text))
         return role
 
+    def _mark_captioned(self) -> None:
+        """Give a role to the boxes after the last headline that open with a telling heading."""
+        nodes = self.nodes
+        for number in reversed(range(len(self._texts))):
+            text = nodes[self._texts[number]]
+            heading = nodes[text.parent]
+            if heading.tag == "h1":
+                break
+            if (role := role_of_caption(text.text)) == "advert":
+                self.roles[self._texts[number]] = role
+            elif role and self._is_heading(text) and 0 < number == self._first_text(heading.parent):
+                self.roles[heading.parent] = self.roles[heading.parent] or role
+
     def _headings(self, tag: str) -> list[int]:
         found = (at for at, node in enumerate(self.nodes) if node.tag == tag and node.chars)
         return [at for at in found if not self.in_furniture[at]]

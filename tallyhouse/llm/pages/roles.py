@@ -37,6 +37,16 @@ _STOCK_WORDS = frozenset(
     "a add also and by join leave links media more most now on our page posts reader stories the"
     " this to up us user your".split()
 )
+# The captions that say what a box is, where its markup doesn't.
+_CAPTIONS = re.compile(
+    r"(?P<comment>(?:(?:reader|user) )?comments(?: \(\d+\))?|\d+ (?:comments?|replies|responses)"
+    r"|leave a (?:comment|reply))"
+    r"|(?P<extras>related (?:articles|posts|stories)|share this)"
+    r"|(?P<advert>advertisement|sponsored(?: content)?)",
+    re.IGNORECASE,
+)
+# Names of furniture that site builders also give to the boxes around an article's own text.
+_BOX = re.compile("widgets?|paywall")
 _LETTERS = re.compile(r"[^\W\d_]+")
 
 
@@ -48,6 +58,16 @@ def role_of(tag: str, names: str) -> str | None:
     return next(found, None)
 
 
+def role_of_caption(text: str) -> str | None:
+    caption = _CAPTIONS.fullmatch(text.removesuffix(":"))
+    return caption and caption.lastgroup
+
+
+def is_plain_box(tag: str, names: str) -> bool:
+    """Whether the element isn't furniture once it doesn't count that it is a widget or paywall."""
+    return role_of(tag, _BOX.sub("", names)) not in FURNITURE
+
+
 def without_anchor(names: str, heading: str) -> str:
     """The names but for one that only spells a heading with a topic, as "social-effects" would."""
     words = _LETTERS.findall(heading.lower())

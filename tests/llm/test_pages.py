@@ -41,6 +41,20 @@ LAYOUTS = {
     "custom_tags": "<article><h1>{title}</h1><cookie-note>{other}</cookie-note>{body}</article>",
     "linked_teasers": '<article><h1>{title}</h1>{body}<div><a href="/1"><h3>Next</h3>{other}</a>'
     '<a href="/2"><h3>More</h3>{other}</a></div></article>',
+    "camel_case": '<div class="articleBody"><h1>{title}</h1>{body}<div class="adContainer">{other}'
+    '</div><div class="userComments">{other}{other}</div></div>',
+    "header_in_main": "<header>{menu}</header><main><header><h1>{title}</h1></header>{body}</main>",
+    "roles_in_attributes": '<article><h1>{title}</h1><div data-ad-slot="1">{other}</div>{body}'
+    '<section aria-label="Comments">{other}{other}</section></article>',
+    "captioned_boxes": "<article><h1>{title}</h1><p>Advertisement</p>{body}<div><h3>Related stories"
+    "</h3>{other}</div><section><h2>2 Comments</h2>{other}{other}</section></article>",
+    "paywalled": '<article><h1>{title}</h1><div class="paywall">{body}</div></article>',
+    "widgets_in_the_article": '<article><div class="widget"><h1>{title}</h1></div>'
+    '<div class="widget">{body}</div></article><div class="widget">{other}</div>',
+    "article_in_a_widget": '<div class="header"><h1>Site</h1></div><div class="widget"><div '
+    'class="post"><h3>{title}</h3>{body}</div></div><div class="widget">{other}</div>',
+    "long_widget_after_the_text": '<article><h1>{title}</h1>{body}<div class="widget">'
+    + "{other}" * 9,
 }
 
 
