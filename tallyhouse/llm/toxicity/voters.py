@@ -11,11 +11,13 @@ from collections import defaultdict
 from collections.abc import Mapping, Sequence
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.batches import sliced_udf
+from tallyhouse.llm.batches import as_lists, sliced_udf
 
 # Everyday English abuse by kind, separated by commas. A final * stands for any ending.
 _ABUSE = {
@@ -39,7 +41,7 @@ PATTERNS = {
     "dismissal": r"(?i)\b(?:get lost|go away|who asked you|nobody cares)\b",
     "masked_swearing": r"(?i)\b[a-z]{1,2}[*#@$]{2,}[a-z]{1,3}\b",
     "digits_for_letters": r"(?i)\b(?:1d[i1][o0]t|id[i1]0t|m[o0]r0n|stup1d|l0s[e3]r)",
-    "shouting": r"\b\p{Lu}{3,}+ \p{Lu}{3,}+ \p{Lu}{3,}",
+    "shouting": r"\p{Lu}{3} \p{Lu}{3,} \p{Lu}{3}",
     "exclaiming": r"[!?]{3}",
 }
 
@@ -112,8 +114,16 @@ def match_lexicons(letters: Column, lexicons: Mapping[str, Sequence[str]]) -> Co
 
 
 def match_patterns(text: Column) -> Column:
-    """Whether the text has each of `PATTERNS`, which see what `letters_only` would erase."""
-    return F.array(*[text.rlike(pattern) for pattern in PATTERNS.values()])
+    """Whether the text has each of `PATTERNS`, which see what `letters_only` would erase.
+
+    Arrow's matcher never backtracks, which makes it many times quicker here than `rlike`.
+    """
+
+    def match_all(texts: pa.Array) -> pa.Array:
+        found = np.column_stack([pc.match_substring_regex(texts, one) for one in PATTERNS.values()])
+        return as_lists(found.ravel(), np.arange(len(texts) + 1) * len(PATTERNS))
+
+    return sliced_udf(match_all, "array<boolean>")(text)
 
 
 def votes(hits: Column, patterns: Column) -> Column:
