@@ -7,6 +7,11 @@ w * t blocks, give or take less than one.
 
 Whole weights make the schedule repeat after as many slots as their sum. So one period is worked out
 from the weights alone, and a document's position follows by arithmetic from its rank in its source.
+
+In a table of weights, the sources of equal weight make a tier, which is scheduled with their sum
+and serves them in turn. Each block of the tier then lies between the release and the deadline of
+the block that it stands for. So the promise holds for every source, however many there are, and
+only the tiers are collected: fewer than the root of twice the period.
 """
 
 from __future__ import annotations
@@ -14,21 +19,23 @@ from __future__ import annotations
 import heapq
 import math
 from collections.abc import Iterable, Mapping, Sequence
-from itertools import accumulate, chain
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.expressions import constant
 from tallyhouse.llm.rows import pack, row_hash, unpack
+from tallyhouse.llm.schedule import deadline, div, fair_slots, release
+from tallyhouse.operators.joins import join_lookup
 from tallyhouse.session import shuffle_width
+from tallyhouse.workspace import pin
 
 # The key of the weight that null and all sources without a weight of their own share.
 OTHERS = None
 MAX_PERIOD = 100_000
-_MIN_SLOTS = 20
 
-Weights = Mapping[str | None, int]
+Weights = Mapping[str | None, int] | DataFrame
 
 
 def mix(
@@ -36,51 +43,45 @@ def mix(
 ) -> DataFrame:
     """A stream of `length` documents in which each `source` has its share of the `weights`.
 
+    These are whole numbers: a mapping, or a table of any size with one (source, weight) per source.
     A source's documents are drawn in a seeded random order, `block_rows` to a block. One that runs
     out starts again, in its next `epoch`. Without `length`, the stream ends just before that would
     first happen. Adds `position` (gapless from 0), `target_share`, `block`, `release`, `deadline`
     and `epoch`; sort by `position` to get the stream.
 
     A source without weight is left out, and one without documents leaves its share to the rest.
-    Equal deadlines go to the source named first. Texts play no part, so null, empty, very long and
-    repeated ones are documents like any other. A null source belongs to `OTHERS`. An empty table
-    gives an empty stream. Other columns pass through, but for those of the added names.
+    In a mapping, equal deadlines go to the source named first, and null belongs to `OTHERS`. In a
+    table, null is a source like any other. Texts play no part, so null, empty, very long and
+    repeated ones are documents like any other. An empty table gives an empty stream. Other columns
+    pass through, but for those of the added names.
     """
-    if min(weights.values(), default=0) < 0 or sum(weights.values()) > MAX_PERIOD or block_rows < 1:
-        raise ValueError(f"weights must be 0 or more, {MAX_PERIOD} in all, and blocks not empty")
-    queued = _queue_up(docs, weights, seed)
-    sizes = dict(sorted(queued.groupBy("queue").count().collect()))
-    by_queue = [weight * (queue in sizes) for queue, weight in enumerate(weights.values())]
-    slots, period = fair_period(by_queue), sum(by_queue)
-
-    def position_of(queue: int, draw: int) -> int:
-        block, place = divmod(draw, block_rows)
-        cycle, turn = divmod(block, by_queue[queue])
-        return (cycle * period + slots[queue][turn]) * block_rows + place
+    if block_rows < 1:
+        raise ValueError("blocks must not be empty")
+    queued, queues = _queue_up(docs, weights, seed)
+    queues, by_tier = _in_tiers(queues, seed)
+    slots, period = pin(fair_slots(docs.sparkSession, by_tier)), max(sum(by_tier), 1)
+    weight, size, block = F.col("weight"), F.col("size"), F.col("block")
+
+    def with_position(rows: DataFrame, draw: Column) -> DataFrame:
+        turn = F.col("first_turn") + block % weight * F.col("members")
+        turns = rows.withColumn("block", div(draw, block_rows)).withColumn("turn", turn)
+        position = (div(block, weight) * period + F.col("slot")) * block_rows + draw % block_rows
+        return turns.join(slots, "turn").withColumn("position", position)
 
     if length is None:
-        length = min((position_of(queue, size) for queue, size in sizes.items()), default=0)
+        length = with_position(queues, size).agg(F.min("position")).first()[0] or 0
 
-    all_sizes = [sizes.get(queue, 0) for queue in range(len(by_queue))]
-    ranked = _ranked(queued, all_sizes).withColumns(
-        {"weight": _look_up(by_queue, "queue"), "size": _look_up(all_sizes, "queue")}
-    )
-    weight, block = F.col("weight"), F.col("block")
-    most_draws = _div(weight * length, period) + block_rows
-    drawn = ranked.withColumn(
-        "epoch", F.explode(F.sequence(F.lit(0), _div(most_draws, F.col("size"))))
-    )
-    draw = F.col("epoch") * F.col("size") + F.col("rank")
-    turn = _look_up(accumulate(by_queue, initial=0), "queue") + block % weight
-    in_period = _look_up(chain(*slots), turn.cast("int"))
-    position = (_div(block, weight) * period + in_period) * block_rows + draw % block_rows
+    ranked = _ranked(join_lookup(queued, queues, ["queue"]), queues, "queue", "size")
+    most_draws = div(weight.cast("decimal(19, 0)") * length, period) + block_rows
+    drawn = ranked.withColumn("epoch", F.explode(F.sequence(F.lit(0), div(most_draws, size))))
+    draw = F.col("epoch") * size + F.col("rank")
     return unpack(
-        drawn.withColumn("block", _div(draw, block_rows)).where(position < length),
-        position=position,
+        with_position(drawn.where(draw <= most_draws), draw).where(F.col("position") < length),
+        position=F.col("position"),
         target_share=weight / period,
         block=block,
-        release=_div(block * period, weight),
-        deadline=_div((block + 1) * period + weight - 1, weight),
+        release=release(block, weight, period),
+        deadline=deadline(block, weight, period),
         epoch=F.col("epoch"),
     )
 
@@ -101,69 +102,90 @@ def fair_period(weights: Sequence[int]) -> list[list[int]]:
     return slots
 
 
-def tempered_weights(
-    docs: DataFrame, exponent: float = 0.5, max_boost: float = 1.5, period: int = 10_000
-) -> Weights:
-    """Weights that even out the sources: each one's share of the documents to the power `exponent`.
+def tempered_weights(docs: DataFrame, exponent: float = 0.5, max_boost: float = 1.5) -> DataFrame:
+    """(source, weight) to even out the sources: each one's size to the power `exponent`, up to 1.
 
     No source gets over `max_boost` times its share, so a small one doesn't end the mix early.
-    Sources with under 20 documents in `period` are weighed together with null, as `OTHERS`. That
-    keeps rounding errors small and bounds what is collected, however many sources there are.
+    Every source is weighed on its own, null too. Its weight is the number of documents that it
+    gives to the longest mix without repeats, rounded up, and so it is never 0.
     """
-    total = docs.count()
-    named = docs.where(F.col("source").isNotNull()).groupBy("source").count()
-    sizes = dict(sorted(named.where(F.col("count") * period >= _MIN_SLOTS * total).collect()))
-    sizes[OTHERS] = total - sum(sizes.values())
-    shares = {source: size / total for source, size in sizes.items() if size}
+    sizes = pin(docs.groupBy("source").agg(F.count("*").alias("size")))
+    # There are fewer distinct sizes than the root of twice the number of documents.
+    counts = sorted(sizes.groupBy("size").count().collect())
 
     # The smallest sources are boosted most. What they may not take goes to the larger ones.
-    weights, left = {}, 1.0
-    claims = math.fsum(share**exponent for share in shares.values())
-    for source in sorted(shares, key=shares.get):
-        claim = shares[source] ** exponent
-        target = min(left * claim / claims, max_boost * shares[source])
-        weights[source] = int(target * period + 1e-6)
-        left, claims = left - target, claims - claim
-    return weights
-
-
-def _queue_up(docs: DataFrame, weights: Weights, seed: int) -> DataFrame:
-    """The packed documents that have a weight, with its place in `weights` as their `queue`."""
-    queues = {source: queue if weights[source] else -1 for queue, source in enumerate(weights)}
-    others = queues.pop(OTHERS, -1)
-    named = docs.sparkSession.range(1, numPartitions=1).select(
-        F.explode(constant(queues, "map<string, int>")).alias("source", "queue")
-    )
-    queued = pack(docs, source=F.col("source")).join(F.broadcast(named), "source", "left")
-    queue = F.coalesce("queue", F.lit(others))
-    queued = queued.select("row", queue.alias("queue"), row_hash(seed).alias("order"))
-    return queued.where(F.col("queue") >= 0)
-
-
-def _ranked(queued: DataFrame, sizes: Sequence[int]) -> DataFrame:
-    """Add each document's `rank` in its queue, from 0, without giving a whole queue to one task.
-
-    `order` is a uniform hash, so equal ranges of it cut a queue into equal pieces. The pieces are
-    dealt to the tasks in turn, and the counts of those before a piece say where its ranks begin.
+    left, scale = sum(size * count for size, count in counts) / max_boost, 0.0
+    claims = list(accumulate(count * size**exponent for size, count in reversed(counts)))
+    for size, count in counts:
+        scale = max(scale, left / claims.pop(), counts[0][0] ** (1 - exponent))
+        left -= size * count
+    tempered = F.ceil(F.round(scale * F.pow("size", F.lit(exponent)), 6))
+    return sizes.select("source", F.least("size", tempered).alias("weight"))
+
+
+def _queue_up(docs: DataFrame, weights: Weights, seed: int) -> tuple[DataFrame, DataFrame]:
+    """The packed documents with their `queue`, and (queue, tier, weight, size) of those in use."""
+    source = F.col("source")
+    own = F.coalesce(F.concat(F.lit("="), source), F.lit(""))
+    if isinstance(weights, DataFrame):
+        queue, table = own, weights.withColumn("tier", F.col("weight").cast("long"))
+    else:
+        if min(weights.values(), default=0) < 0 or sum(weights.values()) > MAX_PERIOD:
+            raise ValueError(f"weights must be 0 or more, and at most {MAX_PERIOD} in all")
+        named = [name for name in weights if name is not OTHERS]
+        queue = F.when(source.isin(named), own).otherwise("")
+        rows = [dict(tier=at, source=name, weight=weights[name]) for at, name in enumerate(weights)]
+        table = _small_table(docs, rows, "tier long, source string, weight long")
+    queued = pack(docs, queue=queue).withColumn("order", row_hash(seed))
+    weighed = table.select(own.alias("queue"), "tier", F.col("weight").cast("long"))
+    sizes = queued.groupBy("queue").agg(F.count("*").alias("size"))
+    return queued, pin(weighed.where(F.col("weight") > 0).join(sizes, "queue"))
+
+
+def _in_tiers(queues: DataFrame, seed: int) -> tuple[DataFrame, list[int]]:
+    """The queues with their `first_turn` and their tier's `members`, and the tiers' weights."""
+    totals = sorted(queues.groupBy("tier").agg(F.count("*"), F.sum("weight")).collect())
+    by_tier = [weight for *_, weight in totals]
+    rows = [
+        dict(tier=tier, members=members, first=first)
+        for (tier, members, _), first in zip(totals, accumulate(by_tier, initial=0))
+    ]
+    tiers = _small_table(queues, rows, "tier long, members long, first long")
+    ordered = queues.withColumn("order", F.xxhash64(F.lit(seed), "queue"))
+    ranked = _ranked(ordered.join(F.broadcast(tiers), "tier"), tiers, "tier", "members")
+    first_turn = (F.col("first") + F.col("rank")).alias("first_turn")
+    return pin(ranked.select("queue", "weight", "size", "members", first_turn)), by_tier
+
+
+def _ranked(rows: DataFrame, groups: DataFrame, key: str, size: str) -> DataFrame:
+    """Add each row's `rank` in its group, from 0, without giving a large group to one task.
+
+    Both tables have the group's `key` and `size`. `order` is a uniform hash, so equal ranges of it
+    cut a large group into equal pieces. The pieces are dealt to the tasks in turn, and the counts
+    of those before a piece say where its ranks begin. The small groups share further pieces.
     """
-    tasks = shuffle_width(queued.sparkSession)
-    rows_per_piece = sum(sizes) // tasks + 1
-    pieces = [math.ceil(size / rows_per_piece) for size in sizes]
-    firsts = list(accumulate(pieces, initial=0))
-    scaled = (F.shiftright("order", 32) + 2**31) * _look_up(pieces, "queue")
-    piece = _look_up(firsts, "queue") + F.shiftright(scaled, 32)
-    cut = queued.withColumn("piece", piece.cast("int"))
+    tasks = shuffle_width(rows.sparkSession)
+    rows_per_piece = (groups.agg(F.sum(size)).first()[0] or 0) // tasks + 1
+    is_large, pieces = F.col(size) > rows_per_piece, div(F.col(size) - 1, rows_per_piece) + 1
+    large = dict(sorted(groups.where(is_large).select(key, pieces).collect()))
+    firsts = list(accumulate(large.values(), initial=0))
+    first_piece = constant(dict(zip(large, firsts)), "map<string, int>")[F.col(key).cast("string")]
+    scaled = (F.shiftright("order", 32) + 2**31) * pieces
+    shared = firsts[-1] + F.pmod(F.xxhash64(key), F.lit(tasks))
+    piece = F.when(is_large, first_piece + F.shiftright(scaled, 32)).otherwise(shared)
+    cut = rows.withColumn("piece", piece.cast("int"))
     counts, starts = dict(cut.groupBy("piece").count().collect()), []
     for first, stop in zip(firsts, firsts[1:]):
         starts += [0, *accumulate(counts.get(piece, 0) for piece in range(first, stop))][:-1]
-    in_piece = F.row_number().over(Window.partitionBy("piece").orderBy("order")) - 1
-    spread = cut.repartitionById(min(sum(pieces) + 1, 2 * tasks), "piece")
-    return spread.withColumn("rank", _look_up(starts, "piece") + in_piece)
+    in_piece = F.row_number().over(Window.partitionBy("piece", key).orderBy("order")) - 1
+    spread = cut.repartitionById(min(firsts[-1] + tasks, 2 * tasks), "piece")
+    return spread.withColumn("rank", _look_up(starts + [0] * tasks, "piece") + in_piece)
 
 
-def _look_up(values: Iterable[int], index: Column | str) -> Column:
-    return F.get(constant(list(values), "array<long>"), index)
+def _small_table(beside: DataFrame, rows: list[dict], schema: str) -> DataFrame:
+    literal = constant(rows, f"array<struct<{schema}>>")
+    return beside.sparkSession.range(1, numPartitions=1).select(F.inline(literal))
 
 
-def _div(dividend: Column, divisor: Column | int) -> Column:
-    return F.call_function("div", dividend, F.lit(divisor))
+def _look_up(values: Iterable[int], index: Column | str) -> Column:
+    return F.get(constant(list(values), "array<long>"), index)

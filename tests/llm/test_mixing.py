@@ -1,3 +1,4 @@
+import math
 from collections import Counter
 from fractions import Fraction
 
@@ -7,6 +8,7 @@ from hypothesis import strategies as st
 
 from tallyhouse.llm import queries
 from tallyhouse.llm.mixing import OTHERS, fair_period, mix, tempered_weights
+from tallyhouse.llm.schedule import fair_slots
 from tallyhouse.llm.tables import DOCUMENTS
 from tests.building import frame
 from tests.llm.corpora import document
@@ -74,18 +76,34 @@ def test_null_and_unnamed_sources_share_a_weight_and_absent_ones_have_none(spark
     assert {row.target_share for row in stream} == {0.5}
 
 
+@pytest.mark.parametrize(
+    "weights", [[1], [700, 1, 1, 2, 3, 90, 90, 211], [1 + n * n % 97 for n in range(40)]]
+)
+def test_tasks_that_start_in_mid_period_agree_with_one_pass(spark, weights):
+    slots = [slot for _, slot in sorted(fair_slots(spark, weights).collect())]
+    assert slots == [slot for own in fair_period(weights) for slot in own]
+
+
 def test_tempered_weights_even_out_sources_within_the_boost(spark):
     docs = corpus(spark, {"web": 640, "books": 360})
-    assert tempered_weights(docs, period=700) == {"web": 400, "books": 300}
+    assert dict(tempered_weights(docs).collect()) == {"web": 480, "books": 360}
     docs = corpus(spark, {"web": 980, "rare": 5, None: 15})
-    assert tempered_weights(docs, period=100) == {"web": 97, OTHERS: 3}
+    assert dict(tempered_weights(docs).collect()) == {"web": 647, "rare": 5, None: 15}
 
 
-def test_many_tiny_sources_do_not_end_the_mix_early(spark):
-    docs = corpus(spark, {"hot": 1000, **{f"site {n}": 1 + n % 3 for n in range(1000)}})
-    weights = tempered_weights(docs)
-    assert weights.keys() == {"hot", OTHERS}
-    assert mix(docs, weights).count() >= docs.count() / 1.5
+def test_many_tiny_sources_get_their_own_shares_and_do_not_end_the_mix_early(spark):
+    sites = {f"site {n}": 1 + n % 3 for n in range(1000)}
+    docs = corpus(spark, {"hot": 1000, **sites})
+    stream = stream_of(mix(docs, tempered_weights(docs)))
+    assert len(stream) >= docs.count() / 1.5
+    taken, served = Counter(row.source for row in stream), Counter()
+    assert taken == {"hot": 52, **sites}
+    for row in stream:
+        share, block = Fraction(taken[row.source], len(stream)), served[row.source]
+        assert (row.target_share, row.block) == (float(share), block)
+        assert block // share == row.release <= row.position
+        assert row.position < row.deadline == math.ceil((block + 1) / share)
+        served[row.source] += 1
 
 
 @pytest.mark.parametrize("weights", [{"web": -1}, {"web": 10**6}])
@@ -98,3 +116,11 @@ def test_the_mix_of_the_sample_is_fair(spark, sample_dir):
     stream = stream_of(queries.source_mix(spark, sample_dir))
     shares = {row.source: Fraction(row.target_share).limit_denominator(10_000) for row in stream}
     assert_fair([row.source for row in stream], shares)
+
+
+def test_a_few_null_and_rare_sources_stay_in_a_large_table(spark):
+    source = "CASE WHEN id < 3 THEN NULL WHEN id < 5 THEN 'rare' ELSE 'web' END AS source"
+    docs = spark.range(100_000).selectExpr("id AS doc_id", source)
+    stream = stream_of(mix(docs, tempered_weights(docs)))
+    assert Counter(row.source for row in stream) == {None: 3, "rare": 2, "web": 66_662}
+    assert all(row.release <= row.position < row.deadline for row in stream)
