@@ -24,7 +24,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.expressions import constant
+from tallyhouse.llm.expressions import constant, let
 from tallyhouse.llm.rows import pack, row_hash, unpack
 from tallyhouse.llm.schedule import deadline, div, fair_slots, release
 from tallyhouse.operators.joins import join_lookup
@@ -107,7 +107,7 @@ def tempered_weights(docs: DataFrame, exponent: float = 0.5, max_boost: float =
 
     No source gets over `max_boost` times its share, so a small one doesn't end the mix early.
     Every source is weighed on its own, null too. Its weight is the number of documents that it
-    gives to the longest mix without repeats, rounded up, and so it is never 0.
+    gives to one period, rounded up. So it is never 0, and no source runs out in the first period.
     """
     sizes = pin(docs.groupBy("source").agg(F.count("*").alias("size")))
     # There are fewer distinct sizes than the root of twice the number of documents.
@@ -133,7 +133,8 @@ def _queue_up(docs: DataFrame, weights: Weights, seed: int) -> tuple[DataFrame,
         if min(weights.values(), default=0) < 0 or sum(weights.values()) > MAX_PERIOD:
             raise ValueError(f"weights must be 0 or more, and at most {MAX_PERIOD} in all")
         named = [name for name in weights if name is not OTHERS]
-        queue = F.when(source.isin(named), own).otherwise("")
+        # Without names, a bare `when` would be a constant, and the join on it a cross join.
+        queue = let(source, lambda name: F.when(name.isin(named), own).otherwise(""))
         rows = [dict(tier=at, source=name, weight=weights[name]) for at, name in enumerate(weights)]
         table = _small_table(docs, rows, "tier long, source string, weight long")
     queued = pack(docs, queue=queue).withColumn("order", row_hash(seed))

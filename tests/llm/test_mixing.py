@@ -121,6 +121,10 @@ def test_the_mix_of_the_sample_is_fair(spark, sample_dir):
 def test_a_few_null_and_rare_sources_stay_in_a_large_table(spark):
     source = "CASE WHEN id < 3 THEN NULL WHEN id < 5 THEN 'rare' ELSE 'web' END AS source"
     docs = spark.range(100_000).selectExpr("id AS doc_id", source)
-    stream = stream_of(mix(docs, tempered_weights(docs)))
-    assert Counter(row.source for row in stream) == {None: 3, "rare": 2, "web": 66_662}
+    weights = tempered_weights(docs)
+    assert dict(weights.collect()) == {None: 3, "rare": 2, "web": 66_662}
+    stream = stream_of(mix(docs, weights))
+    # The stream goes on into a second period, until null would start again.
+    further = fair_period([2, 3, 66_662])[1][0]
+    assert Counter(row.source for row in stream) == {None: 3, "rare": 2, "web": 66_662 + further}
     assert all(row.release <= row.position < row.deadline for row in stream)
