@@ -45,10 +45,11 @@ def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def cut_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out long repeated passages, drop the texts that had no more, and recount the rest.
 
-    A long passage has over 50 words or at least 400 bytes. Repeats are looked for from 250 bytes,
-    which is what 50 short words take. Null and empty texts stay. Repeated rows repeat each other.
+    A long passage has over 50 words or at least 400 bytes. Repeats are looked for from 101 bytes,
+    the least that 51 words take, and those that touch make one passage. Null and empty texts stay.
+    Repeated rows repeat each other.
     """
-    cut = remove_repeats(docs.select(DOCUMENTS.columns), min_bytes=250, only=_is_long_passage)
+    cut = remove_repeats(docs.select(DOCUMENTS.columns), min_bytes=101, only=_is_long_passage)
     return cut.withColumn("n_chars", F.coalesce(F.length("text"), F.lit(0)).cast("long"))
 
 

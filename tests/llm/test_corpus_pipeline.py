@@ -1,3 +1,4 @@
+import string
 from collections import Counter
 
 import pytest
@@ -8,7 +9,7 @@ from tallyhouse.llm.tables import DOCUMENTS, LABELS
 from tallyhouse.sources.tables import read_table
 from tests.building import frame, write_file
 from tests.comparing import assert_rows
-from tests.llm.corpora import document, edited, prose, words
+from tests.llm.corpora import by_id, document, documents, edited, prose, words
 
 STAGES = dict(corpus_pipeline.STAGES)
 PASSAGE = prose("passage", 51)
@@ -56,6 +57,14 @@ def test_shared_passages_are_cut_out(after):
     assert after["suffix_array_dedup"] == keyed(CLEAN + cut)
 
 
+def test_51_of_the_shortest_words_are_cut_out_and_50_longer_ones_stay(spark, corpus_dir):
+    shortest, fifty = " ".join(string.ascii_letters[:51]), prose("fifty", 50, ["ba", "d"])
+    assert len(shortest) == 101 < len(fifty) < 400
+    texts = [f"{n}{passage}{n}" for n, passage in enumerate([shortest] * 2 + [fifty] * 2)]
+    cut = STAGES["suffix_array_dedup"](spark, documents(spark, texts), corpus_dir)
+    assert by_id(cut, "text") == ["00", "11", *texts[2:]]
+
+
 def test_the_large_source_is_thinned_out(after):
     mixed, before = after["source_mixing"], after["suffix_array_dedup"]
     assert all(row == before[doc_id] for doc_id, row in mixed.items())
