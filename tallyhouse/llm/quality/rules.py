@@ -15,9 +15,11 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import accumulate, takewhile
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.expressions import constant
 from tallyhouse.llm.quality.measures import measure
 from tallyhouse.llm.rows import document_key, pack, unpack
 from tallyhouse.operators.joins import join_lookup
@@ -42,13 +44,13 @@ class Rule:
     def cutoff(self, rung: int) -> float:
         return self.lenient * (self.strict / self.lenient) ** (rung / (RUNGS - 1))
 
-    def is_broken(self, cutoff: Column) -> Column:
-        value = F.expr(self.value)
+    def is_broken(self, value: Column, cutoff: Column) -> Column:
         return value > cutoff if self.lenient > self.strict else value < cutoff
 
     def rungs_passed(self) -> Column:
         cutoffs = F.lit([self.cutoff(rung) for rung in range(RUNGS)])
-        return RUNGS - F.size(F.filter(cutoffs, lambda cutoff: self.is_broken(cutoff)))
+        value = F.expr(self.value)
+        return RUNGS - F.size(F.filter(cutoffs, lambda cutoff: self.is_broken(value, cutoff)))
 
 
 RULES = (
@@ -87,13 +89,20 @@ class Cutoffs:
     rules: Sequence[Rule]
     by_stratum: Mapping[str | None, Mapping[str, float]]
 
-    def of(self, rule: Rule) -> Column:
-        cutoff = F.lit(self.by_stratum.get(None, {}).get(rule.name)).cast("double")
-        for stratum, cutoffs in self.by_stratum.items():
-            if stratum is not None:
-                is_member = F.col(self.column) == stratum
-                cutoff = F.when(is_member, cutoffs.get(rule.name)).otherwise(cutoff)
-        return cutoff
+    def add_to(self, rows: DataFrame) -> DataFrame:
+        """Add `cutoffs`: those of the row's `stratum`, in the order of the rules."""
+
+        def of(stratum: str | None) -> list[float | None]:
+            return [self.by_stratum.get(stratum, {}).get(rule.name) for rule in self.rules]
+
+        pooled = constant(of(None), "array<double>")
+        own = [stratum for stratum in self.by_stratum if stratum is not None]
+        if not own:
+            return rows.withColumn("cutoffs", pooled)
+        cutoffs = pa.array(map(of, own), pa.list_(pa.float64()))
+        table = rows.sparkSession.createDataFrame(pa.table({"stratum": own, "cutoffs": cutoffs}))
+        joined = join_lookup(rows, table, ["stratum"], "left")
+        return joined.withColumn("cutoffs", F.coalesce("cutoffs", pooled))
 
 
 def binomial_cdf(successes: int, trials: int, chance: float) -> float:
@@ -112,13 +121,11 @@ def calibrate(
     stratum: str = "lang",
     risk: Risk = Risk(),
     rules: Sequence[Rule] = RULES,
-    max_strata: int = 100,
 ) -> Cutoffs:
     """Cutoffs from all measured documents for whose `doc_id` the labels give a `quality` of 0 or 1.
 
-    A document with both labels counts as good. At most `max_strata` strata get cutoffs of their
-    own, which bounds the counts that are collected. Where the labels prove nothing, as when there
-    are none, every rule is off.
+    A document with both labels counts as good. Every stratum with enough labels gets cutoffs of its
+    own. Where the labels prove nothing, as when there are none, every rule is off.
     """
     verdicts = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id")
     verdicts = pin(verdicts.agg((F.max("quality") == 1).alias("good")))
@@ -127,7 +134,7 @@ def calibrate(
         "doc_id", F.col(stratum).alias("stratum"), passed.alias("passed")
     )
     holdout = pin(join_lookup(candidates, verdicts, ["doc_id"]))
-    own = _strata_with_enough_labels(holdout, risk, max_strata)
+    own = _strata_with_enough_labels(holdout, risk)
 
     # After the single rules comes the rung at which the first of them rejects.
     with_joint = F.array_append("passed", F.array_min("passed"))
@@ -148,8 +155,13 @@ def judge(measured: DataFrame, cutoffs: Cutoffs) -> DataFrame:
 
     A value equal to its cutoff passes.
     """
-    names = [F.when(rule.is_broken(cutoffs.of(rule)), rule.name) for rule in cutoffs.rules]
-    judged = measured.withColumn("broken_rules", F.array_compact(F.array(*names)))
+    values = F.array(*[F.expr(rule.value).cast("double") for rule in cutoffs.rules])
+    packed = cutoffs.add_to(pack(measured, stratum=F.col(cutoffs.column), values=values))
+    names = [
+        F.when(rule.is_broken(F.col("values")[index], F.col("cutoffs")[index]), rule.name)
+        for index, rule in enumerate(cutoffs.rules)
+    ]
+    judged = unpack(packed, broken_rules=F.array_compact(F.array(*names)))
     return judged.withColumn("kept", ~F.col("base_failed") & (F.size("broken_rules") == 0))
 
 
@@ -170,9 +182,11 @@ def drop_rejected(docs: DataFrame, labels: DataFrame, **options) -> DataFrame:
     return unpack(pack(docs, key=document_key()).join(rejected, "key", "left_anti"))
 
 
-def _strata_with_enough_labels(holdout: DataFrame, risk: Risk, max_strata: int) -> list[str]:
+def _strata_with_enough_labels(holdout: DataFrame, risk: Risk) -> list[str]:
     good = holdout.where(F.col("good") & F.col("stratum").isNotNull()).groupBy("stratum").count()
-    largest = good.orderBy(F.desc("count"), "stratum").limit(max_strata).collect()
+    # With fewer good documents, even a lone stratum that loses none of them proves nothing.
+    could_prove = F.pow(F.lit(1 - risk.false_rejection), "count") <= 1 - risk.confidence
+    largest = sorted(good.where(could_prove).collect(), key=lambda row: (-row[1], row[0]))
     return [
         name
         for place, (name, count) in enumerate(largest, start=1)

@@ -82,6 +82,16 @@ def test_each_stratum_gets_the_strictest_cutoff_that_its_labels_prove(spark):
     assert chosen == {"calm": {"noise": 800}, "noisy": {"noise": strictest}, None: {}}
 
 
+def test_any_number_of_well_labelled_strata_get_their_own_cutoffs(spark):
+    strata = [f"lang {n}" for n in range(130)]
+    rows = [(lang, noise) for lang in strata for noise in [0] * 160 + [900]]
+    measured = frame(spark, MEASURED, [(n, *row, False) for n, row in enumerate(rows)])
+    labels = frame(spark, LABELS, [(n, int(row[1] == 0), 0) for n, row in enumerate(rows)])
+    cutoffs = calibrate(measured, labels, rules=[NOISE])
+    assert cutoffs.by_stratum == dict.fromkeys(strata, {"noise": 800})
+    assert by_id(judge(measured, cutoffs), "kept") == [noise == 0 for _, noise in rows]
+
+
 def test_ties_and_nulls_pass_and_unseen_strata_are_pooled(spark):
     rows = [("en", 5), ("en", 5.1), ("en", None), ("fr", 99), ("de", 9), ("de", 9.1), (None, 9.1)]
     measured = frame(spark, MEASURED, [(n, *row, False) for n, row in enumerate(rows)])
