@@ -1,7 +1,7 @@
 """Training the toxicity classifier on the label model's posteriors, and scoring documents.
 
-Known labels supply the mined lexicons and anchor the label model. That model then labels further
-texts, from which a wider vocabulary is mined, and a logistic regression is fitted to all of them.
+Known labels supply the mined lexicons and anchor the label model. That model then labels all other
+texts, from which a wider vocabulary is mined, and a logistic regression is fitted to a sample.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from tallyhouse.llm.expressions import constant, letters_only, text_or_empty
 from tallyhouse.llm.rows import pack, unpack, with_fields
 from tallyhouse.llm.staging import staging_area
 from tallyhouse.llm.toxicity import voters
-from tallyhouse.llm.toxicity.examples import draw_examples
+from tallyhouse.llm.toxicity.examples import gather_examples
 from tallyhouse.llm.toxicity.label_model import LabelModel
 
 _HIT_STEPS = (1, 2, 3, 5, 10)
@@ -55,20 +55,22 @@ class ToxicityModel:
 def learn_toxicity(
     docs: DataFrame, labels: DataFrame, sample_rows: int = 20_000, max_terms: int = 4000
 ) -> ToxicityModel:
-    """Learn from a sample of about `sample_rows` labelled and as many further documents.
+    """Learn from all documents and a sample of about `sample_rows` of their labels.
+
+    Votes and words are counted over all documents. Only the last step, the logistic regression,
+    is fitted to the labelled sample and about as many further documents.
 
     `labels` gives `toxic`, 0 or 1, for some `doc_id`s; other values are ignored. Equal texts are
     one example, toxic if any of their labels says so, and so are near copies with the same label.
     Without labels, the written voters decide alone. At most `max_terms` words and stems are mined.
     """
     with staging_area(docs.sparkSession) as staging:
-        examples = draw_examples(docs, labels, sample_rows, staging)
+        examples = gather_examples(docs, labels, sample_rows, staging)
         labelled = examples.where(F.col("toxic").isNotNull())
         voting = voters.WRITTEN_LEXICONS | voters.mine_lexicons(labelled, max_terms)
         hits = voters.match_lexicons(F.col("letters"), voting)["hits"]
-        matched = examples.withColumn("patterns", voters.match_patterns(F.col("text")))
         votes = voters.votes(hits, F.col("patterns")).cast("array<int>")
-        voted = staging.keep(matched.select("letters", "patterns", "toxic", votes.alias("votes")))
+        voted = staging.keep(examples.withColumn("votes", votes))
         names = [*voting, *voters.PATTERNS]
         label_model = _fit_label_model(voted, len(names))
 
@@ -80,7 +82,8 @@ def learn_toxicity(
             "written": written,
             "mined_words": [term for term in mined if term.endswith(" ")],
         }
-        weights = _fit_weights(_with_features(believed, lexicons), _penalties(lexicons))
+        sample = _with_features(believed.where(F.col("sampled")), lexicons)
+        weights = _fit_weights(sample, _penalties(lexicons))
     return ToxicityModel(lexicons, weights.tolist(), names, label_model)
 
 

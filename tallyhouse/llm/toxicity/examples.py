@@ -1,4 +1,4 @@
-"""The bounded sample of texts that the toxicity models are fitted on."""
+"""The texts that the toxicity models are fitted on."""
 
 from __future__ import annotations
 
@@ -10,44 +10,53 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.batches import sliced_udf
 from tallyhouse.llm.expressions import digest, letters_only, text_or_empty, uniform
 from tallyhouse.llm.near_duplicates.sampling import count_shingles
+from tallyhouse.llm.rows import first_per_key
 from tallyhouse.llm.staging import Staging
+from tallyhouse.llm.toxicity.voters import match_patterns
 
 _MIN_HASHES = 3
 _SHINGLE_WORDS = 5
 
 
-def draw_examples(docs: DataFrame, labels: DataFrame, size: int, staging: Staging) -> DataFrame:
-    """(text, letters, toxic) for about `size` labelled and as many further documents.
+def gather_examples(docs: DataFrame, labels: DataFrame, size: int, staging: Staging) -> DataFrame:
+    """(letters, patterns, toxic, sampled) for all documents, with about `size` of their labels.
 
-    `toxic` is null where no label was drawn. Near copies count once, or else every rare word of a
-    much-copied toxic text would seem to mark toxicity.
+    `toxic` is null where no label was drawn. `sampled` marks the labelled texts and about `size`
+    further ones. Near copies count once, or else every rare word of a much-copied toxic text would
+    seem to mark toxicity.
     """
-    texts = staging.keep(_distinct_texts(docs, labels, size))
-    examples = texts.join(F.broadcast(_unrelated(texts)), "digest", "left_semi")
+    texts, text = _with_drawn_labels(docs, labels, size), F.col("text")
+    unrelated = staging.keep(_unrelated(texts))
+    distinct = first_per_key(texts.select("digest", "text"), "digest", F.col("digest"))
+    sampled = F.col("toxic").isNotNull() | (uniform(text) * docs.count() < size)
     return staging.keep(
-        examples.select("text", letters_only(F.col("text")).alias("letters"), "toxic")
+        distinct.join(unrelated, "digest").select(
+            letters_only(text).alias("letters"),
+            match_patterns(text).alias("patterns"),
+            "toxic",
+            sampled.alias("sampled"),
+        )
     )
 
 
-def _distinct_texts(docs: DataFrame, labels: DataFrame, size: int) -> DataFrame:
+def _with_drawn_labels(docs: DataFrame, labels: DataFrame, size: int) -> DataFrame:
     known = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id")
     known = known.agg(F.max("toxic").cast("double").alias("toxic"))
     drawn = known.where(uniform(F.col("doc_id")) * known.count() < size)
     drawn = drawn.orderBy("doc_id").limit(2 * size)
     texts = docs.select("doc_id", text_or_empty().alias("text"))
-    chosen = texts.join(F.broadcast(drawn), "doc_id", "left").where(
-        F.col("toxic").isNotNull() | (uniform(F.col("text")) * docs.count() < size)
-    )
-    distinct = chosen.groupBy("text").agg(F.max("toxic").alias("toxic"))
-    return distinct.withColumn("digest", digest(F.col("text")))
+    labelled = texts.join(F.broadcast(drawn), "doc_id", "left")
+    return labelled.withColumn("digest", digest(F.col("text")))
 
 
 def _unrelated(texts: DataFrame) -> DataFrame:
     """The texts that come first among all that share their label and one of their MinHashes."""
     hashes = sliced_udf(_min_hashes, "array<long>")(F.col("text"))
-    hashed = texts.select("digest", "toxic", F.posexplode(hashes).alias("number", "hash"))
+    copies = texts.select("digest", "toxic", hashes.alias("hashes")).groupBy("digest", "hashes")
+    distinct = copies.agg(F.max("toxic").alias("toxic"))
+    hashed = distinct.select("digest", "toxic", F.posexplode("hashes").alias("number", "hash"))
     firsts = hashed.groupBy("toxic", "number", "hash").agg(F.min("digest").alias("digest"))
-    return firsts.groupBy("digest").count().where(F.col("count") == _MIN_HASHES)
+    return firsts.groupBy("digest", "toxic").count().where(F.col("count") == _MIN_HASHES)
 
 
 def _min_hashes(texts: pa.Array) -> pa.Array:

@@ -71,6 +71,17 @@ def test_without_labels_the_written_voters_decide(spark):
     assert [score >= 0.7 for score in scores] == [n % 8 == 0 for n in range(240)]
 
 
+def test_a_word_too_rare_for_the_sample_is_mined_from_the_whole_corpus(spark):
+    rude = "you are such a stupid, worthless piece of trash, shut up"
+    texts = [f"{prose(n, 30)} {rude if n % 8 == 0 else ''}" for n in range(1600)]
+    texts = [f"{text} zorblax" if n % 80 == 0 else text for n, text in enumerate(texts)]
+    docs, labels = documents(spark, texts), frame(spark, LABELS, [])
+    model, unsampled = (learn_toxicity(docs, labels, sample_rows=rows) for rows in (100, 1600))
+    assert " zorblax " in model.lexicons["mined_words"]
+    assert model.lexicons == unsampled.lexicons
+    assert model.label_model.prior == unsampled.label_model.prior
+
+
 def test_abuse_that_only_the_patterns_see_is_toxic(spark):
     def masked(n):
         first, last = words(("masked", n), 2)
