@@ -63,13 +63,15 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shuffled_shards(spark: SparkSession, data_dir: str, shards: int = 8) -> DataFrame:
     """Each document's shard and slot after a uniform shuffle into shards of equal row counts."""
-    described = read_table(spark, data_dir, DOCUMENTS).select(
+    return assign_shards(read_table(spark, data_dir, DOCUMENTS), shards).select(
         "doc_id",
         (F.octet_length(text_or_empty()).cast("long") + 1).alias("size"),
         F.crc32(text_or_empty()).alias("text_crc32"),
         F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
     )
-    return assign_shards(described, shards).withColumn("grown_shard", F.lit(None).cast("int"))
 
 
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:

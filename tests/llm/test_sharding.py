@@ -85,3 +85,13 @@ def test_the_report_has_each_documents_size_and_checksum(spark, folder):
             (3, 3, 0x0E048D3E, "rows", 0, None),
         ],
     )
+
+
+def test_the_report_describes_the_texts_that_come_out_of_the_shuffle(spark, folder, monkeypatch):
+    def lengthening(rows, shards):
+        return assign_shards(rows, shards).withColumn("text", F.concat("text", F.lit("6789")))
+
+    monkeypatch.setattr(queries, "assign_shards", lengthening)
+    write_file(f"{folder}/documents.parquet", DOCUMENTS, [document(1, "12345")])
+    report = queries.shuffled_shards(spark, folder)
+    assert_rows(report.select("size", "text_crc32"), [(10, 0xCBF43926)])
