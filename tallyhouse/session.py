@@ -20,15 +20,16 @@ _STARTUP_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "1000",
 }
 _STATE_STORE = "spark.sql.streaming.stateStore"
-_DEFAULTS = {
-    "spark.sql.session.timeZone": "UTC",
-    # The digests of distinct payloads outgrow the heap, so streams keep their state in RocksDB.
+# The digests of distinct payloads outgrow the heap, so streams keep their state in RocksDB.
+_STATE_DEFAULTS = {
     f"{_STATE_STORE}.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_DEFAULTS = {"spark.sql.session.timeZone": "UTC", **_STATE_DEFAULTS}
 _SHUFFLE_WIDTH = "spark.sql.shuffle.partitions"
+_ARROW_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 
 def build_session(
@@ -39,10 +40,14 @@ def build_session(
     if master:
         builder = builder.master(master)
     spark = builder.config(map={**_STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
-    for setting, value in _DEFAULTS.items():
+    _set_if_absent(spark, _DEFAULTS)
+    return spark
+
+
+def _set_if_absent(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    for setting, value in settings.items():
         if spark.conf.get(setting, None) is None:
             spark.conf.set(setting, value)
-    return spark
 
 
 def shuffle_width(spark: SparkSession) -> int:
@@ -52,11 +57,26 @@ def shuffle_width(spark: SparkSession) -> int:
 
 def with_shuffle_width(spark: SparkSession, width: int) -> SparkSession:
     """A copy of the session with another shuffle width; the session itself is not changed."""
-    copy = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    copy = _copy_of(spark)
     copy.conf.set(_SHUFFLE_WIDTH, width)
     return copy
 
 
+def for_large_state(spark: SparkSession, arrow_rows: int) -> SparkSession:
+    """A copy of the session that passes rows to and from Python about `arrow_rows` at a time.
+
+    Its streams keep their state in RocksDB, unless the session names another store.
+    """
+    copy = _copy_of(spark)
+    copy.conf.set(_ARROW_ROWS, arrow_rows)
+    _set_if_absent(copy, _STATE_DEFAULTS)
+    return copy
+
+
+def _copy_of(spark: SparkSession) -> SparkSession:
+    return SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+
+
 def run_concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

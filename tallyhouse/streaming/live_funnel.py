@@ -4,6 +4,10 @@ The state store holds the current version of every deal, in small groups by the
 deals enter it once, as the oldest versions in the same stream. A micro-batch loads only the groups
 that it touches, and passes on only differences: a superseded version leaves the funnel, and its
 successor enters it. So a batch costs what its changes cost, however many deals there are.
+
+The groups' states travel to Python and back inside Arrow batches, which Spark ends by their number
+of rows alone. So these batches are kept short, and every group answers with at least one row: a
+worker then holds a few hundred states at most, however many its task goes through.
 """
 
 from __future__ import annotations
@@ -20,8 +24,9 @@ from tallyhouse.operators.ranking import thin_out
 from tallyhouse.plans.crm.changes import is_complete
 from tallyhouse.plans.crm.reports import money_sum
 from tallyhouse.schemas import ACCOUNTS, DEAL_CHANGES, DEALS, LONG, MONEY, MONEY_SUM, TEXT, columns
+from tallyhouse.session import for_large_state
 from tallyhouse.sources.batch_tables import KeyedTable, before
-from tallyhouse.sources.tables import read_tables
+from tallyhouse.sources.tables import read_table, read_tables
 from tallyhouse.sources.versions import Version, Versions
 from tallyhouse.streaming.runner import FILES_PER_BATCH, replay, run_stream, stream_folder
 
@@ -30,6 +35,8 @@ STAGE_COLUMNS = columns(deal_stage=TEXT, deals=LONG, valued_deals=LONG, total_va
 _COUNTED = columns(account=TEXT, deal_stage=TEXT, close_value=MONEY)
 _VERSIONS = columns(deal=TEXT, version=TEXT)
 _DEALS_PER_GROUP = 512
+_ARROW_ROWS = 512
+_NO_DIFFERENCE = (0, None)
 
 
 class LiveFunnel:
@@ -53,14 +60,16 @@ class LiveFunnel:
     def consume(self, changes: DataFrame, follow: bool = False) -> None:
         """Apply a stream of changes, in whatever order they arrive."""
         opening = self._opening_versions()
-        deals = changes.sparkSession.readStream.schema(_VERSIONS).parquet(opening.folder)
+        session = for_large_state(changes.sparkSession, _ARROW_ROWS)
+        # A union runs in the session of its first part.
+        deals = session.readStream.schema(_VERSIONS).parquet(opening.folder)
         versions = deals.union(_as_versions(changes.where(is_complete()), _change_order()))
         group = F.pmod(F.xxhash64("deal"), F.lit(opening.facts["groups"]))
         groups = thin_out(versions, "deal", "version").withColumn("group", group).groupBy("group")
         differences = groups.applyInPandasWithState(
             _advance, "sign long, version string", "versions string", "append", "NoTimeout"
         )
-        run_stream(differences, self._apply, self._folder, follow)
+        run_stream(differences.where(F.col("sign") != 0), self._apply, self._folder, follow)
 
     def read(self) -> DataFrame:
         """Deals and their value per stage, as of the last batch."""
@@ -106,7 +115,10 @@ def _change_order() -> Column:
 def _advance(
     _: tuple, arrivals: Iterable[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
-    """Take in a group's new versions; superseded ones get `sign` -1, and their successors 1."""
+    """Take in a group's new versions; superseded ones get `sign` -1, and their successors 1.
+
+    A group that stays as it is answers with one row of `sign` 0.
+    """
     current = json.loads(state.get[0]) if state.exists else {}
     superseded = {}
     for rows in arrivals:
@@ -116,9 +128,9 @@ def _advance(
                 current[deal] = version
     if superseded:
         state.update((json.dumps(current),))
-        leaving = [(-1, version) for version in superseded.values() if version]
-        entering = [(1, current[deal]) for deal in superseded]
-        yield pd.DataFrame(leaving + entering, columns=["sign", "version"])
+    leaving = [(-1, version) for version in superseded.values() if version]
+    entering = [(1, current[deal]) for deal in superseded]
+    yield pd.DataFrame(leaving + entering or [_NO_DIFFERENCE], columns=["sign", "version"])
 
 
 def _summed(rows: DataFrame, *by: str) -> DataFrame:
@@ -138,6 +150,8 @@ def stream_live_funnel(
 ) -> DataFrame:
     """Replay the staged changes over the deals, and return the final funnel."""
     deals, accounts = read_tables(spark, data_dir, DEALS, ACCOUNTS)
-    funnel = LiveFunnel(deals, accounts, stream_folder(spark, output))
+    # Even if every change adds a deal, the groups then grow to only twice their size.
+    expected_deals = read_table(spark, data_dir, DEAL_CHANGES).count()
+    funnel = LiveFunnel(deals, accounts, stream_folder(spark, output), expected_deals)
     funnel.consume(replay(spark, data_dir, DEAL_CHANGES, files_per_batch, state_partitions))
     return funnel.read()
