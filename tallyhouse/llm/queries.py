@@ -27,18 +27,28 @@ def _documents(spark: SparkSession, data_dir: str, *more: str) -> DataFrame:
 
 
 def repeated_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bytes of each document that repeated 400-byte strings cover, and a digest of the rest."""
-    repeats, text = F.col("repeats"), text_or_empty()
-    removed = F.aggregate(repeats, F.lit(0), lambda total, one: total + one["end"] - one["start"])
-    return find_repeats(_documents(spark, data_dir)).select(
+    """The bytes of each document that repeated 400-byte strings cover, and a digest of the rest.
+
+    `n_passage_bytes` and `n_passages` also count repeats of over 50 words that are too short to be
+    removed.
+    """
+    repeats, passages, text = F.col("repeats"), F.col("passages"), text_or_empty()
+    return find_repeats(_documents(spark, data_dir), min_words=51).select(
         "doc_id",
         F.octet_length(text).cast("long").alias("n_bytes"),
-        removed.cast("long").alias("n_removed"),
+        _bytes_in(repeats).alias("n_removed"),
         F.size(repeats).cast("long").alias("n_spans"),
         F.sha2(remaining_bytes(text, repeats), 256).alias("kept_sha256"),
+        _bytes_in(passages).alias("n_passage_bytes"),
+        F.size(passages).cast("long").alias("n_passages"),
     )
 
 
+def _bytes_in(ranges: Column) -> Column:
+    none = F.lit(0).cast("long")
+    return F.aggregate(ranges, none, lambda total, one: total + one["end"] - one["start"])
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's measures, and whether the rules calibrated for its language keep it."""
     verdicts = assess(_documents(spark, data_dir, "lang"), read_table(spark, data_dir, LABELS))

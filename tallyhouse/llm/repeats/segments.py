@@ -1,8 +1,9 @@
 """Cutting texts into segments such that equal windows lie in segments with the same anchor.
 
-A window is any `width` consecutive bytes of one text. Its anchor is the quarter of it that begins
-with the lowest-hashing eight bytes. That depends on nothing but the window, so equal windows have
-equal anchors. Neighbouring windows mostly share theirs, and together they make a segment.
+A window starts at any byte and lies within one text. Its anchor is the part of it, a quarter of the
+width or a third of the words, that begins with the lowest-hashing eight bytes. That depends on
+nothing but the window, so equal windows have equal anchors. Neighbouring windows mostly share
+theirs, and together they make a segment.
 """
 
 from __future__ import annotations
@@ -14,53 +15,66 @@ import pyarrow as pa
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from tallyhouse.llm.batches import eight_bytes, raw_bytes, run_bounds
+from tallyhouse.llm.repeats.windows import Window
 
-SEGMENTS = "key binary, start int, length int, anchor long, occurrences int, segment binary"
+SEGMENTS = (
+    "key binary, start int, length int, windows int, anchor long, occurrences int, segment binary"
+)
 MIN_WIDTH = 32
+MIN_WORDS = 15
 BLOCK_WINDOWS = 2**16
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _LOW_HALF = np.uint64(2**32 - 1)
 
 
-def cut_segments(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+def cut_segments(batches: Iterable[pa.RecordBatch], window: Window) -> Iterator[pa.RecordBatch]:
     """Turn (key, text) into `SEGMENTS`, so that each window belongs to exactly one segment.
 
-    `segment` is a digest of the segment's bytes. `occurrences` is above 1 if its windows find the
-    anchor at several places, as in periodic text.
+    A segment's windows start at its first `windows` bytes. It holds the full width after each of
+    them, as far as the text goes. `segment` is a digest of its bytes and that number.
+    `occurrences` is above 1 if its windows find the anchor at several places, as in periodic text.
     """
     for batch in batches:
         data, bounds = raw_bytes(batch["text"])
-        past_last = bounds[-1] - width + 1
+        past_last = bounds[-1] - window.least_bytes + 1
         for low in range(bounds[0], past_last, BLOCK_WINDOWS):
             block = range(low, min(low + BLOCK_WINDOWS, past_last))
-            yield _block_segments(batch["key"], data, bounds, block, width)
+            yield _block_segments(batch["key"], data, bounds, block, window)
 
 
 def _block_segments(
-    keys: pa.Array, data: memoryview, bounds: np.ndarray, block: range, width: int
+    keys: pa.Array, data: memoryview, bounds: np.ndarray, block: range, window: Window
 ) -> pa.RecordBatch:
     """The segments of the windows that start in `block` of the concatenated texts."""
-    anchor_bytes = width // 4
-    chosen = _lowest_places(data[block.start : block.stop + width], width - anchor_bytes + 1)
-    near = bounds[slice(*np.searchsorted(bounds, [block.start, block.stop + width]))]
-    changes = run_bounds(chosen[: len(block)]) + block.start
-    cuts = np.concatenate([changes, near, near - width + 1]).clip(block.start, block.stop)
+    piece = data[block.start : block.stop + window.width]
+    window_ends = window.ends(piece)[: len(block)]
+    anchor_ends = Window(window.width // 4, window.words and window.words // 3).ends(piece)
+    anchors_ended = np.bincount(anchor_ends).cumsum()[np.minimum(window_ends, len(piece))]
+    chosen = _lowest_places(piece, np.maximum(anchors_ended - np.arange(len(block)), 1))
+    near = bounds[slice(*np.searchsorted(bounds, [block.start, block.stop + window.width]))]
+    overhangs = np.searchsorted(window_ends, near - block.start, "right") + block.start
+    changes = run_bounds(chosen) + block.start
+    cuts = np.concatenate([changes, near, overhangs]).clip(block.start, block.stop)
     cuts = np.unique(cuts)
     rows = np.searchsorted(bounds, cuts[:-1], "right") - 1
-    inside_text = cuts[:-1] + width <= bounds[rows + 1]
+    inside_text = window_ends[cuts[:-1] - block.start] + block.start <= bounds[rows + 1]
     rows, firsts, stops = rows[inside_text], cuts[:-1][inside_text], cuts[1:][inside_text]
 
-    places = (chosen[firsts - block.start] + block.start).tolist()
-    hashes = [xxh3_64_intdigest(data[place : place + anchor_bytes]) for place in places]
+    places = chosen[firsts - block.start]
+    spans = zip(places.tolist(), anchor_ends[places].tolist())
+    hashes = [xxh3_64_intdigest(piece[a:b]) for a, b in spans]
     anchors = np.array(hashes, np.uint64).view(np.int64)
     runs = run_bounds(rows, anchors)
-    rows, starts, ends = rows[runs[:-1]], firsts[runs[:-1]], stops[runs[1:] - 1] + width - 1
-    digests = [xxh3_128_digest(data[a:b]) for a, b in zip(starts.tolist(), ends.tolist())]
+    rows, starts, stops = rows[runs[:-1]], firsts[runs[:-1]], stops[runs[1:] - 1]
+    ends, counts = np.minimum(stops + window.width - 1, bounds[rows + 1]), stops - starts
+    segments = zip(starts.tolist(), ends.tolist(), counts.tolist())
+    digests = [xxh3_128_digest(data[a:b], seed=count) for a, b, count in segments]
     return pa.record_batch(
         {
             "key": keys.take(rows),
             "start": pa.array(starts - bounds[rows], pa.int32()),
             "length": pa.array(ends - starts, pa.int32()),
+            "windows": pa.array(counts, pa.int32()),
             "anchor": anchors[runs[:-1]],
             "occurrences": pa.array(np.diff(runs), pa.int32()),
             "segment": pa.array(digests, pa.binary()),
@@ -68,13 +82,16 @@ def _block_segments(
     )
 
 
-def _lowest_places(data: memoryview, choices: int) -> np.ndarray:
-    """For each position, where the lowest hash of it and the next `choices` - 1 first occurs."""
+def _lowest_places(data: memoryview, choices: np.ndarray) -> np.ndarray:
+    """For each position, where the lowest hash of it and its next `choices` - 1 first occurs."""
     lowest = eight_bytes(data) * _ODD_MULTIPLIER & ~_LOW_HALF
     lowest |= np.arange(lowest.size, dtype=np.uint64)
-    covered = 1
-    while covered < choices:
-        shift = min(covered, choices - covered)
-        lowest = np.minimum(lowest[:-shift], lowest[shift:])
-        covered += shift
-    return (lowest & _LOW_HALF).view(np.int64)
+    found = np.empty(choices.size, np.uint64)
+    covered, fewest, most = 1, choices.min(), choices.max()
+    while covered <= most:
+        if 2 * covered > fewest:
+            due = np.flatnonzero((covered <= choices) & (choices < 2 * covered))
+            found[due] = np.minimum(lowest[due], lowest[due + choices[due] - covered])
+        lowest = np.minimum(lowest[:-covered], lowest[covered:])
+        covered *= 2
+    return (found & _LOW_HALF).view(np.int64)

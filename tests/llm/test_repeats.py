@@ -1,5 +1,7 @@
 import hashlib
 import os
+import re
+from bisect import bisect_right
 from collections import Counter
 from itertools import groupby
 
@@ -11,8 +13,10 @@ from tallyhouse.llm import queries
 from tallyhouse.llm.repeats.removal import find_repeats, remove_repeats
 from tallyhouse.llm.repeats.suffix_arrays import common_prefixes, suffix_array
 from tallyhouse.llm.tables import DOCUMENTS
+from tallyhouse.sources.tables import table_path
+from tests.building import write_file
 from tests.comparing import assert_rows
-from tests.llm.corpora import by_id, documents, edited, prose, stored_rows
+from tests.llm.corpora import by_id, document, documents, edited, prose, stored_rows
 
 FEW_SYMBOLS = st.lists(st.sampled_from([0, 1, 97, 255]), min_size=1, max_size=300).map(bytes)
 
@@ -32,6 +36,28 @@ def repeated_ranges(texts, width):
     return ranges
 
 
+def passage_ranges(texts, width, words):
+    """The same with further windows, which end at the first byte of their last word."""
+
+    def windows(data):
+        spans = [word.span() for word in re.finditer(rb"\S+", data)]
+        word_ends = [end for _, end in spans]
+        for at in range(len(data)):
+            last = bisect_right(word_ends, at) + words - 1
+            ends = {at + width, *(start + 1 for start, _ in spans[last : last + 1])}
+            yield from ((at, end, hash(data[at:end])) for end in ends if end <= len(data))
+
+    encoded = [(text or "").encode() for text in texts]
+    counts = Counter(window for data in encoded for *_, window in windows(data))
+    ranges = [[] for _ in texts]
+    for found, data in zip(ranges, encoded):
+        for start, end in ((at, end) for at, end, window in windows(data) if counts[window] > 1):
+            touches = found and found[-1][1] >= start
+            first, reached = found.pop() if touches else (start, end)
+            found.append((first, max(reached, end)))
+    return ranges
+
+
 def found_ranges(spark, texts, **options):
     found = by_id(find_repeats(documents(spark, texts), **options), "repeats")
     return [list(map(tuple, ranges)) for ranges in found]
@@ -64,6 +90,40 @@ def test_the_ranges_match_brute_force_at_any_shard_size(spark, nothing_is_small,
     assert found == repeated_ranges(texts, 40)
 
 
+@pytest.mark.parametrize("shard_bytes", [300, 2**18])
+def test_one_search_finds_both_repeats_and_passages(spark, nothing_is_small, shard_bytes):
+    passage, template = prose("passage", 17, "abé"), prose("template", 90, "abcdef")
+    texts = [
+        *[f"{prose(n, 10)} {passage} {prose(-n, n % 5)}" for n in range(1, 60)],
+        *[edited(template, n, 4) for n in range(60)],
+        *[None, "", " " * 200, "a " * 14 + "a", "b\t\n" * 40, "ab" * 500, "😀 " * 16],
+        f"{passage.upper()} {prose('between', 20)} {passage.upper()}",
+        f"{prose('long', 30_000)} {passage}",
+    ]
+    found = find_repeats(documents(spark, texts), 120, shard_bytes, min_words=15)
+    repeats, passages = repeated_ranges(texts, 120), passage_ranges(texts, 120, 15)
+    assert repeats != passages
+    assert by_id(found, "repeats") == repeats and by_id(found, "passages") == passages
+
+
+def test_a_short_repeat_of_over_fifty_words_is_reported_but_not_removed(spark, folder):
+    over, fifty = (" ".join(f"{tag}{n:02}" for n in range(k)) for tag, k in [("a", 51), ("b", 50)])
+    least = " ".join("x" * 51)
+    texts = [f"<{over}>", f"({over})", f"<{fifty}>", f"({fifty})", least, least, prose("own", 99)]
+    write_file(table_path(folder, DOCUMENTS), DOCUMENTS, map(document, range(len(texts)), texts))
+    covered = [201, 201, 0, 0, 101, 101, 0]
+    expected = [
+        (doc_id, len(data), 0, 0, hashlib.sha256(data).hexdigest(), size, int(size > 0))
+        for doc_id, (data, size) in enumerate(zip(map(str.encode, texts), covered))
+    ]
+    assert_rows(queries.repeated_spans(spark, folder), expected)
+
+
+def test_too_few_words_are_refused(spark):
+    with pytest.raises(ValueError, match="min_words"):
+        find_repeats(documents(spark, ["text"]), min_words=14)
+
+
 def test_only_whole_windows_inside_one_document_count(spark):
     whole, short, cut = (prose(seed, 200).replace("é", "e") for seed in "abc")
     texts = [
@@ -97,4 +157,6 @@ def test_the_report_on_the_sample_matches_brute_force(spark, sample_dir):
         runs = sum(gone for gone, _ in groupby(range(len(data)), removed.__contains__))
         kept = hashlib.sha256(bytes(byte for at, byte in enumerate(data) if at not in removed))
         expected.append((row["doc_id"], len(data), len(removed), runs, kept.hexdigest()))
+    for place, ranges in enumerate(passage_ranges([row["text"] for row in rows], 400, 51)):
+        expected[place] += (sum(end - start for start, end in ranges), len(ranges))
     assert_rows(queries.repeated_spans(spark, sample_dir), expected)
