Stop shuffling the texts when toxicity_scores learns

Symptom: toxicity_scores (weak supervision toxicity) wrote and read 706 MB of shuffle for 0.51 GB of input.
Evidence: 375 MB of it was one exchange of all training texts by digest, made only to drop copies and attach labels; the kept texts were then stored twice.
Fix: Each task stores its normalised texts once, in a bucket of its own. Copies are found from hashes alone, and only row ids and labels travel back to the buckets.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 811 -> 716 s, shuffle 2.32 -> 1.82 GB, spill 0.00 -> 0.00 GB, read 3.50 -> 4.09 GB, longest task 12 -> 17 s, peak JVM execution memory of a task 110 -> 80 MB; at 6 GB of input CPU 4025 -> 3612 s, shuffle 5.84 -> 1.25 GB, spill 0.00 -> 0.00 GB, read 33.35 -> 34.89 GB, longest task 34 -> 39 s, peak JVM execution memory of a task 201 -> 172 MB; with hot keys, at 0.6 GB of input CPU 470 -> 470 s, shuffle 0.73 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 1.01 -> 1.23 GB, longest task 6 -> 14 s, peak JVM execution memory of a task 75 -> 73 MB.

@@ -13,11 +13,12 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.colocation import bucketed_by_task
 from tallyhouse.llm.expressions import constant, letters_only, text_or_empty
 from tallyhouse.llm.rows import pack, unpack, with_fields
 from tallyhouse.llm.staging import staging_area
 from tallyhouse.llm.toxicity import voters
-from tallyhouse.llm.toxicity.examples import gather_examples
+from tallyhouse.llm.toxicity.examples import gather_examples, prepare_texts
 from tallyhouse.llm.toxicity.label_model import LabelModel
 
 _HIT_STEPS = (1, 2, 3, 5, 10)
@@ -64,25 +65,27 @@ def learn_toxicity(
     one example, toxic if any of their labels says so, and so are near copies with the same label.
     Without labels, the written voters decide alone. At most `max_terms` words and stems are mined.
     """
-    with staging_area(docs.sparkSession) as staging:
-        examples = gather_examples(docs, labels, sample_rows, staging)
-        labelled = examples.where(F.col("toxic").isNotNull())
+    prepared, has_label = prepare_texts(docs, labels, sample_rows), F.col("toxic").isNotNull()
+    with staging_area(docs.sparkSession) as staging, bucketed_by_task(prepared) as texts:
+        examples = gather_examples(texts.rows, staging)
+        labelled = texts.join(examples.where(has_label))
         voting = voters.WRITTEN_LEXICONS | voters.mine_lexicons(labelled, max_terms)
         hits = voters.match_lexicons(F.col("letters"), voting)["hits"]
-        votes = voters.votes(hits, F.col("patterns")).cast("array<int>")
-        voted = staging.keep(examples.withColumn("votes", votes))
+        votes = voters.votes(hits, F.col("patterns")).cast("array<int>").alias("votes")
+        sampled = (has_label | F.col("drawn")).alias("sampled")
+        voted = staging.keep(texts.join(examples).select("row_id", "toxic", sampled, votes))
         names = [*voting, *voters.PATTERNS]
         label_model = _fit_label_model(voted, len(names))
 
         believed = voted.withColumn("toxic", F.coalesce("toxic", _posterior(label_model)))
         written = voters.all_terms(voters.WRITTEN_LEXICONS)
-        mined = voters.all_terms(voters.mine_lexicons(believed, max_terms))
+        mined = voters.all_terms(voters.mine_lexicons(texts.join(believed), max_terms))
         lexicons = {
             "any": written + mined,
             "written": written,
             "mined_words": [term for term in mined if term.endswith(" ")],
         }
-        sample = _with_features(believed.where(F.col("sampled")), lexicons)
+        sample = _with_features(texts.join(believed.where(F.col("sampled"))), lexicons)
         weights = _fit_weights(sample, _penalties(lexicons))
     return ToxicityModel(lexicons, weights.tolist(), names, label_model)
 

@@ -18,27 +18,33 @@ _MIN_HASHES = 3
 _SHINGLE_WORDS = 5
 
 
-def gather_examples(docs: DataFrame, labels: DataFrame, size: int, staging: Staging) -> DataFrame:
-    """(letters, patterns, toxic, sampled) for all documents, with about `size` of their labels.
+def prepare_texts(docs: DataFrame, labels: DataFrame, size: int) -> DataFrame:
+    """(digest, hashes, letters, patterns, label, drawn): all that learning needs of each document.
 
-    `toxic` is null where no label was drawn. `sampled` marks the labelled texts and about `size`
-    further ones. Near copies count once, or else every rare word of a much-copied toxic text would
-    seem to mark toxicity.
+    About `size` documents get their `label`, and about `size` texts are `drawn` at random.
     """
-    texts, text = _with_drawn_labels(docs, labels, size), F.col("text")
-    unrelated = staging.keep(_unrelated(texts))
-    distinct = first_per_key(texts.select("digest", "text"), "digest", F.col("digest"))
-    sampled = F.col("toxic").isNotNull() | (uniform(text) * docs.count() < size)
-    return staging.keep(
-        distinct.join(unrelated, "digest").select(
-            letters_only(text).alias("letters"),
-            match_patterns(text).alias("patterns"),
-            "toxic",
-            sampled.alias("sampled"),
-        )
+    text = F.col("text")
+    return _with_drawn_labels(docs, labels, size).select(
+        "digest",
+        sliced_udf(_min_hashes, "array<long>")(text).alias("hashes"),
+        letters_only(text).alias("letters"),
+        match_patterns(text).alias("patterns"),
+        F.col("toxic").alias("label"),
+        (uniform(text) * docs.count() < size).alias("drawn"),
     )
 
 
+def gather_examples(texts: DataFrame, staging: Staging) -> DataFrame:
+    """(row_id, toxic) for those of the prepared and numbered texts that are learned from.
+
+    `toxic` is the greatest label of a text's copies, or null if they have none. Near copies count
+    once, or else every rare word of a much-copied toxic text would seem to mark toxicity.
+    """
+    copies = texts.select("row_id", "digest", "hashes", F.col("label").alias("toxic"))
+    distinct = first_per_key(copies, "digest", F.struct("toxic", "row_id").desc())
+    return staging.keep(_unrelated(distinct).select("row_id", "toxic"))
+
+
 def _with_drawn_labels(docs: DataFrame, labels: DataFrame, size: int) -> DataFrame:
     known = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id")
     known = known.agg(F.max("toxic").cast("double").alias("toxic"))
@@ -49,14 +55,12 @@ def _with_drawn_labels(docs: DataFrame, labels: DataFrame, size: int) -> DataFra
     return labelled.withColumn("digest", digest(F.col("text")))
 
 
-def _unrelated(texts: DataFrame) -> DataFrame:
+def _unrelated(distinct: DataFrame) -> DataFrame:
     """The texts that come first among all that share their label and one of their MinHashes."""
-    hashes = sliced_udf(_min_hashes, "array<long>")(F.col("text"))
-    copies = texts.select("digest", "toxic", hashes.alias("hashes")).groupBy("digest", "hashes")
-    distinct = copies.agg(F.max("toxic").alias("toxic"))
-    hashed = distinct.select("digest", "toxic", F.posexplode("hashes").alias("number", "hash"))
-    firsts = hashed.groupBy("toxic", "number", "hash").agg(F.min("digest").alias("digest"))
-    return firsts.groupBy("digest", "toxic").count().where(F.col("count") == _MIN_HASHES)
+    hashed = distinct.select("*", F.posexplode("hashes").alias("number", "hash"))
+    first = F.min_by("row_id", "digest").alias("row_id")
+    firsts = hashed.groupBy("toxic", "number", "hash").agg(first)
+    return firsts.groupBy("row_id", "toxic").count().where(F.col("count") == _MIN_HASHES)
 
 
 def _min_hashes(texts: pa.Array) -> pa.Array:

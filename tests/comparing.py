@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Iterable, Sequence
 from pathlib import Path
 
@@ -67,3 +68,12 @@ def executed_plan(rows: DataFrame) -> str:
     """The physical plan after running the query, without the plan that it started from."""
     rows.collect()
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def shuffled_columns(rows: DataFrame) -> list[list[str]]:
+    """For each shuffle in the query's plan, the names of the columns that it moves."""
+    plan = rows.sparkSession._jvm.PythonSQLUtils.explainString(
+        rows._jdf.queryExecution(), "formatted"
+    )
+    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)
+    return [re.findall(r"(\w+)#\d+", columns) for columns in inputs]

@@ -6,10 +6,12 @@ import numpy as np
 import pytest
 
 from tallyhouse.llm import queries
+from tallyhouse.llm.staging import Staging
 from tallyhouse.llm.tables import DOCUMENTS, LABELS
 from tallyhouse.llm.toxicity.classifier import learn_toxicity
 from tallyhouse.llm.toxicity.label_model import LabelModel
 from tests.building import frame, write_file
+from tests.comparing import shuffled_columns
 from tests.llm.corpora import by_id, document, documents, edited, prose, stored_rows, words
 
 COPIED = f"{prose('copied', 150)} quixotry grumblax"
@@ -94,6 +96,35 @@ def test_abuse_that_only_the_patterns_see_is_toxic(spark):
     assert [score >= 0.7 for score in scores] == [n % 4 == 0 for n in range(120)]
 
 
+def test_learning_does_not_shuffle_the_texts(spark, nothing_is_small, monkeypatch):
+    moved, keep = set(), Staging.keep
+
+    def keep_and_record(staging, rows):
+        moved.update(*shuffled_columns(rows))
+        return keep(staging, rows)
+
+    monkeypatch.setattr(Staging, "keep", keep_and_record)
+    docs = frame(spark, DOCUMENTS, [document(n, prose(n, 42)) for n in range(20)])
+    learn_toxicity(docs, frame(spark, LABELS, [(n, 1, n % 2) for n in range(10)]))
+    assert "digest" in moved and not moved & {"text", "letters"}
+
+
+def test_copies_and_odd_rows_are_one_example_with_their_greatest_label(spark):
+    def learn(rows, toxic, clean):
+        docs = frame(spark, DOCUMENTS, [document(*row) for row in rows]).repartition(3)
+        labels = [(n, 1, 1) for n in toxic] + [(n, 1, 0) for n in clean]
+        return learn_toxicity(docs, frame(spark, LABELS, labels))
+
+    rows = [(n, abusive(n) if n < 20 else prose(n, 42)) for n in range(80)] + [(80, "")]
+    plain = learn([*rows, (81, abusive(81)), (82, prose(82, 42))], [*range(20), 81], range(20, 60))
+    copies = [*rows[:30], (90, abusive(0)), (91, abusive(1)), (None, abusive(2)), (92, None)]
+    odd_ids = [(3, abusive(81)), (None, prose(82, 42))]
+    odd = learn([*rows, *copies, *odd_ids], range(20), [*range(20, 60), 4, 90])
+    assert " grumb" in plain.lexicons["any"] and odd.lexicons == plain.lexicons
+    assert odd.label_model.prior == pytest.approx(plain.label_model.prior)
+    assert odd.weights == pytest.approx(plain.weights)
+
+
 def test_held_out_labels_are_not_learned(spark, folder):
     held_out = [zlib.crc32(str(n).encode()) % 3 == 1 for n in range(300)]
     rows = [document(n, abusive(n) if held else prose(n, 42)) for n, held in enumerate(held_out)]
