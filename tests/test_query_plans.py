@@ -9,6 +9,7 @@ from tallyhouse.plans.arrays.statistics import single_scan_statistics
 from tallyhouse.plans.crm import reports
 from tallyhouse.plans.crm.key_choice import approx_hot_keys
 from tallyhouse.plans.crm.layouts import colocated_join, totals_per_account
+from tallyhouse.plans.crm.performance import team_revenue_rollup
 from tallyhouse.plans.crm.table_statistics import approx_column_distincts
 from tallyhouse.plans.games.catalog import (
     casino_rtp_comparison,
@@ -17,7 +18,7 @@ from tallyhouse.plans.games.catalog import (
 )
 from tallyhouse.plans.games.previews import detail_rows
 from tallyhouse.sources.warehouse import Warehouse
-from tests.comparing import executed_plan
+from tests.comparing import executed_plan, shuffled_columns
 
 
 def test_the_top_groups_prune_filter_broadcast_and_avoid_a_full_sort(spark, sample_dir, configure):
@@ -53,6 +54,11 @@ def test_a_hot_account_is_totalled_by_several_tasks(spark, folder):
     assert re.search(r"Exchange.*partial_count", plan, re.DOTALL) and "Bucketed: true" not in plan
 
 
+def test_the_team_rollup_shuffles_accounts_with_nothing_but_their_agent(spark, awkward_dir):
+    shuffles = shuffled_columns(team_revenue_rollup(spark, awkward_dir))
+    assert [moved for moved in shuffles if "account" in moved] == [["account", "sales_agent"]] * 2
+
+
 @pytest.mark.parametrize("job", [approx_array_histogram, approx_column_distincts, approx_hot_keys])
 def test_sketches_scan_at_full_width_and_merge_in_two_levels(spark, sample_dir, job):
     plan = executed_plan(job(spark, sample_dir))

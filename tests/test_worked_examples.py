@@ -120,6 +120,37 @@ def test_team_revenue_rollup(run):
     assert_rows(run("team_revenue_rollup", deals=deals), expected)
 
 
+def test_team_revenue_rollup_with_null_names_and_repeated_agents(run):
+    teams = [("Ada", "Max", "East")] * 2 + [("Ada", "Max", "West"), (None, "Max", "East")]
+    teams += [("Bo", None, None), ("Cy", None, None), ("Di", None, "East")]
+    deals = [
+        deal("A", "Won", 5),
+        deal("B", "Lost", 0, sales_agent="Bo"),
+        deal("B", "Lost", 0, sales_agent="Bo"),
+        deal("C", None, sales_agent="Cy"),
+        deal("D", "Won", 1, sales_agent="Cy", account=""),
+        deal("E", "Engaging", sales_agent="Di", account=None),
+        deal("F", "Won", 9, sales_agent=None, account="Sub"),
+    ]
+    expected = [
+        ("agent", "East", "Max", "Ada", 2, 1, 1.0, Decimal("10.00")),
+        ("agent", "West", "Max", "Ada", 1, 1, 1.0, Decimal("5.00")),
+        ("agent", None, None, "Bo", 2, 1, 0.0, None),
+        ("agent", None, None, "Cy", 2, 2, 1.0, Decimal("1.00")),
+        ("agent", "East", None, "Di", 1, 0, None, None),
+        ("manager", "East", "Max", None, 2, 1, 1.0, Decimal("10.00")),
+        ("manager", "West", "Max", None, 1, 1, 1.0, Decimal("5.00")),
+        ("manager", None, None, None, 4, 2, 1 / 3, Decimal("1.00")),
+        ("manager", "East", None, None, 1, 0, None, None),
+        ("office", "East", None, None, 3, 1, 1.0, Decimal("10.00")),
+        ("office", "West", None, None, 1, 1, 1.0, Decimal("5.00")),
+        ("office", None, None, None, 4, 2, 1 / 3, Decimal("1.00")),
+        ("total", None, None, None, 8, 2, 4 / 6, Decimal("16.00")),
+    ]
+    assert_rows(run("team_revenue_rollup", deals=deals, sales_teams=teams), expected)
+    assert_rows(run("team_revenue_rollup"), [])
+
+
 def test_agent_leaderboard(run):
     values = {"b": 5, "Z": 5, "c": None, "d": -1, "e": 9, "f": None}
     teams = [(agent, "Max", "East") for agent in values]
