@@ -22,10 +22,7 @@ def reconcile(
     exactly. Null agrees only with null, and NaN with NaN.
     """
     compared = [field for field in left.schema if field.name not in keys]
-    names = [field.name for field in compared]
-    pairs = left.select(*keys, F.struct(*names).alias("left")).join(
-        right.select(*keys, F.struct(*names).alias("right")), list(keys), "full"
-    )
+    pairs = _pair_up(left, right, keys, [field.name for field in compared])
     unequal = unequal_fields(compared, tolerance)
     outcome = (
         F.when(F.col("right").isNull(), "only_left")
@@ -42,6 +39,24 @@ def reconcile(
     )
 
 
+def _pair_up(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], names: Sequence[str]
+) -> DataFrame:
+    """The keys, and each side's `names` as a struct that is null where that side has no row.
+
+    The structs are built after the join, because plain columns take fewer bytes in its shuffle.
+    """
+    marked = right.select(*keys, *names, F.lit(True).alias("_in_right"))
+    joined = left.alias("l").join(marked.alias("r"), list(keys), "full")
+    in_right = F.col("_in_right").isNotNull()
+    in_left = ~in_right | F.col(f"l.{keys[0]}").isNotNull()
+    return joined.select(
+        *keys,
+        F.when(in_left, F.struct(*[f"l.{name}" for name in names])).alias("left"),
+        F.when(in_right, F.struct(*[f"r.{name}" for name in names])).alias("right"),
+    )
+
+
 def unequal_fields(fields: Iterable[T.StructField], tolerance: float = FLOAT_TOLERANCE) -> Column:
     """The comma-separated names of the fields in which the structs `left` and `right` disagree."""
     return F.concat_ws(",", *[F.when(~_agree(field, tolerance), field.name) for field in fields])

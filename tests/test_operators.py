@@ -129,6 +129,26 @@ def test_reconcile_is_exact_except_for_floats(spark):
     assert_rows(outcomes.drop("left", "right"), expected)
 
 
+def test_reconcile_tells_absent_rows_from_null_keys_and_rows_of_nulls(spark):
+    schema = "a int, b int, note string"
+    odd = [(None, 1, "x"), (1, None, None), (2, 2, None)]
+    left = frame(spark, schema, [*odd, (3, 3, ""), (3, 3, None)])
+    right = frame(spark, schema, [*odd, (3, 3, None)])
+    expected = [
+        (None, 1, "only_left", None, {"note": "x"}, None),
+        (None, 1, "only_right", None, None, {"note": "x"}),
+        (1, None, "only_left", None, {"note": None}, None),
+        (1, None, "only_right", None, None, {"note": None}),
+        (2, 2, "same", None, {"note": None}, {"note": None}),
+        (3, 3, "different", "note", {"note": ""}, {"note": None}),
+        (3, 3, "same", None, {"note": None}, {"note": None}),
+    ]
+    assert_rows(reconcile(left, right, ["a", "b"]), expected)
+    nothing = frame(spark, schema, [])
+    assert_rows(reconcile(left, nothing, ["a", "b"]).select("outcome"), [("only_left",)] * 5)
+    assert_rows(reconcile(nothing, right, ["a", "b"]).select("outcome"), [("only_right",)] * 4)
+
+
 def test_constraints_pass_clean_rows_and_list_what_is_wrong_with_others(spark):
     rules = Constraints(required=["a"], unique={"same_pair": ["a", "b"]})
     rules.enforce(frame(spark, "a string, b int", [("", 1), ("x", None), ("x", None)]))

@@ -7,6 +7,7 @@ import pytest
 from tallyhouse.plans.arrays.spread import approx_array_histogram
 from tallyhouse.plans.arrays.statistics import single_scan_statistics
 from tallyhouse.plans.crm import reports
+from tallyhouse.plans.crm.changes import reconcile_deals
 from tallyhouse.plans.crm.key_choice import approx_hot_keys
 from tallyhouse.plans.crm.layouts import colocated_join, totals_per_account
 from tallyhouse.plans.crm.performance import team_revenue_rollup
@@ -17,6 +18,7 @@ from tallyhouse.plans.games.catalog import (
     top_games_per_category,
 )
 from tallyhouse.plans.games.previews import detail_rows
+from tallyhouse.schemas import DEALS
 from tallyhouse.sources.warehouse import Warehouse
 from tests.comparing import executed_plan, shuffled_columns
 
@@ -59,6 +61,11 @@ def test_the_team_rollup_shuffles_accounts_with_nothing_but_their_agent(spark, a
     assert [moved for moved in shuffles if "account" in moved] == [["account", "sales_agent"]] * 2
 
 
+def test_deals_are_reconciled_as_plain_columns_in_one_shuffle_per_table(spark, awkward_dir):
+    shuffles = shuffled_columns(reconcile_deals(spark, awkward_dir))
+    assert len(shuffles) == 2 and DEALS.columns in shuffles
+
+
 @pytest.mark.parametrize("job", [approx_array_histogram, approx_column_distincts, approx_hot_keys])
 def test_sketches_scan_at_full_width_and_merge_in_two_levels(spark, sample_dir, job):
     plan = executed_plan(job(spark, sample_dir))
