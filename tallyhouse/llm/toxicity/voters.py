@@ -64,18 +64,21 @@ def mine_lexicons(examples: DataFrame, max_terms: int) -> dict[str, list[str]]:
     usual = uses.agg(F.avg("toxic")).first()[0]
     if not usual or usual >= 1:
         return {}
-    words = uses.groupBy("word").agg(F.count("*").alias("uses"), F.sum("toxic").alias("toxic"))
-    whole = F.concat(F.lit(" "), "word", F.lit(" "))
-    forms = F.array(whole, *[F.left(whole, F.lit(1 + letters)) for letters in _STEM_LETTERS])
-    terms = words.withColumn("term", F.explode(F.array_distinct(forms))).groupBy("term")
-    terms = terms.agg(F.sum("uses").alias("uses"), (F.sum("toxic") / F.sum("uses")).alias("share"))
-
-    share, zero = F.col("share"), F.lit(0.0)
+    share, zero = F.col("toxic") / F.col("uses"), F.lit(0.0)
     divergence = F.coalesce(share * F.log(share / usual), zero) + F.coalesce(
         (1 - share) * F.log((1 - share) / (1 - usual)), zero
     )
     evidence = F.round(F.col("uses") * divergence, 6)
-    telling = terms.where((share > max(_MIN_PRECISION, usual)) & (evidence >= _MIN_EVIDENCE))
+    is_telling = (share > max(_MIN_PRECISION, usual)) & (evidence >= _MIN_EVIDENCE)
+
+    words = uses.groupBy("word").agg(F.count("*").alias("uses"), F.sum("toxic").alias("toxic"))
+    whole = F.concat(F.lit(" "), "word", F.lit(" "))
+    forms = F.array(whole, *[F.left(whole, F.lit(1 + letters)) for letters in _STEM_LETTERS])
+    terms = words.withColumn("term", F.explode(F.array_distinct(forms)))
+    # The totals of a whole word are final already, so it is judged before the stems' shuffle.
+    terms = terms.where(~F.col("term").endswith(" ") | is_telling).groupBy("term")
+    terms = terms.agg(F.sum("uses").alias("uses"), F.sum("toxic").alias("toxic"))
+    telling = terms.where(is_telling)
     lexicons = defaultdict(list)
     for term, *_ in telling.orderBy(evidence.desc(), "term").limit(max_terms).collect():
         kind = "words" if term.endswith(" ") else "stems"

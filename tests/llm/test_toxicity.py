@@ -1,5 +1,6 @@
 """The insults in these tests are made up for them and are aimed at nobody."""
 
+import re
 import zlib
 
 import numpy as np
@@ -10,8 +11,9 @@ from tallyhouse.llm.staging import Staging
 from tallyhouse.llm.tables import DOCUMENTS, LABELS
 from tallyhouse.llm.toxicity.classifier import learn_toxicity
 from tallyhouse.llm.toxicity.label_model import LabelModel
+from tallyhouse.llm.toxicity.voters import all_terms, mine_lexicons
 from tests.building import frame, write_file
-from tests.comparing import shuffled_columns
+from tests.comparing import executed_plan, shuffled_columns
 from tests.llm.corpora import by_id, document, documents, edited, prose, stored_rows, words
 
 COPIED = f"{prose('copied', 150)} quixotry grumblax"
@@ -109,6 +111,28 @@ def test_learning_does_not_shuffle_the_texts(spark, nothing_is_small, monkeypatc
     assert "digest" in moved and not moved & {"text", "letters"}
 
 
+def test_whole_words_are_judged_before_the_stems_are_shuffled(spark, monkeypatch):
+    rows = [(" oaf ", 1.0), (" calm ", 0.0)] * 20
+    examples = frame(spark, "letters string, toxic double", rows)
+    collected, collect = [], type(examples).collect
+
+    def collect_and_record(query):
+        collected.append(query)
+        return collect(query)
+
+    monkeypatch.setattr(type(examples), "collect", collect_and_record)
+    assert all_terms(mine_lexicons(examples, 10)) == [" oaf "]
+    plan = executed_plan(collected[-1])
+    assert re.search(r"Exchange hashpartitioning\(term#.*Filter \(NOT EndsWith", plan, re.DOTALL)
+
+
+def test_words_that_tell_nothing_alone_still_count_for_their_stems(spark):
+    toxic = [(f" oaf grum{end} snarf ", 1.0) for end in "abcdefghij"]
+    clean, odd = [(" snarl ", 0.0)] * 300, [(" ", 1.0), (None, 1.0), (" unrated ", None)]
+    examples = frame(spark, "letters string, toxic double", toxic + clean + odd)
+    assert all_terms(mine_lexicons(examples, 10)) == [" grum", " oaf ", " snarf", " snarf "]
+
+
 def test_copies_and_odd_rows_are_one_example_with_their_greatest_label(spark):
     def learn(rows, toxic, clean):
         docs = frame(spark, DOCUMENTS, [document(*row) for row in rows]).repartition(3)
