Give toxicity_scores one bucket of texts per input split

Symptom: toxicity_scores (weak supervision toxicity) ran empty tasks in every pass over its stored texts, and with few shuffle partitions one task would take many splits.
Evidence: The bucket count came from the shuffle setting, so 32 input splits were read by 51 tasks.
Fix: Take the bucket count from the input's splits, so that it grows with the data and a task holds the ids and word counts of one split.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 811 -> 716 s, shuffle 2.32 -> 1.82 GB, spill 0.00 -> 0.00 GB, read 3.50 -> 4.09 GB, longest task 12 -> 17 s, peak JVM execution memory of a task 110 -> 80 MB; at 6 GB of input CPU 4025 -> 3612 s, shuffle 5.84 -> 1.25 GB, spill 0.00 -> 0.00 GB, read 33.35 -> 34.89 GB, longest task 34 -> 39 s, peak JVM execution memory of a task 201 -> 172 MB; with hot keys, at 0.6 GB of input CPU 470 -> 470 s, shuffle 0.73 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 1.01 -> 1.23 GB, longest task 6 -> 14 s, peak JVM execution memory of a task 75 -> 73 MB.

@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 from tallyhouse import files
 from tallyhouse.functions.segments import segment_of
 from tallyhouse.llm.expressions import constant
-from tallyhouse.session import shuffle_width
 from tallyhouse.workspace import shared_folder
 
 # While this is on, Spark ignores the buckets of a table that is joined on further columns too.
 _NEEDS_ALL_JOIN_KEYS = "spark.sql.requireAllClusterKeysForCoPartition"
+_MAX_BUCKETS = "spark.sql.sources.bucketing.maxBuckets"
 # `monotonically_increasing_id` has the number of its task above this many bits.
 _ROW_BITS = 33
 _KEYS_TRIED_PER_BUCKET = 20
@@ -40,11 +40,11 @@ class BucketedRows:
 def bucketed_by_task(rows: DataFrame) -> Iterator[BucketedRows]:
     """Keep `rows` in the shared folder until the block ends, adding `row_id` and `bucket`.
 
-    Each task writes its own rows as one file, so nothing is shuffled and no value can be hot. The
-    files are dealt in turn to as many buckets as a shuffle has tasks.
+    Each task writes its own rows as one file and one bucket, so nothing is shuffled and no value
+    can be hot. Counting the tasks runs any shuffles that lead to `rows`: `pin` a costly input.
     """
     spark, table = rows.sparkSession, f"staged_{uuid.uuid4().hex}"
-    buckets = shuffle_width(spark)
+    buckets = min(rows.rdd.getNumPartitions() or 1, int(spark.conf.get(_MAX_BUCKETS)))
     bucket = _bucket_key(spark, buckets)
     placed = rows.withColumn("row_id", F.monotonically_increasing_id()).withColumn("bucket", bucket)
     with ExitStack() as cleanup:

@@ -3,20 +3,23 @@ from pyspark.sql import functions as F
 
 from tallyhouse import files
 from tallyhouse.llm.colocation import bucketed_by_task
-from tallyhouse.session import shuffle_width
 from tests.comparing import assert_rows, executed_plan
 
 
-def test_only_the_facts_move_and_every_task_gets_as_many_rows(spark, nothing_is_small):
-    width = shuffle_width(spark)
-    with bucketed_by_task(spark.range(20 * width, numPartitions=2 * width)) as stored:
+@pytest.mark.parametrize("splits, buckets", [(3, 3), (12, 12), (32, 16)])
+def test_only_the_facts_move_and_every_task_gets_as_many_rows(
+    spark, nothing_is_small, configure, splits, buckets
+):
+    configure("spark.sql.sources.bucketing.maxBuckets", "16")
+    with bucketed_by_task(spark.range(192, numPartitions=splits)) as stored:
         facts = stored.rows.where("id % 2 = 0").selectExpr("row_id", "-id AS negated")
         joined = stored.join(facts)
-        assert len(stored.rows.inputFiles()) == 2 * width
+        assert len(stored.rows.inputFiles()) == splits
         assert executed_plan(joined).count("Exchange") == 1
-        assert_rows(joined.select("id", "negated"), [(n, -n) for n in range(0, 20 * width, 2)])
-        tasks = joined.select(F.spark_partition_id().alias("task"))
-        assert_rows(tasks.groupBy("task").count(), [(task, 10) for task in range(width)])
+        assert joined.rdd.getNumPartitions() == buckets
+        assert_rows(joined.select("id", "negated"), [(n, -n) for n in range(0, 192, 2)])
+        per_task = joined.select(F.spark_partition_id().alias("task")).groupBy("task").count()
+        assert_rows(per_task, [(task, 96 // buckets) for task in range(buckets)])
 
 
 def test_a_failure_leaves_no_table_file_or_setting_behind(spark):
